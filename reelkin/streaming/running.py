@@ -1,0 +1,105 @@
+"""Stored aggregates that a stream adds to, one micro-batch at a time.
+
+No row is ever too late for these jobs, so no watermark could bound their state. It is therefore
+kept in tables in the output folder, rather than in the executors' state stores.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelkin.storage.output import Output
+from reelkin.storage.tables import Version, VersionedTable
+
+# After this many parts, the next batch is written together with all before it.
+MAX_PARTS = 8
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+class RunningTable:
+    """An aggregate stored as its last full total plus one summary per batch since.
+
+    Adding a batch thus writes only as much as the batch holds. ``merge`` combines summaries into
+    one of the same columns, and ``empty`` is the summary of no rows. Each version records its
+    batch, so a batch that is replayed after a stop is recognised and not added again.
+    """
+
+    def __init__(self, table: VersionedTable, empty: DataFrame, merge: Transform):
+        self._table = table
+        self._empty = empty
+        self._merge = merge
+
+    def add(self, batch_id: int, summary: DataFrame) -> None:
+        """Fold in a batch's summary, unless the table has it already."""
+        versions = self._live_versions()
+        if versions and int(versions[0].label.rpartition("-")[2]) >= batch_id:
+            return
+        if len(versions) < MAX_PARTS:
+            self._table.publish(summary, f"batch-{batch_id}")
+        else:
+            self._table.publish(self._merge(summary.unionByName(self.parts())), f"total-{batch_id}")
+            # The parts just merged stay for another cycle, for the sake of readers still on them.
+            self._table.drop_own_versions(before=versions[-1])
+
+    def parts(self) -> DataFrame:
+        """The stored summaries, not yet merged."""
+        paths = [version.path for version in self._live_versions()]
+        if not paths:
+            return self._empty
+        return self._table.spark.read.schema(self._empty.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        """The aggregate of all batches so far."""
+        return self._merge(self.parts()) if len(self._live_versions()) > 1 else self.parts()
+
+    def _live_versions(self) -> list[Version]:
+        versions = []
+        for version in self._table.versions():
+            versions.append(version)
+            if version.label.startswith("total"):
+                break
+        return versions
+
+
+def sums_by(*keys: str) -> Transform:
+    """A merge that adds up all other columns."""
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in parts.drop(*keys).columns))
+
+    return merge
+
+
+def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Those of a batch's distinct rows that are not in ``seen``, nulls being equal.
+
+    The history is narrowed to the batch first, so that for a small batch it is only scanned.
+    """
+    rows, seen = (frame.select(F.struct(*rows.columns).alias("row")) for frame in (rows, seen))
+    return rows.join(seen.join(rows, "row", "semi"), "row", "anti").select("row.*")
+
+
+def no_rows(stream: DataFrame) -> DataFrame:
+    """An empty batch of the stream."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
+    return stream.sparkSession.range(1).select(*columns).limit(0)
+
+
+def drain(
+    stream: DataFrame, output: Output, name: str, apply: Callable[[DataFrame, int], None]
+) -> None:
+    """Pass everything that has arrived since the last run to ``apply``, batch by batch."""
+    writer = stream.writeStream.foreachBatch(apply).trigger(availableNow=True)
+    checkpoint = f"{output.folder}/checkpoints/{name}"
+    writer.option("checkpointLocation", checkpoint).start().awaitTermination()
+
+
+def fold(
+    stream: DataFrame, output: Output, name: str, summarise: Transform, merge: Transform
+) -> DataFrame:
+    """Drain a stream into the running table of that name, and return the table."""
+    table = RunningTable(output.table(name), summarise(no_rows(stream)), merge)
+    drain(stream, output, name, lambda batch, batch_id: table.add(batch_id, summarise(batch)))
+    return table.read()
