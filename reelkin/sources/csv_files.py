@@ -93,3 +93,13 @@ def read_typed_csv(spark: SparkSession, path: str, fields: Sequence[Field]) -> D
     """Read headed, quoted CSV files as the given fields. An unreadable cell becomes null."""
     cells = named_cells(read_lines(spark, path), fields)
     return cells.select(*(field.value(F.col(field.name)) for field in fields))
+
+
+def stream_typed_csv(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
+    """Stream arriving CSV files as the given fields. An unreadable cell becomes null.
+
+    A file whose header does not name the fields in order stops the stream.
+    """
+    schema = ", ".join(f"`{field.header or field.name}` {field.data_type}" for field in fields)
+    reader = spark.readStream.schema(schema).options(**_DIALECT, enforceSchema=False)
+    return reader.csv(path).toDF(*(field.name for field in fields))

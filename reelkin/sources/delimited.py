@@ -12,19 +12,23 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelkin.functions.text import fully_matches, quoted_cells, quotes_balanced, unquote
 from reelkin.operators.joins import lookup_join
 from reelkin.operators.layout import evaluate_once
 from reelkin.sources.lines import OK
 
+# Plain integers with few enough digits to be sure to fit their type.
+TYPE_PATTERNS = {"int": "[+-]?[0-9]{1,9}", "bigint": "[+-]?[0-9]{1,18}"}
+
 
 @dataclass(frozen=True)
 class Field:
     """A column of a delimited file.
 
-    A cell is valid if it fully matches ``pattern``, or without one, if it casts to ``data_type``.
-    ``header`` is the column's name in headed files.
+    A cell is valid if it fully matches ``pattern``, or else that of its type, or without either,
+    if it casts to ``data_type``. ``header`` is the column's name in headed files.
     """
 
     name: str
@@ -34,15 +38,19 @@ class Field:
 
     def is_valid(self, cell: Column) -> Column:
         """Whether the cell is a value of this field."""
-        if self.pattern:
-            return fully_matches(cell, self.pattern)
-        return cell.try_cast(self.data_type).isNotNull()
+        pattern = self.pattern or TYPE_PATTERNS.get(self.data_type)
+        return fully_matches(cell, pattern) if pattern else cell.try_cast(self.data_type).isNotNull()
 
     def value(self, cell: Column) -> Column:
         """The typed cell of a usable line."""
         return F.when(F.col("status") == OK, cell.try_cast(self.data_type)).alias(self.name)
 
 
+def fields_of(schema: str) -> list[Field]:
+    """The fields of a schema such as ``id bigint, name string``. Needs an active session."""
+    return [Field(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(schema)]
+
+
 def parse_positional(lines: DataFrame, fields: Sequence[Field], delimiter: str = ",") -> DataFrame:
     """Parse headerless lines without unquoting or trimming. Extra cells are ignored.
 

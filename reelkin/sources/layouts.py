@@ -5,18 +5,15 @@ from reelkin.sources.delimited import Field
 
 MONEY = "decimal(38,4)"
 
-_SIGNED_LONG = "[+-]?[0-9]{1,18}"
-_SIGNED_INT = "[+-]?[0-9]{1,9}"
-
 PEOPLE = (
-    Field("id", "bigint", _SIGNED_LONG),
+    Field("id", "bigint"),
     Field("name"),
-    Field("age", "int", _SIGNED_INT),
-    Field("num_friends", "int", _SIGNED_INT),
+    Field("age", "int"),
+    Field("num_friends", "int"),
 )
 
 PURCHASES = (
-    Field("customer_id", "bigint", _SIGNED_LONG),
+    Field("customer_id", "bigint"),
     Field("product"),
     Field("amount", MONEY, "[+-]?[0-9]{1,12}([.][0-9]{1,4})?"),
 )
