@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelkin.functions.binding import let
-from reelkin.functions.json_text import compact_object
+from reelkin.functions.json_text import parse_object
 from reelkin.functions.text import fully_matches
 
 # How many lists enclose a number in the coordinates of each GeoJSON type (RFC 7946).
@@ -79,7 +79,7 @@ def _from_geojson(text: Column) -> Column:
         well_formed = fully_matches(typed, "|".join(map(_json_pattern, DEPTHS)))
         return F.when(well_formed, _geometry(members["type"], members["coordinates"]))
 
-    members = F.from_json(compact_object(text), "type string, coordinates string")
+    members = parse_object(text, "type string, coordinates string")
     has_array = text.rlike(r'"coordinates"\s*+:\s*+\[')
     return F.when(has_array, let(members, checked))
 

@@ -7,8 +7,6 @@ respells numbers, turning ``1.50`` into ``1.5``. These expressions close those g
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelkin.functions.binding import let
-
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -16,17 +14,16 @@ _RESPELLED = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 _NEXT_MEMBER_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+(?:{_RESPELLED})))*+:\s*+)({_RESPELLED})'
 
 
-def compact_object(text: Column) -> Column:
-    """The text without its layout if it is exactly one well-formed JSON object, else null.
+def parse_object(text: Column, schema: str) -> Column:
+    """The members in ``schema`` if the text is exactly one well-formed JSON object, else null.
 
-    The text is parsed as the head of a two-element array. The parser only reaches the second
-    element, a checksum, if the text ends where its first value does.
+    To check that, the text is skimmed as the head of a two-element array. The parser only reaches
+    the second element, a checksum, if the text ends where its first value does.
     """
-    checksum = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]"))
-    parsed = F.from_json(wrapped, "array<string>", _STANDARD_ONLY)
-    head = let(parsed, lambda pair: F.when(F.get(pair, 1) == checksum, F.get(pair, 0)))
-    return F.when(text.rlike(r"\A\s*+\{"), head)
+    checksum = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_sum":'), checksum.cast("string"), F.lit("}]"))
+    found = F.get(F.from_json(wrapped, "array<struct<_sum bigint>>", _STANDARD_ONLY), 1)["_sum"]
+    return F.when(text.rlike(r"\A\s*+\{") & (found == checksum), F.from_json(text, schema))
 
 
 def protect_numbers(text: Column) -> Column:

@@ -1,4 +1,6 @@
-"""Expressions that keep floating-point noise out of filters and rankings."""
+"""Arithmetic that the jobs share, and guards against floating-point noise."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,3 +31,8 @@ def cosine(xy: Column, xx: Column, yy: Column) -> Column:
 def root_mean_square(value: Column) -> Column:
     """An aggregate: the square root of the mean square."""
     return F.sqrt(F.avg(value * value))
+
+
+def sum_over(elements: Column, term: Callable[..., Column]) -> Column:
+    """Add up ``term(element)`` or ``term(element, index)`` over an array."""
+    return F.aggregate(F.transform(elements, term), F.lit(0.0), lambda total, value: total + value)

@@ -1,14 +1,9 @@
 """Plane geometry over arrays. A position is ``[x, y]`` and a path is an array of positions."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def sum_over(elements: Column, term: Callable[..., Column]) -> Column:
-    """Add up ``term(element)`` or ``term(element, index)`` over an array."""
-    return F.aggregate(F.transform(elements, term), F.lit(0.0), lambda total, value: total + value)
+from reelkin.functions.numbers import sum_over
 
 
 def bounding_box(positions: Column) -> Column:

@@ -35,10 +35,11 @@ def quotes_balanced(line: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 0
 
 
-def quoted_cells(line: Column) -> Column:
-    """Split at commas outside double quotes. Cells keep their quotes, and empty ones count."""
+def clean_cells(line: Column) -> Column:
+    """Split at commas outside double quotes, and unquote every cell. Empty cells count."""
     scanned = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), scanned).otherwise(F.split(line, ","))
+    is_plain = fully_matches(line, r'[^"\x00-\x20]*+')
+    return F.when(is_plain, F.split(line, ",")).otherwise(F.transform(scanned, unquote))
 
 
 def quoted_tokens(line: Column) -> Column:

@@ -2,64 +2,69 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.functions.numbers import sum_over
 from reelkin.operators.joins import lookup_join
 from reelkin.storage.scratch import materialize
 
 # Segments are drawn in the space of the commonest genres. Means and distances count them all.
 MAX_AXES = 64
+# k-means stops once no centre moves further than this.
+TOLERANCE = 0.004
 SEED = 7
 
 
-def genre_shares(genre_rows: DataFrame) -> DataFrame:
-    """Each user's profile: the ``share`` that each ``genre`` has of their rows."""
-    counts = materialize(genre_rows.groupBy("user_id", "genre").count())
-    totals = counts.groupBy("user_id").agg(F.sum("count").alias("total"))
-    share = (F.col("count") / F.col("total")).alias("share")
-    return lookup_join(counts, totals, "user_id").select("user_id", "genre", share)
+def genre_profiles(genre_rows: DataFrame) -> DataFrame:
+    """Each user's ``profile``: a map from ``genre`` to its share of their rows."""
+    counts = F.map_from_entries(F.collect_list(F.struct("genre", "count")))
+    return (
+        genre_rows.groupBy("user_id", "genre")
+        .count()
+        .groupBy("user_id")
+        .agg(counts.alias("counts"), F.sum("count").alias("total"))
+        .select("user_id", F.transform_values("counts", lambda _, n: n / F.col("total")))
+        .toDF("user_id", "profile")
+    )
 
 
-def segment_users(shares: DataFrame, segments: int) -> tuple[DataFrame, DataFrame]:
+def segment_users(profiles: DataFrame, segments: int) -> tuple[DataFrame, DataFrame]:
     """Cluster profiles with k-means.
 
     Returns each user's ``segment`` and squared ``distance`` from its mean profile, and each
-    segment's ``size`` and ``mean_share`` per genre.
+    segment's ``size`` and ``mean_profile``.
     """
-    shares = materialize(shares)
-    assigned = materialize(_cluster(shares, segments))
-    members = lookup_join(shares, assigned, "user_id")
+    assigned = _cluster(materialize(profiles), segments)
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("size"))
+    mean = F.col("total") / F.col("size")
     means = materialize(
-        members.groupBy("segment", "genre")
+        assigned.select("segment", F.explode("profile").alias("genre", "share"))
+        .groupBy("segment", "genre")
         .agg(F.sum("share").alias("total"))
         .join(F.broadcast(sizes), "segment")
-        .select("segment", "size", "genre", (F.col("total") / F.col("size")).alias("mean_share"))
+        .groupBy("segment", "size")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("genre", mean))).alias("mean_profile"),
+            F.sum(mean * mean).alias("norm"),
+        )
     )
 
-    # |profile - mean|² = |mean|² + the sum of share × (share - 2 × mean) over the user's genres.
-    share, mean = F.col("share"), F.col("mean_share")
-    norms = means.groupBy("segment").agg(F.sum(mean * mean).alias("norm"))
-    distance = F.greatest(F.col("norm") + F.col("own"), F.lit(0.0))
-    users = (
-        lookup_join(members, means, ["segment", "genre"])
-        .groupBy("user_id", "segment")
-        .agg(F.sum(share * (share - 2 * mean)).alias("own"))
-        .join(F.broadcast(norms), "segment")
-        .select("user_id", "segment", distance.alias("distance"))
-    )
-    return users, means
+    # |profile - mean|² is |mean|² plus share × (share - 2 × mean) for each of the user's genres.
+    def excess(entry: Column) -> Column:
+        return entry["value"] * (entry["value"] - 2 * F.col("mean_profile")[entry["key"]])
+
+    distance = F.greatest(F.col("norm") + sum_over(F.map_entries("profile"), excess), F.lit(0.0))
+    users = lookup_join(assigned, means, "segment")
+    return users.select("user_id", "segment", distance.alias("distance")), means.drop("norm")
 
 
-def _cluster(shares: DataFrame, segments: int) -> DataFrame:
-    audiences = shares.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    axes = [row.genre for row in audiences.take(MAX_AXES)]
+def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
+    audiences = profiles.select(F.explode(F.map_keys("profile")).alias("genre")).groupBy("genre")
+    axes = [row.genre for row in audiences.count().orderBy(F.desc("count"), "genre").take(MAX_AXES)]
     if not axes:
-        return shares.select("user_id", F.lit(0).alias("segment"))
-    along = [F.max(F.when(F.col("genre") == axis, F.col("share")).otherwise(0.0)) for axis in axes]
-    profiles = shares.groupBy("user_id").agg(F.array(*along).alias("features"))
-    profiles = materialize(profiles.sortWithinPartitions("user_id"))
-    profiles = profiles.withColumn("features", array_to_vector("features"))
-    model = KMeans(k=segments, seed=SEED, tol=1e-3, predictionCol="segment").fit(profiles)
-    return model.transform(profiles).select("user_id", "segment")
+        return profiles.withColumn("segment", F.lit(0))
+    along = F.array(*(F.zeroifnull(F.col("profile")[axis]) for axis in axes))
+    points = profiles.withColumn("features", array_to_vector(along))
+    model = KMeans(k=segments, seed=SEED, tol=TOLERANCE, predictionCol="segment").fit(points)
+    return materialize(model.transform(points).drop("features"))

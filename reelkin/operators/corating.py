@@ -10,19 +10,20 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators import pairs
 from reelkin.operators.joins import lookup_join, tiled_join
+from reelkin.operators.pairs import GroupSizes, pairs_within
 from reelkin.storage.scratch import materialize, materialize_observing
 
 PAIR = ["item_a", "item_b"]
+MAX_SET_ASIDE = 100
 
 # Names of sums, and their terms over the cells ``a`` and ``b`` of one user.
 Terms = Mapping[str, Column]
 
 
-def pair_sums(cells: DataFrame, terms: Terms) -> DataFrame:
+def pair_sums(cells: DataFrame, terms: Terms, users: GroupSizes | None = None) -> DataFrame:
     """The strength and sums of every pair of movies with a common user, ``item_a < item_b``."""
-    return add_up(contributions(pairs.pairs_within(cells, "user_id", "movie_id"), terms))
+    return add_up(contributions(pairs_within(cells, "user_id", "movie_id", users), terms))
 
 
 def strong_pair_sums(cells: DataFrame, terms: Terms, min_strength: int) -> DataFrame:
@@ -33,18 +34,14 @@ def strong_pair_sums(cells: DataFrame, terms: Terms, min_strength: int) -> DataF
     the other users name the pairs that come that close, and only these are looked up among the
     heavy users' cells.
     """
-    cells, most = materialize_observing(cells, copies=F.max("copies"))
-    reach = F.sum("copies").cast("double") * (most["copies"] or 0)
-    contenders = cells.groupBy("movie_id").agg(reach.alias("reach"))
-    contenders = contenders.where(F.col("reach") >= min_strength)
-    cells = materialize(lookup_join(cells, contenders.select("movie_id"), "movie_id", "semi"))
-
-    heavy_users, slack = _heaviest_users(cells, min_strength // 2)
+    cells = _without_rare_movies(cells, min_strength)
+    users = GroupSizes.of(cells, "user_id", F.pow(F.max("copies"), 2).alias("most"))
+    heavy_users, slack = _heaviest(users, min_strength // 2)
     if not heavy_users:
-        return pair_sums(cells, terms).where(F.col("strength") >= min_strength)
+        return pair_sums(cells, terms, users).where(F.col("strength") >= min_strength)
 
     is_heavy = F.col("user_id").isin(heavy_users)
-    light = pair_sums(cells.where(~is_heavy), terms)
+    light = pair_sums(cells.where(~is_heavy), terms, users)
     close = materialize(light.where(F.col("strength") >= min_strength - slack))
     heavy = sums_of_listed_pairs(close, cells.where(is_heavy), terms)
     return add_up(close.unionByName(heavy)).where(F.col("strength") >= min_strength)
@@ -63,7 +60,7 @@ def sums_of_listed_pairs(listed: DataFrame, cells: DataFrame, terms: Terms) -> D
 
     entries = cells.select("user_id", "movie_id", F.struct(*cells.drop("user_id").columns))
     probes = tiled_join(entries.toDF("user_id", "rare", "x"), wanted, "rare")
-    found = lookup_join(probes, entries.toDF("user_id", "common", "y"), ["user_id", "common"])
+    found = materialize(probes).join(entries.toDF("user_id", "common", "y"), ["user_id", "common"])
     in_order = F.col("rare") < F.col("common")
     ordered = found.select(
         F.when(in_order, F.col("x")).otherwise(F.col("y")).alias("a"),
@@ -96,16 +93,26 @@ def from_both_sides(pair_table: DataFrame, other: str) -> DataFrame:
     return pair_table.select(F.inline(F.array(*sides)), *pair_table.drop(*PAIR).columns)
 
 
-def _heaviest_users(cells: DataFrame, budget: int) -> tuple[list[int], int]:
-    """Users too large for one tile, and the most strength that they can give a pair together."""
-    users = (
-        cells.groupBy("user_id")
-        .agg(F.count("*").alias("movies"), F.pow(F.max("copies"), 2).alias("most"))
-        .where((F.col("movies") > pairs.BLOCK_SIZE) & (F.col("most") <= budget))
+def _without_rare_movies(cells: DataFrame, min_strength: int) -> DataFrame:
+    """Store the cells, less the movies that cannot reach the strength if that is worth a rewrite."""
+    cells, stored = materialize_observing(cells, cells=F.count("*"), copies=F.max("copies"))
+    reach = F.sum("copies").cast("double") * (stored["copies"] or 0)
+    movies = cells.groupBy("movie_id").agg(reach.alias("reach"), F.count("*").alias("cells"))
+    contenders, kept = materialize_observing(
+        movies.where(F.col("reach") >= min_strength), cells=F.zeroifnull(F.sum("cells"))
     )
+    if kept["cells"] >= 0.95 * stored["cells"]:
+        return cells
+    return materialize(lookup_join(cells, contenders, "movie_id", "semi"))
+
+
+def _heaviest(users: GroupSizes, budget: int) -> tuple[list[int], int]:
+    """Some of the largest users, and the most strength that they can give a pair together."""
     chosen, slack = [], 0
-    for user in users.orderBy(F.desc("movies"), "user_id").take(max(budget, 0)):
-        if slack + user.most <= budget:
-            chosen.append(user.user_id)
-            slack += int(user.most)
+    if users.large_pairs and budget > 0:
+        affordable = users.large.where(F.col("most") <= budget)
+        for user in affordable.orderBy(F.desc("count"), "user_id").take(min(budget, MAX_SET_ASIDE)):
+            if slack + user.most <= budget:
+                chosen.append(user.user_id)
+                slack += int(user.most)
     return chosen, slack

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from reelkin.operators.graph.adjacency import Adjacency
 from reelkin.operators.graph.edges import neighbor_counts
 from reelkin.operators.graph.traversal import MAX_HOPS
-from reelkin.operators.joins import lookup_join
 from reelkin.operators.layout import stack
 from reelkin.operators.ranking import ranked
-from reelkin.storage.scratch import materialize, materialize_observing
+from reelkin.storage.scratch import discard, materialize, materialize_observing, read_together
 
 # With 2,000 samples a vertex's standard error is at most 0.011.
 SAMPLES = 2_000
@@ -70,7 +69,7 @@ def _random_ends(shuffled: DataFrame, population: int, samples: int) -> DataFram
     stride = 1 + F.pmod(F.xxhash64(pair, F.lit(1)), F.lit(population - 1))
     rank = (first + stride * (F.col("id") % 2)) % population + 1
     draws = shuffled.sparkSession.range(2 * samples).select(F.col("id"), rank).toDF("search", "rank")
-    return shuffled.join(draws, "rank").select("search", "vertex", "neighbor_count")
+    return shuffled.join(draws, "rank").select("search", "vertex")
 
 
 def _samples_needed(paths: DataFrame, samples: int) -> float:
@@ -84,77 +83,82 @@ def _paths_between(
     graph: Adjacency, degrees: DataFrame, ends: DataFrame, max_hops: int
 ) -> DataFrame:
     """One random shortest ``path`` for each pair of ends within ``max_hops``."""
-    pair, side = F.shiftright("search", 1).alias("pair"), F.col("search") % 2
-    frontiers = materialize(_start(ends))
-    visited = frontiers.select("search", "vertex")
-    found: list[DataFrame] = []
-    for _ in range(max_hops):
-        costs = [F.sum(F.when(side == end, F.col("neighbor_count"))) for end in (0, 1)]
-        open_pairs = frontiers.groupBy(pair).agg((costs[1] < costs[0]).cast("int").alias("cheaper"))
-        if found:
-            open_pairs = open_pairs.join(found[-1], "pair", "anti")
-        # A side with no frontier left has no cost, which ends its pair. At most one row a sample.
-        open_pairs, counted = materialize_observing(open_pairs.dropna(), pairs=F.count("*"))
-        if not counted["pairs"]:
+    state, verdicts = materialize(_start(ends)), []
+    for hops in range(max_hops + 1):
+        verdict, counted = materialize_observing(_judge(state, degrees), open=F.count("grower"))
+        verdicts.append(verdict)
+        if not counted["open"] or hops == max_hops:
             break
-        current = frontiers.select("*", pair).join(F.broadcast(open_pairs), "pair")
-        growing = open_pairs.select((2 * F.col("pair") + F.col("cheaper")).alias("search"))
-        grown = _advance(
-            graph,
-            current.where(side == F.col("cheaper")),
-            visited.join(F.broadcast(growing), "search", "semi"),
-        )
-        grown = lookup_join(grown, degrees, "vertex").withColumn("is_new", F.lit(True))
-        waiting = current.where(side != F.col("cheaper")).drop("pair", "cheaper", "is_new")
-        frontiers = materialize(stack([grown, waiting]))
-        visited = visited.union(frontiers.where("is_new").select("search", "vertex"))
-        found.append(materialize(_meetings(frontiers)))
-    return stack(found)
-
-
-def _meetings(frontiers: DataFrame) -> DataFrame:
-    """Join the two halves of a path wherever the frontiers of a pair share vertices."""
-    halves = frontiers.select(F.shiftright("search", 1).alias("pair"), "*")
-    out, back = (halves.where(F.col("search") % 2 == end).alias(f"end{end}") for end in (0, 1))
+        # The verdict has one row per sampled pair at most.
+        growers = F.broadcast(verdict.select("pair", "grower").dropna())
+        unfinished = state.withColumn("pair", F.shiftright("search", 1)).join(growers, "pair")
+        previous = state
+        state = materialize(_advance(graph, unfinished, F.col("search") == F.col("grower")))
+        discard(previous)
+    return read_together(verdicts).dropna(subset="path")
+
+
+def _judge(state: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Per ``pair``, a ``path`` if its frontiers meet, and otherwise the ``grower`` to go on with.
+
+    That is the search whose frontier has fewer links. There is none if either has run dry.
+    """
+
+    def at(end: int, value: str) -> Column:
+        return F.max(F.when(F.col("search") % 2 == end, F.col(value)))
+
+    way_back = F.slice(F.reverse(at(1, "path")), 2, F.array_size(at(1, "path")))
+    costs = [F.sum(f"cost{end}") for end in (0, 1)]
+    grower = 2 * F.col("pair") + (costs[1] < costs[0]).cast("int")
     return (
-        out.join(back, ["pair", "vertex"])
-        .select(
-            "pair",
-            F.concat("end0.path", F.slice(F.reverse("end1.path"), 2, F.size("end1.path"))),
-            F.col("end0.paths") * F.col("end1.paths"),
+        state.where("is_frontier")
+        .join(degrees, "vertex")
+        .groupBy(F.shiftright("search", 1).alias("pair"), "vertex")
+        .agg(
+            F.concat(at(0, "path"), way_back).alias("path"),
+            (at(0, "paths") * at(1, "paths")).alias("paths"),
+            *(at(end, "neighbor_count").alias(f"cost{end}") for end in (0, 1)),
         )
-        .toDF("pair", "path", "paths")
         .groupBy("pair")
-        .agg(_draw_path("pair").alias("path"))
+        .agg(_draw_path("pair").alias("path"), F.when(F.count("path") == 0, grower).alias("grower"))
     )
 
 
 def _paths_from(graph: Adjacency, sources: DataFrame, max_hops: int) -> DataFrame:
     """One random shortest ``path`` from each source to every vertex within ``max_hops``."""
-    levels = [_start(sources.select(F.col("rank").alias("search"), "vertex"))]
+    state, states = _start(sources.select(F.col("rank").alias("search"), "vertex")), []
     for _ in range(max_hops):
-        level, counted = materialize_observing(
-            _advance(graph, levels[-1], stack(levels[-2:])), vertices=F.count("*")
+        state, counted = materialize_observing(
+            _advance(graph, state, F.lit(True)), reached=F.count_if("is_frontier")
         )
-        if not counted["vertices"]:
+        states.append(state)
+        if not counted["reached"]:
             break
-        levels.append(level)
-    return stack(levels[1:])
+    return read_together(states).where("is_frontier")
 
 
 def _start(searches: DataFrame) -> DataFrame:
-    return searches.withColumns({"paths": F.lit(1.0), "path": F.array("vertex")})
+    origin = {"paths": F.lit(1.0), "path": F.array("vertex"), "is_frontier": F.lit(True)}
+    return searches.withColumns(origin)
+
 
+def _advance(graph: Adjacency, state: DataFrame, grows: Column) -> DataFrame:
+    """Move the frontiers of some searches one link on.
 
-def _advance(graph: Adjacency, frontiers: DataFrame, visited: DataFrame) -> DataFrame:
-    """The next level of each search."""
+    A search remembers only its frontier and the level before, as no link leads further back.
+    """
+    columns = ["search", "vertex", "paths", "path"]
+    growing = state.where(grows)
+    frontier = growing.where("is_frontier").select(columns)
     path = F.array_append(_draw_path("search", "vertex"), F.col("vertex"))
-    return (
-        graph.send(frontiers.select("search", "vertex", "paths", "path"))
+    reached = (
+        graph.send(frontier)
         .groupBy("search", "vertex")
-        .agg(F.sum("paths").alias("paths"), path.alias("path"))
-        .join(visited, ["search", "vertex"], "anti")
+        .agg(F.sum("paths").alias("paths"), path.alias("path"), F.lit(True).alias("is_frontier"))
+        .join(growing, ["search", "vertex"], "anti")
     )
+    passed = frontier.select("search", "vertex", F.lit(False).alias("is_frontier"))
+    return stack([reached, passed, state.where(~grows).select(*columns, "is_frontier")])
 
 
 def _draw_path(*seed: str) -> Column:

@@ -25,7 +25,7 @@ def triangle_counts(links: DataFrame) -> DataFrame:
         .groupBy("vertex")
         .agg(F.collect_list("neighbor").alias("above"))
     )
-    bases = spread(upward, "vertex").withColumn("neighbor", F.explode("above"))
+    bases = spread(upward).withColumn("neighbor", F.explode("above"))
     closed = lookup_join(bases, upward.toDF("neighbor", "beyond"), "neighbor").select(
         "vertex", "neighbor", F.explode(F.array_intersect("above", "beyond")).alias("apex")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelkin.operators.graph.adjacency import Adjacency
 from reelkin.operators.graph.edges import directed_edges
 from reelkin.operators.layout import stack
-from reelkin.storage.scratch import materialize, materialize_observing
+from reelkin.storage.scratch import materialize, materialize_observing, read_together
 
 MAX_HOPS = 10
 
@@ -23,13 +23,13 @@ def reach(graph: Adjacency, sources: DataFrame, max_hops: int = MAX_HOPS) -> Dat
 
     A row says that ``vertex`` lies at exactly ``distance`` from the sources in ``origins``.
     """
-    levels = [sources.select("vertex", "origins", F.lit(0).alias("distance"))]
+    levels = [materialize(sources.select("vertex", "origins", F.lit(0).alias("distance")))]
     first_visits = F.bit_or("origins").bitwiseAND(
         F.bitwise_not(F.coalesce(F.bit_or("seen"), F.lit(0)))
     )
     for distance in range(1, max_hops + 1):
         arrivals = graph.send(levels[-1].drop("distance"))
-        visited = stack(levels).select("vertex", F.col("origins").alias("seen"))
+        visited = read_together(levels).select("vertex", F.col("origins").alias("seen"))
         level, found = materialize_observing(
             stack([arrivals, visited])
             .groupBy("vertex")
@@ -40,7 +40,7 @@ def reach(graph: Adjacency, sources: DataFrame, max_hops: int = MAX_HOPS) -> Dat
         if not found["vertices"]:
             break
         levels.append(level)
-    return stack(levels)
+    return read_together(levels)
 
 
 def distances(graph: Adjacency, start: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -114,4 +114,4 @@ def _approach(
             if found["entries"] or not found["vertices"] or len(levels) == max_hops:
                 return level.dropna(subset="arrivals").withColumn("hops", F.lit(len(levels)))
             arrivals = graph.send(level.drop("arrivals"))
-            reached = merge(arrivals).join(stack(levels), "vertex", "anti")
+            reached = merge(arrivals).join(read_together(levels), "vertex", "anti")

@@ -16,6 +16,7 @@ from reelkin.storage.scratch import materialize, materialize_observing
 # 1 / MAX_HOT_KEYS of the work and is joined without salt.
 MAX_HOT_KEYS = 100_000
 ROWS_PER_PIECE = 100_000
+SAMPLED_PER_PIECE = 100
 TILE_SIDE = 1_000
 MATCHES_PER_TASK = 20_000_000
 
@@ -35,9 +36,18 @@ def lookup_join(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    counts = _key_counts(rows, keys, "_rows").where(F.col("_rows") > ROWS_PER_PIECE)
-    pieces = F.ceil(F.col("_rows") / ROWS_PER_PIECE).alias("_pieces")
-    hot = materialize(counts.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select("_key", pieces))
+    # A sample is enough to tell the hot keys. It only decides where rows go, not which.
+    fraction = min(1.0, SAMPLED_PER_PIECE / ROWS_PER_PIECE)
+    counts = _key_counts(rows.select(keys).sample(fraction, seed=0), keys, "_sampled")
+    hot, found = materialize_observing(
+        counts.select("_key", F.ceil(F.col("_sampled") / (fraction * ROWS_PER_PIECE)).alias("_pieces"))
+        .where(F.col("_pieces") > 1)
+        .orderBy(F.desc("_pieces"))
+        .limit(MAX_HOT_KEYS),
+        keys=F.count("*"),
+    )
+    if not found["keys"]:
+        return rows.join(table, keys, how)
     dealt = _mark_hot(rows, keys, hot).select(*rows.columns, _one_of("_pieces").alias("_salt"))
     copied = _mark_hot(table, keys, hot).select(*table.columns, _each_of("_pieces").alias("_salt"))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -51,7 +61,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     keys = [on] if isinstance(on, str) else list(on)
     right = materialize(right)
     if fits_broadcast(right):
-        return spread(left, *left.columns).join(F.broadcast(right), keys)
+        return spread(left).join(F.broadcast(right), keys)
 
     left = materialize(left)
     matches = F.col("_left").cast("double") * F.col("_right")

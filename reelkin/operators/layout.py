@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEGABYTE = 1 << 20
+BROADCAST_BYTES = 32 * MEGABYTE
+# Below this size, a shuffle takes longer than doing all the work in one task.
+SPREAD_FROM_BYTES = MEGABYTE // 8
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -15,14 +18,15 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a DataFrame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    """Whether a DataFrame is small enough to broadcast, and the session allows broadcasts."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return threshold >= 0 and estimated_bytes(frame) <= max(threshold, BROADCAST_BYTES)
 
 
 def task_count(frame: DataFrame, work: float, work_per_task: int) -> int:
-    """Enough tasks to give each a bounded share of the work and every core something to do."""
-    return max(frame.sparkSession.sparkContext.defaultParallelism, int(work // work_per_task) + 1)
+    """Enough tasks to give each a bounded share of the work, in whole waves of the cores."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return cores * (int(work // (work_per_task * cores)) + 1)
 
 
 def shuffle_tasks(frame: DataFrame) -> int:
@@ -34,15 +38,15 @@ def shuffle_tasks(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly row-by-row work.
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal a modest input out to all cores, by its first column, ahead of costly row-by-row work.
 
     An input large enough to be read by all cores anyway is left where it is.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(frame) > cores * 32 * MEGABYTE:
-        return frame
-    return frame.repartition(cores, *keys)
+    if SPREAD_FROM_BYTES <= estimated_bytes(frame) <= cores * 32 * MEGABYTE:
+        return frame.repartition(cores, frame.columns[0])
+    return frame
 
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:

@@ -5,52 +5,58 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.joins import lookup_join, tiled_join
 from reelkin.operators.pairs import expand_classes, pairs_within
+from reelkin.operators.ratings import viewings
 from reelkin.storage.scratch import materialize
 
-# A pair with a Jaccard index of 0.8 shares a band with probability 1 - (1 - 0.8^5)^16 > 0.998.
+MIN_JACCARD = 0.8
+# A pair with that Jaccard index shares a band with probability 1 - (1 - 0.8^5)^16 > 0.998.
 BANDS = 16
 HASHES_PER_BAND = 5
 
 
-def lookalikes(viewings: DataFrame, min_movies: int, min_jaccard: float) -> DataFrame:
-    """Pairs ``user_a < user_b`` with their exact ``shared`` count and ``jaccard`` index.
+def lookalikes(ratings: DataFrame, min_movies: int) -> DataFrame:
+    """Pairs ``user_a < user_b`` of at least ``MIN_JACCARD``, with exact ``shared`` and ``jaccard``.
 
     Users with equal sets form one class, which is hashed and compared once however large it is.
     Signatures are plain aggregates, so no user's movies are ever gathered in one place.
     """
-    viewings = materialize(viewings)
-    active = viewings.groupBy("user_id").count().where(F.col("count") >= min_movies)
-    viewings = materialize(lookup_join(viewings, active, "user_id", "semi"))
-
-    digests = [F.bit_xor(F.xxhash64(F.lit(half), "movie_id")) for half in ("low", "high")]
-    prints = materialize(
-        viewings.groupBy("user_id").agg(F.array(F.count("*"), *digests).alias("set_id"))
-    )
-    classes = materialize(prints.groupBy("set_id").agg(F.min("user_id").alias("user_id")))
-    sets = materialize(lookup_join(viewings, classes, "user_id").select("set_id", "movie_id"))
-
-    probes = tiled_join(sets.toDF("a", "movie_id"), _band_mates(sets), "a")
-    overlaps = (
-        lookup_join(probes, sets.toDF("b", "movie_id"), ["b", "movie_id"], "semi")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
-        .union(classes.select("set_id", "set_id", F.col("set_id")[0]))
+    busy = ratings.groupBy("user_id").count().where(F.col("count") >= min_movies)
+    seen = materialize(viewings(lookup_join(ratings, busy, "user_id", "semi")))
+
+    digests = [F.bit_xor(F.xxhash64(F.lit(half), "movie_id")).alias(half) for half in "uv"]
+    users = seen.groupBy("user_id").agg(F.count("*").alias("size"), *digests)
+    users = materialize(users.where(F.col("size") >= min_movies))
+    content = ["size", "u", "v"]
+    classes = users.groupBy(content).agg(F.min("user_id").alias("set_id"))
+    members = materialize(lookup_join(users, classes, content).select("set_id", "user_id", "size"))
+    firsts = members.where(F.col("user_id") == F.col("set_id"))
+    sets = materialize(lookup_join(seen, firsts, "user_id").select("set_id", "size", "movie_id"))
+
+    listed = sets.drop("size")
+    probes = tiled_join(listed.toDF("a", "movie_id"), _band_mates(sets), "a")
+    jaccard = F.count("*") / (F.col("sizes") - F.count("*"))
+    alike = (
+        probes.join(listed.toDF("b", "movie_id"), ["b", "movie_id"])
+        .groupBy("a", "b", "sizes")
+        .agg(F.count("*").alias("shared"), jaccard.alias("jaccard"))
+        .where(F.col("jaccard") >= MIN_JACCARD)
+        .drop("sizes")
+        .union(firsts.select("set_id", "set_id", "size", F.lit(1.0)))
     )
-    jaccard = F.col("shared") / (F.col("a")[0] + F.col("b")[0] - F.col("shared"))
-    alike = overlaps.withColumn("jaccard", jaccard).where(F.col("jaccard") >= min_jaccard)
-    return expand_classes(alike, prints, "set_id", "user_id").select(
+    return expand_classes(alike, members.drop("size"), "set_id", "user_id").select(
         F.col("a.user_id").alias("user_a"), F.col("b.user_id").alias("user_b"), "shared", "jaccard"
     )
 
 
 def _band_mates(sets: DataFrame) -> DataFrame:
-    """The distinct pairs of sets ``a < b`` that agree in at least one band."""
+    """The distinct pairs of sets ``a < b`` that agree in a band, with the sum of their ``sizes``."""
     hashes = [F.xxhash64("band", F.lit(seed), "movie_id") for seed in range(HASHES_PER_BAND)]
     buckets = (
         sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-        .groupBy("set_id", "band")
+        .groupBy("set_id", "size", "band")
         .agg(F.xxhash64(*map(F.min, hashes)).alias("bucket"))
         .drop("band")
     )
     mates = pairs_within(buckets, "bucket", "set_id")
-    return mates.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    sizes = F.col("a.size") + F.col("b.size")
+    return mates.select("a.set_id", "b.set_id", sizes).toDF("a", "b", "sizes").distinct()

@@ -5,50 +5,75 @@ large group is hashed into blocks, and every combination of two blocks is a tile
 may get. A small group is a single tile and is never copied.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelkin.operators.joins import lookup_join, tiled_join
-from reelkin.operators.layout import MEGABYTE, estimated_bytes, shuffle_tasks, task_count
-from reelkin.storage.scratch import materialize, materialize_observing
+from reelkin.operators.layout import shuffle_tasks, task_count
+from reelkin.storage.scratch import materialize
 
 BLOCK_SIZE = 1_000
+PAIRS_PER_TASK = 8_000_000
 LOT_SIZE = 10_000
-PAIRS_PER_TASK = 5_000_000
-STORED_BYTES_PER_TASK = 4 * MEGABYTE
 
 
-def pairs_within(members: DataFrame, group: str, member: str) -> DataFrame:
+@dataclass(frozen=True)
+class GroupSizes:
+    """The groups too ``large`` for one tile, and the pairs in those and in the others."""
+
+    large: DataFrame
+    large_pairs: float
+    small_pairs: float
+
+    @classmethod
+    def of(cls, members: DataFrame, group: str, *details: Column) -> "GroupSizes":
+        """Measure the groups. ``large`` gets their ``count`` and any further aggregates."""
+        is_large, pairs = F.col("count") > BLOCK_SIZE, F.pow("count", 2) / 2
+        totals = Observation()
+        sizes = members.groupBy(group).agg(F.count("*").alias("count"), *details)
+        sizes = sizes.observe(
+            totals,
+            F.zeroifnull(F.sum(F.when(is_large, pairs))).alias("large_pairs"),
+            F.zeroifnull(F.sum(F.when(~is_large, pairs))).alias("small_pairs"),
+        )
+        return cls(materialize(sizes.where(is_large)), **totals.get)
+
+
+def pairs_within(
+    members: DataFrame, group: str, member: str, sizes: GroupSizes | None = None
+) -> DataFrame:
     """Every two members of a group: the ``group`` key and structs ``a`` and ``b``.
 
     The rows of ``members`` must be distinct. The structs hold all its columns but the group key,
-    and ``a`` has the strictly lesser ``member``.
+    and ``a`` has the strictly lesser ``member``. Pass ``sizes`` if they are known already.
     """
-    members = materialize(members)
+    if sizes is None:
+        members = materialize(members)
+        sizes = GroupSizes.of(members, group)
     entry = F.struct(*members.drop(group).columns)
-    entries = F.collect_list(entry)
-    large, totals = materialize_observing(
-        members.groupBy(group).count().where(F.col("count") > BLOCK_SIZE),
-        pairs=F.sum(F.pow("count", 2) / 2),
-    )
-    tasks = task_count(members, estimated_bytes(members), STORED_BYTES_PER_TASK)
 
-    small = lookup_join(members, large, group, "anti") if totals["pairs"] else members
-    tiles = small.repartition(tasks, group).groupBy(group).agg(entries.alias("left"))
-    tiles = tiles.withColumn("right", F.col("left"))
+    small = lookup_join(members, sizes.large, group, "anti") if sizes.large_pairs else members
+    tiles = (
+        small.repartition(task_count(members, sizes.small_pairs, PAIRS_PER_TASK), group)
+        .groupBy(group)
+        .agg(F.collect_list(entry).alias("left"))
+        .withColumn("right", F.col("left"))
+    )
 
-    if totals["pairs"]:
-        block_counts = large.select(group, F.ceil(F.col("count") / BLOCK_SIZE).alias("_blocks"))
+    if sizes.large_pairs:
+        blocks = sizes.large.select(group, F.ceil(F.col("count") / BLOCK_SIZE).alias("_blocks"))
         copies = (
-            lookup_join(members, block_counts, group)
+            lookup_join(members, blocks, group)
             .groupBy(group, "_blocks", F.pmod(F.xxhash64(entry), F.col("_blocks")).alias("own"))
-            .agg(entries.alias("entries"))
+            .agg(F.collect_list(entry).alias("entries"))
             .select(group, "entries", "own", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         )
         tile = [group, "row", "column"]
         left = copies.toDF(group, "left", "row", "column")
         right = copies.toDF(group, "right", "column", "row")
-        left = left.repartition(task_count(members, totals["pairs"], PAIRS_PER_TASK), *tile)
+        left = left.repartition(task_count(members, sizes.large_pairs, PAIRS_PER_TASK), *tile)
         tiles = tiles.unionByName(left.join(right.hint("merge"), tile).drop("row", "column"))
 
     return (

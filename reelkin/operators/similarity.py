@@ -32,6 +32,11 @@ SCORE_THRESHOLD = 0.97
 STRENGTH_THRESHOLD = 50
 TOP = 10
 
+# Sampling: movies to a hand, hands to a user, and the relative standard error that is accepted.
+HAND_SIZE = 24
+MAX_HANDS = 5
+STRENGTH_ERROR = 0.06
+
 CELL_SUMS = ["copies", "total", "squares"]
 COSINE_SUMS = ["strength", "xy", "xx", "yy"]
 
@@ -151,30 +156,32 @@ def cosine_increments(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     return add_up(added.where(F.col("strength") > 0))
 
 
-def estimated_similar_pairs(ratings: DataFrame, one_in: int = 5) -> DataFrame:
-    """Nearly all ``similar_pairs``, found by pairing the ratings of one user in ``one_in``.
+def estimated_similar_pairs(ratings: DataFrame) -> DataFrame:
+    """Nearly all ``similar_pairs``, from a sample of the rating pairs of the busier users.
 
-    Users who repeat a rating more than twice can carry a pair alone, so they are always taken.
-    A pair keeps its sampled figures if the strength's standard error is under 4%. The other
-    promising pairs are scored exactly, which is cheap because they are few.
+    A user's movies are dealt at random into up to ``MAX_HANDS`` hands and paired only within
+    each, which is made up for by weight. Users who repeat a rating more than twice can carry a
+    pair alone, so they are never split. A promising pair whose estimate is too uncertain is then
+    scored exactly, which is cheap because those are few.
     """
     cells = materialize(rating_cells(ratings))
-    repeaters = cells.where(F.col("copies") > 2).select("user_id", F.lit(1).alias("weight"))
-    drawn = F.when(F.pmod(F.xxhash64("user_id"), F.lit(one_in)) == 0, one_in)
-    sample = (
-        lookup_join(cells, repeaters.distinct(), "user_id", "left")
-        .withColumn("weight", F.coalesce("weight", drawn))
-        .where(F.col("weight").isNotNull())
+    hands = F.least(F.ceil(F.count("*") / HAND_SIZE), F.lit(MAX_HANDS))
+    busy = cells.groupBy("user_id").agg(F.when(F.max("copies") <= 2, hands).alias("hands"))
+    hand = F.pmod(F.xxhash64(*USER_MOVIE), F.col("hands"))
+    dealt = (
+        lookup_join(cells, busy.where(F.col("hands") > 1), "user_id", "left")
+        .fillna(1, ["hands"])
+        .withColumn("user_id", F.xxhash64("user_id", hand))
     )
-    weight = F.col("a.weight")
-    terms = {name: term * weight for name, term in cosine_terms().items()}
-    terms["variance"] = F.pow(cosine_terms()["strength"], 2) * weight * (weight - 1)
+    weight, exact_terms = F.col("a.hands"), cosine_terms()
+    terms = {name: term * weight for name, term in exact_terms.items()}
+    terms["variance"] = F.pow(exact_terms["strength"], 2) * weight * (weight - 1)
 
     # The margins leave room for the sampling error of pairs at twice the strength threshold.
-    promising = is_similar(SCORE_THRESHOLD - 0.04, STRENGTH_THRESHOLD * 0.7)
-    candidates = materialize(with_score(pair_sums(sample, terms)).where(promising))
-    settled = F.sqrt(F.col("variance") + 4 * one_in**2) < 0.04 * F.col("strength")
-    checked = with_score(sums_of_listed_pairs(candidates.where(~settled), cells, cosine_terms()))
+    promising = is_similar(SCORE_THRESHOLD - 0.03, STRENGTH_THRESHOLD * 0.8)
+    candidates = materialize(with_score(pair_sums(dealt, terms)).where(promising))
+    settled = F.sqrt("variance") <= STRENGTH_ERROR * F.col("strength")
+    checked = with_score(sums_of_listed_pairs(candidates.where(~settled), cells, exact_terms))
     found = stack([candidates.where(settled), checked])
     return found.where(is_similar()).select(*PAIR, "score", "strength")
 

@@ -7,15 +7,8 @@ rings. A polygon covers its boundary and what lies inside its first ring but no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.planar import (
-    bounding_box,
-    boxes_meet,
-    edge_box,
-    edges,
-    edges_meet,
-    sum_over,
-    turn,
-)
+from reelkin.functions.numbers import sum_over
+from reelkin.functions.planar import bounding_box, boxes_meet, edge_box, edges, edges_meet, turn
 from reelkin.operators.joins import tiled_join
 from reelkin.storage.scratch import materialize, materialize_observing
 

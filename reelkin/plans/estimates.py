@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.times import utc_year
 from reelkin.operators.minhash import lookalikes
-from reelkin.operators.ratings import by_genre, dated, has_ids, viewings
+from reelkin.operators.ratings import by_genre, dated, has_ids
 from reelkin.operators.similarity import estimated_similar_pairs
 from reelkin.sources.tables import Data, load
 from reelkin.storage.output import Output
@@ -64,14 +64,14 @@ def approx_popular_items(
 
 
 def approx_item_cosine(spark: SparkSession, data: Data) -> DataFrame:
-    """Find the strongly similar movie pairs from a sample of users, without scoring all pairs."""
+    """Find the strongly similar movie pairs from a sample of the rating pairs."""
     pairs = estimated_similar_pairs(load(spark, data, "ratings"))
     return pairs.withColumnsRenamed({"score": "score_estimate", "strength": "strength_estimate"})
 
 
 def approx_lookalike_users(spark: SparkSession, data: Data, min_movies: int = 20) -> DataFrame:
     """Find pairs of active users who rated nearly the same movies, such as second accounts."""
-    return lookalikes(viewings(load(spark, data, "ratings")), min_movies, min_jaccard=0.8)
+    return lookalikes(load(spark, data, "ratings"), min_movies)
 
 
 def _audiences(sketches: DataFrame, *keys: str) -> DataFrame:

@@ -8,6 +8,7 @@ from reelkin.functions.numbers import best_first, snap_to_zero
 from reelkin.functions.times import utc_date, utc_year
 from reelkin.operators.joins import lookup_join
 from reelkin.operators.labels import attach_labels
+from reelkin.operators.layout import stack
 from reelkin.operators.ranking import medians, ranked, top_k, top_k_per_group
 from reelkin.operators.ratings import by_genre, dated, latest, usable, with_genres
 from reelkin.sources.delimited import Field, named_cells
@@ -125,23 +126,33 @@ def top_rated_by_genre(
 def popular_by_month(spark: SparkSession, data: Data, k: int = 10) -> DataFrame:
     """Each month's most-rated catalogued movies, with their count and place the month before."""
     movies = load(spark, data, "movies")
-    counts = (
+    counts = materialize(
         dated(load(spark, data, "ratings"))
         .groupBy(F.trunc(utc_date(F.col("rated_at")), "month").alias("month"), "movie_id")
         .agg(F.count("*").alias("rating_count"))
         .join(movies, "movie_id", "semi")
     )
-    charts = ranked(counts, [F.desc("rating_count"), "movie_id"], ["month"])
-    month_before = charts.select(
+    month_before = counts.select(
         F.add_months("month", 1).alias("month"),
         "movie_id",
         F.col("rating_count").alias("previous_count"),
-        F.col("rank").alias("previous_rank"),
     )
-    leaders = attach_labels(charts.where(F.col("rank") <= k), month_before, "month", "movie_id")
+    best = top_k_per_group(counts, "month", [F.desc("rating_count"), "movie_id"], k)
+    best = materialize(attach_labels(best, month_before, "month", "movie_id"))
+
+    # A place is the number of movies that did at least as well, which needs no sort.
+    lead = F.col("count") - F.col("previous_count")
+    no_worse = (lead > 0) | ((lead == 0) & (F.col("rival") <= F.col("movie_id")))
+    places = (
+        lookup_join(month_before.toDF("month", "rival", "count"), best.dropna(), "month")
+        .where(no_worse)
+        .groupBy("month", "movie_id")
+        .agg(F.count("*").alias("previous_rank"))
+    )
+    leaders = best.join(places, ["month", "movie_id"], "left")
     return leaders.join(movies, "movie_id").select(
         F.col("month").cast("string").substr(1, len("YYYY-MM")).alias("month"),
-        F.col("rank").cast("int"),
+        "rank",
         "movie_id",
         "title",
         "rating_count",
@@ -163,15 +174,19 @@ def genre_year_summary(spark: SparkSession, data: Data) -> DataFrame:
         .when(year.isNotNull(), "year")
         .otherwise("total")
     )
-    return (
+    tallies = [F.sum(name).alias(name) for name in ("ratings", "stars")]
+    yearly = (
         rated.withColumn("rating_year", utc_year(F.col("rated_at")))
         .withColumn("genre", F.explode(genres))
         .groupBy("genre", "rating_year", "user_id")
         .agg(F.count("*").alias("ratings"), F.sum("rating").alias("stars"))
-        .groupingSets([["genre", "rating_year"], ["genre"]], "genre", "rating_year")
+    )
+    return (
+        stack([yearly, yearly.groupBy("genre", "user_id").agg(*tallies)])
+        .groupBy("genre", "rating_year")
         .agg(
             F.sum("ratings").alias("rating_count"),
-            F.count_distinct("user_id").alias("user_count"),
+            F.count("*").alias("user_count"),
             (F.sum("stars") / F.sum("ratings")).alias("mean_rating"),
         )
         .select(level.alias("level"), "*")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.text import unquote
 from reelkin.operators.corating import PAIR
 from reelkin.operators.labels import attach_labels
+from reelkin.operators.layout import stack
 from reelkin.operators.pairs import LOT_SIZE, count_up, pairs_within
 from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import USER_MOVIE, is_usable, usable
@@ -26,12 +27,17 @@ from reelkin.operators.similarity import (
 from reelkin.sources.similarity_text import read_similarity_text, write_similarity_text
 from reelkin.sources.tables import Data, load
 from reelkin.storage.output import Output
+from reelkin.storage.running import RunningTable
 from reelkin.storage.scratch import materialize, materialize_observing
 
 # A line of the similarity report: id, title, score as a percentage, strength.
 REPORT_LINE = "%5d %-40s    score: %.6f%%    strength: %d"
 # 1 October 2024, UTC.
 NEW_SINCE = 1_727_740_800
+REFRESHED_COLUMNS = (
+    "item_a bigint, item_b bigint, strength bigint, xy double, xx double, yy double,"
+    " score double, old_score double, old_strength bigint, through bigint"
+)
 
 
 def similar_items(
@@ -143,49 +149,56 @@ def similarities_text_roundtrip(
 
 
 def similarity_refresh(
-    spark: SparkSession,
-    data: Data,
-    since: int = NEW_SINCE,
-    until: int | None = None,
-    out: str | None = None,
+    spark: SparkSession, data: Data, since: int = NEW_SINCE, out: str | None = None
 ) -> DataFrame:
-    """Merge the ratings from ``since`` up to ``until`` into stored similarities; list the changes.
+    """Merge the ratings from the second ``since`` on into stored similarities; list the changes.
 
-    The store keeps each pair's sums, so only the batch's users are paired again. It is built from
-    the earlier ratings if it is missing. Each version is labelled with the times that it adds,
-    so a batch is never applied twice, and one that would leave a gap or an overlap is refused.
+    The store keeps each pair's sums, so only the new ratings' users are paired again and only
+    the changed pairs are written. It is built from the earlier ratings if it is missing. It knows
+    the last second that it covers, so a batch is never applied twice, and one that would leave a
+    gap or an overlap is refused.
     """
-    ratings = load(spark, data, "ratings")
+    ratings = usable(load(spark, data, "ratings"))
     time = F.col("rated_at")
-    earlier = ratings.where(time.isNull() | (time < since))
-    batch = ratings.where(time >= since if until is None else (time >= since) & (time < until))
+    earlier, batch = ratings.where(time.isNull() | (time < since)), ratings.where(time >= since)
+    through = batch.agg(F.coalesce(F.max(time), F.lit(since - 1))).first()[0]
+
+    def stamped(pairs: DataFrame, second: int) -> DataFrame:
+        return with_score(pairs).withColumn("through", F.lit(second).cast("bigint"))
+
+    store = refreshed_similarities(Output(spark, out))
+    if store.last_batch() is None:
+        store.add(since - 1, stack([stamped(cosine_sums(earlier), since - 1), store.parts()]))
+    if not store.has(through):
+        if store.last_batch() != since - 1:
+            raise ValueError(f"The store continues at {store.last_batch() + 1}, not at {since}")
+        changed = _add_increments(store.read(), cosine_increments(earlier, batch))
+        store.add(through, stamped(changed, through))
+
+    changes = store.parts().where((F.col("through") == through) & F.col("old_strength").isNotNull())
+    return changes.select(*PAIR, "old_score", "old_strength", "score", "strength")
+
+
+def refreshed_similarities(output: Output) -> RunningTable:
+    """The store of ``similarity_refresh``. Strength only grows, so it marks a pair's newest row."""
 
-    store = Output(spark, out).table("similarity_sums")
-    if not store.latest():
-        store.publish(with_score(cosine_sums(earlier)), f"start_to_{since}")
-    label = f"{since}_to_{'end' if until is None else until}"
-    if not store.labelled(label):
-        covered = store.latest().label.rpartition("_to_")[2]
-        if covered != str(since):
-            raise ValueError(f"The store holds the ratings up to {covered}, not up to {since}")
-        store.publish(_add_increments(store.read(), cosine_increments(earlier, batch)), label)
+    def newest(parts: DataFrame) -> DataFrame:
+        values = [F.max_by(name, "strength").alias(name) for name in parts.drop(*PAIR).columns]
+        return parts.groupBy(PAIR).agg(*values)
 
-    updated = spark.read.parquet(store.labelled(label).path)
-    changed = updated.where(F.col("strength") > F.col("old_strength"))
-    return changed.select(*PAIR, "old_score", "old_strength", "score", "strength")
+    return RunningTable(output.table("similarity_sums"), REFRESHED_COLUMNS, newest)
 
 
 def _add_increments(stored: DataFrame, increments: DataFrame) -> DataFrame:
-    before = stored.select(
+    before = stored.select(*PAIR, F.struct(*COSINE_SUMS, "score").alias("old"))
+    sums = [(F.col(name) + F.zeroifnull(f"old.{name}")).alias(name) for name in COSINE_SUMS]
+    # Hashing the batch's side spares the much larger store a sort.
+    return increments.hint("shuffle_hash").join(before, PAIR, "left").select(
         *PAIR,
-        *COSINE_SUMS,
-        F.col("score").alias("old_score"),
-        F.col("strength").alias("old_strength"),
+        *sums,
+        F.col("old.score").alias("old_score"),
+        F.zeroifnull("old.strength").alias("old_strength"),
     )
-    added = increments.select(*PAIR, F.struct(*COSINE_SUMS).alias("added"))
-    sums = {name: F.zeroifnull(name) + F.zeroifnull(F.col("added")[name]) for name in COSINE_SUMS}
-    merged = before.join(added, PAIR, "full").withColumns(sums).drop("added")
-    return with_score(merged).fillna(0, ["old_strength"])
 
 
 def _titles(spark: SparkSession, data: Data) -> DataFrame:

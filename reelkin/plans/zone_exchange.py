@@ -9,6 +9,7 @@ from reelkin.operators.layout import spread
 from reelkin.operators.ranking import in_runs
 from reelkin.sources.geojson import (
     collection_document,
+    geometry_text,
     invalid_documents,
     read_features,
     to_features,
@@ -109,7 +110,7 @@ def zones_roundtrip(
 
 def delivered_feature_count(spark: SparkSession, data: Data) -> DataFrame:
     """The number of features in the valid delivered GeoJSON files."""
-    features = read_features(spread(load(spark, data, "zone_files"), "file_no"))
+    features = read_features(spread(load(spark, data, "zone_files")))
     return features.agg(F.count("*").alias("feature_count"))
 
 
@@ -121,18 +122,17 @@ def zones_import_merge(
     The merge starts from the table in ``out`` if there is one, and can be stopped or repeated.
     """
     output = Output(spark, out, strict)
-    documents = spread(load(spark, data, "zone_files"), "file_no")
+    documents = spread(load(spark, data, "zone_files"))
     output.quarantine("zone_files", invalid_documents(documents))
     place = ["file_no", "feature_index"]
-    features = read_features(documents).select(*place, "feature", "feature_id", "geometry")
-    features = materialize(features)
+    features = materialize(read_features(documents).select(*place, "feature", "feature_id"))
     has_id = F.coalesce(fully_matches(F.col("feature_id"), ID), F.lit(False))
     output.quarantine("features", features.where(~has_id).select(*place, "feature"))
 
     zone = F.struct(*ZONE_PROPERTIES, "geo_json")
     delivered = (
         with_typed_properties(features.where(has_id), ZONE_PROPERTIES)
-        .withColumnRenamed("geometry", "geo_json")
+        .withColumn("geo_json", geometry_text(F.col("feature")))
         .groupBy(F.col("feature_id").try_cast("bigint").alias("id"))
         .agg(F.max_by(zone, F.struct(*place)).alias("new"), F.max("file_no").alias("source_file_no"))
     )

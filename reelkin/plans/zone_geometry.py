@@ -110,4 +110,4 @@ def _shapes(zones: DataFrame, detail: str, *types: str) -> DataFrame:
 def _distinct_shapes(zones: DataFrame) -> DataFrame:
     """Each ``shape`` once, with its numbers in ``parts``, so that copies cost no geometry tests."""
     distinct = zones.select("shape", "geometry_type", "coordinates").distinct()
-    return evaluate_once(spread(distinct, "shape"), parts=_parts()).select("shape", "parts")
+    return evaluate_once(spread(distinct), parts=_parts()).select("shape", "parts")

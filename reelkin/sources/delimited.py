@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkin.functions.text import fully_matches, quoted_cells, quotes_balanced, unquote
+from reelkin.functions.text import clean_cells, fully_matches, quotes_balanced
 from reelkin.operators.joins import lookup_join
-from reelkin.operators.layout import evaluate_once
+from reelkin.operators.layout import evaluate_once, spread
 from reelkin.sources.lines import OK
 
 # Plain integers with few enough digits to be sure to fit their type.
@@ -56,7 +56,8 @@ def parse_positional(lines: DataFrame, fields: Sequence[Field], delimiter: str =
 
     ``status`` is ``ok``, ``short`` or ``bad_number``.
     """
-    split = evaluate_once(lines, _cells=F.split("line", re.escape(delimiter), len(fields) + 1))
+    pieces = F.split("line", re.escape(delimiter), len(fields) + 1)
+    split = evaluate_once(spread(lines), _cells=pieces)
     cells = [F.get("_cells", position) for position in range(len(fields))]
     status = (
         F.when(F.size("_cells") < len(fields), "short")
@@ -74,8 +75,7 @@ def named_cells(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     that it lacks gives null. Lines that begin like the header give no row. ``status`` is ``ok``,
     or ``malformed`` for a line with unbalanced quotes or fewer cells than its header.
     """
-    header = F.transform(quoted_cells(F.min_by("line", "line_no")), unquote)
-    headers = lines.groupBy("file_name").agg(header.alias("header"))
+    headers = lines.groupBy("file_name").agg(clean_cells(F.min_by("line", "line_no")).alias("header"))
     places = [F.array_position("header", field.header or field.name) - 1 for field in fields]
     layouts = headers.select(
         "file_name",
@@ -85,11 +85,12 @@ def named_cells(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
     line = F.col("line")
-    split = evaluate_once(lookup_join(lines, layouts, "file_name"), _cells=quoted_cells(line))
-    body = split.where(unquote(F.get("_cells", 0)) != F.col("_first"))
-    whole = quotes_balanced(line) & (F.size("_cells") >= F.col("_width"))
+    laid_out = lookup_join(spread(lines), layouts, "file_name")
+    split = evaluate_once(laid_out, _cells=clean_cells(line), _balanced=quotes_balanced(line))
+    body = split.where(F.get("_cells", 0) != F.col("_first"))
+    whole = F.col("_balanced") & (F.size("_cells") >= F.col("_width"))
     texts = [
-        Field(field.name).value(unquote(F.get("_cells", F.col("_places")[index])))
+        Field(field.name).value(F.get("_cells", F.col("_places")[index]))
         for index, field in enumerate(fields)
     ]
     judged = body.withColumn("status", F.when(whole, OK).otherwise("malformed"))

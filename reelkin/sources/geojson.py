@@ -9,8 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.functions.binding import let
 from reelkin.functions.geometry import geometry_json, parse_geometry, position_count
-from reelkin.functions.json_text import compact_object, protect_numbers, restore_numbers
+from reelkin.functions.json_text import parse_object, protect_numbers, restore_numbers
 from reelkin.operators.joins import lookup_join
 from reelkin.operators.layout import evaluate_once, spread
 from reelkin.operators.ranking import ranked
@@ -19,9 +20,9 @@ from reelkin.storage.scratch import materialize
 BYTES_PER_FILE = 2 << 20
 
 
-def with_geometry(table: DataFrame, key: str = "id", geometry: str = "geo_json") -> DataFrame:
+def with_geometry(table: DataFrame, geometry: str = "geo_json") -> DataFrame:
     """Add ``geometry_type`` and ``coordinates``, which are null for unreadable geometry text."""
-    parsed = evaluate_once(spread(table, key), _geometry=parse_geometry(F.col(geometry)))
+    parsed = evaluate_once(spread(table), _geometry=parse_geometry(F.col(geometry)))
     return parsed.select(*table.columns, "_geometry.*")
 
 
@@ -38,7 +39,7 @@ def to_features(table: DataFrame, key: str = "id", geometry: str = "geo_json") -
     shape = F.coalesce(geometry_json(F.col("geometry_type"), F.col("coordinates")), F.lit("null"))
     after_brace = F.substr(F.to_json(members, {"ignoreNullFields": "false"}), F.lit(2))
     feature = F.concat(F.lit('{"geometry":'), shape, F.lit(","), after_brace)
-    return with_geometry(table, key, geometry).withColumn("feature", feature).drop("coordinates")
+    return with_geometry(table, geometry).withColumn("feature", feature).drop("coordinates")
 
 
 def collection_document(key: str = "id") -> Column:
@@ -76,9 +77,9 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_collections(documents: DataFrame) -> DataFrame:
     """Add ``is_collection``, true for a well-formed FeatureCollection, and its ``features``."""
-    text = compact_object(protect_numbers(F.col("document")))
-    members = F.from_json(text, "type string, features array<string>")
-    return evaluate_once(documents, _members=members).select(
+    protected = evaluate_once(documents, _text=protect_numbers(F.col("document")))
+    members = parse_object(F.col("_text"), "type string, features array<string>")
+    return evaluate_once(protected, _members=members).select(
         *documents.columns,
         F.col("_members.type").eqNullSafe("FeatureCollection").alias("is_collection"),
         "_members.features",
@@ -94,7 +95,7 @@ def read_features(documents: DataFrame) -> DataFrame:
     """One row per feature of the valid documents, beside their columns other than the text.
 
     It has ``feature_index``, the ``feature`` as JSON, ``feature_id`` and ``properties`` as text,
-    the ``geometry`` as JSON, and its ``geometry_type``, ``position_count`` and ``coordinates``.
+    and the geometry's ``geometry_type``, ``position_count`` and ``coordinates``.
     """
     origin = documents.drop("document").columns
     features = (
@@ -102,26 +103,30 @@ def read_features(documents: DataFrame) -> DataFrame:
         .where("is_collection")
         .select(*origin, F.posexplode("features").alias("feature_index", "feature"))
     )
-    members = F.from_json("feature", "id string, properties map<string,string>, geometry string")
-    features = evaluate_once(features, _members=members)
-    geometry = F.when(F.col("_members.geometry").startswith("{"), F.col("_members.geometry"))
-    shape = F.from_json(geometry, "type string, coordinates string, geometries string")
-    listed = F.coalesce("_shape.coordinates", "_shape.geometries", F.lit(""))
-    return evaluate_once(features, _shape=shape).select(
+    schema = """id string, properties map<string,string>,
+        geometry struct<type string, coordinates string, geometries string>"""
+    members = F.col("_members")
+    geometry = members["geometry"]
+    properties = F.transform_values(members["properties"], lambda _, text: restore_numbers(text))
+    listed = F.coalesce(geometry["coordinates"], geometry["geometries"], F.lit(""))
+    return evaluate_once(features, _members=F.from_json("feature", schema)).select(
         *origin,
         "feature_index",
         restore_numbers(F.col("feature")).alias("feature"),
-        restore_numbers(F.col("_members.id")).alias("feature_id"),
-        F.transform_values("_members.properties", lambda _, text: restore_numbers(text)).alias(
-            "properties"
-        ),
-        restore_numbers(geometry).alias("geometry"),
-        F.col("_shape.type").alias("geometry_type"),
+        restore_numbers(members["id"]).alias("feature_id"),
+        properties.alias("properties"),
+        geometry["type"].alias("geometry_type"),
         F.when(geometry.isNotNull(), position_count(listed)).alias("position_count"),
-        "_shape.coordinates",
+        geometry["coordinates"].alias("coordinates"),
     )
 
 
+def geometry_text(feature: Column) -> Column:
+    """A feature's geometry object as JSON text, or null if it has none."""
+    geometry = F.from_json(feature, "geometry string")["geometry"]
+    return let(geometry, lambda text: F.when(text.startswith("{"), text))
+
+
 def with_typed_properties(features: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add a column per entry of ``types``: the property, or null if it has another JSON type."""
     # Any JSON value can be read as text, so text is read as a variant, which knows its type.

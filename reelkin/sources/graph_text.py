@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.text import ID, fully_matches, quoted_tokens, quotes_balanced, unquote
-from reelkin.operators.layout import evaluate_once
+from reelkin.operators.layout import evaluate_once, spread
 from reelkin.sources.lines import OK, accepted, rejected
 from reelkin.storage.output import Output
 from reelkin.storage.scratch import materialize
@@ -23,7 +23,7 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     )
     ids = F.regexp_extract_all(line, F.lit("[0-9]++"), 0).try_cast("array<bigint>")
     return (
-        evaluate_once(lines, status=status)
+        evaluate_once(spread(lines), status=status)
         .withColumn("ids", F.when(F.col("status") == OK, ids))
         .select(
             *lines.columns,
@@ -59,7 +59,7 @@ def parse_names(lines: DataFrame) -> DataFrame:
     )
     usable = F.col("status") == OK
     return (
-        evaluate_once(lines, _tokens=quoted_tokens(line))
+        evaluate_once(spread(lines), _tokens=quoted_tokens(line))
         .withColumn("status", status)
         .select(
             *lines.columns,

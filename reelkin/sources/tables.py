@@ -9,10 +9,23 @@ Data = str | Mapping[str, DataFrame]
 
 FILES_PER_BATCH = 1_000
 
-STREAM_SCHEMAS = {
+_FILE_LINES = "line_no bigint, file_name string, line string"
+
+SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
-    "purchase_lines": "line_no bigint, file_name string, line string",
+    "movies": "movie_id bigint, title string, genres string",
+    "movie_tags": "user_id bigint, movie_id bigint, tag string, tagged_at bigint",
+    "rating_lines": _FILE_LINES,
+    "movie_lines": _FILE_LINES,
+    "people_lines": _FILE_LINES,
+    "purchase_lines": _FILE_LINES,
     "graph_lines": "line_no bigint, line string",
+    "name_lines": "line_no bigint, line string",
+    "zones": (
+        "id bigint, name string, kind string, district string, population bigint,"
+        " active boolean, geo_json string"
+    ),
+    "zone_files": "file_no bigint, document string",
 }
 
 
@@ -20,13 +33,13 @@ def load(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """The input table of that name."""
     if isinstance(data, Mapping):
         return data[name]
-    return spark.read.parquet(f"{data}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data}/{name}.parquet")
 
 
 def load_stream(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """The input table of that name, as a stream of the files that arrive in it."""
     if isinstance(data, Mapping):
         return data[name]
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name])
     # The braces make the path a pattern, which may match a folder of files or a single file.
     return reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(f"{data}/{{{name}}}.parquet")

@@ -6,17 +6,24 @@ planner its true size. Each application gets a folder of its own, which goes whe
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Sequence
 from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelkin.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Scratch tables are written once and read whole, which repays neither dictionaries nor statistics.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -25,16 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by the session."""
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    return named or _local_folder(context)
-
-
-@cache
-def _local_folder(context: SparkContext) -> str:
+    if named:
+        return named
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="reelkin-")
-    context.setCheckpointDir(folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelkin-"))
+    return context.getCheckpointDir()
 
 
 def fresh_path(spark: SparkSession) -> str:
@@ -56,7 +59,7 @@ def materialize(frame: DataFrame) -> DataFrame:
         return frame
     spark = frame.sparkSession
     path = fresh_path(spark)
-    frame.write.parquet(path)
+    frame.write.options(**_WRITE_OPTIONS).parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
     _table_paths[table] = path
     return table
@@ -69,6 +72,12 @@ def materialize_observing(frame: DataFrame, **metrics: Column) -> tuple[DataFram
     return materialize(frame.observe(observation, *named)), observation.get
 
 
+def read_together(tables: Sequence[DataFrame]) -> DataFrame:
+    """Scratch tables of the same columns as a single scan, which is cheaper than their union."""
+    paths = [_table_paths[table] for table in tables]
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*paths)
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete scratch tables that ``materialize`` returned and that nothing reads any more."""
     for table in tables:

@@ -48,10 +48,6 @@ class VersionedTable:
         """The newest complete version, if there is one."""
         return next(self.versions(), None)
 
-    def labelled(self, label: str) -> Version | None:
-        """The newest complete version with the label, if there is one."""
-        return next((version for version in self.versions() if version.label == label), None)
-
     def current_path(self) -> str:
         """The folder of the newest complete version."""
         version = self.latest()

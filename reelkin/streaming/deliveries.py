@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 from reelkin.operators.graph.edges import directed_degrees, directed_edges
 from reelkin.sources.delimited import parse_positional
 from reelkin.sources.graph_text import adjacency_lists, bad_adjacency_lines
-from reelkin.sources.layouts import PURCHASES
+from reelkin.sources.layouts import MONEY, PURCHASES
 from reelkin.sources.lines import accepted, rejected
 from reelkin.sources.tables import Data, load_stream
 from reelkin.storage.output import Output
+from reelkin.storage.running import RunningTable
 from reelkin.storage.scratch import materialize
-from reelkin.streaming.running import RunningTable, drain, no_rows, sums_by, unseen
+from reelkin.streaming.batches import drain, sums_by, unseen
+
+# The columns of the stored tables.
+CUSTOMER_SPEND = f"customer_id bigint, total {MONEY}, purchase_count bigint, refund_total {MONEY}"
+DISTINCT_EDGES = "src bigint, dst bigint"
+DEGREES = "vertex bigint, out_degree bigint, in_degree bigint, distinct_out bigint"
 
 
 def stream_spend_by_customer(
@@ -40,8 +46,7 @@ def stream_spend_by_customer(
         totals.add(batch_id, summarise(parsed))
 
     stream, output = load_stream(spark, data, "purchase_lines"), Output(spark, out, strict)
-    nothing = summarise(parse_positional(no_rows(stream), PURCHASES))
-    totals = RunningTable(output.table("customer_spend"), nothing, sums_by("customer_id"))
+    totals = RunningTable(output.table("customer_spend"), CUSTOMER_SPEND, sums_by("customer_id"))
     drain(stream, output, "customer_spend", apply)
     return totals.read()
 
@@ -65,9 +70,7 @@ def stream_vertex_degree(
         edges.add(batch_id, new_edges)
 
     stream, output = load_stream(spark, data, "graph_lines"), Output(spark, out, strict)
-    no_lists = adjacency_lists(no_rows(stream))
-    no_edges = directed_edges(no_lists)
-    edges = RunningTable(output.table("distinct_edges"), no_edges, lambda parts: parts)
-    degrees = RunningTable(output.table("degrees"), summarise(no_lists, no_edges), sums_by("vertex"))
+    edges = RunningTable(output.table("distinct_edges"), DISTINCT_EDGES, lambda parts: parts)
+    degrees = RunningTable(output.table("degrees"), DEGREES, sums_by("vertex"))
     drain(stream, output, "degrees", apply)
     return degrees.read()

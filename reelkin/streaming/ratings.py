@@ -20,14 +20,26 @@ from reelkin.operators.similarity import (
     sums_with_movie,
     with_score,
 )
-from reelkin.sources.tables import Data, load, load_stream
+from reelkin.sources.tables import SCHEMAS, Data, load, load_stream
 from reelkin.storage.output import Output
+from reelkin.storage.running import RunningTable, Transform
 from reelkin.storage.scratch import materialize
-from reelkin.streaming.running import RunningTable, drain, fold, no_rows, sums_by, unseen
+from reelkin.streaming.batches import drain, sums_by, unseen
 
 WINDOW_WEEKS = 4
 SESSION_GAP = 1_800
 
+# The columns of the stored tables.
+DAILY_RATINGS = "rating_day date, rating double, rating_count bigint"
+WINDOW_COUNTS = "window_start bigint, movie_id bigint, rating_count bigint"
+LATEST_RATINGS = f"{SCHEMAS['ratings']}, version_count bigint"
+RATING_CELLS = "user_id bigint, movie_id bigint, copies bigint, total double, squares double"
+SCORES = "movie_id bigint, strength bigint, xy double, xx double, yy double, score double"
+SESSIONS = (
+    "user_id bigint, started_at bigint, ended_at bigint, rating_count bigint,"
+    " stars double, starred bigint"
+)
+
 
 def stream_rating_histogram(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Keep a daily histogram of rating values."""
@@ -37,8 +49,8 @@ def stream_rating_histogram(spark: SparkSession, data: Data, out: str | None = N
         rated = dated(batch).where(is_finite(F.col("rating")))
         return rated.groupBy(day, "rating").agg(F.count("*").alias("rating_count"))
 
-    stream, output = load_stream(spark, data, "ratings"), Output(spark, out)
-    counts = fold(stream, output, "daily_ratings", summarise, sums_by("rating_day", "rating"))
+    merge = sums_by("rating_day", "rating")
+    counts = _fold(spark, data, out, "daily_ratings", DAILY_RATINGS, summarise, merge)
     days = counts.groupBy("rating_day").agg(F.sum("rating_count").alias("day_count"))
     return lookup_join(counts, days, "rating_day")
 
@@ -50,14 +62,17 @@ def stream_trending_items(
 
     def summarise(batch: DataFrame) -> DataFrame:
         week = F.col("rated_at") - F.col("rated_at") % WEEK
-        weekly = dated(batch).dropna(subset="movie_id").groupBy(week.alias("week"), "movie_id")
-        starts = F.array(*(F.col("week") - weeks * WEEK for weeks in range(WINDOW_WEEKS)))
-        windows = weekly.count().select(F.explode(starts), "movie_id", "count")
-        return merge(windows.toDF("window_start", "movie_id", "rating_count"))
+        starts = F.array(*(week - weeks * WEEK for weeks in range(WINDOW_WEEKS)))
+        return (
+            dated(batch)
+            .dropna(subset="movie_id")
+            .withColumn("window_start", F.explode(starts))
+            .groupBy("window_start", "movie_id")
+            .agg(F.count("*").alias("rating_count"))
+        )
 
     merge = sums_by("window_start", "movie_id")
-    stream, output = load_stream(spark, data, "ratings"), Output(spark, out)
-    counts = fold(stream, output, "window_counts", summarise, merge)
+    counts = _fold(spark, data, out, "window_counts", WINDOW_COUNTS, summarise, merge)
 
     movies = load(spark, data, "movies")
     listed = counts.join(movies, "movie_id", "semi")
@@ -79,19 +94,16 @@ def stream_latest_ratings(
             F.sum("version_count").alias("version_count"),
         )
 
-    def summarise(versions: DataFrame) -> DataFrame:
-        return merge(versions.withColumn("version_count", F.lit(1)))
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         output.quarantine(f"ratings/batch-{batch_id}", batch.where(~is_usable()))
         fresh = materialize(unseen(usable(batch).distinct(), history.parts()))
         # The history goes last, so that a replayed batch finds the same rows fresh.
-        current.add(batch_id, summarise(fresh))
+        current.add(batch_id, merge(fresh.withColumn("version_count", F.lit(1))))
         history.add(batch_id, fresh)
 
     stream, output = load_stream(spark, data, "ratings"), Output(spark, out, strict)
-    history = RunningTable(output.table("rating_versions"), no_rows(stream), lambda parts: parts)
-    current = RunningTable(output.table("latest_ratings"), summarise(no_rows(stream)), merge)
+    history = RunningTable(output.table("rating_versions"), SCHEMAS["ratings"], lambda parts: parts)
+    current = RunningTable(output.table("latest_ratings"), LATEST_RATINGS, merge)
     drain(stream, output, "latest_ratings", apply)
     return current.read()
 
@@ -116,9 +128,9 @@ def stream_similar_items(
         history.add(batch_id, new)
 
     stream, output = load_stream(spark, data, "ratings"), Output(spark, out)
-    name, nothing = f"similar_to_{movie_id}", rating_cells(no_rows(stream))
-    history = RunningTable(output.table(f"{name}_ratings"), nothing, sums_by(*USER_MOVIE))
-    scores = RunningTable(output.table(name), merge(sums_with_movie(nothing, nothing, 0)), merge)
+    name = f"similar_to_{movie_id}"
+    history = RunningTable(output.table(f"{name}_ratings"), RATING_CELLS, sums_by(*USER_MOVIE))
+    scores = RunningTable(output.table(name), SCORES, merge)
     drain(stream, output, name, apply)
     return scores.read().select("movie_id", "score", "strength", is_similar().alias("recommended"))
 
@@ -160,7 +172,22 @@ def stream_rating_sessions(spark: SparkSession, data: Data, out: str | None = No
         )
         return merge(spans.groupBy("user_id", F.floor(F.col("rated_at") / SESSION_GAP)).agg(*totals))
 
-    stream, output = load_stream(spark, data, "ratings"), Output(spark, out)
-    sittings = fold(stream, output, "rating_sessions", summarise, merge)
+    sittings = _fold(spark, data, out, "rating_sessions", SESSIONS, summarise, merge)
     mean = F.try_divide("stars", "starred").alias("mean_rating")
     return sittings.select("user_id", "started_at", "ended_at", "rating_count", mean)
+
+
+def _fold(
+    spark: SparkSession,
+    data: Data,
+    out: str | None,
+    name: str,
+    schema: str,
+    summarise: Transform,
+    merge: Transform,
+) -> DataFrame:
+    """Add the summary of each waiting batch of ratings to a running table, and return the table."""
+    stream, output = load_stream(spark, data, "ratings"), Output(spark, out)
+    table = RunningTable(output.table(name), schema, merge)
+    drain(stream, output, name, lambda batch, batch_id: table.add(batch_id, summarise(batch)))
+    return table.read()

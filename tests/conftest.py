@@ -7,26 +7,25 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
-
 from reelkin.models import factors
-from reelkin.operators import joins, pairs
+from reelkin.operators import joins, layout, pairs
 from reelkin.operators.graph import adjacency
 from reelkin.session import build_session
+from reelkin.sources.tables import SCHEMAS
 from tests import awkward
-from tests.support import SCHEMAS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that a result that depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("reelkin-tests", "local[*]", **settings)
+    session = build_session("reelkin-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -119,6 +118,7 @@ def as_if_large(configure, monkeypatch):
     """Shrink every size limit, so that small tables take the paths meant for large ones."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(layout, "SPREAD_FROM_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 20)
     monkeypatch.setattr(joins, "TILE_SIDE", 5)
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 12)

@@ -9,20 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SCHEMAS = {
-    "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
-    "movies": "movie_id bigint, title string, genres string",
-    "movie_tags": "user_id bigint, movie_id bigint, tag string, tagged_at bigint",
-    "rating_lines": "line_no bigint, file_name string, line string",
-    "movie_lines": "line_no bigint, file_name string, line string",
-    "people_lines": "line_no bigint, file_name string, line string",
-    "purchase_lines": "line_no bigint, file_name string, line string",
-    "graph_lines": "line_no bigint, line string",
-    "name_lines": "line_no bigint, line string",
-    "zones": "id bigint, name string, kind string, district string, population bigint,"
-    " active boolean, geo_json string",
-    "zone_files": "file_no bigint, document string",
-}
+from reelkin.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {
     "INTEGER": "int",

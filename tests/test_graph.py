@@ -107,7 +107,7 @@ def test_betweenness(spark, any_data):
     assert_betweenness_is_close(structure.approx_betweenness(spark, any_data), links)
 
 
-@pytest.mark.parametrize("island_size", [3, 40])
+@pytest.mark.parametrize("island_size", [3, pytest.param(40, marks=pytest.mark.thorough)])
 def test_betweenness_where_few_pairs_are_connected(spark, island_size):
     draw = random.Random(1)
     lines = [
