@@ -1,9 +1,9 @@
 """The command line: one subcommand per job, whose options are the job's own parameters."""
 
-import argparse
 import inspect
 import logging
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from typing import get_args
 
@@ -81,9 +81,9 @@ def jobs() -> list[Job]:
     ]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="reelkin", description="Run one of the Spark jobs.")
+    parser = ArgumentParser(prog="reelkin", description="Run one of the Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in jobs():
         about = inspect.getdoc(job).replace("``", "")
@@ -95,7 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def run(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Run the job that parsed arguments describe."""
     job, given = arguments.job, vars(arguments)
     options = {name: given[name] for name in inspect.signature(job).parameters if name in given}
@@ -132,7 +132,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _add_parameter(command: argparse.ArgumentParser, job: Job, parameter: inspect.Parameter) -> None:
+def _add_parameter(command: ArgumentParser, job: Job, parameter: inspect.Parameter) -> None:
     name, default = parameter.name, parameter.default
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     if name == "data":
@@ -150,6 +150,8 @@ def _add_parameter(command: argparse.ArgumentParser, job: Job, parameter: inspec
             command.add_argument("ends", nargs="*", type=int, metavar="VERTEX", help=usual)
     elif name in POSITIONAL.get(job, ()):
         command.add_argument(name, nargs="?", type=kind, default=default, help=f"default {default}")
+    elif kind is str and default is parameter.empty:
+        command.add_argument(name)
     elif kind is bool:
         command.add_argument(_flag(name), action="store_true")
     elif kind in (int, float, str):

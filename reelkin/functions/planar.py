@@ -87,4 +87,4 @@ def ring_area(ring: Column) -> Column:
 
 def polygon_area(rings: Column) -> Column:
     """The area of the first ring less that of the others."""
-    return sum_over(rings, lambda ring, index: F.when(index == 0, 1).otherwise(-1) * ring_area(ring))
+    return sum_over(rings, lambda ring, n: F.when(n == 0, 1).otherwise(-1) * ring_area(ring))

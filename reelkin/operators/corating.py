@@ -16,6 +16,8 @@ from reelkin.storage.scratch import materialize, materialize_observing
 
 PAIR = ["item_a", "item_b"]
 MAX_SET_ASIDE = 100
+# The share of the ratings that leaving out rare movies must save.
+WORTH_REWRITING = 0.05
 
 # Names of sums, and their terms over the cells ``a`` and ``b`` of one user.
 Terms = Mapping[str, Column]
@@ -32,7 +34,7 @@ def strong_pair_sums(cells: DataFrame, terms: Terms, min_strength: int) -> DataF
     Two bounds save work. Movies with too few ratings to reach the threshold are not paired.
     Nor are the few heaviest users, as many as can add at most half the threshold to any pair:
     the other users name the pairs that come that close, and only these are looked up among the
-    heavy users' cells.
+    heavy users' cells. ``cells`` is read several times, so it should come from a stored table.
     """
     cells = _without_rare_movies(cells, min_strength)
     users = GroupSizes.of(cells, "user_id", F.pow(F.max("copies"), 2).alias("most"))
@@ -94,16 +96,16 @@ def from_both_sides(pair_table: DataFrame, other: str) -> DataFrame:
 
 
 def _without_rare_movies(cells: DataFrame, min_strength: int) -> DataFrame:
-    """Store the cells, less the movies that cannot reach the strength if that is worth a rewrite."""
-    cells, stored = materialize_observing(cells, cells=F.count("*"), copies=F.max("copies"))
-    reach = F.sum("copies").cast("double") * (stored["copies"] or 0)
-    movies = cells.groupBy("movie_id").agg(reach.alias("reach"), F.count("*").alias("cells"))
-    contenders, kept = materialize_observing(
-        movies.where(F.col("reach") >= min_strength), cells=F.zeroifnull(F.sum("cells"))
+    """The cells less the movies that cannot reach the strength, if that is worth a rewrite."""
+    movies, most = materialize_observing(
+        cells.groupBy("movie_id").agg(F.sum("copies").alias("all"), F.max("copies").alias("most")),
+        copies=F.zeroifnull(F.max("most")),
     )
-    if kept["cells"] >= 0.95 * stored["cells"]:
+    is_rare = F.col("all").cast("double") * most["copies"] < min_strength
+    rare_share = F.try_divide(F.sum(F.when(is_rare, F.col("all"))), F.sum("all"))
+    if movies.agg(F.zeroifnull(rare_share)).first()[0] < WORTH_REWRITING:
         return cells
-    return materialize(lookup_join(cells, contenders, "movie_id", "semi"))
+    return materialize(lookup_join(cells, movies.where(is_rare), "movie_id", "anti"))
 
 
 def _heaviest(users: GroupSizes, budget: int) -> tuple[list[int], int]:

@@ -38,7 +38,7 @@ def betweenness_estimates(links: DataFrame, max_hops: int = MAX_HOPS) -> DataFra
     vertices, linked = counted["vertices"], counted["linked"]
     if linked < 3:
         return degrees.select("vertex", F.lit(0.0).alias("betweenness_estimate"))
-    shuffled = materialize(ranked(degrees.where(has_links), [F.xxhash64("vertex"), "vertex"]))
+    shuffled = ranked(degrees.where(has_links), [F.xxhash64("vertex"), "vertex"])
 
     with Adjacency.of_links(links) as graph:
         samples = SAMPLES
@@ -68,7 +68,8 @@ def _random_ends(shuffled: DataFrame, population: int, samples: int) -> DataFram
     first = F.pmod(F.xxhash64(pair, F.lit(0)), F.lit(population))
     stride = 1 + F.pmod(F.xxhash64(pair, F.lit(1)), F.lit(population - 1))
     rank = (first + stride * (F.col("id") % 2)) % population + 1
-    draws = shuffled.sparkSession.range(2 * samples).select(F.col("id"), rank).toDF("search", "rank")
+    searches = shuffled.sparkSession.range(2 * samples)
+    draws = searches.select(F.col("id").alias("search"), rank.alias("rank"))
     return shuffled.join(draws, "rank").select("search", "vertex")
 
 
@@ -85,7 +86,7 @@ def _paths_between(
     """One random shortest ``path`` for each pair of ends within ``max_hops``."""
     state, verdicts = materialize(_start(ends)), []
     for hops in range(max_hops + 1):
-        verdict, counted = materialize_observing(_judge(state, degrees), open=F.count("grower"))
+        verdict, counted = materialize_observing(_verdicts(state, degrees), open=F.count("grower"))
         verdicts.append(verdict)
         if not counted["open"] or hops == max_hops:
             break
@@ -98,7 +99,7 @@ def _paths_between(
     return read_together(verdicts).dropna(subset="path")
 
 
-def _judge(state: DataFrame, degrees: DataFrame) -> DataFrame:
+def _verdicts(state: DataFrame, degrees: DataFrame) -> DataFrame:
     """Per ``pair``, a ``path`` if its frontiers meet, and otherwise the ``grower`` to go on with.
 
     That is the search whose frontier has fewer links. There is none if either has run dry.

@@ -77,7 +77,8 @@ def closeness(graph: Adjacency, subjects: DataFrame, max_hops: int = MAX_HOPS) -
             F.sum(count / distance).alias("harmonic"),
         )
     )
-    return subjects.join(statistics, "rank", "left").fillna(0, ["reached", "within_two", "harmonic"])
+    measured = subjects.join(statistics, "rank", "left")
+    return measured.fillna(0, ["reached", "within_two", "harmonic"])
 
 
 def reachable_pair_counts(lists: DataFrame, max_hops: int = MAX_HOPS) -> list[int]:

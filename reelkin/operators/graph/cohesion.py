@@ -85,7 +85,7 @@ def coreness(links: DataFrame) -> DataFrame:
 
 
 def shared_neighbors(links: DataFrame, subjects: DataFrame) -> DataFrame:
-    """For each of a few vertices, every ``candidate`` two links away and how many are ``shared``."""
+    """For a few vertices, each ``candidate`` two links away and the neighbours ``shared``."""
     own = materialize(lookup_join(proper(links), subjects, "vertex", "semi"))
     onward = proper(links).select(F.col("vertex").alias("candidate"), "neighbor")
     return (

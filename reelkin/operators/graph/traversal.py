@@ -1,12 +1,9 @@
 """Breadth-first searches. Each level is stored, and only the newest one is expanded."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.graph.adjacency import Adjacency
-from reelkin.operators.graph.edges import directed_edges
 from reelkin.operators.layout import stack
 from reelkin.storage.scratch import materialize, materialize_observing, read_together
 
@@ -47,71 +44,3 @@ def distances(graph: Adjacency, start: DataFrame, max_hops: int = MAX_HOPS) -> D
     """Every ``vertex`` within ``max_hops`` of the start, with its ``distance``."""
     sources = start.withColumn("origins", F.lit(1).cast("bigint"))
     return reach(graph, sources, max_hops).drop("origins")
-
-
-def final_edges(lists: DataFrame, start: int, target: int, max_hops: int = MAX_HOPS) -> DataFrame:
-    """The vertices nearest to the start that have edges to the target; none beyond ``max_hops``.
-
-    ``hops`` is the length of the way to the target through each, and ``arrivals`` its number of
-    such edges. From a vertex to itself this finds the shortest cycles.
-    """
-
-    def merge(arrivals: DataFrame) -> DataFrame:
-        return arrivals.distinct()
-
-    return _approach(lists, single_vertex(lists.sparkSession, start), target, merge, max_hops)
-
-
-def least_shortest_path(
-    lists: DataFrame, start: int, target: int, max_hops: int = MAX_HOPS
-) -> DataFrame:
-    """The ``step`` and ``vertex`` of the shortest path that comes first by its ids, if any.
-
-    The least path to a vertex extends the least path to one of its predecessors, so each vertex
-    passes on a single path.
-    """
-
-    def merge(arrivals: DataFrame) -> DataFrame:
-        path = F.array_append(F.min("path"), F.col("vertex"))
-        return arrivals.groupBy("vertex").agg(path.alias("path"))
-
-    origin = single_vertex(lists.sparkSession, start).withColumn("path", F.array("vertex"))
-    last = _approach(lists, origin, target, merge, max_hops)
-    whole = merge(last.withColumn("vertex", F.lit(target).cast("bigint")))
-    return whole.select(F.posexplode("path").alias("step", "vertex"))
-
-
-def _approach(
-    lists: DataFrame,
-    origin: DataFrame,
-    target: int,
-    merge: Callable[[DataFrame], DataFrame],
-    max_hops: int,
-) -> DataFrame:
-    """The rows with edges to the target in the first level that has any.
-
-    The edges into the target are looked up first, which spares the search its last and largest
-    level. ``merge`` reduces the rows that arrive at a vertex to one.
-    """
-    if max_hops < 1:
-        raise ValueError("max_hops must be at least 1")
-    lists = materialize(lists)
-    entries = materialize(
-        directed_edges(lists)
-        .where(F.col("dst") == target)
-        .groupBy(F.col("src").alias("vertex"))
-        .agg(F.count("*").alias("arrivals"))
-    )
-    reached, levels = origin, []
-    with Adjacency(lists) as graph:
-        while True:
-            level, found = materialize_observing(
-                reached.join(entries, "vertex", "left"),
-                vertices=F.count("*"),
-                entries=F.count("arrivals"),
-            )
-            levels.append(level)
-            if found["entries"] or not found["vertices"] or len(levels) == max_hops:
-                return level.dropna(subset="arrivals").withColumn("hops", F.lit(len(levels)))
-            arrivals = graph.send(level.drop("arrivals"))
-            reached = merge(arrivals).join(read_together(levels), "vertex", "anti")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.layout import fits_broadcast, shuffle_tasks, spread, task_count
+from reelkin.operators.layout import core_count, estimated_bytes, fits_broadcast, task_count
 from reelkin.storage.scratch import materialize, materialize_observing
 
 # The hottest keys are broadcast, so their number is bounded. Any other key holds less than
@@ -19,6 +19,7 @@ ROWS_PER_PIECE = 100_000
 SAMPLED_PER_PIECE = 100
 TILE_SIDE = 1_000
 MATCHES_PER_TASK = 20_000_000
+BYTES_PER_TASK = 64 << 20
 
 
 def lookup_join(
@@ -39,13 +40,9 @@ def lookup_join(
     # A sample is enough to tell the hot keys. It only decides where rows go, not which.
     fraction = min(1.0, SAMPLED_PER_PIECE / ROWS_PER_PIECE)
     counts = _key_counts(rows.select(keys).sample(fraction, seed=0), keys, "_sampled")
-    hot, found = materialize_observing(
-        counts.select("_key", F.ceil(F.col("_sampled") / (fraction * ROWS_PER_PIECE)).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"))
-        .limit(MAX_HOT_KEYS),
-        keys=F.count("*"),
-    )
+    pieces = F.ceil(F.col("_sampled") / (fraction * ROWS_PER_PIECE))
+    hottest = counts.where(pieces > 1).orderBy(F.desc("_sampled")).limit(MAX_HOT_KEYS)
+    hot, found = materialize_observing(hottest.withColumn("_pieces", pieces), keys=F.count("*"))
     if not found["keys"]:
         return rows.join(table, keys, how)
     dealt = _mark_hot(rows, keys, hot).select(*rows.columns, _one_of("_pieces").alias("_salt"))
@@ -61,7 +58,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     keys = [on] if isinstance(on, str) else list(on)
     right = materialize(right)
     if fits_broadcast(right):
-        return spread(left).join(F.broadcast(right), keys)
+        return left.repartition(core_count(left)).join(F.broadcast(right), keys)
 
     left = materialize(left)
     matches = F.col("_left").cast("double") * F.col("_right")
@@ -82,7 +79,10 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
         *right.columns, _one_of("_right", *right.columns).alias("_j"), _each_of("_left").alias("_i")
     )
     tile = [*keys, "_i", "_j"]
-    tasks = max(task_count(left, totals["matches"] or 0, MATCHES_PER_TASK), shuffle_tasks(left))
+    tasks = max(
+        task_count(left, totals["matches"] or 0, MATCHES_PER_TASK),
+        task_count(left, estimated_bytes(left) + estimated_bytes(right), BYTES_PER_TASK),
+    )
     return left_tiles.repartition(tasks, *tile).join(right_tiles, tile).drop("_i", "_j")
 
 

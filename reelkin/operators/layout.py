@@ -23,19 +23,19 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return threshold >= 0 and estimated_bytes(frame) <= max(threshold, BROADCAST_BYTES)
 
 
-def task_count(frame: DataFrame, work: float, work_per_task: int) -> int:
-    """Enough tasks to give each a bounded share of the work, in whole waves of the cores."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return cores * (int(work // (work_per_task * cores)) + 1)
+def core_count(frame: DataFrame) -> int:
+    """How many tasks the cluster runs at once."""
+    return frame.sparkSession.sparkContext.defaultParallelism
 
 
-def shuffle_tasks(frame: DataFrame) -> int:
-    """The session's number of shuffle partitions.
+def task_count(frame: DataFrame, work: float, work_per_task: int) -> int:
+    """Enough tasks to give each a bounded share of the work, in whole waves of the cores.
 
-    Naming it in ``repartition`` stops adaptive execution from merging partitions that are small
-    on the way in but produce many rows.
+    Naming a number in ``repartition`` also stops adaptive execution from merging partitions that
+    are small on the way in but produce many rows.
     """
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = core_count(frame)
+    return cores * (int(work // (work_per_task * cores)) + 1)
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def spread(frame: DataFrame) -> DataFrame:
 
     An input large enough to be read by all cores anyway is left where it is.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(frame)
     if SPREAD_FROM_BYTES <= estimated_bytes(frame) <= cores * 32 * MEGABYTE:
         return frame.repartition(cores, frame.columns[0])
     return frame

@@ -49,7 +49,7 @@ def lookalikes(ratings: DataFrame, min_movies: int) -> DataFrame:
 
 
 def _band_mates(sets: DataFrame) -> DataFrame:
-    """The distinct pairs of sets ``a < b`` that agree in a band, with the sum of their ``sizes``."""
+    """The distinct pairs of sets ``a < b`` that agree in a band, and their summed ``sizes``."""
     hashes = [F.xxhash64("band", F.lit(seed), "movie_id") for seed in range(HASHES_PER_BAND)]
     buckets = (
         sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelkin.operators.joins import lookup_join, tiled_join
-from reelkin.operators.layout import shuffle_tasks, task_count
+from reelkin.operators.layout import core_count, task_count
 from reelkin.storage.scratch import materialize
 
 BLOCK_SIZE = 1_000
@@ -110,6 +110,6 @@ def count_up(frame: DataFrame, limit: Column, name: str, deal_out: bool = False)
     size = F.greatest(F.lit(LOT_SIZE), F.ceil(F.sqrt(limit)))
     lots = frame.withColumn("_start", F.explode(F.sequence(F.lit(1), limit, size)))
     if deal_out:
-        lots = lots.repartition(shuffle_tasks(frame), *lots.columns)
+        lots = lots.repartition(core_count(frame))
     lot = F.sequence("_start", F.least(limit, F.col("_start") + size - 1))
     return lots.withColumn(name, F.explode(lot)).drop("_start")

@@ -1,11 +1,12 @@
 """Rankings, running totals and medians that never sort a whole table or group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.storage.scratch import materialize
+from reelkin.storage.scratch import freeze, materialize
 
 Order = Sequence[Column | str]
 
@@ -26,6 +27,21 @@ def top_k_per_group(frame: DataFrame, group: str, order: Order, k: int) -> DataF
     return frame.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def ranked(frame: DataFrame, order: Order) -> DataFrame:
+    """All rows in order, with a ``rank`` that counts from 1.
+
+    After a distributed sort, a row's rank is its place in its partition plus the rows of the
+    partitions before. Only one count per partition is collected.
+    """
+    in_order = freeze(frame.orderBy(*order))
+    partition = F.spark_partition_id()
+    sizes = dict(in_order.groupBy(partition).count().collect())
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    # The generated id holds the place within the partition in its lower 33 bits.
+    place = F.monotonically_increasing_id() % 2**33
+    return in_order.withColumn("rank", F.lit(list(firsts))[partition] + place)
+
+
 def running_total(
     frame: DataFrame, value: Column, order: Order, group: Sequence[str] = ()
 ) -> DataFrame:
@@ -71,15 +87,10 @@ def running_total(
     )
 
 
-def ranked(frame: DataFrame, order: Order, group: Sequence[str] = ()) -> DataFrame:
-    """Add ``rank``, which numbers all rows of each group from 1."""
-    numbered = running_total(frame, F.lit(1), order, group)
-    return numbered.select(*frame.columns, F.col("running").alias("rank"))
-
-
 def in_runs(frame: DataFrame, order: Order, group: Sequence[str], size: int) -> DataFrame:
     """Add ``run``, which cuts each group into runs of ``size`` rows numbered from 0."""
-    return ranked(frame, order, group).withColumn("run", F.expr(f"(rank - 1) div {size}"))
+    numbered = running_total(frame, F.lit(1), order, group)
+    return numbered.select(*frame.columns, F.expr(f"(running - 1) div {size:d}").alias("run"))
 
 
 def medians(frame: DataFrame, group: str, value: str) -> DataFrame:

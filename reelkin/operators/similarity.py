@@ -41,8 +41,8 @@ CELL_SUMS = ["copies", "total", "squares"]
 COSINE_SUMS = ["strength", "xy", "xx", "yy"]
 
 
-def rating_cells(ratings: DataFrame) -> DataFrame:
-    """Per user and movie, the number, sum and sum of squares of the usable ratings."""
+def rating_cells(ratings: DataFrame, *more: Column) -> DataFrame:
+    """Per user and movie: the number, sum and sum of squares of the ratings, and any ``more``."""
     return (
         usable(ratings)
         .groupBy(USER_MOVIE)
@@ -50,10 +50,18 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
             F.count("*").alias("copies"),
             F.sum("rating").alias("total"),
             F.sum(F.col("rating") * F.col("rating")).alias("squares"),
+            *more,
         )
     )
 
 
+def single_cells(ratings: DataFrame) -> DataFrame:
+    """Each usable rating as a cell of its own, which needs no shuffle."""
+    rating = F.col("rating")
+    cells = usable(ratings).select(*USER_MOVIE, F.lit(1), rating, rating * rating)
+    return cells.toDF(*USER_MOVIE, *CELL_SUMS)
+
+
 def cosine_terms(a: str = "a", b: str = "b") -> Terms:
     """What two rating cells add to the cosine's sums, each rating paired with each."""
     x, y = F.col(a), F.col(b)
@@ -87,9 +95,9 @@ def cosine_similarities(ratings: DataFrame) -> DataFrame:
     return with_score(cosine_sums(ratings)).select(*PAIR, "score", "strength")
 
 
-def similar_pairs(ratings: DataFrame) -> DataFrame:
-    """The rows of ``cosine_similarities`` above both thresholds, without scoring all others."""
-    sums = strong_pair_sums(rating_cells(ratings), cosine_terms(), STRENGTH_THRESHOLD + 1)
+def similar_pairs(cells: DataFrame) -> DataFrame:
+    """From stored rating cells, the pairs above both thresholds, without scoring all others."""
+    sums = strong_pair_sums(cells, cosine_terms(), STRENGTH_THRESHOLD + 1)
     return with_score(sums).where(is_similar()).select(*PAIR, "score", "strength")
 
 
@@ -113,10 +121,8 @@ def sums_with_movie(own: DataFrame, others: DataFrame, movie_id: int) -> DataFra
 
 def similarities_to(ratings: DataFrame, movie_id: int) -> DataFrame:
     """What ``partners_of`` gives, straight from the ratings and in time linear in them."""
-    rating = F.col("rating")
-    # The sums are linear in the other movies' cells, so each rating can stay a cell of its own.
-    singles = usable(ratings).select(*USER_MOVIE, F.lit(1), rating, rating * rating)
-    sums = sums_with_movie(rating_cells(ratings), singles.toDF(*USER_MOVIE, *CELL_SUMS), movie_id)
+    # The sums are linear in the other movies' cells, so their repeats need not be merged.
+    sums = sums_with_movie(rating_cells(ratings), single_cells(ratings), movie_id)
     return with_score(sums).select("movie_id", "score", "strength")
 
 
@@ -125,9 +131,9 @@ def most_similar_first(movie: str) -> list[Column]:
     return [F.desc("score"), F.desc("strength"), F.asc(movie)]
 
 
-def nearest_neighbors(ratings: DataFrame) -> DataFrame:
+def nearest_neighbors(cells: DataFrame) -> DataFrame:
     """Each movie's ten most similar movies, as ``similar_id`` with a ``rank``."""
-    directed = from_both_sides(similar_pairs(ratings), "similar_id")
+    directed = from_both_sides(similar_pairs(cells), "similar_id")
     return top_k_per_group(directed, "movie_id", most_similar_first("similar_id"), TOP)
 
 
@@ -138,7 +144,8 @@ def cosine_increments(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     other, and earlier ones with just the new.
     """
     fresh = materialize(rating_cells(batch))
-    known = rating_cells(lookup_join(earlier, fresh.select("user_id").distinct(), "user_id", "semi"))
+    users = fresh.select("user_id").distinct()
+    known = rating_cells(lookup_join(earlier, users, "user_id", "semi"))
 
     def cell(which: Column) -> Column:
         sums = [F.sum(F.when(which, F.col(name)).otherwise(0)).alias(name) for name in CELL_SUMS]
@@ -189,8 +196,8 @@ def estimated_similar_pairs(ratings: DataFrame) -> DataFrame:
 def correlations(ratings: DataFrame) -> DataFrame:
     """Pearson's correlation of the current ratings, for pairs above the strength threshold."""
     # Sums of squares lose precision far from zero, so ratings are measured from a typical one.
-    kept, typical = materialize_observing(latest(ratings), rating=F.percentile_approx("rating", 0.5))
-    origin = typical["rating"] or 0.0
+    kept, middle = materialize_observing(latest(ratings), rating=F.percentile_approx("rating", 0.5))
+    origin = middle["rating"] or 0.0
     offset = (F.col("rating") - origin).alias("offset")
     cells = kept.select(*USER_MOVIE, F.lit(1).alias("copies"), offset)
 

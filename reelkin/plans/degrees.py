@@ -83,8 +83,7 @@ def adjacency_rewrite(
     lone = links.where(F.col("neighbor").isNull()).withColumn("run", F.lit(0))
     ids = F.concat(F.array("vertex"), F.sort_array(F.collect_list("neighbor")))
     lines = materialize(
-        runs.drop("rank")
-        .unionByName(lone)
+        runs.unionByName(lone)
         .groupBy("vertex", F.col("run").cast("int").alias("chunk"))
         .agg(
             F.array_join(ids.cast("array<string>"), " ").alias("line"),

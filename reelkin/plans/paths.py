@@ -6,13 +6,8 @@ from pyspark.sql import functions as F
 from reelkin.operators.graph.adjacency import Adjacency
 from reelkin.operators.graph.centrality import closeness, reachable_pair_counts
 from reelkin.operators.graph.edges import directed_edges, hubs
-from reelkin.operators.graph.traversal import (
-    MAX_HOPS,
-    distances,
-    final_edges,
-    least_shortest_path,
-    single_vertex,
-)
+from reelkin.operators.graph.routes import final_edges, least_shortest_path
+from reelkin.operators.graph.traversal import MAX_HOPS, distances, single_vertex
 from reelkin.sources.graph_text import (
     adjacency_lists,
     quarantine_graph_lines,

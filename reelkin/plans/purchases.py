@@ -1,10 +1,10 @@
 """Reports on the purchase files: ``customer_id,product,amount`` lines. Money stays decimal."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.operators.layout import stack
-from reelkin.operators.ranking import ranked, running_total
+from reelkin.operators.ranking import ranked
 from reelkin.sources.delimited import parse_positional
 from reelkin.sources.layouts import PURCHASES
 from reelkin.sources.lines import accepted, rejected
@@ -36,14 +36,13 @@ def spend_by_customer(
     parsed = _parsed(spark, data)
     output.quarantine("purchase_lines", rejected(parsed))
     ranking = ranked(_totals(accepted(parsed)), _largest_first())
-    in_order = ranking.select("rank", "customer_id", "total").orderBy("rank")
-    return output.table("spend_by_customer").publish(in_order)
+    return output.table("spend_by_customer").publish(ranking.select("rank", "customer_id", "total"))
 
 
 def spend_concentration(spark: SparkSession, data: Data) -> DataFrame:
     """Cut the customers into a hundred equal bands by spend, and give each band's share of it."""
-    placed = running_total(customer_totals(spark, data), F.lit(1), _largest_first())
-    band = F.expr(f"1 + {BANDS} * (running - 1) div group_total").cast("int")
+    placed = ranked(customer_totals(spark, data), _largest_first())
+    band = F.expr(f"1 + {BANDS} * (rank - 1) div {placed.count()}").cast("int")
     bands = placed.groupBy(band.alias("band")).agg(
         F.count("*").alias("customer_count"),
         F.sum("total").alias("band_total"),
@@ -98,5 +97,5 @@ def _totals(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("customer_id").agg(F.sum("amount").alias("total"))
 
 
-def _largest_first() -> list:
+def _largest_first() -> list[Column]:
     return [F.desc("total"), F.asc("customer_id")]

@@ -69,7 +69,7 @@ def rating_histogram(
     output = Output(spark, out, strict)
     cells = _rating_cells(spark, data)
     output.quarantine("rating_lines", rejected(cells))
-    histogram = ranked(_count_texts(cells), ["rating"]).orderBy("rank")
+    histogram = ranked(_count_texts(cells), ["rating"])
     return output.table("rating_histogram").publish(
         histogram.select(F.col("rank").cast("int"), "rating", "rating_count")
     )

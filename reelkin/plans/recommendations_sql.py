@@ -18,7 +18,8 @@ candidates AS (
     FROM likes JOIN ({NEAREST_NEIGHBORS}) USING (movie_id) GROUP BY user_id, similar_id
 )
 SELECT user_id,
-    (row_number() OVER (PARTITION BY user_id ORDER BY round(weight, 9) DESC, movie_id))::INT AS rank,
+    (row_number() OVER (PARTITION BY user_id ORDER BY round(weight, 9) DESC, movie_id))::INT
+        AS rank,
     movie_id, weight, support
 FROM candidates ANTI JOIN usable USING (user_id, movie_id) QUALIFY rank <= 10
 """
@@ -87,7 +88,9 @@ FROM scores QUALIFY rank <= 10
 
 SIMILAR_ITEM_CLUSTERS = f"""
 WITH RECURSIVE nearest AS ({NEAREST_NEIGHBORS}),
-mutual AS (SELECT movie_id, similar_id FROM nearest INTERSECT SELECT similar_id, movie_id FROM nearest),
+mutual AS (
+    SELECT movie_id, similar_id FROM nearest INTERSECT SELECT similar_id, movie_id FROM nearest
+),
 chains(movie_id, origin) AS (
     SELECT movie_id, movie_id FROM mutual
     UNION SELECT similar_id, origin FROM chains JOIN mutual USING (movie_id)

@@ -148,6 +148,12 @@ def similarities_text_roundtrip(
     return read_similarity_text(spark, path)
 
 
+def import_similarity_text(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Make files of tuple text lines the stored similarity table that ``similar_items`` uses."""
+    loaded = read_similarity_text(spark, path).drop("line")
+    return Output(spark, out).table("similarities").publish(loaded)
+
+
 def similarity_refresh(
     spark: SparkSession, data: Data, since: int = NEW_SINCE, out: str | None = None
 ) -> DataFrame:

@@ -66,10 +66,12 @@ def link_suggestions(spark: SparkSession, data: Data, subjects: int = 10, k: int
     candidates = shared_neighbors(links, chosen)
     best = top_k_per_group(candidates, "vertex", [F.desc("shared"), "candidate"], k)
     either = F.col("neighbor_count") + F.col("candidate_count") - F.col("shared")
+    # The broadcast holds at most subjects × k rows.
     return (
         degrees.toDF("candidate", "candidate_count")
         .join(F.broadcast(best.join(chosen, "vertex")), "candidate")
-        .select("vertex", "rank", "candidate", "shared", (F.col("shared") / either).alias("jaccard"))
+        .withColumn("jaccard", F.col("shared") / either)
+        .select("vertex", "rank", "candidate", "shared", "jaccard")
     )
 
 

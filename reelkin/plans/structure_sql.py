@@ -81,7 +81,8 @@ candidates AS (
 )
 SELECT c.vertex,
     (row_number() OVER (PARTITION BY c.vertex ORDER BY shared DESC, neighbor))::INT AS rank,
-    neighbor AS candidate, shared, shared / (c.neighbor_count + n.neighbor_count - shared) AS jaccard
+    neighbor AS candidate, shared,
+    shared / (c.neighbor_count + n.neighbor_count - shared) AS jaccard
 FROM (SELECT * FROM candidates ANTI JOIN links USING (vertex, neighbor)) c
 JOIN neighbor_counts n ON n.vertex = neighbor
 QUALIFY rank <= 10

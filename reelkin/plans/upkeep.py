@@ -4,7 +4,10 @@ A merge starts from the table stored in ``out`` if there is one, and otherwise f
 table. It puts a new version in force all at once, so it can be stopped or repeated safely.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.functions.times import utc_year
@@ -39,7 +42,8 @@ def ratings_audit(spark: SparkSession, data: Data, out: str | None = None) -> Da
         .where(F.col("versions") > 1)
     )
     rows = lookup_join(rows, revised, USER_MOVIE, "left")
-    rows = lookup_join(rows, movies.select("movie_id", F.lit(1).alias("listed")), "movie_id", "left")
+    listed = movies.select("movie_id", F.lit(True).alias("listed"))
+    rows = lookup_join(rows, listed, "movie_id", "left")
 
     rules = {
         "null_user": F.col("user_id").isNull(),
@@ -51,15 +55,17 @@ def ratings_audit(spark: SparkSession, data: Data, out: str | None = None) -> Da
         "repeated_row": F.col("copies") > 1,
         "rated_again": recency() > F.col("earliest"),
     }
-    broken = F.concat_ws(" ", *(F.when(test, rule) for rule, test in rules.items()))
-    offenders = rows.where(broken != "").select(
-        *RATING_COLUMNS, "copies", F.split(broken, " ").alias("rules")
-    )
+    broken = F.array_compact(F.array(*(F.when(test, rule) for rule, test in rules.items())))
+    offenders = rows.where(reduce(or_, rules.values()))
+    offenders = offenders.select(*RATING_COLUMNS, "copies", broken.alias("rules"))
     offenders = Output(spark, out).table("rating_offenders").publish(offenders)
 
-    def bad_rows(rule: str):
-        copies = F.col("copies") - 1 if rule == "repeated_row" else F.col("copies")
-        return F.coalesce(F.sum(F.when(F.array_contains("rules", rule), copies)), F.lit(0))
+    # The first copy of a row is no repeat, and its repeats are no further versions.
+    weights = {"repeated_row": F.col("copies") - 1, "rated_again": F.lit(1)}
+
+    def bad_rows(rule: str) -> Column:
+        weight = weights.get(rule, F.col("copies"))
+        return F.zeroifnull(F.sum(F.when(F.array_contains("rules", rule), weight)))
 
     return (
         offenders.agg(*(bad_rows(rule).alias(rule) for rule in rules))
@@ -71,7 +77,7 @@ def ratings_audit(spark: SparkSession, data: Data, out: str | None = None) -> Da
 def ratings_upsert(
     spark: SparkSession, data: Data, out: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Merge delivered rating files into the stored ratings, keeping the latest per user and movie."""
+    """Merge delivered rating files into the stored ratings, the latest version winning."""
     output = Output(spark, out, strict)
     parsed = parse_headed(load(spark, data, "rating_lines"), RATINGS)
     output.quarantine("rating_lines", rejected(parsed))

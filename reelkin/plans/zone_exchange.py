@@ -134,7 +134,10 @@ def zones_import_merge(
         with_typed_properties(features.where(has_id), ZONE_PROPERTIES)
         .withColumn("geo_json", geometry_text(F.col("feature")))
         .groupBy(F.col("feature_id").try_cast("bigint").alias("id"))
-        .agg(F.max_by(zone, F.struct(*place)).alias("new"), F.max("file_no").alias("source_file_no"))
+        .agg(
+            F.max_by(zone, F.struct(*place)).alias("new"),
+            F.max("file_no").alias("source_file_no"),
+        )
     )
     table = output.table("zones")
     stored = table.read() if table.latest() else load(spark, data, "zones")

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.functions.geometry import AREA_TYPES, LINE_TYPES, nested_positions
-from reelkin.functions.planar import bounding_box, is_closed, path_length, polygon_area, sum_over
+from reelkin.functions.numbers import sum_over
+from reelkin.functions.planar import bounding_box, is_closed, path_length, polygon_area
 from reelkin.operators.joins import lookup_join, tiled_join
 from reelkin.operators.layout import evaluate_once, spread
 from reelkin.operators.pairs import expand_classes

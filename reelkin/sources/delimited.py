@@ -39,7 +39,9 @@ class Field:
     def is_valid(self, cell: Column) -> Column:
         """Whether the cell is a value of this field."""
         pattern = self.pattern or TYPE_PATTERNS.get(self.data_type)
-        return fully_matches(cell, pattern) if pattern else cell.try_cast(self.data_type).isNotNull()
+        if pattern:
+            return fully_matches(cell, pattern)
+        return cell.try_cast(self.data_type).isNotNull()
 
     def value(self, cell: Column) -> Column:
         """The typed cell of a usable line."""
@@ -75,7 +77,8 @@ def named_cells(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     that it lacks gives null. Lines that begin like the header give no row. ``status`` is ``ok``,
     or ``malformed`` for a line with unbalanced quotes or fewer cells than its header.
     """
-    headers = lines.groupBy("file_name").agg(clean_cells(F.min_by("line", "line_no")).alias("header"))
+    header = clean_cells(F.min_by("line", "line_no"))
+    headers = lines.groupBy("file_name").agg(header.alias("header"))
     places = [F.array_position("header", field.header or field.name) - 1 for field in fields]
     layouts = headers.select(
         "file_name",

@@ -40,6 +40,6 @@ def load_stream(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """The input table of that name, as a stream of the files that arrive in it."""
     if isinstance(data, Mapping):
         return data[name]
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
     # The braces make the path a pattern, which may match a folder of files or a single file.
-    return reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(f"{data}/{{{name}}}.parquet")
+    return reader.parquet(f"{data}/{{{name}}}.parquet")

@@ -6,7 +6,9 @@ planner its true size. Each application gets a folder of its own, which goes whe
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -26,6 +28,7 @@ _WRITE_OPTIONS = {
 
 _application_folders: dict[tuple[str, str], str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,15 +45,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession) -> str:
     """An unused path inside this application's scratch folder."""
-    shared = shared_folder(spark).rstrip("/")
-    owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _application_folders:
-        folder = f"{shared}/reelkin-{uuid.uuid4().hex}"
-        file_system, location = files.locate(spark, folder)
-        file_system.mkdirs(location)
-        file_system.deleteOnExit(location)
-        _application_folders[owner] = folder
-    return f"{_application_folders[owner]}/{uuid.uuid4().hex}"
+    return f"{_enclosing_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch tables made inside the block when it ends."""
+    folder = fresh_path(spark)
+    token = _enclosing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _enclosing_folder.reset(token)
+        _delete(spark, folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -81,5 +88,29 @@ def read_together(tables: Sequence[DataFrame]) -> DataFrame:
 def discard(*tables: DataFrame) -> None:
     """Delete scratch tables that ``materialize`` returned and that nothing reads any more."""
     for table in tables:
-        file_system, location = files.locate(table.sparkSession, _table_paths.pop(table))
-        file_system.delete(location, True)
+        _delete(table.sparkSession, _table_paths.pop(table))
+
+
+def freeze(frame: DataFrame) -> DataFrame:
+    """Checkpoint a DataFrame, which unlike a table keeps its partitions and their order."""
+    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark).rstrip("/")
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _application_folders:
+        folder = f"{shared}/reelkin-{uuid.uuid4().hex}"
+        file_system, location = files.locate(spark, folder)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+        _application_folders[owner] = folder
+    return _application_folders[owner]
+
+
+def _delete(spark: SparkSession, own_path: str) -> None:
+    file_system, location = files.locate(spark, own_path)
+    file_system.delete(location, True)

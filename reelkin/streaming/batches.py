@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelkin.storage.output import Output
 from reelkin.storage.running import Transform
+from reelkin.storage.scratch import temporary_tables
 
 
 def sums_by(*keys: str) -> Transform:
@@ -36,6 +37,11 @@ def drain(
     stream: DataFrame, output: Output, name: str, apply: Callable[[DataFrame, int], None]
 ) -> None:
     """Pass everything that has arrived since the last run to ``apply``, batch by batch."""
-    writer = stream.writeStream.foreachBatch(apply).trigger(availableNow=True)
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(output.spark):
+            apply(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(apply_and_tidy).trigger(availableNow=True)
     checkpoint = f"{output.folder}/checkpoints/{name}"
     writer.option("checkpointLocation", checkpoint).start().awaitTermination()

@@ -170,7 +170,8 @@ def stream_rating_sessions(spark: SparkSession, data: Data, out: str | None = No
                 "starred": has_stars.cast("int"),
             }
         )
-        return merge(spans.groupBy("user_id", F.floor(F.col("rated_at") / SESSION_GAP)).agg(*totals))
+        half_hour = F.floor(F.col("rated_at") / SESSION_GAP)
+        return merge(spans.groupBy("user_id", half_hour).agg(*totals))
 
     sittings = _fold(spark, data, out, "rating_sessions", SESSIONS, summarise, merge)
     mean = F.try_divide("stars", "starred").alias("mean_rating")

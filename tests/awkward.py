@@ -15,6 +15,7 @@ RATINGS = [
     (9002, 1, 3.0, None),
     (9002, 2, 5.0, None),
     (9002, 2, 1.0, -1),
+    (9002, 2, 1.0, -1),
     (9002, 3, 2.0, 0),
     (9002, 5, 2.0, 253_402_300_799),
     (9002, 6, 2.0, 253_402_300_800),
@@ -41,7 +42,7 @@ MOVIES = [
     (8003, '\t"Twice, Told"  (1999) ', "Saga|Saga|| Farce|(no genres listed)"),
     (8004, "twice, TOLD (1999)", "saga"),
     (8005, "(2001)", "(no genres listed)"),
-    (8006, "Line\nbreak (2001) ", "Éclat|Zeal"),
+    (8006, "Line\nbreak (2001)\u2028", "Éclat|Zeal"),
     (8007, "Span (1990-1995)", "|"),
     (8008, "SPAN (1990-1995)", None),
     (8009, None, "Saga"),
@@ -74,7 +75,7 @@ FILES = {
             "4.,5,x,2,9002",
             "-0.5,5,x,0002,9900",
             "4,5,x,2,1234567890123456789",
-            "4,5,x,2,9002 ",
+            "4,5,x,2,9002\u2028",
             "4,5,x,2,٩",
             "4,5",
             "",
@@ -140,9 +141,9 @@ GRAPH_LINES = [
     "900006 1234567890123456789",
     "900006 -1",
     "900006,900007",
-    "900006 900007",
+    "900006\xa0900007",
     # A hub whose neighbours fill several lines and several rewritten ones.
-    *[f"5306 {' '.join(map(str, range(first, first + 300)))}" for first in range(10**6, 1001200, 250)],
+    *["5306 " + " ".join(str(10**6 + 250 * line + n) for n in range(300)) for line in range(5)],
 ]
 
 NAME_LINES = [
@@ -215,8 +216,10 @@ GEOMETRIES = [
     "LINESTRING(" + ",".join(f"{n / 1000} {n % 7}" for n in range(20_000)) + ")",
 ]
 
+_NAME = 'A "b"\\\n\x00é\U0001f3ac'
+
 ZONES = [
-    (BIG - number, 'A "b"\\\n\x00é\U0001f3ac', [None, "", "stop"][number % 3], None, -BIG, None, text)
+    (BIG - number, _NAME, [None, "", "stop"][number % 3], None, -BIG, None, text)
     for number, text in enumerate(GEOMETRIES)
 ]
 
@@ -232,7 +235,8 @@ ZONE_FILES = [
     '{"type":"FeatureCollection","features":[{"id":1},{"id":[}]}',
     '{"type":"FeatureCollection","features":[{"id":01.5}]}',
     '[{"type":"FeatureCollection","features":[{"id":1}]}]',
-    '{"type":"FeatureCollection","features":[null,7,{},{"id":null},{"id":1.0},{"id":-3},{"id":1e2}]}',
+    '{"type":"FeatureCollection","features":[null,7,{},{"id":null}]}',
+    '{"type":"FeatureCollection","features":[{"id":1.0},{"id":-3},{"id":1e2}]}',
     f"""{{"features": [
         {{"id": "0042", "geometry": {_POINT}, "properties": {{"name": "overwritten"}}}},
         {{"id": 42, "geometry": null, "properties": {{

@@ -1,4 +1,4 @@
-"""The command line, run on small delivered files. Their contents and the credentials are made up."""
+"""The command line, run on small files. Their contents and the credentials are made up."""
 
 import uuid
 
@@ -48,10 +48,17 @@ def test_similar_items_takes_a_movie_and_thresholds(run):
     assert rows_of(run("similar_items", "1", "0.9", "1"), "movie_id", "title") == [(2, "Two, The")]
 
 
+def test_imported_scores_are_served(run, tmp_path, out):
+    (tmp_path / "scores.txt").write_text("((1,2),(0.99,51))\n((1,3),(0.99,50))\n")
+    assert cli.main(["import_similarity_text", f"{tmp_path}/scores.txt", "--out", out]) == 0
+    assert rows_of(run("similar_items")) == [(1, 2, "Two, The", 0.99, 51)]
+
+
 def test_popular_items_infers_types_and_writes_its_report(run, out):
     run("popular_items")
     assert "  movie_id: int" in report_lines(out, "schemas")
-    assert report_lines(out, "popular_items") == ["   id | movie", "    1 | One", '    2 | Two, "The"']
+    report = report_lines(out, "popular_items")
+    assert report == ["   id | movie", "    1 | One", '    2 | Two, "The"']
 
 
 @pytest.mark.parametrize(
@@ -64,7 +71,8 @@ def test_popular_items_infers_types_and_writes_its_report(run, out):
 )
 def test_separation_takes_its_ends_only_as_a_pair(run, out, ends, expected):
     run("degrees_of_separation", *ends)
-    assert report_lines(out, "degrees_of_separation") == [f"Degrees of separation between {expected}"]
+    report = report_lines(out, "degrees_of_separation")
+    assert report == [f"Degrees of separation between {expected}"]
 
 
 def test_sql_can_be_given(run, out):

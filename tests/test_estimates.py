@@ -33,8 +33,9 @@ def test_audiences_by_year_and_over_any_span(spark, any_data, out):
         FROM ({GENRE_YEARS}) GROUP BY GROUPING SETS ((genre, year), (genre))""",
         any_data,
     )
+    sketches = Output(spark, out).table("audience_sketches").read()
     assert_counts_are_close(
-        estimates.audience_between(Output(spark, out).table("audience_sketches").read(), 2020, 2022),
+        estimates.audience_between(sketches, 2020, 2022),
         f"""SELECT genre, count(DISTINCT user_id) FROM ({GENRE_YEARS})
         WHERE year BETWEEN 2020 AND 2022 GROUP BY genre""",
         any_data,

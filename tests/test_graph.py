@@ -61,6 +61,24 @@ def test_the_path_with_the_smaller_first_difference_wins(spark):
     assert rows_of(path, "step", "vertex") == [(0, 1), (1, 2), (2, 9), (3, 5)]
 
 
+@pytest.mark.parametrize("seed", [0, pytest.param(1, marks=pytest.mark.thorough)])
+def test_routes_through_a_random_graph(spark, seed):
+    draw = random.Random(seed)
+    lines = [f"{v} {(v + draw.randint(-9, 12)) % 150}" for v in range(150) for _ in range(5)]
+    graph, data = brute_force.graph_of(lines), tables(spark, graph_lines=lines, name_lines=[])
+    depth = brute_force.distances(graph, 0)
+    target = draw.choice([vertex for vertex in depth if depth[vertex] == 7])
+
+    last = [(v, graph[v].count(target), 7) for v in depth if depth[v] == 6 and target in graph[v]]
+    assert rows_of(paths.last_hops(spark, data, 0, target)) == sorted(last)
+    path = [0]
+    for left in reversed(range(7)):
+        onward = [v for v in graph[path[-1]] if brute_force.distances(graph, v).get(target) == left]
+        path.append(min(onward))
+    found = paths.shortest_path(spark, data, 0, target)
+    assert rows_of(found, "step", "vertex") == list(enumerate(path))
+
+
 def test_strict_jobs_fail_on_bad_lines_but_not_on_blank_ones(spark):
     tolerable = tables(spark, graph_lines=["1 2", " "], name_lines=["", "7"])
     assert rows_of(degrees.most_connected_vertex(spark, tolerable, strict=True)) == [(1, None, 1)]

@@ -21,7 +21,8 @@ few_examples = settings(
     database=None,
     suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
-grouped_values = st.lists(st.tuples(st.sampled_from([None, 1, 1, 2]), st.integers(-5, 5)), min_size=8)
+groups = st.sampled_from([None, 1, 1, 2])
+grouped_values = st.lists(st.tuples(groups, st.integers(-5, 5)), min_size=8)
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -70,17 +71,22 @@ def test_a_user_who_rates_everything_counts_without_being_paired(spark, monkeypa
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 1_000)
     # Pairing these 300,000 movies would make 45 billion rows.
     everything = spark.range(300_000).selectExpr("0L AS user_id", "id AS movie_id")
-    fans = [(user, movie) for user in range(1, 10) for movie in (1, 2, 3) if (user, movie) != (9, 3)]
+    fans = [(user, movie) for user in range(1, 10) for movie in (1, 2, 3)][:-1]
     cells = everything.union(spark.createDataFrame(fans)).withColumn("copies", F.lit(1))
     assert rows_of(corating.strong_pair_sums(cells, {}, min_strength=10)) == [(1, 2, 10)]
 
 
 def test_a_hot_group_is_ranked_by_many_tasks(spark, configure):
     configure("spark.sql.shuffle.partitions", "32")
-    numbered = ranked(skewed(spark, 20_000, "n"), ["n"], ["key"])
-    hot = numbered.where("key = 0")
-    assert hot.where("rank = n / 2 + 1").count() == hot.count()
-    assert largest_share(numbered.where("rank > 0")) < 0.25
+    numbered = running_total(skewed(spark, 20_000, "n"), F.lit(1), ["n"], ["key"])
+    assert numbered.where("key = 0 AND running = n / 2 + 1").count() == 10_000
+    assert largest_share(numbered.where("running > 0")) < 0.25
+
+
+def test_a_whole_table_is_ranked_by_many_tasks_and_filters_keep_the_ranks(spark):
+    numbered = ranked(spark.range(10_000), [F.desc("id")])
+    assert numbered.where("id % 2 = 0").where("rank = 10000 - id").count() == 5_000
+    assert largest_share(numbered) < 0.25
 
 
 @few_examples

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelkin.storage import running, scratch
+from reelkin.storage import files, running, scratch
 from reelkin.storage.running import RunningTable
 from reelkin.storage.tables import VersionedTable
 from tests.support import rows_of
@@ -67,6 +67,14 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert scratch.materialize(table) is table
 
 
+def test_temporary_tables_go_with_their_block(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.temporary_tables(spark):
+        passing = scratch.materialize(lasting.limit(1)).inputFiles()
+    assert not any(files.exists(spark, path) for path in passing)
+    assert lasting.count() == 3
+
+
 def test_only_scratch_tables_can_be_discarded(spark, out):
     stored = VersionedTable(spark, out).publish(spark.range(1))
     with pytest.raises(KeyError):

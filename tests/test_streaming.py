@@ -58,7 +58,7 @@ def test_many_batches_over_several_runs(spark, awkward_data, tmp_path, out, monk
 
 
 @each_stream
-def test_a_stop_on_either_side_of_every_commit(spark, awkward_data, tmp_path, out, monkeypatch, job):
+def test_stops_on_both_sides_of_each_commit(spark, awkward_data, tmp_path, out, monkeypatch, job):
     name, statement = STREAMS[job]
     inbox = Inbox(awkward_data, tmp_path / "in", name, portions=2)
     inbox.deliver(1)

@@ -15,7 +15,7 @@ YEAR = 366 * 86_400
 
 @pytest.fixture
 def stop_before_commit(monkeypatch):
-    """Run a job so that it stops after writing a table's files, but before putting them in force."""
+    """Run a job that stops after writing a table's files, but before putting them in force."""
     create = files.create
 
     def stopping(session, path):
@@ -68,7 +68,8 @@ def test_the_archive_has_a_folder_per_period_and_can_redo_one(spark, out, stop_b
         return tables(spark, ratings=[(1, 1, 4.0, time) for time in times], movies=[])
 
     def archive(given, period=None):
-        return dict(rows_of(upkeep.ratings_archive(spark, given, period, out), "period", "row_count"))
+        figures = upkeep.ratings_archive(spark, given, period, out)
+        return dict(rows_of(figures, "period", "row_count"))
 
     stop_before_commit(upkeep.ratings_archive, spark, data(0, YEAR), None, out)
     assert archive(data(0, 0, YEAR, None, -1)) == {"1970": 1, "1971": 1, "unknown": 2}
@@ -79,7 +80,7 @@ def test_the_archive_has_a_folder_per_period_and_can_redo_one(spark, out, stop_b
 
 
 def test_the_audit_writes_each_offender_with_its_rules(spark, out):
-    ratings = [(1, 1, 4.0, 1), (1, 1, 4.0, 1), (1, 1, 3.25, 2), (None, 2, 4.0, None), (2, 1, 5.0, 1)]
+    ratings = [(1, 1, 4.0, 1)] * 2 + [(1, 1, 3.25, 2), (None, 2, 4.0, None), (2, 1, 5.0, 1)]
     upkeep.ratings_audit(spark, tables(spark, ratings=ratings, movies=[(1, "One", None)]), out)
     assert rows_of(Output(spark, out).table("rating_offenders").read()) == [
         (None, 2, 4.0, None, 1, ["null_user", "null_time", "unknown_movie"]),

@@ -82,7 +82,8 @@ def test_rows_become_features(spark, any_data):
     rows = sorted(rows_to_features(spark, any_data).collect())
     expected = [feature_of(zone) for zone in zones_by_id(any_data)]
     assert [json.loads(row.feature) for row in rows] == expected
-    assert [row.geometry_type for row in rows] == [(f["geometry"] or {}).get("type") for f in expected]
+    types = [feature["geometry"] and feature["geometry"]["type"] for feature in expected]
+    assert [row.geometry_type for row in rows] == types
 
 
 def test_collections_are_runs_of_a_district(spark, any_data):
