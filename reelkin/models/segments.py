@@ -65,6 +65,9 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
     if not axes:
         return profiles.withColumn("segment", F.lit(0))
     along = F.array(*(F.zeroifnull(F.col("profile")[axis]) for axis in axes))
-    points = profiles.withColumn("features", array_to_vector(along))
-    model = KMeans(k=segments, seed=SEED, tol=TOLERANCE, predictionCol="segment").fit(points)
-    return materialize(model.transform(points).drop("features"))
+    points = profiles.withColumn("features", array_to_vector(along)).persist()
+    try:
+        model = KMeans(k=segments, seed=SEED, tol=TOLERANCE, predictionCol="segment").fit(points)
+        return materialize(model.transform(points).drop("features"))
+    finally:
+        points.unpersist()

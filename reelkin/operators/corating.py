@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.joins import lookup_join, tiled_join
-from reelkin.operators.pairs import GroupSizes, pairs_within
+from reelkin.operators.pairs import GroupSizes, as_entries, in_order, pairs_within
 from reelkin.storage.scratch import materialize, materialize_observing
 
 PAIR = ["item_a", "item_b"]
@@ -60,15 +60,13 @@ def sums_of_listed_pairs(listed: DataFrame, cells: DataFrame, terms: Terms) -> D
         F.when(a_is_rarer, F.col("item_b")).otherwise(F.col("item_a")).alias("common"),
     )
 
-    entries = cells.select("user_id", "movie_id", F.struct(*cells.drop("user_id").columns))
-    probes = tiled_join(entries.toDF("user_id", "rare", "x"), wanted, "rare")
-    found = materialize(probes).join(entries.toDF("user_id", "common", "y"), ["user_id", "common"])
-    in_order = F.col("rare") < F.col("common")
-    ordered = found.select(
-        F.when(in_order, F.col("x")).otherwise(F.col("y")).alias("a"),
-        F.when(in_order, F.col("y")).otherwise(F.col("x")).alias("b"),
-    )
-    return add_up(contributions(ordered, terms))
+    wanted = materialize(wanted)
+    entries = as_entries(cells, "user_id").select("user_id", "entry.movie_id", "entry")
+    rare = entries.toDF("user_id", "rare", "x")
+    rare = lookup_join(rare, wanted.select("rare").distinct(), "rare", "semi")
+    probes = materialize(tiled_join(rare, wanted, "rare"))
+    found = probes.join(entries.toDF("user_id", "common", "y"), ["user_id", "common"])
+    return add_up(contributions(in_order(found, "movie_id"), terms))
 
 
 def contributions(paired: DataFrame, terms: Terms) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.graph.edges import proper
+from reelkin.operators.joins import lookup_join
 from reelkin.operators.layout import task_count
+from reelkin.storage.scratch import materialize
 
 EDGES_PER_TASK = 2_000_000
 BLOCKS_PER_TASK = 4
@@ -19,25 +21,26 @@ class Adjacency:
     materialized inside. A lost executor's blocks are rebuilt from the input.
     """
 
-    def __init__(self, lists: DataFrame):
-        """``lists`` has ``vertex``, ``neighbors`` and a ``line_no`` that tells a vertex's apart."""
+    def __init__(self, lists: DataFrame, blocks_per_task: int = BLOCKS_PER_TASK):
+        """``lists`` has ``vertex``, ``neighbors`` and a ``line_no`` that tells a vertex's apart.
+
+        Ask for more ``blocks_per_task`` if a hub will have many rows of state to send.
+        """
         degrees = lists.groupBy("vertex").agg(F.sum(F.size("neighbors")).alias("degree"))
         edges, greatest = (n or 0 for n in degrees.agg(F.sum("degree"), F.max("degree")).first())
         tasks = task_count(lists, edges, EDGES_PER_TASK)
-        block_size = max(SMALLEST_BLOCK, edges // (tasks * BLOCKS_PER_TASK))
+        block_size = max(SMALLEST_BLOCK, edges // (tasks * blocks_per_task))
 
         self._hubs = None
-        block = F.lit(0).cast("bigint")
         if greatest > block_size:
-            # A hub fills more than a block, so there are at most BLOCKS_PER_TASK hubs per task.
             blocks = F.ceil(F.col("degree") / block_size).alias("_blocks")
-            self._hubs = degrees.where(F.col("degree") > block_size).select("vertex", blocks)
-            lists = lists.join(F.broadcast(self._hubs.persist()), "vertex", "left")
-            block = F.coalesce(F.pmod(F.xxhash64("line_no"), F.col("_blocks")), block)
+            self._hubs = materialize(degrees.select("vertex", blocks).where(F.col("_blocks") > 1))
+            block = F.zeroifnull(F.pmod(F.xxhash64("line_no"), F.col("_blocks")))
+            lists = lookup_join(lists, self._hubs, "vertex", "left").withColumn("_block", block)
 
         self._key = ["vertex"] if self._hubs is None else ["vertex", "_block"]
         self._blocks = (
-            lists.select("vertex", block.alias("_block"), "neighbors")
+            lists.select(*self._key, "neighbors")
             .repartition(tasks, *self._key)
             .groupBy(self._key)
             .agg(F.flatten(F.collect_list("neighbors")).alias("neighbors"))
@@ -47,26 +50,24 @@ class Adjacency:
         self._blocks.count()
 
     @classmethod
-    def of_links(cls, links: DataFrame) -> "Adjacency":
+    def of_links(cls, links: DataFrame, blocks_per_task: int = BLOCKS_PER_TASK) -> "Adjacency":
         """Lay out rows of ``vertex`` and ``neighbor``."""
         neighbor = F.col("neighbor")
         lists = proper(links).select("vertex", F.array(neighbor), neighbor)
-        return cls(lists.toDF("vertex", "neighbors", "line_no"))
+        return cls(lists.toDF("vertex", "neighbors", "line_no"), blocks_per_task)
 
     def __enter__(self) -> "Adjacency":
         return self
 
     def __exit__(self, *error: object) -> None:
         self._blocks.unpersist()
-        if self._hubs is not None:
-            self._hubs.unpersist()
 
     def send(self, state: DataFrame) -> DataFrame:
         """Copy each row along every edge of its ``vertex``, which becomes the receiving end."""
         payload = [name for name in state.columns if name != "vertex"]
         if self._hubs is not None:
             blocks = F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1)
-            state = state.join(F.broadcast(self._hubs), "vertex", "left")
+            state = lookup_join(state, self._hubs, "vertex", "left")
             state = state.withColumn("_block", F.explode(blocks))
         joined = self._blocks.join(state.hint("merge"), self._key)
         return joined.select(F.explode("neighbors").alias("vertex"), *payload)

@@ -40,7 +40,8 @@ def betweenness_estimates(links: DataFrame, max_hops: int = MAX_HOPS) -> DataFra
         return degrees.select("vertex", F.lit(0.0).alias("betweenness_estimate"))
     shuffled = ranked(degrees.where(has_links), [F.xxhash64("vertex"), "vertex"])
 
-    with Adjacency.of_links(links) as graph:
+    # Many searches pass through the same hubs at once.
+    with Adjacency.of_links(links, blocks_per_task=256) as graph:
         samples = SAMPLES
         paths = _paths_between(graph, degrees, _random_ends(shuffled, linked, samples), max_hops)
         needed = _samples_needed(paths, samples)

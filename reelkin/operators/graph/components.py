@@ -1,10 +1,9 @@
 """Dividing the vertices of an undirected graph into components and communities."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.graph.adjacency import Adjacency
-from reelkin.operators.graph.edges import proper
 from reelkin.operators.joins import lookup_join
 from reelkin.storage.scratch import discard, materialize, materialize_observing
 
@@ -16,9 +15,10 @@ def components(links: DataFrame) -> DataFrame:
     the one with the least hash among itself and its neighbours, which shrinks the graph by a
     constant factor. The number of passes is logarithmic in its size, whatever its diameter.
     """
-    links = materialize(links)
+    links = materialize(links).withColumn("neighbor", F.coalesce("neighbor", "vertex"))
+    links = links.where(F.col("vertex") <= F.col("neighbor"))
     merges = [_leaders(links, seed=0)]
-    remaining, size = _contract(proper(links), merges[-1])
+    remaining, size = _contract(links, merges[-1])
     while size:
         merges.append(_leaders(remaining, seed=len(merges)))
         contracted, size = _contract(remaining, merges[-1])
@@ -53,19 +53,18 @@ def communities(links: DataFrame, iterations: int) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Map each ``vertex`` to a ``leader`` at most two links away."""
+    """Map both ends of every link to a ``leader`` at most two links away."""
 
-    def priority(name: str):
+    def priority(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
-    nearest = links.groupBy("vertex").agg(
-        F.min_by("neighbor", F.when(F.col("neighbor").isNotNull(), priority("neighbor"))).alias(
-            "best"
-        )
+    better = F.when(priority("vertex") < priority("neighbor"), F.col("vertex"))
+    first = (
+        links.withColumn("better", better.otherwise(F.col("neighbor")))
+        .select(F.explode(F.array("vertex", "neighbor")).alias("vertex"), "better")
+        .groupBy("vertex")
+        .agg(F.min_by("better", priority("better")).alias("leader"))
     )
-    yields = F.col("best").isNotNull() & (priority("best") < priority("vertex"))
-    leader = F.when(yields, F.col("best")).otherwise(F.col("vertex"))
-    first = nearest.select("vertex", leader.alias("leader"))
     return materialize(_follow(first, first))
 
 
@@ -79,8 +78,8 @@ def _contract(links: DataFrame, merge: DataFrame) -> tuple[DataFrame, int]:
     """The distinct links between different leaders, and their number."""
     ends = lookup_join(links, merge.toDF("vertex", "this"), "vertex")
     ends = lookup_join(ends, merge.toDF("neighbor", "that"), "neighbor")
-    between = ends.where(F.col("this") != F.col("that")).select("this", "that").distinct()
-    contracted, counted = materialize_observing(
-        between.toDF("vertex", "neighbor"), links=F.count("*")
+    between = ends.where(F.col("this") != F.col("that")).select(
+        F.least("this", "that").alias("vertex"), F.greatest("this", "that").alias("neighbor")
     )
+    contracted, counted = materialize_observing(between.distinct(), links=F.count("*"))
     return contracted, counted["links"]

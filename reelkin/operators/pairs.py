@@ -52,22 +52,22 @@ def pairs_within(
     if sizes is None:
         members = materialize(members)
         sizes = GroupSizes.of(members, group)
-    entry = F.struct(*members.drop(group).columns)
+    entries = as_entries(members, group)
 
-    small = lookup_join(members, sizes.large, group, "anti") if sizes.large_pairs else members
+    small = lookup_join(entries, sizes.large, group, "anti") if sizes.large_pairs else entries
     tiles = (
         small.repartition(task_count(members, sizes.small_pairs, PAIRS_PER_TASK), group)
         .groupBy(group)
-        .agg(F.collect_list(entry).alias("left"))
+        .agg(F.collect_list("entry").alias("left"))
         .withColumn("right", F.col("left"))
     )
 
     if sizes.large_pairs:
         blocks = sizes.large.select(group, F.ceil(F.col("count") / BLOCK_SIZE).alias("_blocks"))
         copies = (
-            lookup_join(members, blocks, group)
-            .groupBy(group, "_blocks", F.pmod(F.xxhash64(entry), F.col("_blocks")).alias("own"))
-            .agg(F.collect_list(entry).alias("entries"))
+            lookup_join(entries, blocks, group)
+            .groupBy(group, "_blocks", F.pmod(F.xxhash64("entry"), F.col("_blocks")).alias("own"))
+            .agg(F.collect_list("entry").alias("entries"))
             .select(group, "entries", "own", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         )
         tile = [group, "row", "column"]
@@ -89,16 +89,24 @@ def expand_classes(class_pairs: DataFrame, members: DataFrame, key: str, member:
     This lets costly comparisons run once per class of equal things. ``members`` names each
     member's class in ``key``. Other columns of ``class_pairs`` are kept.
     """
-    entries = members.select(key, F.struct(*members.drop(key).columns))
+    entries = as_entries(members, key)
     halves = tiled_join(class_pairs, entries.toDF("a", "x"), "a")
+    joined = tiled_join(halves, entries.toDF("b", "y"), "b")
+    once = (F.col("a") != F.col("b")) | (F.col("x")[member] < F.col("y")[member])
+    return in_order(joined.where(once), member)
+
+
+def as_entries(members: DataFrame, group: str) -> DataFrame:
+    """The ``group`` key, and all other columns as the struct ``entry``."""
+    return members.select(group, F.struct(*members.drop(group).columns).alias("entry"))
+
+
+def in_order(pairs: DataFrame, member: str) -> DataFrame:
+    """Turn the structs ``x`` and ``y`` into ``a`` and ``b``, ``a`` having the lesser ``member``."""
     x, y = F.col("x"), F.col("y")
-    in_order = x[member] < y[member]
-    return (
-        tiled_join(materialize(halves), entries.toDF("b", "y"), "b")
-        .where(in_order | (F.col("a") != F.col("b")))
-        .withColumns({"a": F.when(in_order, x).otherwise(y), "b": F.when(in_order, y).otherwise(x)})
-        .drop("x", "y")
-    )
+    x_first = x[member] < y[member]
+    ordered = {"a": F.when(x_first, x).otherwise(y), "b": F.when(x_first, y).otherwise(x)}
+    return pairs.withColumns(ordered).drop("x", "y")
 
 
 def count_up(frame: DataFrame, limit: Column, name: str, deal_out: bool = False) -> DataFrame:

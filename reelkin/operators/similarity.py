@@ -18,11 +18,10 @@ from reelkin.operators.corating import (
     from_both_sides,
     pair_sums,
     strong_pair_sums,
-    sums_of_listed_pairs,
 )
-from reelkin.operators.joins import lookup_join
+from reelkin.operators.joins import lookup_join, tiled_join
 from reelkin.operators.layout import stack
-from reelkin.operators.pairs import pairs_within
+from reelkin.operators.pairs import as_entries, in_order
 from reelkin.operators.ranking import top_k, top_k_per_group
 from reelkin.operators.ratings import USER_MOVIE, latest, usable
 from reelkin.storage.scratch import materialize, materialize_observing
@@ -32,11 +31,6 @@ SCORE_THRESHOLD = 0.97
 STRENGTH_THRESHOLD = 50
 TOP = 10
 
-# Sampling: movies to a hand, hands to a user, and the relative standard error that is accepted.
-HAND_SIZE = 24
-MAX_HANDS = 5
-STRENGTH_ERROR = 0.06
-
 CELL_SUMS = ["copies", "total", "squares"]
 COSINE_SUMS = ["strength", "xy", "xx", "yy"]
 
@@ -140,57 +134,20 @@ def nearest_neighbors(cells: DataFrame) -> DataFrame:
 def cosine_increments(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     """What a batch of ratings adds to the cosine sums of the earlier ones.
 
-    Only the batch's users are paired. New ratings of one movie pair with all ratings of the
-    other, and earlier ones with just the new.
+    Each new rating is paired with its user's other ratings, so the work grows with the batch.
     """
     fresh = materialize(rating_cells(batch))
     users = fresh.select("user_id").distinct()
     known = rating_cells(lookup_join(earlier, users, "user_id", "semi"))
-
-    def cell(which: Column) -> Column:
-        sums = [F.sum(F.when(which, F.col(name)).otherwise(0)).alias(name) for name in CELL_SUMS]
-        return F.struct(*sums)
-
-    cells = (
-        stack([fresh.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False))])
-        .groupBy(USER_MOVIE)
-        .agg(cell(F.col("is_new")).alias("new"), cell(~F.col("is_new")).alias("old"))
-    )
-    sides = [("a.new", "b.new"), ("a.new", "b.old"), ("a.old", "b.new")]
-    parts = [cosine_terms(a, b) for a, b in sides]
-    terms = {name: sum(part[name] for part in parts) for name in COSINE_SUMS}
-    added = contributions(pairs_within(cells, "user_id", "movie_id"), terms)
-    return add_up(added.where(F.col("strength") > 0))
-
-
-def estimated_similar_pairs(ratings: DataFrame) -> DataFrame:
-    """Nearly all ``similar_pairs``, from a sample of the rating pairs of the busier users.
-
-    A user's movies are dealt at random into up to ``MAX_HANDS`` hands and paired only within
-    each, which is made up for by weight. Users who repeat a rating more than twice can carry a
-    pair alone, so they are never split. A promising pair whose estimate is too uncertain is then
-    scored exactly, which is cheap because those are few.
-    """
-    cells = materialize(rating_cells(ratings))
-    hands = F.least(F.ceil(F.count("*") / HAND_SIZE), F.lit(MAX_HANDS))
-    busy = cells.groupBy("user_id").agg(F.when(F.max("copies") <= 2, hands).alias("hands"))
-    hand = F.pmod(F.xxhash64(*USER_MOVIE), F.col("hands"))
-    dealt = (
-        lookup_join(cells, busy.where(F.col("hands") > 1), "user_id", "left")
-        .fillna(1, ["hands"])
-        .withColumn("user_id", F.xxhash64("user_id", hand))
+    partners = stack(
+        as_entries(cells, "user_id").toDF("user_id", "y").withColumn("is_new", F.lit(is_new))
+        for cells, is_new in [(fresh, True), (known, False)]
     )
-    weight, exact_terms = F.col("a.hands"), cosine_terms()
-    terms = {name: term * weight for name, term in exact_terms.items()}
-    terms["variance"] = F.pow(exact_terms["strength"], 2) * weight * (weight - 1)
-
-    # The margins leave room for the sampling error of pairs at twice the strength threshold.
-    promising = is_similar(SCORE_THRESHOLD - 0.03, STRENGTH_THRESHOLD * 0.8)
-    candidates = materialize(with_score(pair_sums(dealt, terms)).where(promising))
-    settled = F.sqrt("variance") <= STRENGTH_ERROR * F.col("strength")
-    checked = with_score(sums_of_listed_pairs(candidates.where(~settled), cells, exact_terms))
-    found = stack([candidates.where(settled), checked])
-    return found.where(is_similar()).select(*PAIR, "score", "strength")
+    joined = tiled_join(partners, as_entries(fresh, "user_id").toDF("user_id", "x"), "user_id")
+    x, y = F.col("x.movie_id"), F.col("y.movie_id")
+    # Two new ratings find each other, and only one of the finds may count.
+    once = F.when(F.col("is_new"), x < y).otherwise(x != y)
+    return add_up(contributions(in_order(joined.where(once), "movie_id"), cosine_terms()))
 
 
 def correlations(ratings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.times import utc_year
 from reelkin.operators.minhash import lookalikes
 from reelkin.operators.ratings import by_genre, dated, has_ids
-from reelkin.operators.similarity import estimated_similar_pairs
+from reelkin.operators.sampled_similarity import estimated_similar_pairs
 from reelkin.sources.tables import Data, load
 from reelkin.storage.output import Output
 
@@ -55,6 +55,7 @@ def approx_popular_items(
         .select("movie_id", (F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # With a key, even a constant one, no ratings give no row rather than an empty sketch.
         .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
         .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", most)), "total_rows")

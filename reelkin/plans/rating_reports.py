@@ -174,19 +174,26 @@ def genre_year_summary(spark: SparkSession, data: Data) -> DataFrame:
         .when(year.isNotNull(), "year")
         .otherwise("total")
     )
-    tallies = [F.sum(name).alias(name) for name in ("ratings", "stars")]
+    # Users are counted exactly as bits, 64 adjacent ids to a row, which shrinks the shuffles.
+    block, bit = F.shiftright("user_id", 6).alias("block"), F.expr("shiftleft(1L, user_id & 63)")
     yearly = (
         rated.withColumn("rating_year", utc_year(F.col("rated_at")))
         .withColumn("genre", F.explode(genres))
-        .groupBy("genre", "rating_year", "user_id")
-        .agg(F.count("*").alias("ratings"), F.sum("rating").alias("stars"))
+        .groupBy("genre", "rating_year", block)
+        .agg(
+            F.count("*").alias("ratings"),
+            F.sum("rating").alias("stars"),
+            F.bit_or(bit).alias("users"),
+        )
     )
+    sums = [F.sum(name).alias(name) for name in ("ratings", "stars")]
+    overall = yearly.groupBy("genre", "block").agg(*sums, F.bit_or("users").alias("users"))
     return (
-        stack([yearly, yearly.groupBy("genre", "user_id").agg(*tallies)])
+        stack([yearly, overall])
         .groupBy("genre", "rating_year")
         .agg(
             F.sum("ratings").alias("rating_count"),
-            F.count("*").alias("user_count"),
+            F.sum(F.bit_count("users")).alias("user_count"),
             (F.sum("stars") / F.sum("ratings")).alias("mean_rating"),
         )
         .select(level.alias("level"), "*")

@@ -79,7 +79,8 @@ def export_zones(
         features = to_features(load(spark, data, "zones"))
         unreadable = F.when(_is_unreadable(), F.col("geo_json")).alias("unreadable")
         features = materialize(features.select("id", "feature", unreadable))
-        output.quarantine("geometries", features.select("id", "unreadable").dropna())
+        count = output.quarantine("geometries", features.select("id", "unreadable").dropna())
+        output.report("export_zones", [f"Unreadable geometries exported as null: {count}"])
         with export.new_version() as path:
             write_geojson(features, path)
     return spark.read.text(export.current_path(), wholetext=True).toDF("document")

@@ -36,12 +36,17 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
 
 def adjacency_lists(lines: DataFrame) -> DataFrame:
     """The ``vertex`` and ``neighbors`` of each usable line. A vertex may have many lines."""
-    return accepted(parse_adjacency(lines), "line_no").withColumnRenamed("src", "vertex")
+    return usable_lists(parse_adjacency(lines))
 
 
-def bad_adjacency_lines(lines: DataFrame) -> DataFrame:
-    """The lines that hold anything but ids."""
-    return rejected(parse_adjacency(lines), "blank")
+def usable_lists(parsed: DataFrame) -> DataFrame:
+    """``adjacency_lists`` for lines that are parsed already."""
+    return accepted(parsed, "line_no").withColumnRenamed("src", "vertex")
+
+
+def bad_adjacency_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that hold anything but ids. Blank ones are not bad."""
+    return rejected(parsed, "blank")
 
 
 def parse_names(lines: DataFrame) -> DataFrame:
@@ -84,12 +89,12 @@ def with_names(result: DataFrame, lines: DataFrame) -> DataFrame:
     return result.join(vertex_names(lines, result), "vertex", "left")
 
 
-def bad_name_lines(lines: DataFrame) -> DataFrame:
-    """The lines with a bad id or unbalanced quotes. Those that merely lack a name are not bad."""
-    return rejected(parse_names(lines), "no_name")
+def bad_name_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines with a bad id or unbalanced quotes. Lacking a name is not bad."""
+    return rejected(parsed, "no_name")
 
 
 def quarantine_graph_lines(output: Output, graph_lines: DataFrame, name_lines: DataFrame) -> None:
     """Set the bad lines of both files aside."""
-    output.quarantine("graph_lines", bad_adjacency_lines(graph_lines))
-    output.quarantine("name_lines", bad_name_lines(name_lines))
+    output.quarantine("graph_lines", bad_adjacency_lines(parse_adjacency(graph_lines)))
+    output.quarantine("name_lines", bad_name_lines(parse_names(name_lines)))

@@ -42,6 +42,11 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def parse_once(parsed: DataFrame) -> DataFrame:
+    """Store parsed lines for several uses, keeping the text of only those that are not usable."""
+    return materialize(parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line"))))
+
+
 def accepted(parsed: DataFrame, *keep: str) -> DataFrame:
     """The parsed fields of the usable lines, and those of the line columns named in ``keep``."""
     unwanted = [name for name in ("status", *LINE_COLUMNS) if name not in keep]

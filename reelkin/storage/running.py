@@ -1,26 +1,32 @@
 """Stored aggregates that grow by one batch of input at a time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from reelkin.storage import files
 from reelkin.storage.tables import Version, VersionedTable
 
-# After this many parts, the next batch is written together with all before it.
+# Once a table has this many parts, the next batch is merged with them instead of joining them.
 MAX_PARTS = 8
 
+# What a part holds: one batch, all batches since the last total, or all batches.
+BATCH, RECENT, TOTAL = "batch", "recent", "total"
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
 class RunningTable:
-    """An aggregate stored as its last full total plus one summary per batch since.
+    """An aggregate stored as its last full total plus summaries of the batches since.
 
-    Adding a batch thus writes only as much as the batch holds. ``merge`` combines summaries into
-    one with the same ``schema``. Batch ids rise and each version records its own, so a batch
-    that is replayed after a stop is recognised and not added again.
+    Adding a batch writes about as much as the batch holds; the total is only rewritten once the
+    later parts have reached half its size. ``merge`` combines summaries into one with the same
+    ``schema``. Batch ids rise and each part records its own, so a batch that is replayed after a
+    stop is recognised and not added again.
     """
 
     def __init__(self, table: VersionedTable, schema: str, merge: Transform):
+        self._spark = table.spark
         self._table = table
         self._schema = schema
         self._merge = merge
@@ -39,30 +45,39 @@ class RunningTable:
         """Fold in a batch's summary, unless the table has it already."""
         if self.has(batch_id):
             return
-        versions = self._live_versions()
-        if len(versions) < MAX_PARTS:
-            self._table.publish(summary, f"batch-{batch_id}")
-        else:
-            self._table.publish(self._merge(summary.unionByName(self.parts())), f"total-{batch_id}")
-            # The parts just merged stay for another cycle, for the sake of readers still on them.
-            self._table.drop_own_versions(before=versions[-1])
+        live = self._live_versions()
+        if len(live) < MAX_PARTS:
+            self._table.publish(summary, f"{BATCH if live else TOTAL}-{batch_id}")
+            return
+        *later, total = (files.size(self._spark, version.path) for version in live)
+        kind, absorbed = (TOTAL, live) if 2 * sum(later) >= total else (RECENT, live[:-1])
+        merged = self._merge(summary.unionByName(self._scan(absorbed)))
+        self._table.publish(merged, f"{kind}-{batch_id}")
+        # The parts just absorbed stay for another cycle, for the sake of readers still on them.
+        self._table.drop_own_versions(keep=[self._table.latest(), *live])
 
     def parts(self) -> DataFrame:
         """The stored summaries, not yet merged."""
-        paths = [version.path for version in self._live_versions()]
-        if not paths:
-            # The limit lets the planner see that there is nothing to join with.
-            return self._table.spark.createDataFrame([], self._schema).limit(0)
-        return self._table.spark.read.schema(self._schema).parquet(*paths)
+        return self._scan(self._live_versions())
 
     def read(self) -> DataFrame:
         """The aggregate of all batches so far."""
-        return self._merge(self.parts()) if len(self._live_versions()) > 1 else self.parts()
+        live = self._live_versions()
+        return self._merge(self._scan(live)) if len(live) > 1 else self._scan(live)
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        if not versions:
+            # The limit lets the planner see that there is nothing to join with.
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*(v.path for v in versions))
 
     def _live_versions(self) -> list[Version]:
-        versions = []
+        """The parts that together hold every batch once, newest first and so ending in a total."""
+        live, covered = [], False
         for version in self._table.versions():
-            versions.append(version)
-            if version.label.startswith("total"):
-                break
-        return versions
+            if version.label.startswith(TOTAL):
+                return [*live, version]
+            if not covered:
+                live.append(version)
+                covered = version.label.startswith(RECENT)
+        return live

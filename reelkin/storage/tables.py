@@ -6,7 +6,7 @@ has to be overwritten or renamed. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -108,13 +108,12 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.path} holds no complete version")
         return reduce(DataFrame.unionByName, parts)
 
-    def drop_own_versions(self, before: Version) -> None:
-        """Delete the older versions that this object wrote. Those of other runs stay."""
-        for version in self._attempts():
-            if version < before and version.path in self._written:
-                file_system, location = files.locate(self.spark, version.path)
-                file_system.delete(location, True)
-                self._written.remove(version.path)
+    def drop_own_versions(self, keep: Iterable[Version]) -> None:
+        """Delete the other versions that this object wrote. Those of other runs stay."""
+        for path in self._written - {version.path for version in keep}:
+            file_system, location = files.locate(self.spark, path)
+            file_system.delete(location, True)
+            self._written.remove(path)
 
     def _attempts(self) -> list[Version]:
         matches = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.path))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.graph.edges import directed_degrees, directed_edges
 from reelkin.sources.delimited import parse_positional
-from reelkin.sources.graph_text import adjacency_lists, bad_adjacency_lines
+from reelkin.sources.graph_text import bad_adjacency_lines, parse_adjacency, usable_lists
 from reelkin.sources.layouts import MONEY, PURCHASES
-from reelkin.sources.lines import accepted, rejected
+from reelkin.sources.lines import accepted, parse_once, rejected
 from reelkin.sources.tables import Data, load_stream
 from reelkin.storage.output import Output
 from reelkin.storage.running import RunningTable
@@ -62,8 +62,9 @@ def stream_vertex_degree(
         return directed_degrees(lists).join(gains, "vertex", "left").fillna(0, ["distinct_out"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        output.quarantine(f"graph_lines/batch-{batch_id}", bad_adjacency_lines(batch))
-        lists = materialize(adjacency_lists(batch))
+        parsed = parse_once(parse_adjacency(batch))
+        output.quarantine(f"graph_lines/batch-{batch_id}", bad_adjacency_lines(parsed))
+        lists = usable_lists(parsed)
         new_edges = materialize(unseen(directed_edges(lists).distinct(), edges.parts()))
         # The edges go last, so that a replayed batch finds the same ones new.
         degrees.add(batch_id, summarise(lists, new_edges))

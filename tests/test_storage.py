@@ -58,7 +58,17 @@ def test_a_running_table_skips_replays_and_prunes_only_its_own_versions(spark, o
         table.add(batch_id, one)
     assert rows_of(table.read()) == [(5,)]
     kept = [path.name.partition("-")[2] for path in sorted(Path(out).iterdir())]
-    assert kept == ["batch-0", "total-2", "batch-3", "total-4"]
+    assert kept == ["total-0", "total-2", "batch-3", "total-4"]
+
+
+def test_small_batches_do_not_rewrite_a_large_total(spark, out, monkeypatch):
+    monkeypatch.setattr(running, "MAX_PARTS", 3)
+    table = RunningTable(VersionedTable(spark, out), "id bigint", lambda parts: parts)
+    table.add(0, spark.range(100_000))
+    for batch_id in range(1, 7):
+        table.add(batch_id, spark.range(1))
+        assert table.read().count() == 100_000 + batch_id
+    assert [path.name for path in Path(out).glob("*total*")] == ["v000001-total-0"]
 
 
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
