@@ -55,15 +55,16 @@ def sums_of_listed_pairs(listed: DataFrame, cells: DataFrame, terms: Terms) -> D
     sized = lookup_join(listed.select(PAIR), raters.toDF("item_a", "raters_a"), "item_a")
     sized = lookup_join(sized, raters.toDF("item_b", "raters_b"), "item_b")
     a_is_rarer = F.col("raters_a") <= F.col("raters_b")
-    wanted = sized.select(
-        F.when(a_is_rarer, F.col("item_a")).otherwise(F.col("item_b")).alias("rare"),
-        F.when(a_is_rarer, F.col("item_b")).otherwise(F.col("item_a")).alias("common"),
+    wanted = materialize(
+        sized.select(
+            F.when(a_is_rarer, F.col("item_a")).otherwise(F.col("item_b")).alias("rare"),
+            F.when(a_is_rarer, F.col("item_b")).otherwise(F.col("item_a")).alias("common"),
+        )
     )
 
-    wanted = materialize(wanted)
     entries = as_entries(cells, "user_id").select("user_id", "entry.movie_id", "entry")
-    rare = entries.toDF("user_id", "rare", "x")
-    rare = lookup_join(rare, wanted.select("rare").distinct(), "rare", "semi")
+    rare_movies = wanted.select("rare").distinct()
+    rare = lookup_join(entries.toDF("user_id", "rare", "x"), rare_movies, "rare", "semi")
     probes = materialize(tiled_join(rare, wanted, "rare"))
     found = probes.join(entries.toDF("user_id", "common", "y"), ["user_id", "common"])
     return add_up(contributions(in_order(found, "movie_id"), terms))

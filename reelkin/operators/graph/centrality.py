@@ -81,8 +81,8 @@ def closeness(graph: Adjacency, subjects: DataFrame, max_hops: int = MAX_HOPS) -
     return measured.fillna(0, ["reached", "within_two", "harmonic"])
 
 
-def reachable_pair_counts(lists: DataFrame, max_hops: int = MAX_HOPS) -> list[int]:
-    """Estimate the ordered pairs of vertices within 0, 1, ... hops. The first figure is exact.
+def reachable_pair_counts(lists: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+    """A ``pair_estimate`` of the ordered pairs of vertices within each number of ``hops``.
 
     This is HyperANF (Boldi, Rosa and Vigna, 2011). Every vertex keeps a sketch of those that
     reach it, and passes it on for as long as it keeps growing.
@@ -112,5 +112,10 @@ def reachable_pair_counts(lists: DataFrame, max_hops: int = MAX_HOPS) -> list[in
             counts.append(max(counts[-1], counted["pairs"] or 0))
             if not counted["growing"]:
                 break
-    discard(sketches)
-    return counts + counts[-1:] * (max_hops + 1 - len(counts))
+    counts += counts[-1:] * (max_hops + 1 - len(counts))
+    return (
+        sketches.agg(F.count("*").alias("vertex_count"))
+        .select(F.posexplode(F.lit(counts).cast("array<bigint>")), "vertex_count")
+        .toDF("hops", "pair_estimate", "vertex_count")
+        .where(F.col("hops") > 0)
+    )

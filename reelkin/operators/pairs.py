@@ -53,29 +53,9 @@ def pairs_within(
         members = materialize(members)
         sizes = GroupSizes.of(members, group)
     entries = as_entries(members, group)
-
-    small = lookup_join(entries, sizes.large, group, "anti") if sizes.large_pairs else entries
-    tiles = (
-        small.repartition(task_count(members, sizes.small_pairs, PAIRS_PER_TASK), group)
-        .groupBy(group)
-        .agg(F.collect_list("entry").alias("left"))
-        .withColumn("right", F.col("left"))
-    )
-
+    tiles = _whole_groups(entries, group, sizes)
     if sizes.large_pairs:
-        blocks = sizes.large.select(group, F.ceil(F.col("count") / BLOCK_SIZE).alias("_blocks"))
-        copies = (
-            lookup_join(entries, blocks, group)
-            .groupBy(group, "_blocks", F.pmod(F.xxhash64("entry"), F.col("_blocks")).alias("own"))
-            .agg(F.collect_list("entry").alias("entries"))
-            .select(group, "entries", "own", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        )
-        tile = [group, "row", "column"]
-        left = copies.toDF(group, "left", "row", "column")
-        right = copies.toDF(group, "right", "column", "row")
-        left = left.repartition(task_count(members, sizes.large_pairs, PAIRS_PER_TASK), *tile)
-        tiles = tiles.unionByName(left.join(right.hint("merge"), tile).drop("row", "column"))
-
+        tiles = tiles.unionByName(_block_combinations(entries, group, sizes))
     return (
         tiles.select(group, F.explode("left").alias("a"), "right")
         .select(group, "a", F.explode("right").alias("b"))
@@ -121,3 +101,31 @@ def count_up(frame: DataFrame, limit: Column, name: str, deal_out: bool = False)
         lots = lots.repartition(core_count(frame))
     lot = F.sequence("_start", F.least(limit, F.col("_start") + size - 1))
     return lots.withColumn(name, F.explode(lot)).drop("_start")
+
+
+def _whole_groups(entries: DataFrame, group: str, sizes: GroupSizes) -> DataFrame:
+    """One tile per small group, with all its entries on both sides."""
+    if sizes.large_pairs:
+        entries = lookup_join(entries, sizes.large, group, "anti")
+    return (
+        entries.repartition(task_count(entries, sizes.small_pairs, PAIRS_PER_TASK), group)
+        .groupBy(group)
+        .agg(F.collect_list("entry").alias("left"))
+        .withColumn("right", F.col("left"))
+    )
+
+
+def _block_combinations(entries: DataFrame, group: str, sizes: GroupSizes) -> DataFrame:
+    """For each large group, one tile per ``left`` and ``right`` block of its entries."""
+    counts = sizes.large.select(group, F.ceil(F.col("count") / BLOCK_SIZE).alias("blocks"))
+    blocks = (
+        lookup_join(entries, counts, group)
+        .groupBy(group, "blocks", F.pmod(F.xxhash64("entry"), F.col("blocks")).alias("own"))
+        .agg(F.collect_list("entry").alias("entries"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    )
+    left = blocks.withColumnsRenamed({"entries": "left", "own": "row", "partner": "column"})
+    right = blocks.withColumnsRenamed({"entries": "right", "own": "column", "partner": "row"})
+    tile = [group, "row", "column"]
+    dealt = left.repartition(task_count(entries, sizes.large_pairs, PAIRS_PER_TASK), *tile)
+    return dealt.join(right.hint("merge"), tile).select(group, "left", "right")

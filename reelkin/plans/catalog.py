@@ -15,20 +15,19 @@ from reelkin.sources.tables import Data, load
 def catalog_normalize(spark: SparkSession, data: Data) -> DataFrame:
     """Split titles into name and year, list the genres, and point repeats at their ``first_id``."""
     title = F.col("title")
-    movies = (
-        load(spark, data, "movies")
-        .select(
-            "movie_id",
-            title_name(title).alias("name"),
-            title_year(title).alias("release_year"),
-            genre_list(F.col("genres")).alias("genre_list"),
-        )
-        .withColumn("work", F.struct(F.lower("name"), "release_year"))
+    movies = load(spark, data, "movies").withColumns(
+        {"name": title_name(title), "release_year": title_year(title)}
+    )
+    # As a struct, the key also matches where both years are null.
+    movies = movies.withColumn("work", F.struct(F.lower("name"), "release_year"))
+    firsts = movies.where(title.isNotNull()).groupBy("work").agg(F.min("movie_id").alias("first"))
+    return lookup_join(movies, firsts, "work", "left").select(
+        "movie_id",
+        "name",
+        "release_year",
+        genre_list(F.col("genres")).alias("genre_list"),
+        F.coalesce("first", "movie_id").alias("first_id"),
     )
-    named = movies.where(F.col("name").isNotNull())
-    firsts = named.groupBy("work").agg(F.min("movie_id").alias("first_id"))
-    matched = lookup_join(movies, firsts, "work", "left").drop("work")
-    return matched.withColumn("first_id", F.coalesce("first_id", "movie_id"))
 
 
 def top_tags_per_movie(spark: SparkSession, data: Data, k: int = 10) -> DataFrame:

@@ -131,12 +131,7 @@ def approx_separation_profile(
     spark: SparkSession, data: Data, max_hops: int = MAX_HOPS
 ) -> DataFrame:
     """Estimate how many ordered pairs of characters lie within each number of hops."""
-    vertices, *pairs = reachable_pair_counts(_lists(spark, data), max_hops)
-    return spark.range(1, max_hops + 1, numPartitions=1).select(
-        F.col("id").cast("int").alias("hops"),
-        F.element_at(F.lit(pairs), F.col("id").cast("int")).cast("bigint").alias("pair_estimate"),
-        F.lit(vertices).cast("bigint").alias("vertex_count"),
-    )
+    return reachable_pair_counts(_lists(spark, data), max_hops)
 
 
 def _lists(spark: SparkSession, data: Data) -> DataFrame:
