@@ -65,6 +65,10 @@ STREAMS = {
     deliveries.stream_vertex_degree: "graph_lines",
 }
 POSITIONAL = {similarity.similar_items: ("movie_id", "score_threshold", "strength_threshold")}
+SWITCHES = {
+    "strict": "fail on bad input instead of setting it aside",
+    "refresh": "compute the stored result again even if it is complete",
+}
 
 
 def jobs() -> list[Job]:
@@ -153,7 +157,7 @@ def _add_parameter(command: ArgumentParser, job: Job, parameter: inspect.Paramet
     elif kind is str and default is parameter.empty:
         command.add_argument(name)
     elif kind is bool:
-        command.add_argument(_flag(name), action="store_true")
+        command.add_argument(_flag(name), action="store_true", help=SWITCHES[name])
     elif kind in (int, float, str):
         command.add_argument(_flag(name), type=kind, default=default, help=f"default {default}")
 

@@ -40,5 +40,5 @@ def top_tags_per_movie(spark: SparkSession, data: Data, k: int = 10) -> DataFram
 def similar_items_by_tags(spark: SparkSession, data: Data, movie_id: int = 1) -> DataFrame:
     """The ten movies tagged most like a given one, which works where ratings are too few."""
     best = tagged_like(tag_counts(load(spark, data, "movie_tags")), movie_id)
-    titled = attach_labels(best, load(spark, data, "movies"), "movie_id")
+    titled = attach_labels(best, load(spark, data, "movies"), "movie_id").orderBy("rank")
     return titled.select("rank", "movie_id", "title", "score", "shared_tags")

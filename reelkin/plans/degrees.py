@@ -49,7 +49,7 @@ def named_hubs(spark: SparkSession, data: Data, k: int = 10) -> DataFrame:
     """The best-connected characters with their names, null where one has none."""
     best = hubs(adjacency_lists(load(spark, data, "graph_lines")), k)
     named = with_names(best, load(spark, data, "name_lines"))
-    return named.select("rank", "vertex", "name", "degree")
+    return named.select("rank", "vertex", "name", "degree").orderBy("rank").limit(k)
 
 
 def vertex_name(spark: SparkSession, data: Data, vertex: int = 5306) -> DataFrame:

@@ -94,7 +94,8 @@ def shortest_path(
 ) -> DataFrame:
     """The chain of characters that links two in the fewest hops, the lowest ids first."""
     path = least_shortest_path(_lists(spark, data), start, target, max_hops)
-    return with_names(path, load(spark, data, "name_lines")).select("step", "vertex", "name")
+    named = with_names(path, load(spark, data, "name_lines"))
+    return named.select("step", "vertex", "name").orderBy("step")
 
 
 def bfs_distances(

@@ -28,7 +28,7 @@ from reelkin.sources.similarity_text import read_similarity_text, write_similari
 from reelkin.sources.tables import Data, load
 from reelkin.storage.output import Output
 from reelkin.storage.running import RunningTable
-from reelkin.storage.scratch import materialize, materialize_observing
+from reelkin.storage.scratch import materialize_observing
 
 # A line of the similarity report: id, title, score as a percentage, strength.
 REPORT_LINE = "%5d %-40s    score: %.6f%%    strength: %d"
@@ -58,11 +58,11 @@ def similar_items(
     partners = partners_of(similarities, movie_id)
     similar = partners.where(is_similar(score_threshold, strength_threshold))
     titles = _titles(spark, data)
-    best = materialize(_with_titles(top_k(similar, most_similar_first("movie_id"), TOP), titles))
+    best = _with_titles(top_k(similar, most_similar_first("movie_id"), TOP), titles)
 
     chosen = titles.where(F.col("movie_id") == movie_id).dropna().first()
     heading = f"Top {TOP} similar movies for {chosen.title if chosen else movie_id}"
-    lines = [row.report_line for row in sorted(_report_lines(best).take(TOP))]
+    lines = [row.report_line for row in _report_lines(best).take(TOP)]
     Output(spark, out).report("similar_items", [heading, *lines])
     return best
 
@@ -213,7 +213,7 @@ def _titles(spark: SparkSession, data: Data) -> DataFrame:
 
 def _with_titles(best: DataFrame, titles: DataFrame) -> DataFrame:
     titled = attach_labels(best, titles, "movie_id")
-    return titled.select("rank", "movie_id", "title", "score", "strength")
+    return titled.select("rank", "movie_id", "title", "score", "strength").orderBy("rank").limit(TOP)
 
 
 def _report_lines(best: DataFrame) -> DataFrame:
