@@ -95,16 +95,23 @@ def from_both_sides(pair_table: DataFrame, other: str) -> DataFrame:
 
 
 def _without_rare_movies(cells: DataFrame, min_strength: int) -> DataFrame:
-    """The cells less the movies that cannot reach the strength, if that is worth a rewrite."""
-    movies, most = materialize_observing(
-        cells.groupBy("movie_id").agg(F.sum("copies").alias("all"), F.max("copies").alias("most")),
-        copies=F.zeroifnull(F.max("most")),
+    """The cells less the movies that cannot reach the strength, if that is worth a rewrite.
+
+    A user gives a pair at most the movie's copies times the most copies they have of any movie.
+    """
+    repeaters = cells.where(F.col("copies") > 1).groupBy("user_id")
+    bounded = lookup_join(cells, repeaters.agg(F.max("copies").alias("most")), "user_id", "left")
+    reach = F.sum(F.col("copies") * F.coalesce("most", F.lit(1.0)))
+    movies, counted = materialize_observing(
+        bounded.groupBy("movie_id").agg(
+            (reach < min_strength).alias("is_rare"), F.count("*").alias("cells")
+        ),
+        cells=F.sum("cells"),
+        rare=F.sum(F.when(F.col("is_rare"), F.col("cells"))),
     )
-    is_rare = F.col("all").cast("double") * most["copies"] < min_strength
-    rare_share = F.try_divide(F.sum(F.when(is_rare, F.col("all"))), F.sum("all"))
-    if movies.agg(F.zeroifnull(rare_share)).first()[0] < WORTH_REWRITING:
+    if not counted["rare"] or counted["rare"] < WORTH_REWRITING * counted["cells"]:
         return cells
-    return materialize(lookup_join(cells, movies.where(is_rare), "movie_id", "anti"))
+    return materialize(lookup_join(cells, movies.where("is_rare"), "movie_id", "anti"))
 
 
 def _heaviest(users: GroupSizes, budget: int) -> tuple[list[int], int]:

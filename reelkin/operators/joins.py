@@ -15,8 +15,9 @@ from reelkin.storage.scratch import materialize, materialize_observing
 # The hottest keys are broadcast, so their number is bounded. Any other key holds less than
 # 1 / MAX_HOT_KEYS of the work and is joined without salt.
 MAX_HOT_KEYS = 100_000
-ROWS_PER_PIECE = 100_000
-SAMPLED_PER_PIECE = 100
+# A hot key's pieces hold a quarter of a core's share of the rows, within these bounds.
+SMALLEST_PIECE, LARGEST_PIECE = 2_000, 1_000_000
+SAMPLED_FRACTION = 0.01
 TILE_SIDE = 1_000
 MATCHES_PER_TASK = 20_000_000
 BYTES_PER_TASK = 64 << 20
@@ -37,16 +38,11 @@ def lookup_join(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    # A sample is enough to tell the hot keys. It only decides where rows go, not which.
-    fraction = min(1.0, SAMPLED_PER_PIECE / ROWS_PER_PIECE)
-    counts = _key_counts(rows.select(keys).sample(fraction, seed=0), keys, "_sampled")
-    pieces = F.ceil(F.col("_sampled") / (fraction * ROWS_PER_PIECE))
-    hottest = counts.where(pieces > 1).orderBy(F.desc("_sampled")).limit(MAX_HOT_KEYS)
-    hot, found = materialize_observing(hottest.withColumn("_pieces", pieces), keys=F.count("*"))
-    if not found["keys"]:
+    hot = _hot_keys(rows, keys)
+    if hot is None:
         return rows.join(table, keys, how)
-    dealt = _mark_hot(rows, keys, hot).select(*rows.columns, _one_of("_pieces").alias("_salt"))
-    copied = _mark_hot(table, keys, hot).select(*table.columns, _each_of("_pieces").alias("_salt"))
+    dealt = _mark_hot(rows, keys, hot).select(*rows.columns, _one_of("_n", rows).alias("_salt"))
+    copied = _mark_hot(table, keys, hot).select(*table.columns, _each_of("_n").alias("_salt"))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -73,10 +69,10 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
         .withColumns({side: F.ceil(F.col(side) / TILE_SIDE) for side in ("_left", "_right")})
     )
     left_tiles = _mark_hot(left, keys, hot).select(
-        *left.columns, _one_of("_left", *left.columns).alias("_i"), _each_of("_right").alias("_j")
+        *left.columns, _one_of("_left", left).alias("_i"), _each_of("_right").alias("_j")
     )
     right_tiles = _mark_hot(right, keys, hot).select(
-        *right.columns, _one_of("_right", *right.columns).alias("_j"), _each_of("_left").alias("_i")
+        *right.columns, _one_of("_right", right).alias("_j"), _each_of("_left").alias("_i")
     )
     tile = [*keys, "_i", "_j"]
     tasks = max(
@@ -86,6 +82,24 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     return left_tiles.repartition(tasks, *tile).join(right_tiles, tile).drop("_i", "_j")
 
 
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that need more than one piece, with their number ``_n``; None if there are none.
+
+    A sample is enough to tell them. It only decides where rows go, never which rows are joined.
+    """
+    counts, sampled = materialize_observing(
+        _key_counts(rows.select(keys).sample(SAMPLED_FRACTION, seed=0), keys, "_sampled"),
+        total=F.zeroifnull(F.sum("_sampled")),
+        most=F.zeroifnull(F.max("_sampled")),
+    )
+    share = sampled["total"] / SAMPLED_FRACTION / (4 * core_count(rows))
+    piece = SAMPLED_FRACTION * min(max(share, SMALLEST_PIECE), LARGEST_PIECE)
+    if sampled["most"] <= piece:
+        return None
+    hot = counts.select("_key", F.ceil(F.col("_sampled") / piece).alias("_n")).where("_n > 1")
+    return hot.orderBy(F.desc("_n"), "_key").limit(MAX_HOT_KEYS)
+
+
 def _key_counts(frame: DataFrame, keys: list[str], name: str) -> DataFrame:
     return frame.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count("*").alias(name))
 
@@ -94,9 +108,10 @@ def _mark_hot(frame: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
     return frame.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
 
 
-def _one_of(pieces: str, *columns: str) -> Column:
+def _one_of(pieces: str, frame: DataFrame) -> Column:
     """A row's piece. The partition id separates equal rows, and is the same if a task reruns."""
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), F.coalesce(pieces, F.lit(1)))
+    hashable = [name for name, kind in frame.dtypes if "map<" not in kind]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.coalesce(pieces, F.lit(1)))
 
 
 def _each_of(pieces: str) -> Column:

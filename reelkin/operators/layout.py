@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEGABYTE = 1 << 20
-BROADCAST_BYTES = 32 * MEGABYTE
+# A salted join costs an extra pass, so a broadcast pays somewhat beyond Spark's own threshold.
+BROADCAST_ALLOWANCE = 3
 # Below this size, a shuffle takes longer than doing all the work in one task.
 SPREAD_FROM_BYTES = MEGABYTE // 8
 
@@ -18,9 +19,9 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a DataFrame is small enough to broadcast, and the session allows broadcasts."""
+    """Whether a DataFrame is small enough, going by ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return threshold >= 0 and estimated_bytes(frame) <= max(threshold, BROADCAST_BYTES)
+    return estimated_bytes(frame) <= BROADCAST_ALLOWANCE * threshold
 
 
 def core_count(frame: DataFrame) -> int:

@@ -185,6 +185,14 @@ def similarity_refresh(
     return changes.select(*PAIR, "old_score", "old_strength", "score", "strength")
 
 
+def refreshed_closest_movies(
+    spark: SparkSession, movie_id: int = 1, k: int = TOP, out: str | None = None
+) -> DataFrame:
+    """The movies most like a given one, from the store that ``similarity_refresh`` maintains."""
+    partners = partners_of(refreshed_similarities(Output(spark, out)).read(), movie_id)
+    return top_k(partners.where(is_similar()), most_similar_first("movie_id"), k)
+
+
 def refreshed_similarities(output: Output) -> RunningTable:
     """The store of ``similarity_refresh``. Strength only grows, so it marks a pair's newest row."""
 
@@ -199,7 +207,8 @@ def _add_increments(stored: DataFrame, increments: DataFrame) -> DataFrame:
     before = stored.select(*PAIR, F.struct(*COSINE_SUMS, "score").alias("old"))
     sums = [(F.col(name) + F.zeroifnull(f"old.{name}")).alias(name) for name in COSINE_SUMS]
     # Hashing the batch's side spares the much larger store a sort.
-    return increments.hint("shuffle_hash").join(before, PAIR, "left").select(
+    joined = increments.hint("shuffle_hash").join(before, PAIR, "left")
+    return joined.select(
         *PAIR,
         *sums,
         F.col("old.score").alias("old_score"),
@@ -212,8 +221,8 @@ def _titles(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _with_titles(best: DataFrame, titles: DataFrame) -> DataFrame:
-    titled = attach_labels(best, titles, "movie_id")
-    return titled.select("rank", "movie_id", "title", "score", "strength").orderBy("rank").limit(TOP)
+    titled = attach_labels(best, titles, "movie_id").orderBy("rank").limit(TOP)
+    return titled.select("rank", "movie_id", "title", "score", "strength")
 
 
 def _report_lines(best: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each job takes in what has arrived since its last run in the same ``out`` folder
 result over everything so far. Neither the order of rows nor their division into batches matters.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.functions.numbers import is_finite
@@ -13,6 +13,7 @@ from reelkin.operators.joins import lookup_join
 from reelkin.operators.layout import stack
 from reelkin.operators.ranking import top_k_per_group
 from reelkin.operators.ratings import USER_MOVIE, dated, is_usable, recency, usable
+from reelkin.operators.sessions import half_hour_spans, sittings
 from reelkin.operators.similarity import (
     COSINE_SUMS,
     is_similar,
@@ -27,7 +28,6 @@ from reelkin.storage.scratch import materialize
 from reelkin.streaming.batches import drain, sums_by, unseen
 
 WINDOW_WEEKS = 4
-SESSION_GAP = 1_800
 
 # The columns of the stored tables.
 DAILY_RATINGS = "rating_day date, rating double, rating_count bigint"
@@ -136,46 +136,14 @@ def stream_similar_items(
 
 
 def stream_rating_sessions(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
-    """Group each user's ratings into sittings, separated by more than half an hour of silence.
-
-    Ratings within one half hour of the clock are in the same sitting and are summed first. So the
-    rows that are sorted for a user are bounded by the calendar, however much the user rates.
-    """
-    totals = [
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        *(F.sum(name).alias(name) for name in ("rating_count", "stars", "starred")),
-    ]
-
-    def merge(spans: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("user_id").orderBy("started_at", "ended_at")
-        busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            spans.withColumn("opens", F.col("started_at") > busy_until + SESSION_GAP)
-            .withColumn("sitting", F.count_if("opens").over(in_order))
-            .groupBy("user_id", "sitting")
-            .agg(*totals)
-            .drop("sitting")
-        )
+    """Group each user's ratings into sittings, separated by more than half an hour of silence."""
 
     def summarise(batch: DataFrame) -> DataFrame:
-        has_stars = is_finite(F.col("rating"))
-        moments = dated(batch).dropna(subset="user_id")
-        spans = moments.withColumns(
-            {
-                "started_at": F.col("rated_at"),
-                "ended_at": F.col("rated_at"),
-                "rating_count": F.lit(1),
-                "stars": F.when(has_stars, F.col("rating")),
-                "starred": has_stars.cast("int"),
-            }
-        )
-        half_hour = F.floor(F.col("rated_at") / SESSION_GAP)
-        return merge(spans.groupBy("user_id", half_hour).agg(*totals))
+        return sittings(half_hour_spans(batch))
 
-    sittings = _fold(spark, data, out, "rating_sessions", SESSIONS, summarise, merge)
+    stored = _fold(spark, data, out, "rating_sessions", SESSIONS, summarise, sittings)
     mean = F.try_divide("stars", "starred").alias("mean_rating")
-    return sittings.select("user_id", "started_at", "ended_at", "rating_count", mean)
+    return stored.select("user_id", "started_at", "ended_at", "rating_count", mean)
 
 
 def _fold(

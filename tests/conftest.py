@@ -122,7 +122,8 @@ def as_if_large(configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(layout, "SPREAD_FROM_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 20)
+    monkeypatch.setattr(joins, "SAMPLED_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "LARGEST_PIECE", 20)
     monkeypatch.setattr(joins, "TILE_SIDE", 5)
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 12)
     monkeypatch.setattr(pairs, "LOT_SIZE", 7)

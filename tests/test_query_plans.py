@@ -4,7 +4,15 @@ import re
 
 import pytest
 
-from reelkin.plans import catalog, ingest, rating_reports, similarity, zone_exchange, zone_geometry
+from reelkin.plans import (
+    catalog,
+    ingest,
+    people,
+    rating_reports,
+    similarity,
+    zone_exchange,
+    zone_geometry,
+)
 
 
 @pytest.fixture
@@ -31,8 +39,8 @@ def test_per_group_limits_apply_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(catalog.top_tags_per_movie))
 
 
-def test_a_line_is_split_only_once(plan_of):
-    assert plan_of(ingest.scan_delimited).count("split(") == 1
+def test_a_line_is_split_only_once_however_it_is_filtered(plan_of):
+    assert plan_of(people.people_aged).count("split(") == 1
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.plans import recommendations, similarity
-from reelkin.plans.similarity_sql import ITEM_COSINE
+from reelkin.plans.similarity_sql import CLOSEST_MOVIES, ITEM_COSINE
 from reelkin.sources.similarity_text import read_similarity_text, write_similarity_text
 from reelkin.sources.tables import load
 from reelkin.storage import running
@@ -107,6 +107,8 @@ def test_successive_refreshes_equal_one_computation(spark, awkward_data, out, mo
 
     stored = similarity.refreshed_similarities(Output(spark, out)).read()
     assert_matches_sql(stored["item_a", "item_b", "score", "strength"], ITEM_COSINE, awkward_data)
+    served = similarity.refreshed_closest_movies(spark, out=out)
+    assert assert_matches_sql(served, CLOSEST_MOVIES, awkward_data) > 0
 
 
 def test_correlation_ignores_a_constant_however_large(spark, tiny_data):

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelkin.functions.times import WEEK
+from reelkin.operators.sessions import half_hour_spans, sittings
 from reelkin.sources import tables
 from reelkin.storage import files, running
 from reelkin.streaming import deliveries, deliveries_sql, ratings, ratings_sql
@@ -95,6 +97,24 @@ def test_a_late_rating_joins_two_sittings(spark, tmp_path, out):
     assert arrive(1_800) == [(0, 3_600, 3), (5_401, 5_401, 1)]
 
 
+def test_sittings_run_through_the_turns_of_weeks(spark):
+    def spans(times):
+        rows = [(1, 1, 4.0, time) for time in times]
+        return half_hour_spans(spark.createDataFrame(rows, tables.SCHEMAS["ratings"]))
+
+    marathon = range(WEEK - 9_000, 3 * WEEK + 9_001, 1_800)
+    edges = [5 * WEEK - 1_800, 5 * WEEK, 6 * WEEK - 1, 6 * WEEK + 1_799, 7 * WEEK - 1]
+    late = spans([2 * WEEK + 100_000, 7 * WEEK + 1_800])
+    merged = sittings(sittings(spans([*marathon, *edges])).unionByName(late))
+    assert rows_of(merged, "started_at", "ended_at", "rating_count") == [
+        (marathon[0], marathon[-1], len(marathon) + 1),
+        (5 * WEEK - 1_800, 5 * WEEK, 2),
+        (6 * WEEK - 1, 6 * WEEK + 1_799, 2),
+        (7 * WEEK - 1, 7 * WEEK - 1, 1),
+        (7 * WEEK + 1_800, 7 * WEEK + 1_800, 1),
+    ]
+
+
 def test_bad_purchase_lines_are_quarantined_per_batch(spark, awkward_data, out):
     totals = deliveries.stream_spend_by_customer(spark, awkward_data, out).collect()
     (written,) = Path(out).glob("quarantine/purchase_lines/batch-0/*")
