@@ -1,21 +1,16 @@
-"""Betweenness, estimated from random shortest paths (Riondato and Kornaropoulos, 2014).
-
-A pair's path is found by searching from both ends and always growing the cheaper side, which
-touches a small part of a well-connected graph. Each vertex that a search reaches keeps the number
-of shortest ``paths`` to it and one ``path`` drawn evenly from them, so no backward pass is needed.
-"""
+"""Betweenness, estimated from random shortest paths (Riondato and Kornaropoulos, 2014)."""
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.graph.adjacency import Adjacency
 from reelkin.operators.graph.edges import neighbor_counts
+from reelkin.operators.graph.path_sampling import PathSampler
 from reelkin.operators.graph.traversal import MAX_HOPS
-from reelkin.operators.layout import stack
 from reelkin.operators.ranking import ranked
-from reelkin.storage.scratch import discard, materialize, materialize_observing, read_together
+from reelkin.storage.scratch import materialize, materialize_observing
 
 # With 2,000 samples a vertex's standard error is at most 0.011.
 SAMPLES = 2_000
@@ -42,17 +37,16 @@ def betweenness_estimates(links: DataFrame, max_hops: int = MAX_HOPS) -> DataFra
 
     # Many searches pass through the same hubs at once.
     with Adjacency.of_links(links, blocks_per_task=256) as graph:
-        samples = SAMPLES
-        paths = _paths_between(graph, degrees, _random_ends(shuffled, linked, samples), max_hops)
+        sampler, samples = PathSampler(graph, links, degrees, max_hops), SAMPLES
+        paths = sampler.between(_random_ends(shuffled, linked, samples))
         needed = _samples_needed(paths, samples)
         if needed > MOST_SAMPLES:
-            sources = shuffled.where(F.col("rank") <= SAMPLES)
-            paths, pairs_per_path = _paths_from(graph, sources, max_hops), max(1, linked / SAMPLES)
+            paths = sampler.out_of(shuffled.where(F.col("rank") <= SAMPLES))
+            pairs_per_path = max(1, linked / SAMPLES)
         else:
             if needed > samples:
                 samples = math.ceil(needed)
-                ends = _random_ends(shuffled, linked, samples)
-                paths = _paths_between(graph, degrees, ends, max_hops)
+                paths = sampler.between(_random_ends(shuffled, linked, samples))
             pairs_per_path = linked * (linked - 1) / samples
 
     inner = F.slice("path", 2, F.size("path") - 2)
@@ -79,94 +73,3 @@ def _samples_needed(paths: DataFrame, samples: int) -> float:
     inner = F.size("path") - 2
     total, squares = paths.agg(F.sum(inner), F.sum(inner * inner)).first()
     return (samples * squares / total**2 - 1) / TOTAL_ERROR**2 if total else math.inf
-
-
-def _paths_between(
-    graph: Adjacency, degrees: DataFrame, ends: DataFrame, max_hops: int
-) -> DataFrame:
-    """One random shortest ``path`` for each pair of ends within ``max_hops``."""
-    state, verdicts = materialize(_start(ends)), []
-    for hops in range(max_hops + 1):
-        verdict, counted = materialize_observing(_verdicts(state, degrees), open=F.count("grower"))
-        verdicts.append(verdict)
-        if not counted["open"] or hops == max_hops:
-            break
-        # The verdict has one row per sampled pair at most.
-        growers = F.broadcast(verdict.select("pair", "grower").dropna())
-        unfinished = state.withColumn("pair", F.shiftright("search", 1)).join(growers, "pair")
-        previous = state
-        state = materialize(_advance(graph, unfinished, F.col("search") == F.col("grower")))
-        discard(previous)
-    return read_together(verdicts).dropna(subset="path")
-
-
-def _verdicts(state: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Per ``pair``, a ``path`` if its frontiers meet, and otherwise the ``grower`` to go on with.
-
-    That is the search whose frontier has fewer links. There is none if either has run dry.
-    """
-
-    def at(end: int, value: str) -> Column:
-        return F.max(F.when(F.col("search") % 2 == end, F.col(value)))
-
-    way_back = F.slice(F.reverse(at(1, "path")), 2, F.array_size(at(1, "path")))
-    costs = [F.sum(f"cost{end}") for end in (0, 1)]
-    grower = 2 * F.col("pair") + (costs[1] < costs[0]).cast("int")
-    return (
-        state.where("is_frontier")
-        .join(degrees, "vertex")
-        .groupBy(F.shiftright("search", 1).alias("pair"), "vertex")
-        .agg(
-            F.concat(at(0, "path"), way_back).alias("path"),
-            (at(0, "paths") * at(1, "paths")).alias("paths"),
-            *(at(end, "neighbor_count").alias(f"cost{end}") for end in (0, 1)),
-        )
-        .groupBy("pair")
-        .agg(_draw_path("pair").alias("path"), F.when(F.count("path") == 0, grower).alias("grower"))
-    )
-
-
-def _paths_from(graph: Adjacency, sources: DataFrame, max_hops: int) -> DataFrame:
-    """One random shortest ``path`` from each source to every vertex within ``max_hops``."""
-    state, states = _start(sources.select(F.col("rank").alias("search"), "vertex")), []
-    for _ in range(max_hops):
-        state, counted = materialize_observing(
-            _advance(graph, state, F.lit(True)), reached=F.count_if("is_frontier")
-        )
-        states.append(state)
-        if not counted["reached"]:
-            break
-    return read_together(states).where("is_frontier")
-
-
-def _start(searches: DataFrame) -> DataFrame:
-    origin = {"paths": F.lit(1.0), "path": F.array("vertex"), "is_frontier": F.lit(True)}
-    return searches.withColumns(origin)
-
-
-def _advance(graph: Adjacency, state: DataFrame, grows: Column) -> DataFrame:
-    """Move the frontiers of some searches one link on.
-
-    A search remembers only its frontier and the level before, as no link leads further back.
-    """
-    columns = ["search", "vertex", "paths", "path"]
-    growing = state.where(grows)
-    frontier = growing.where("is_frontier").select(columns)
-    path = F.array_append(_draw_path("search", "vertex"), F.col("vertex"))
-    reached = (
-        graph.send(frontier)
-        .groupBy("search", "vertex")
-        .agg(F.sum("paths").alias("paths"), path.alias("path"), F.lit(True).alias("is_frontier"))
-        .join(growing, ["search", "vertex"], "anti")
-    )
-    passed = frontier.select("search", "vertex", F.lit(False).alias("is_frontier"))
-    return stack([reached, passed, state.where(~grows).select(*columns, "is_frontier")])
-
-
-def _draw_path(*seed: str) -> Column:
-    """An aggregate: one ``path`` of the group, each with a chance in proportion to ``paths``.
-
-    The draw is a hash of the row, so a task that runs again makes the same choice.
-    """
-    uniform = (F.shiftrightunsigned(F.xxhash64(*seed, "path"), 11) + 1) / 2.0**53
-    return F.min_by("path", -F.log(uniform) / F.col("paths"))

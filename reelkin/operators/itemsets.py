@@ -44,28 +44,7 @@ def frequent_sets(likes: DataFrame, min_support: int) -> DataFrame:
     could still extend it and the number of users for whom both are the same. Unlike MLlib's
     ``FPGrowth`` this builds no tree, which one very long basket would make too deep to ship.
     """
-    likes = materialize(likes)
-    pairs = materialize(frequent_pairs(likes, min_support))
-    toward_popular = F.struct("fans", "movie_id") < F.struct("also_fans", "also_id")
-    partners = (
-        pairs.where(toward_popular)
-        .groupBy("movie_id")
-        .agg(F.collect_list("also_id").alias("partners"))
-    )
-    # Baskets hold only movies with that support, of which there are at most likes / min_support.
-    baskets = (
-        lookup_join(likes, pairs.select("movie_id").distinct(), "movie_id", "semi")
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("movie_id")).alias("basket"))
-        .where(F.size("basket") > 1)
-        .select("basket", F.explode("basket").alias("movie_id"))
-    )
-    growing = lookup_join(baskets, partners, "movie_id").select(
-        F.array("movie_id").alias("movie_ids"),
-        F.array_intersect("basket", "partners").alias("rest"),
-        F.lit(1).alias("users"),
-    )
-
+    growing = _single_movie_sets(materialize(likes), min_support)
     levels, spent = [], []
     while True:
         grown = materialize(
@@ -89,3 +68,27 @@ def frequent_sets(likes: DataFrame, min_support: int) -> DataFrame:
             discard(*spent)
             return stack(levels).select(F.sort_array("movie_ids").alias("movie_ids"), "support")
         growing = lookup_join(grown, level.where("extensible"), "movie_ids", "semi")
+
+
+def _single_movie_sets(likes: DataFrame, min_support: int) -> DataFrame:
+    """Each like as a set of one, its ``rest`` being the user's more popular frequent partners."""
+    pairs = materialize(frequent_pairs(likes, min_support))
+    toward_popular = F.struct("fans", "movie_id") < F.struct("also_fans", "also_id")
+    partners = (
+        pairs.where(toward_popular)
+        .groupBy("movie_id")
+        .agg(F.collect_list("also_id").alias("partners"))
+    )
+    # Baskets hold only movies with that support, of which there are at most likes / min_support.
+    baskets = (
+        lookup_join(likes, pairs.select("movie_id").distinct(), "movie_id", "semi")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list("movie_id")).alias("basket"))
+        .where(F.size("basket") > 1)
+        .select("basket", F.explode("basket").alias("movie_id"))
+    )
+    return lookup_join(baskets, partners, "movie_id").select(
+        F.array("movie_id").alias("movie_ids"),
+        F.array_intersect("basket", "partners").alias("rest"),
+        F.lit(1).alias("users"),
+    )

@@ -153,7 +153,8 @@ def cosine_increments(earlier: DataFrame, batch: DataFrame) -> DataFrame:
 def correlations(ratings: DataFrame) -> DataFrame:
     """Pearson's correlation of the current ratings, for pairs above the strength threshold."""
     # Sums of squares lose precision far from zero, so ratings are measured from a typical one.
-    kept, middle = materialize_observing(latest(ratings), rating=F.percentile_approx("rating", 0.5))
+    rough_median = F.percentile_approx("rating", 0.5, accuracy=10)
+    kept, middle = materialize_observing(latest(ratings), rating=rough_median)
     origin = middle["rating"] or 0.0
     offset = (F.col("rating") - origin).alias("offset")
     cells = kept.select(*USER_MOVIE, F.lit(1).alias("copies"), offset)

@@ -1,11 +1,13 @@
 """Graph jobs on hand-made shapes, and against plain Python where SQL states no result."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 
-from reelkin.operators.graph import adjacency
+from reelkin.operators.graph import adjacency, path_sampling
 from reelkin.operators.graph.adjacency import Adjacency
+from reelkin.operators.graph.edges import neighbor_counts, undirected
 from reelkin.plans import degrees, paths, structure
 from reelkin.sources.graph_text import adjacency_lists
 from reelkin.sources.lines import read_lines
@@ -137,6 +139,19 @@ def test_betweenness_where_few_pairs_are_connected(spark, island_size):
     assert_betweenness_is_close(estimates, brute_force.undirected(brute_force.graph_of(lines)))
 
 
+def test_searches_between_components_are_stopped(spark, monkeypatch):
+    monkeypatch.setattr(path_sampling, "COMPONENT_PASSES", 0)
+    monkeypatch.setattr(path_sampling, "COMPONENT_OVERHEAD", 0)
+    lines = tables(spark, graph_lines=[*CHAIN[:5], *CHAIN[6:]])["graph_lines"]
+    links = undirected(adjacency_lists(lines))
+    ends = spark.createDataFrame(enumerate([0, 11, 1, 2]), "search bigint, vertex bigint")
+    with Adjacency.of_links(links) as graph:
+        monkeypatch.setattr(graph, "send", Mock(wraps=graph.send))
+        found = path_sampling.PathSampler(graph, links, neighbor_counts(links), 10).between(ends)
+    assert rows_of(found, "pair", "path") == [(1, [1, 2])]
+    assert graph.send.call_count == 1
+
+
 def test_a_hub_with_half_of_all_edges_is_shared_between_tasks(spark, monkeypatch):
     monkeypatch.setattr(adjacency, "EDGES_PER_TASK", 2_000)
     monkeypatch.setattr(adjacency, "SMALLEST_BLOCK", 100)
