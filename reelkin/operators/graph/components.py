@@ -18,12 +18,12 @@ def components(links: DataFrame) -> DataFrame:
     links = materialize(links).withColumn("neighbor", F.coalesce("neighbor", "vertex"))
     links = links.where(F.col("vertex") <= F.col("neighbor"))
     merges = [_leaders(links, seed=0)]
-    remaining, size = _contract(links, merges[-1])
+    remaining, size = _shrink(links, merges[-1])
     while size:
         merges.append(_leaders(remaining, seed=len(merges)))
-        contracted, size = _contract(remaining, merges[-1])
+        shrunk, size = _shrink(remaining, merges[-1])
         discard(remaining)
-        remaining = contracted
+        remaining = shrunk
 
     # Later merges are the smaller tables, so they are resolved first.
     roots = merges.pop()
@@ -74,12 +74,12 @@ def _follow(merge: DataFrame, later: DataFrame) -> DataFrame:
     return joined.select("vertex", F.coalesce("next", "leader").alias("leader"))
 
 
-def _contract(links: DataFrame, merge: DataFrame) -> tuple[DataFrame, int]:
+def _shrink(links: DataFrame, merge: DataFrame) -> tuple[DataFrame, int]:
     """The distinct links between different leaders, and their number."""
     ends = lookup_join(links, merge.toDF("vertex", "this"), "vertex")
     ends = lookup_join(ends, merge.toDF("neighbor", "that"), "neighbor")
     between = ends.where(F.col("this") != F.col("that")).select(
         F.least("this", "that").alias("vertex"), F.greatest("this", "that").alias("neighbor")
     )
-    contracted, counted = materialize_observing(between.distinct(), links=F.count("*"))
-    return contracted, counted["links"]
+    shrunk, counted = materialize_observing(between.distinct(), links=F.count("*"))
+    return shrunk, counted["links"]

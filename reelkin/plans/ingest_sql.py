@@ -5,7 +5,7 @@ from reelkin.plans.inputs_sql import DELIVERED_RATINGS, GRAPH, NAMES, PEOPLE, he
 PEOPLE_LINE_VERDICTS = f"""
 WITH {PEOPLE}
 SELECT line_no, file_name, status, id, name, age, num_friends
-FROM judged_people LEFT JOIN numbered_people USING (line_no)
+FROM checked_people LEFT JOIN numbered_people USING (line_no)
 """
 
 RATING_LINE_VERDICTS = f"""

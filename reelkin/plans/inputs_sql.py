@@ -37,7 +37,7 @@ movie_genres AS (
 )"""
 
 PEOPLE = """
-judged_people AS (
+checked_people AS (
     SELECT *, CASE
         WHEN len(cells) < 4 THEN 'short'
         WHEN regexp_full_match(cells[1], '[+-]?[0-9]{1,18}')
@@ -49,7 +49,7 @@ judged_people AS (
 numbered_people AS (
     SELECT line_no, TRY_CAST(cells[1] AS BIGINT) AS id, cells[2] AS name,
         TRY_CAST(cells[3] AS INT) AS age, TRY_CAST(cells[4] AS INT) AS num_friends
-    FROM judged_people WHERE status = 'ok'
+    FROM checked_people WHERE status = 'ok'
 ),
 people AS (SELECT * EXCLUDE (line_no) FROM numbered_people)"""
 

@@ -96,8 +96,8 @@ def named_cells(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         Field(field.name).value(F.get("_cells", F.col("_places")[index]))
         for index, field in enumerate(fields)
     ]
-    judged = body.withColumn("status", F.when(whole, OK).otherwise("malformed"))
-    return judged.select(*lines.columns, "status", *texts)
+    checked = body.withColumn("status", F.when(whole, OK).otherwise("malformed"))
+    return checked.select(*lines.columns, "status", *texts)
 
 
 def parse_headed(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -108,9 +108,9 @@ def parse_headed(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         .when(_all_valid(fields, cells), OK)
         .otherwise("bad_value")
     )
-    judged = evaluate_once(named_cells(lines, fields), _status=status)
+    checked = evaluate_once(named_cells(lines, fields), _status=status)
     values = map(Field.value, fields, cells)
-    return judged.withColumn("status", F.col("_status")).select(*lines.columns, "status", *values)
+    return checked.withColumn("status", F.col("_status")).select(*lines.columns, "status", *values)
 
 
 def _all_valid(fields: Sequence[Field], cells: Sequence[Column]) -> Column:
