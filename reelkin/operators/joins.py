@@ -9,7 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.layout import core_count, estimated_bytes, fits_broadcast, task_count
+from reelkin.operators.layout import (
+    core_count,
+    estimated_bytes,
+    fits_broadcast,
+    hashable_columns,
+    task_count,
+)
 from reelkin.storage.scratch import materialize, materialize_observing
 
 # The hottest keys are broadcast, so their number is bounded. Any other key holds less than
@@ -110,8 +116,8 @@ def _mark_hot(frame: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
 
 def _one_of(pieces: str, frame: DataFrame) -> Column:
     """A row's piece. The partition id separates equal rows, and is the same if a task reruns."""
-    hashable = [name for name, kind in frame.dtypes if "map<" not in kind]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.coalesce(pieces, F.lit(1)))
+    spreader = F.xxhash64(F.spark_partition_id(), *hashable_columns(frame))
+    return F.pmod(spreader, F.coalesce(pieces, F.lit(1)))
 
 
 def _each_of(pieces: str) -> Column:

@@ -39,17 +39,22 @@ def task_count(frame: DataFrame, work: float, work_per_task: int) -> int:
     return cores * (int(work // (work_per_task * cores)) + 1)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a modest input out to all cores, by its first column, ahead of costly row-by-row work.
+def spread(frame: DataFrame, bytes_per_core: int = 32 * MEGABYTE) -> DataFrame:
+    """Deal a modest input out to all cores, ahead of costly row-by-row work.
 
     An input large enough to be read by all cores anyway is left where it is.
     """
     cores = core_count(frame)
-    if SPREAD_FROM_BYTES <= estimated_bytes(frame) <= cores * 32 * MEGABYTE:
-        return frame.repartition(cores, frame.columns[0])
+    if SPREAD_FROM_BYTES <= estimated_bytes(frame) <= cores * bytes_per_core:
+        return frame.repartition(cores, *hashable_columns(frame))
     return frame
 
 
+def hashable_columns(frame: DataFrame) -> list[Column]:
+    """The columns that Spark can hash, which are those without maps."""
+    return [frame[index] for index, (_, kind) in enumerate(frame.dtypes) if "map<" not in kind]
+
+
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read them instead of computing them again.
 

@@ -29,11 +29,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def create(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small UTF-8 file, failing if it exists already."""
+def create(spark: SparkSession, path: str, content: str | bytes = "") -> None:
+    """Write a small file, text as UTF-8, failing if it exists already."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()

@@ -45,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession) -> str:
     """An unused path inside this application's scratch folder."""
-    return f"{_enclosing_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_enclosing_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -99,7 +99,8 @@ def freeze(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder inside the shared one."""
     shared = shared_folder(spark).rstrip("/")
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
