@@ -1,0 +1,53 @@
+"""Moving embeddings between Spark columns and NumPy matrices."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def is_usable(vector: Column) -> Column:
+    """Whether a vector has a direction: it is not null or zero, and all components are finite."""
+    # Spark orders NaN above infinity, so the largest component gives it away.
+    high, low = F.array_max(vector), F.array_min(vector)
+    is_finite = (high < float("inf")) & (low > float("-inf"))
+    is_whole = ~F.exists(vector, F.isnull)
+    return F.coalesce(is_finite & ((high != 0) | (low != 0)) & is_whole, F.lit(False))
+
+
+def matrix_of(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """One row for each of some lists of equal length."""
+    lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return lists.flatten().to_numpy().reshape(len(lists), -1).astype(dtype)
+
+
+def lists_of(matrix: np.ndarray) -> pa.Array:
+    """One list for each row."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def norms(matrix: np.ndarray) -> np.ndarray:
+    """The length of each row, without overflow or underflow on the way."""
+    scale = np.abs(matrix).max(axis=1)
+    return scale * np.linalg.norm(matrix / scale[:, None], axis=1)
+
+
+def unit(matrix: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1."""
+    return matrix / norms(matrix)[:, None]
+
+
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """From each point (a row) to each centre (a column)."""
+    return (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
+
+
+def hash_sample(rows: DataFrame, total: int, most: int) -> DataFrame:
+    """At most ``most`` of ``total`` rows, the same ones however they are partitioned."""
+    draw = F.xxhash64(*rows.columns)
+    # The filter spares every task from sending its own ``most`` rows. Repeated rows draw alike,
+    # so it can leave too few, and is then done without.
+    thinned = rows.where(F.pmod(draw, F.lit(max(total // (2 * most), 1))) == 0)
+    enough = total < 4 * most or thinned.limit(most).count() == most
+    return (thinned if enough else rows).orderBy(draw).limit(most)

@@ -1,0 +1,66 @@
+"""Bringing together the members of each index cell and its visitors, in tiles of bounded size."""
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from reelkin.operators.joins import lookup_join
+from reelkin.operators.layout import task_count
+from reelkin.storage.scratch import materialize_observing
+
+MEMBERS_PER_TILE, VISITORS_PER_TILE = 8_192, 2_048
+PAIRS_PER_TASK = 1_000_000_000
+
+
+def meet_in_tiles(
+    members: DataFrame,
+    visitors: DataFrame,
+    cell: Sequence[str],
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``compare`` to tiles, so that each member meets each visitor of its cell just once.
+
+    Both sides have a ``node`` that is unique in a cell, by whose hash a crowded cell is dealt into
+    blocks. No pair is ever a row, and no task holds more than one block of each side.
+    """
+
+    def sizes(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*cell).agg(F.count("*").alias(name))
+
+    grid, totals = materialize_observing(
+        sizes(members, "members").join(sizes(visitors, "visitors"), list(cell)),
+        pairs=F.sum(F.col("members").cast("double") * F.col("visitors")),
+    )
+    rows = F.ceil(F.col("members") / MEMBERS_PER_TILE)
+    columns = F.ceil(F.col("visitors") / VISITORS_PER_TILE)
+    tile = [*cell, "tile_row", "tile_column"]
+    tasks = 2 * task_count(members, totals["pairs"] or 0, 2 * PAIRS_PER_TASK)
+
+    def dealt(side: DataFrame, row: Column, column: Column) -> DataFrame:
+        placed = lookup_join(side, grid, cell).select(
+            *side.columns, row.alias("tile_row"), column.alias("tile_column")
+        )
+        # Naming the columns anew lets Spark tell the sides apart when both come from one table.
+        return placed.toDF(*placed.columns).repartition(tasks, *tile)
+
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def meet(left: pa.Table, right: pa.Table) -> pa.Table:
+        return compare(left, right) if len(left) and len(right) else nothing
+
+    by_row = dealt(members, _own_block(rows), _every_block(columns)).groupBy(*tile)
+    by_column = dealt(visitors, _every_block(rows), _own_block(columns)).groupBy(*tile)
+    return by_row.cogroup(by_column).applyInArrow(meet, schema)
+
+
+def _own_block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def _every_block(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), blocks - 1))
