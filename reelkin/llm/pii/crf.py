@@ -19,8 +19,8 @@ from reelkin.llm.pii.segments import FEATURES, Segments, Tokens
 Example = tuple[str, Sequence[Span]]
 
 EPOCHS, BATCH_SIZE, LEARNING_RATE = 4, 100, 0.4
-# Features of fewer candidates than this count as unknown, unless a true entity has them.
-MIN_FEATURE_COUNT = 5
+# A feature counts as unknown unless this many candidates have it, or this many true entities.
+MIN_CANDIDATES, MIN_ENTITIES = 10, 3
 # The last row and column of the transition matrix.
 OUTSIDE = -1
 
@@ -121,9 +121,10 @@ def fit_span_model(examples: Sequence[Example]) -> SpanModel:
     ]
     if not any(batch.truth.any() for batch in batches):
         raise ValueError("No example has an entity with a digit or an at sign")
-    seen, counts = np.unique(np.hstack([b.keys.ravel() for b in batches]), return_counts=True)
-    of_entities = np.hstack([b.keys[b.truth.any(axis=1)].ravel() for b in batches])
-    keys = np.union1d(seen[counts >= MIN_FEATURE_COUNT], of_entities)
+    keys = np.union1d(
+        _frequent([batch.keys for batch in batches], MIN_CANDIDATES),
+        _frequent([batch.keys[batch.truth.any(axis=1)] for batch in batches], MIN_ENTITIES),
+    )
     model = SpanModel(
         kinds, keys, np.zeros((len(keys) + FEATURES, len(kinds))), np.zeros((len(kinds) + 1,) * 2)
     )
@@ -138,6 +139,11 @@ def fit_span_model(examples: Sequence[Example]) -> SpanModel:
     return model
 
 
+def _frequent(keys: list[np.ndarray], least: int) -> np.ndarray:
+    distinct, counts = np.unique(np.vstack(keys), return_counts=True)
+    return distinct[counts >= min(least, counts.max())]
+
+
 class Lattice:
     """All labellings of a batch of examples, with the true one marked."""
 
