@@ -23,6 +23,8 @@ SAMPLE_SIZE = 10_000
 STEPS, LEARNING_RATE, WEIGHT_DECAY = 400, 0.1, 1e-3
 # Keeps a statistic that hardly varies among the trusted documents from magnifying noise.
 SMALLEST_SPREAD = 0.02
+# The chance that the sampling error of the prior exceeds the allowance made for it.
+DOUBT = 0.1
 
 
 @dataclass(frozen=True)
@@ -122,19 +124,16 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
 
     Above some score of a model that tells the two samples apart, the mixture holds only good
     documents. Its share above that score, over that of the trusted sample, is then the prior.
-    The score is chosen where this ratio plus its sampling error is least.
+    The score is chosen where this ratio plus its sampling error is least. Each half of the
+    samples is scored by a model fitted to the other, which keeps chance differences out of it.
     """
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        return _logistic_loss(good, weights, +1)[1] + _logistic_loss(mixed, weights, -1)[1]
-
-    weights = _descend(gradient, good.shape[1])
-    good_scores, mixed_scores = (np.sort((x * weights).sum(axis=1)) for x in (good, mixed))
-    good_above = 1 - np.searchsorted(good_scores, good_scores) / len(good)
-    mixed_above = 1 - np.searchsorted(mixed_scores, good_scores) / len(mixed)
-    error = sum(np.sqrt(np.log(40) / (2 * len(sample))) for sample in (good, mixed))
-    best = np.argmin((mixed_above + error) / good_above)
-    return float(np.clip(mixed_above[best] / good_above[best], 0.01, 1))
+    if min(len(good), len(mixed)) < 2:
+        return 1.0
+    halves = [(good[start::2], mixed[start::2]) for start in (0, 1)]
+    estimates = [
+        _best_bin(_separate(*fitted), *scored) for fitted, scored in (halves, halves[::-1])
+    ]
+    return float(np.clip(np.mean(estimates), 0.01, 1))
 
 
 def score_quality(
@@ -165,6 +164,24 @@ def _measured(texts: pa.Array) -> pa.Array:
     return pa.array(list(text_statistics.measure(texts)), pa.list_(pa.float64()))
 
 
+def _separate(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+    """The weights of a model that tells the trusted sample from the mixture."""
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        return _logistic_loss(good, weights, +1)[1] + _logistic_loss(mixed, weights, -1)[1]
+
+    return _descend(gradient, good.shape[1])
+
+
+def _best_bin(weights: np.ndarray, good: np.ndarray, mixed: np.ndarray) -> float:
+    good_scores, mixed_scores = (np.sort((rows * weights).sum(axis=1)) for rows in (good, mixed))
+    good_above = 1 - np.searchsorted(good_scores, good_scores) / len(good)
+    mixed_above = 1 - np.searchsorted(mixed_scores, good_scores) / len(mixed)
+    error = sum(np.sqrt(np.log(4 / DOUBT) / (2 * len(sample))) for sample in (good, mixed))
+    best = np.argmin((mixed_above + error) / good_above)
+    return mixed_above[best] / good_above[best]
+
+
 def _logistic_loss(rows: np.ndarray, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
     """The mean loss of calling all rows ``label`` (+1 or -1), and its gradient."""
     margin = label * (rows @ weights)
