@@ -1,10 +1,13 @@
-"""Moving embeddings between Spark columns and NumPy matrices."""
+"""Embeddings as NumPy matrices: conversion, sampling, lengths and clustering."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+K_MEANS_ITERATIONS = 6
+_STRIP = 1024
+
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector has a direction: it is not null or zero, and all components are finite."""
@@ -43,6 +46,24 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
 
 
+def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest centre."""
+    offsets = (centres**2).sum(axis=1) / 2
+    strips = (points[top : top + _STRIP] for top in range(0, len(points), _STRIP))
+    return np.hstack([(strip @ centres.T - offsets).argmax(axis=1) for strip in strips])
+
+
+def k_means(points: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` centres of a sample, by Lloyd's algorithm from distinct points."""
+    centres = np.random.default_rng(0).permutation(np.unique(points, axis=0))[:most]
+    for _ in range(K_MEANS_ITERATIONS):
+        nearest = nearest_centre(points, centres)
+        sums, counts = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
+        np.add.at(sums, nearest, points)
+        centres = sums[counts > 0] / counts[counts > 0, None]
+    return centres
+
+
 def hash_sample(rows: DataFrame, total: int, most: int) -> DataFrame:
     """At most ``most`` of ``total`` rows, the same ones however they are partitioned."""
     draw = F.xxhash64(*rows.columns)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from reelkin.llm.common.ragged import bounds_of, ranges
+from reelkin.llm.vectors.matrices import k_means, unit
 
 
 @dataclass(frozen=True)
@@ -17,12 +18,17 @@ class Pivots:
 
     @classmethod
     def spread_over(cls, sample: np.ndarray, count: int, prefix: int, cells: int) -> "Pivots":
-        """Choose pivots farthest first, so that a crowd of near copies gets only one."""
-        chosen, closeness = [0], sample @ sample[0]
+        """Lead with the centres of clusters, and choose the other pivots farthest first.
+
+        Cells thus follow the clusters, and a crowd of near copies does not use up the pivots.
+        """
+        centres = k_means(sample, min(cells, count))
+        leading = unit(centres[centres.any(axis=1)]) if centres.any() else sample[:1]
+        chosen, closeness = list(leading), (sample @ leading.T).max(axis=1)
         while len(chosen) < min(count, len(sample)):
-            chosen.append(int(closeness.argmin()))
-            closeness = np.maximum(closeness, sample @ sample[chosen[-1]])
-        return cls(sample[chosen], min(prefix, len(chosen)), min(cells, len(chosen)))
+            chosen.append(sample[closeness.argmin()])
+            closeness = np.maximum(closeness, sample @ chosen[-1])
+        return cls(np.array(chosen), min(prefix, len(chosen)), len(leading))
 
     def permutations(self, vectors: np.ndarray) -> np.ndarray:
         """The numbers of each vector's ``prefix`` nearest pivots, the nearest first."""

@@ -5,12 +5,11 @@ from functools import cached_property
 
 import numpy as np
 
-from reelkin.llm.vectors.matrices import squared_distances
+from reelkin.llm.vectors.matrices import k_means, nearest_centre, squared_distances
 
-CODEWORDS, ITERATIONS = 256, 6
+CODEWORDS = 256
 # Covers rounding in the bounds, so that they err towards a needless probe or comparison.
 ROUNDING = 1e-4
-_STRIP = 1024
 
 
 @dataclass(frozen=True)
@@ -23,10 +22,10 @@ class Quantiser:
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, subspaces: int) -> "Quantiser":
         """Learn both levels by k-means on a sample of unit vectors."""
-        centroids = _k_means(sample, lists)
-        residuals = sample - centroids[_nearest(sample, centroids)]
+        centroids = k_means(sample, lists)
+        residuals = sample - centroids[nearest_centre(sample, centroids)]
         parts = np.array_split(residuals, min(subspaces, sample.shape[1]), axis=1)
-        return cls(centroids, [_k_means(part, CODEWORDS) for part in parts])
+        return cls(centroids, [k_means(part, CODEWORDS) for part in parts])
 
     def assign(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's own list, and whether each list's border lies within ``reach`` of it."""
@@ -39,7 +38,7 @@ class Quantiser:
     def encode(self, vectors: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One byte per subspace for each vector, and its distance from what they stand for."""
         parts = self._residual_parts(vectors, home)
-        codes = [_nearest(part, book) for part, book in zip(parts, self.codebooks)]
+        codes = [nearest_centre(part, book) for part, book in zip(parts, self.codebooks)]
         lost = [part - book[code] for part, book, code in zip(parts, self.codebooks, codes)]
         return np.column_stack(codes).astype(np.uint8), np.linalg.norm(np.hstack(lost), axis=1)
 
@@ -60,19 +59,3 @@ class Quantiser:
     def _spacing(self) -> np.ndarray:
         squares = squared_distances(self.centroids, self.centroids)
         return np.sqrt(np.maximum(squares, 0), dtype=np.float32)
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    offsets = (centres**2).sum(axis=1) / 2
-    strips = (points[top : top + _STRIP] for top in range(0, len(points), _STRIP))
-    return np.hstack([(strip @ centres.T - offsets).argmax(axis=1) for strip in strips])
-
-
-def _k_means(points: np.ndarray, most: int) -> np.ndarray:
-    centres = np.random.default_rng(0).permutation(np.unique(points, axis=0))[:most]
-    for _ in range(ITERATIONS):
-        nearest = _nearest(points, centres)
-        sums, counts = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
-        np.add.at(sums, nearest, points)
-        centres = sums[counts > 0] / counts[counts > 0, None]
-    return centres
