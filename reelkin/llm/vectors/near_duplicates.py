@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from reelkin.llm.common.batches import as_column
 from reelkin.llm.common.groups import Forest, with_component_ids
 from reelkin.llm.common.ragged import Ragged, bounds_of
-from reelkin.llm.vectors.matrices import hash_sample, is_usable, matrix_of, unit
 from reelkin.llm.vectors.quantisation import ROUNDING, Quantiser
-from reelkin.llm.vectors.tiles import meet_in_tiles
 from reelkin.operators.joins import lookup_join
+from reelkin.operators.matrices import hash_sample, is_usable, matrix_of, unit
+from reelkin.operators.tiles import meet_in_tiles
 from reelkin.storage.scratch import materialize
 from reelkin.storage.shipping import ship_library
 

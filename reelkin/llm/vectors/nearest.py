@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.common.batches import as_column
 from reelkin.llm.common.ragged import bounds_of
-from reelkin.llm.vectors.matrices import hash_sample, is_usable, lists_of, matrix_of, norms, unit
 from reelkin.llm.vectors.permutations import InvertedFiles, Pivots
-from reelkin.llm.vectors.tiles import meet_in_tiles
+from reelkin.operators.matrices import hash_sample, is_usable, lists_of, matrix_of, norms, unit
 from reelkin.operators.ranking import top_k_per_group
+from reelkin.operators.tiles import meet_in_tiles
 from reelkin.storage.scratch import materialize, materialize_observing
 from reelkin.storage.shipping import ship_library
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from reelkin.llm.common.ragged import bounds_of, ranges
-from reelkin.llm.vectors.matrices import k_means, unit
+from reelkin.operators.matrices import k_means, unit
 
 
 @dataclass(frozen=True)

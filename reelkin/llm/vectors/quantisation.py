@@ -5,7 +5,7 @@ from functools import cached_property
 
 import numpy as np
 
-from reelkin.llm.vectors.matrices import k_means, nearest_centre, squared_distances
+from reelkin.operators.matrices import k_means, nearest_centre, squared_distances
 
 CODEWORDS = 256
 # Covers rounding in the bounds, so that they err towards a needless probe or comparison.

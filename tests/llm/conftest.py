@@ -5,7 +5,7 @@ import random
 import pytest
 
 from reelkin.llm import simhash
-from reelkin.llm.vectors import tiles
+from reelkin.operators import tiles
 
 
 @pytest.fixture

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from reelkin.llm import jobs
 from reelkin.llm.vectors import near_duplicates, nearest
-from reelkin.llm.vectors.matrices import unit
 from reelkin.llm.vectors.near_duplicates import near_duplicate_vectors
 from reelkin.llm.vectors.permutations import InvertedFiles
 from reelkin.llm.vectors.quantisation import Quantiser
-from reelkin.llm.vectors.tiles import meet_in_tiles
+from reelkin.operators.matrices import unit
+from reelkin.operators.tiles import meet_in_tiles
 from tests.llm.samples import embeddings, least_reachable
 from tests.support import largest_share, rows_of
 
