@@ -4,28 +4,24 @@ Growing whichever side has the smaller frontier reaches a small part of a well-c
 The frontiers can then be broadcast, and the adjacency lists are only scanned, never shuffled.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.graph.edges import directed_edges
 from reelkin.operators.graph.traversal import MAX_HOPS, single_vertex
 from reelkin.operators.joins import lookup_join
-from reelkin.storage.scratch import materialize, read_together
-
-# Reduces the rows that arrive at a vertex to one.
-Merge = Callable[[DataFrame], DataFrame]
+from reelkin.operators.layout import stack
+from reelkin.storage.scratch import materialize_observing
 
 
 def final_edges(lists: DataFrame, start: int, target: int, max_hops: int = MAX_HOPS) -> DataFrame:
     """The vertices nearest to the start that have edges to the target; none beyond ``max_hops``.
 
     ``arrivals`` counts each one's edges to the target, and ``hops`` is the length of the whole
-    way. From a vertex to itself this finds the shortest cycles.
+    way. From a vertex to itself this finds the shortest cycles. ``lists`` is read once per hop, so
+    it should come from a stored table.
     """
     origin = single_vertex(lists.sparkSession, start)
-    return _approach(lists, origin, target, lambda arrivals: arrivals.distinct(), max_hops)
+    return _approach(lists, origin, start, target, max_hops)
 
 
 def least_shortest_path(
@@ -36,64 +32,75 @@ def least_shortest_path(
     The least path to a vertex extends the least path to one of its predecessors, so each vertex
     passes on a single path.
     """
-
-    def merge(arrivals: DataFrame) -> DataFrame:
-        path = F.array_append(F.min("path"), F.col("vertex"))
-        return arrivals.groupBy("vertex").agg(path.alias("path"))
-
     origin = single_vertex(lists.sparkSession, start).withColumn("path", F.array("vertex"))
-    last = _approach(lists, origin, target, merge, max_hops)
-    whole = merge(last.withColumn("vertex", F.lit(target).cast("bigint")))
+    last = _approach(lists, origin, start, target, max_hops)
+    whole = last.agg(F.array_append(F.min("path"), F.lit(target).cast("bigint")).alias("path"))
     return whole.select(F.posexplode("path").alias("step", "vertex"))
 
 
 def _approach(
-    lists: DataFrame, origin: DataFrame, target: int, merge: Merge, max_hops: int
+    lists: DataFrame, origin: DataFrame, start: int, target: int, max_hops: int
 ) -> DataFrame:
     """Carry the origin's row along all shortest ways, up to the last vertices before the target.
 
-    The levels ``ahead`` hold vertices, by their distance from the origin. The levels ``behind``
-    hold the edges that lead one step nearer to the target. Once the two frontiers share a vertex,
-    the rows ahead follow those edges the rest of the way.
+    The levels ``ahead`` hold vertices by their distance from the origin, and those ``behind`` by
+    their distance to the target. Once the two frontiers share a vertex, the rows ahead go through
+    the levels behind for the rest of the way.
     """
     if max_hops < 1:
         raise ValueError("max_hops must be at least 1")
-    lists = materialize(lists)
-    edges = directed_edges(lists).withColumnRenamed("src", "vertex")
-
-    def follow(rows: DataFrame, onward: DataFrame) -> DataFrame:
-        carried = rows.drop("vertex").columns
-        joined = lookup_join(onward, rows, "vertex")
-        return merge(joined.select(F.explode("neighbors").alias("vertex"), *carried))
-
-    def vertices(*levels: DataFrame) -> DataFrame:
-        return read_together(levels).select("vertex").distinct()
 
-    into_target = edges.where(F.col("dst") == target).groupBy("vertex", "dst").count()
-    entries, size_behind, met = _store_level(into_target, origin)
-    ahead, behind, size_ahead = [materialize(origin)], [entries], 1
+    def forward(rows: DataFrame) -> DataFrame:
+        joined = lookup_join(lists, rows.select(origin.columns), "vertex")
+        arrived = joined.withColumn("vertex", F.explode("neighbors"))
+        if "path" in origin.columns:
+            arrived = arrived.withColumn("path", F.array_append("path", F.col("vertex")))
+        return arrived.select(origin.columns)
+
+    def backward(level: DataFrame) -> DataFrame:
+        edges = lists.select("vertex", F.explode("neighbors").alias("dst"))
+        return lookup_join(edges, level.selectExpr("vertex AS dst"), "dst", "semi").drop("dst")
+
+    arrivals = F.sum(F.size("neighbors") - F.size(F.array_remove("neighbors", target)))
+    into_target = lists.where(F.array_contains("neighbors", target)).groupBy("vertex")
+    entries, size_behind, met = _store_level(
+        into_target.agg(arrivals.alias("arrivals"), (F.col("vertex") == start).alias("met"))
+    )
+    ahead, behind, size_ahead = [origin], [entries], 1
     while not met and size_ahead and size_behind and len(ahead) + len(behind) <= max_hops:
         if size_ahead <= size_behind:
-            fresh = follow(ahead[-1], lists).join(read_together(ahead), "vertex", "anti")
-            level, size_ahead, met = _store_level(fresh, vertices(behind[-1]))
+            level, size_ahead, met = _next_level(forward(ahead[-1]), ahead, behind[-1])
             ahead.append(level)
         else:
-            inward = lookup_join(edges, vertices(behind[-1]).toDF("dst"), "dst", "semi")
-            inward = lookup_join(inward, vertices(*behind), "vertex", "anti")
-            fresh = inward.groupBy("vertex", "dst").count()
-            level, size_behind, met = _store_level(fresh, ahead[-1])
+            level, size_behind, met = _next_level(backward(behind[-1]), behind, ahead[-1])
             behind.append(level)
 
-    rows = ahead[-1] if met else ahead[-1].limit(0)
-    for level in reversed(behind[1:]):
-        rows = follow(rows, level.select("vertex", F.array("dst").alias("neighbors")))
+    rows = (ahead[-1] if met else origin.limit(0)).select(origin.columns)
+    for level in reversed(behind[:-1]):
+        rows = _gather(forward(rows), on_the_way=level).where("on_the_way").drop("on_the_way")
     hops = F.lit(len(ahead) + len(behind) - 1).alias("hops")
-    return rows.join(entries.select("vertex", F.col("count").alias("arrivals"), hops), "vertex")
+    return rows.join(entries.select("vertex", "arrivals", hops), "vertex")
+
+
+def _gather(arrivals: DataFrame, **marks: DataFrame) -> DataFrame:
+    """The least row that arrives at each vertex, and whether each further table has the vertex.
+
+    One aggregation does this for all the tables, where joins would take a step for each.
+    """
+    flagged = [table.select("vertex", F.lit(True).alias(name)) for name, table in marks.items()]
+    rows = stack([arrivals.withColumn("arrived", F.lit(True)), *flagged])
+    least = [F.min(name).alias(name) for name in rows.drop("vertex").columns]
+    return rows.groupBy("vertex").agg(*least).where("arrived").drop("arrived")
+
+
+def _next_level(
+    arrivals: DataFrame, own: list[DataFrame], opposite: DataFrame
+) -> tuple[DataFrame, int, bool]:
+    gathered = _gather(arrivals, visited=stack(own), met=opposite)
+    return _store_level(gathered.where(F.isnull("visited")).drop("visited"))
 
 
-def _store_level(level: DataFrame, opposite: DataFrame) -> tuple[DataFrame, int, bool]:
-    """A stored level, its size, and whether it shares a vertex with the opposite frontier."""
-    seen = Observation()
-    marked = lookup_join(level, opposite.select("vertex", F.lit(1).alias("met")), "vertex", "left")
-    marked = marked.observe(seen, F.count("*").alias("rows"), F.count("met").alias("met"))
-    return materialize(marked.drop("met")), seen.get["rows"], seen.get["met"] > 0
+def _store_level(level: DataFrame) -> tuple[DataFrame, int, bool]:
+    """A stored level, its size, and whether it has ``met`` the opposite frontier."""
+    stored, seen = materialize_observing(level, rows=F.count("*"), met=F.count_if("met"))
+    return stored, seen["rows"], seen["met"] > 0

@@ -14,6 +14,7 @@ from reelkin.operators.layout import (
     estimated_bytes,
     fits_broadcast,
     hashable_columns,
+    is_plain_scan,
     task_count,
 )
 from reelkin.storage.scratch import materialize, materialize_observing
@@ -38,7 +39,7 @@ def lookup_join(
     sides. If the table is too large to broadcast, ``rows`` is read twice.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(table):
+    if not fits_broadcast(table) and not is_plain_scan(table):
         # The estimate for an aggregate or a filter is that of its input. Files tell the truth.
         table = materialize(table)
     if fits_broadcast(table):
@@ -60,7 +61,10 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     keys = [on] if isinstance(on, str) else list(on)
     right = materialize(right)
     if fits_broadcast(right):
-        return left.repartition(core_count(left)).join(F.broadcast(right), keys)
+        # A large side has enough partitions as it is.
+        is_small = estimated_bytes(left) < core_count(left) * BYTES_PER_TASK
+        dealt = left.repartition(core_count(left)) if is_small else left
+        return dealt.join(F.broadcast(right), keys)
 
     left = materialize(left)
     matches = F.col("_left").cast("double") * F.col("_right")

@@ -3,8 +3,9 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MEGABYTE = 1 << 20
 # A salted join costs an extra pass, so a broadcast pays somewhat beyond Spark's own threshold.
@@ -24,6 +25,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= BROADCAST_ALLOWANCE * threshold
 
 
+def is_plain_scan(frame: DataFrame) -> bool:
+    """Whether a DataFrame only picks columns from files, so that its estimated size is right."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def core_count(frame: DataFrame) -> int:
     """How many tasks the cluster runs at once."""
     return frame.sparkSession.sparkContext.defaultParallelism
@@ -68,3 +77,10 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, with null in the columns that one of them lacks."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def single_row(spark: SparkSession, schema: str, *values: object) -> DataFrame:
+    """A table of one row of constants."""
+    fields = zip(StructType.fromDDL(schema), values, strict=True)
+    constants = (F.lit(value).cast(field.dataType).alias(field.name) for field, value in fields)
+    return spark.range(1, numPartitions=1).select(*constants)

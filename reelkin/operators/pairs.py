@@ -56,11 +56,14 @@ def pairs_within(
     tiles = _whole_groups(entries, group, sizes)
     if sizes.large_pairs:
         tiles = tiles.unionByName(_block_combinations(entries, group, sizes))
-    return (
-        tiles.select(group, F.explode("left").alias("a"), "right")
-        .select(group, "a", F.explode("right").alias("b"))
-        .where(F.col("a")[member] < F.col("b")[member])
+    # A tile without a right side pairs each of its entries with those after it.
+    partners = F.coalesce("right", F.slice("left", F.col("place") + 2, F.size("left")))
+    paired = (
+        tiles.select("*", F.posexplode("left").alias("place", "x"))
+        .select(group, "x", F.explode(partners).alias("y"))
+        .where(F.col("x")[member] != F.col("y")[member])
     )
+    return in_order(paired, member)
 
 
 def expand_classes(class_pairs: DataFrame, members: DataFrame, key: str, member: str) -> DataFrame:
@@ -104,19 +107,19 @@ def count_up(frame: DataFrame, limit: Column, name: str, deal_out: bool = False)
 
 
 def _whole_groups(entries: DataFrame, group: str, sizes: GroupSizes) -> DataFrame:
-    """One tile per small group, with all its entries on both sides."""
+    """One tile per small group, with all its entries on the left."""
     if sizes.large_pairs:
         entries = lookup_join(entries, sizes.large, group, "anti")
     return (
         entries.repartition(task_count(entries, sizes.small_pairs, PAIRS_PER_TASK), group)
         .groupBy(group)
         .agg(F.collect_list("entry").alias("left"))
-        .withColumn("right", F.col("left"))
+        .withColumn("right", F.when(F.lit(False), F.col("left")))
     )
 
 
 def _block_combinations(entries: DataFrame, group: str, sizes: GroupSizes) -> DataFrame:
-    """For each large group, one tile per ``left`` and ``right`` block of its entries."""
+    """For each large group, one tile for each block of its entries and for each two blocks."""
     counts = sizes.large.select(group, F.ceil(F.col("count") / BLOCK_SIZE).alias("blocks"))
     blocks = (
         lookup_join(entries, counts, group)
@@ -126,6 +129,8 @@ def _block_combinations(entries: DataFrame, group: str, sizes: GroupSizes) -> Da
     )
     left = blocks.withColumnsRenamed({"entries": "left", "own": "row", "partner": "column"})
     right = blocks.withColumnsRenamed({"entries": "right", "own": "column", "partner": "row"})
-    tile = [group, "row", "column"]
-    dealt = left.repartition(task_count(entries, sizes.large_pairs, PAIRS_PER_TASK), *tile)
-    return dealt.join(right.hint("merge"), tile).select(group, "left", "right")
+    tile, row, column = [group, "row", "column"], F.col("row"), F.col("column")
+    tasks = task_count(entries, sizes.large_pairs, PAIRS_PER_TASK)
+    dealt = left.where(row <= column).repartition(tasks, *tile)
+    joined = dealt.join(right.where(row <= column).hint("merge"), tile)
+    return joined.select(group, "left", F.when(row < column, F.col("right")).alias("right"))

@@ -21,9 +21,9 @@ from reelkin.operators.corating import (
 )
 from reelkin.operators.joins import lookup_join, tiled_join
 from reelkin.operators.layout import stack
-from reelkin.operators.pairs import as_entries, in_order
+from reelkin.operators.pairs import GroupSizes, as_entries, in_order
 from reelkin.operators.ranking import top_k, top_k_per_group
-from reelkin.operators.ratings import USER_MOVIE, latest, usable
+from reelkin.operators.ratings import USER_MOVIE, is_usable, latest, usable
 from reelkin.storage.scratch import materialize, materialize_observing
 
 # Two movies count as similar if their score and strength are both strictly above these.
@@ -37,16 +37,7 @@ COSINE_SUMS = ["strength", "xy", "xx", "yy"]
 
 def rating_cells(ratings: DataFrame, *more: Column) -> DataFrame:
     """Per user and movie: the number, sum and sum of squares of the ratings, and any ``more``."""
-    return (
-        usable(ratings)
-        .groupBy(USER_MOVIE)
-        .agg(
-            F.count("*").alias("copies"),
-            F.sum("rating").alias("total"),
-            F.sum(F.col("rating") * F.col("rating")).alias("squares"),
-            *more,
-        )
-    )
+    return usable(ratings).groupBy(USER_MOVIE).agg(*_cell_sums(), *more)
 
 
 def single_cells(ratings: DataFrame) -> DataFrame:
@@ -79,14 +70,20 @@ def is_similar(
     return (F.col("score") > score_threshold) & (F.col("strength") > math.floor(strength_threshold))
 
 
-def cosine_sums(ratings: DataFrame) -> DataFrame:
-    """The ``COSINE_SUMS`` of every pair of movies with a common rater."""
-    return pair_sums(rating_cells(ratings), cosine_terms())
+def cosine_similarities(cells: DataFrame) -> DataFrame:
+    """From stored rating cells, the ``score`` and ``strength`` of all pairs with a common rater."""
+    sums = pair_sums(cells, cosine_terms(), GroupSizes.of(cells, "user_id"))
+    return with_score(sums).select(*PAIR, "score", "strength")
 
 
-def cosine_similarities(ratings: DataFrame) -> DataFrame:
-    """The ``score`` and ``strength`` of every pair of movies with a common rater."""
-    return with_score(cosine_sums(ratings)).select(*PAIR, "score", "strength")
+def audited_cells(ratings: DataFrame) -> tuple[DataFrame, int]:
+    """Stored ``rating_cells`` and the number of unusable ratings, from one pass over the rows."""
+    keys = [F.when(is_usable(), F.col(key)).alias(key) for key in USER_MOVIE]
+    cells, counted = materialize_observing(
+        ratings.groupBy(*keys).agg(*_cell_sums()),
+        unusable=F.zeroifnull(F.sum(F.when(F.isnull("user_id"), F.col("copies")))),
+    )
+    return cells.dropna(subset="user_id"), counted["unusable"]
 
 
 def similar_pairs(cells: DataFrame) -> DataFrame:
@@ -131,14 +128,11 @@ def nearest_neighbors(cells: DataFrame) -> DataFrame:
     return top_k_per_group(directed, "movie_id", most_similar_first("similar_id"), TOP)
 
 
-def cosine_increments(earlier: DataFrame, batch: DataFrame) -> DataFrame:
-    """What a batch of ratings adds to the cosine sums of the earlier ones.
+def cosine_increments(known: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What ``fresh`` rating cells add to the cosine sums, given the ``known`` ones of their users.
 
     Each new rating is paired with its user's other ratings, so the work grows with the batch.
     """
-    fresh = materialize(rating_cells(batch))
-    users = fresh.select("user_id").distinct()
-    known = rating_cells(lookup_join(earlier, users, "user_id", "semi"))
     partners = stack(
         as_entries(cells, "user_id").toDF("user_id", "y").withColumn("is_new", F.lit(is_new))
         for cells, is_new in [(fresh, True), (known, False)]
@@ -210,3 +204,9 @@ def tagged_like(counts: DataFrame, movie_id: int) -> DataFrame:
         .withColumn("xx", chosen.agg(F.sum(x * x)).scalar())
     )
     return top_k(with_score(scored), [best_first("score"), F.desc("shared_tags"), "movie_id"], TOP)
+
+
+def _cell_sums() -> list[Column]:
+    rating = F.col("rating")
+    sums = [F.count("*"), F.sum(rating), F.sum(rating * rating)]
+    return [total.alias(name) for total, name in zip(sums, CELL_SUMS)]

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.operators.graph.edges import best_connected, contacts, hubs, out_degrees, proper
+from reelkin.operators.layout import single_row
 from reelkin.operators.ranking import in_runs
 from reelkin.sources.graph_text import (
     adjacency_lists,
-    quarantine_graph_lines,
+    bad_adjacency_lines,
+    check_names,
+    parse_adjacency,
     vertex_names,
     with_names,
 )
+from reelkin.sources.lines import accepted, summarise_once
 from reelkin.sources.tables import Data, load
 from reelkin.storage.output import Output
 from reelkin.storage.scratch import materialize
@@ -34,15 +38,17 @@ def most_connected_vertex(
 ) -> DataFrame:
     """Name the character with the most co-appearances."""
     output = Output(spark, out, strict)
-    name_lines = load(spark, data, "name_lines")
-    quarantine_graph_lines(output, load(spark, data, "graph_lines"), name_lines)
-    winner = materialize(with_names(greatest_degree(spark, data), name_lines))
-    lines = [
-        f"{row.name or row.vertex} is the best connected, with {row.degree} co-appearances"
-        for row in winner.take(1)
-    ]
-    output.report("most_connected_vertex", lines)
-    return winner.select("vertex", "name", "degree")
+    degree = F.sum(F.array_size("neighbors")).alias("degree")
+    summary = summarise_once(parse_adjacency(load(spark, data, "graph_lines")), "src", degree)
+    output.quarantine("graph_lines", bad_adjacency_lines(summary))
+    best = best_connected(accepted(summary).withColumnRenamed("src", "vertex"), 1).first()
+    vertex, edges = (best.vertex, best.degree) if best else (None, None)
+    (name,) = check_names(output, load(spark, data, "name_lines"), vertex)
+
+    line = f"{name or vertex} is the best connected, with {edges} co-appearances"
+    output.report("most_connected_vertex", [line] if best else [])
+    winner = single_row(spark, "vertex bigint, name string, degree bigint", vertex, name, edges)
+    return winner.dropna(subset="vertex")
 
 
 def named_hubs(spark: SparkSession, data: Data, k: int = 10) -> DataFrame:

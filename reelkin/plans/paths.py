@@ -8,18 +8,26 @@ from reelkin.operators.graph.centrality import closeness, reachable_pair_counts
 from reelkin.operators.graph.edges import directed_edges, hubs
 from reelkin.operators.graph.routes import final_edges, least_shortest_path
 from reelkin.operators.graph.traversal import MAX_HOPS, distances, single_vertex
+from reelkin.operators.layout import single_row
 from reelkin.sources.graph_text import (
     adjacency_lists,
-    quarantine_graph_lines,
-    vertex_names,
+    bad_adjacency_lines,
+    check_names,
+    parse_adjacency,
+    usable_lists,
     with_names,
 )
+from reelkin.sources.lines import parse_once
 from reelkin.sources.tables import Data, load
 from reelkin.storage.output import Output
 from reelkin.storage.scratch import materialize
 
 # The two characters that are compared unless others are named.
 START, TARGET = 5306, 173
+SEPARATION_COLUMNS = (
+    "start_id bigint, target_id bigint, start_name string, target_name string, hops int,"
+    " arrivals bigint"
+)
 
 
 def hops_between(
@@ -30,11 +38,11 @@ def hops_between(
     max_hops: int = MAX_HOPS,
 ) -> DataFrame:
     """The ``hops`` from one character to another, null if it is too far, and the ``arrivals``."""
-    return last_hops(spark, data, start, target, max_hops).agg(
+    return _totals(last_hops(spark, data, start, target, max_hops)).select(
         F.lit(start).cast("bigint").alias("start_id"),
         F.lit(target).cast("bigint").alias("target_id"),
-        F.min("hops").alias("hops"),
-        F.zeroifnull(F.sum("arrivals")).alias("arrivals"),
+        "hops",
+        "arrivals",
     )
 
 
@@ -49,29 +57,15 @@ def degrees_of_separation(
 ) -> DataFrame:
     """Report how many hops separate two characters, with both their names."""
     output = Output(spark, out, strict)
-    name_lines = load(spark, data, "name_lines")
-    quarantine_graph_lines(output, load(spark, data, "graph_lines"), name_lines)
-
-    vertex = F.col("vertex")
-    ends = vertex_names(name_lines).where(vertex.isin(start, target))
-    names = [F.max(F.when(vertex == end, F.col("name"))) for end in (start, target)]
-    answer = materialize(
-        hops_between(spark, data, start, target, max_hops)
-        .withColumn("names", ends.agg(F.array(*names)).scalar())
-        .select(
-            "start_id",
-            "target_id",
-            F.col("names")[0].alias("start_name"),
-            F.col("names")[1].alias("target_name"),
-            "hops",
-            "arrivals",
-        )
-    )
-    row = answer.first()
-    both = f"{row.start_name or start} and {row.target_name or target}"
-    degrees = row.hops or f"more than {max_hops}"
+    parsed = parse_once(parse_adjacency(load(spark, data, "graph_lines")))
+    output.quarantine("graph_lines", bad_adjacency_lines(parsed))
+    names = check_names(output, load(spark, data, "name_lines"), start, target)
+    hops, arrivals = _totals(final_edges(usable_lists(parsed), start, target, max_hops)).first()
+
+    both = f"{names[0] or start} and {names[1] or target}"
+    degrees = hops or f"more than {max_hops}"
     output.report("degrees_of_separation", [f"Degrees of separation between {both}: {degrees}"])
-    return answer
+    return single_row(spark, SEPARATION_COLUMNS, start, target, *names, hops, arrivals)
 
 
 def last_hops(
@@ -135,5 +129,9 @@ def approx_separation_profile(
     return reachable_pair_counts(_lists(spark, data), max_hops)
 
 
+def _totals(last: DataFrame) -> DataFrame:
+    return last.agg(F.min("hops").alias("hops"), F.zeroifnull(F.sum("arrivals")).alias("arrivals"))
+
+
 def _lists(spark: SparkSession, data: Data) -> DataFrame:
     return materialize(adjacency_lists(load(spark, data, "graph_lines")))

@@ -7,7 +7,7 @@ from reelkin.operators.layout import stack
 from reelkin.operators.ranking import medians
 from reelkin.sources.delimited import parse_positional
 from reelkin.sources.layouts import PEOPLE
-from reelkin.sources.lines import accepted, rejected
+from reelkin.sources.lines import accepted, parse_once, rejected
 from reelkin.sources.tables import Data, load
 from reelkin.storage.output import PREVIEW_ROWS, Output, preview_lines, schema_lines
 
@@ -61,7 +61,7 @@ def sql_over_view(
     The default statement selects the teenagers.
     """
     output = Output(spark, out, strict)
-    parsed = _parsed(spark, data)
+    parsed = parse_once(_parsed(spark, data))
     output.quarantine("people_lines", rejected(parsed))
     people = accepted(parsed)
     output.report("people_schema", schema_lines("people", people))
@@ -74,7 +74,7 @@ def people_profile(
 ) -> DataFrame:
     """Four reports from one load of the people, stacked and told apart by ``section``."""
     output = Output(spark, out, strict)
-    parsed = _parsed(spark, data)
+    parsed = parse_once(_parsed(spark, data))
     output.quarantine("people_lines", rejected(parsed))
     people = output.table("people").publish(accepted(parsed))
     sections = {

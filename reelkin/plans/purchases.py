@@ -7,7 +7,7 @@ from reelkin.operators.layout import stack
 from reelkin.operators.ranking import ranked
 from reelkin.sources.delimited import parse_positional
 from reelkin.sources.layouts import PURCHASES
-from reelkin.sources.lines import accepted, rejected
+from reelkin.sources.lines import accepted, rejected, summarise_once
 from reelkin.sources.tables import Data, load
 from reelkin.storage.output import Output
 from reelkin.storage.scratch import materialize
@@ -33,9 +33,9 @@ def spend_by_customer(
 ) -> DataFrame:
     """Rank all customers by their exact total, and write the ranking in order."""
     output = Output(spark, out, strict)
-    parsed = _parsed(spark, data)
-    output.quarantine("purchase_lines", rejected(parsed))
-    ranking = ranked(_totals(accepted(parsed)), _largest_first())
+    summary = summarise_once(_parsed(spark, data), "customer_id", F.sum("amount").alias("total"))
+    output.quarantine("purchase_lines", rejected(summary))
+    ranking = ranked(accepted(summary), _largest_first())
     return output.table("spend_by_customer").publish(ranking.select("rank", "customer_id", "total"))
 
 

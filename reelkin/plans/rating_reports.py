@@ -12,7 +12,7 @@ from reelkin.operators.layout import stack
 from reelkin.operators.ranking import medians, ranked, top_k, top_k_per_group
 from reelkin.operators.ratings import by_genre, dated, latest, usable, with_genres
 from reelkin.sources.delimited import Field, named_cells
-from reelkin.sources.lines import accepted, rejected
+from reelkin.sources.lines import accepted, rejected, summarise_once
 from reelkin.sources.tables import Data, load
 from reelkin.storage.output import Output, schema_lines
 from reelkin.storage.scratch import materialize
@@ -25,9 +25,13 @@ POPULARITY_LINE = "%5d | %s"
 def rating_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The number of ratings of every catalogued movie that has any.
 
-    Counting comes before the join, so a hot movie reaches the join as one row.
+    Counting comes before the join, so a hot movie reaches the join as one row. Where a stray cell
+    has made the inferred ids text, those that are no integers match nothing.
     """
-    ratings, movies = load(spark, data, "ratings"), load(spark, data, "movies")
+    movie_id = F.col("movie_id").try_cast("bigint")
+    ratings, movies = (
+        load(spark, data, name).withColumn("movie_id", movie_id) for name in ("ratings", "movies")
+    )
     counts = ratings.groupBy("movie_id").agg(F.count("*").alias("rating_count"))
     return counts.join(movies, "movie_id").select("movie_id", "title", "rating_count")
 
@@ -35,7 +39,7 @@ def rating_counts(spark: SparkSession, data: Data) -> DataFrame:
 def most_rated(spark: SparkSession, data: Data, k: int = 10) -> DataFrame:
     """The ``k`` most-rated catalogued movies, the lowest id first on a tie."""
     best = top_k(rating_counts(spark, data), [F.desc("rating_count"), "movie_id"], k)
-    return best.select("rank", F.col("movie_id").try_cast("bigint"), "title", "rating_count")
+    return best.select("rank", "movie_id", "title", "rating_count")
 
 
 def popular_items(
@@ -67,9 +71,10 @@ def rating_histogram(
 ) -> DataFrame:
     """Count the delivered ratings by their text as written, and write the counts in text order."""
     output = Output(spark, out, strict)
-    cells = _rating_cells(spark, data)
-    output.quarantine("rating_lines", rejected(cells))
-    histogram = ranked(_count_texts(cells), ["rating"])
+    count = F.count("*").alias("rating_count")
+    summary = summarise_once(_rating_cells(spark, data), "rating", count)
+    output.quarantine("rating_lines", rejected(summary))
+    histogram = ranked(accepted(summary).dropna(), ["rating"])
     return output.table("rating_histogram").publish(
         histogram.select(F.col("rank").cast("int"), "rating", "rating_count")
     )

@@ -6,38 +6,31 @@ from pyspark.sql import functions as F
 from reelkin.functions.text import unquote
 from reelkin.operators.corating import PAIR
 from reelkin.operators.labels import attach_labels
-from reelkin.operators.layout import stack
 from reelkin.operators.pairs import LOT_SIZE, count_up, pairs_within
 from reelkin.operators.ranking import top_k
-from reelkin.operators.ratings import USER_MOVIE, is_usable, usable
+from reelkin.operators.ratings import USER_MOVIE, usable
 from reelkin.operators.similarity import (
-    COSINE_SUMS,
     SCORE_THRESHOLD,
     STRENGTH_THRESHOLD,
     TOP,
-    cosine_increments,
+    audited_cells,
     cosine_similarities,
-    cosine_sums,
     is_similar,
     most_similar_first,
     partners_of,
+    rating_cells,
     similarities_to,
-    with_score,
 )
 from reelkin.sources.similarity_text import read_similarity_text, write_similarity_text
 from reelkin.sources.tables import Data, load
 from reelkin.storage.output import Output
-from reelkin.storage.running import RunningTable
-from reelkin.storage.scratch import materialize_observing
+from reelkin.storage.scratch import materialize, materialize_observing
+from reelkin.storage.similarity_store import SimilarityStore
 
 # A line of the similarity report: id, title, score as a percentage, strength.
 REPORT_LINE = "%5d %-40s    score: %.6f%%    strength: %d"
 # 1 October 2024, UTC.
 NEW_SINCE = 1_727_740_800
-REFRESHED_COLUMNS = (
-    "item_a bigint, item_b bigint, strength bigint, xy double, xx double, yy double,"
-    " score double, old_score double, old_strength bigint, through bigint"
-)
 
 
 def similar_items(
@@ -74,10 +67,10 @@ def stored_similarities(
     output = Output(spark, out)
 
     def compute() -> DataFrame:
-        ratings = load(spark, data, "ratings")
-        unusable = ratings.where(~is_usable()).count()
+        cells, unusable = audited_cells(load(spark, data, "ratings"))
         output.report("unusable_ratings", [f"{unusable} ratings lack an id or a finite value"])
-        return cosine_similarities(ratings)
+        # With the few strong pairs side by side, a lookup skips most of each file.
+        return cosine_similarities(cells).sortWithinPartitions("strength")
 
     return output.table("similarities").load_or_compute(compute, refresh)
 
@@ -119,7 +112,7 @@ def closest_movie_lines(spark: SparkSession, data: Data, movie_id: int = 1) -> D
 
 def item_cosine(spark: SparkSession, data: Data) -> DataFrame:
     """Score every pair of movies with a common rater by the cosine of their co-ratings."""
-    return cosine_similarities(load(spark, data, "ratings"))
+    return cosine_similarities(materialize(rating_cells(load(spark, data, "ratings"))))
 
 
 def co_rating_pairs(spark: SparkSession, data: Data) -> DataFrame:
@@ -157,65 +150,28 @@ def import_similarity_text(spark: SparkSession, path: str, out: str | None = Non
 def similarity_refresh(
     spark: SparkSession, data: Data, since: int = NEW_SINCE, out: str | None = None
 ) -> DataFrame:
-    """Merge the ratings from the second ``since`` on into stored similarities; list the changes.
+    """Merge the ratings that the stored similarities lack into them, and list the changed pairs.
 
-    The store keeps each pair's sums, so only the new ratings' users are paired again and only
-    the changed pairs are written. It is built from the earlier ratings if it is missing. It knows
-    the last second that it covers, so a batch is never applied twice, and one that would leave a
-    gap or an overlap is refused.
+    A missing store is first built from the ratings before the second ``since``. After that a rating
+    is new if the store has not taken it in, whatever its time. Only the new ratings' users are
+    paired again, and only the changed pairs are written. With nothing new, nothing is written and
+    the last changes are listed again.
     """
-    ratings = usable(load(spark, data, "ratings"))
-    time = F.col("rated_at")
-    earlier, batch = ratings.where(time.isNull() | (time < since)), ratings.where(time >= since)
-    through = batch.agg(F.coalesce(F.max(time), F.lit(since - 1))).first()[0]
-
-    def stamped(pairs: DataFrame, second: int) -> DataFrame:
-        return with_score(pairs).withColumn("through", F.lit(second).cast("bigint"))
-
-    store = refreshed_similarities(Output(spark, out))
-    if store.last_batch() is None:
-        store.add(since - 1, stack([stamped(cosine_sums(earlier), since - 1), store.parts()]))
-    if not store.has(through):
-        if store.last_batch() != since - 1:
-            raise ValueError(f"The store continues at {store.last_batch() + 1}, not at {since}")
-        changed = _add_increments(store.read(), cosine_increments(earlier, batch))
-        store.add(through, stamped(changed, through))
-
-    changes = store.parts().where((F.col("through") == through) & F.col("old_strength").isNotNull())
-    return changes.select(*PAIR, "old_score", "old_strength", "score", "strength")
+    ratings, store = load(spark, data, "ratings"), SimilarityStore(Output(spark, out))
+    if not store.exists():
+        store.merge(ratings.where(F.isnull("rated_at") | (F.col("rated_at") < since)))
+    store.merge(ratings)
+    return store.last_changes().select(*PAIR, "old_score", "old_strength", "score", "strength")
 
 
 def refreshed_closest_movies(
     spark: SparkSession, movie_id: int = 1, k: int = TOP, out: str | None = None
 ) -> DataFrame:
     """The movies most like a given one, from the store that ``similarity_refresh`` maintains."""
-    partners = partners_of(refreshed_similarities(Output(spark, out)).read(), movie_id)
+    partners = partners_of(SimilarityStore(Output(spark, out)).read(), movie_id)
     return top_k(partners.where(is_similar()), most_similar_first("movie_id"), k)
 
 
-def refreshed_similarities(output: Output) -> RunningTable:
-    """The store of ``similarity_refresh``. Strength only grows, so it marks a pair's newest row."""
-
-    def newest(parts: DataFrame) -> DataFrame:
-        values = [F.max_by(name, "strength").alias(name) for name in parts.drop(*PAIR).columns]
-        return parts.groupBy(PAIR).agg(*values)
-
-    return RunningTable(output.table("similarity_sums"), REFRESHED_COLUMNS, newest)
-
-
-def _add_increments(stored: DataFrame, increments: DataFrame) -> DataFrame:
-    before = stored.select(*PAIR, F.struct(*COSINE_SUMS, "score").alias("old"))
-    sums = [(F.col(name) + F.zeroifnull(f"old.{name}")).alias(name) for name in COSINE_SUMS]
-    # Hashing the batch's side spares the much larger store a sort.
-    joined = increments.hint("shuffle_hash").join(before, PAIR, "left")
-    return joined.select(
-        *PAIR,
-        *sums,
-        F.col("old.score").alias("old_score"),
-        F.zeroifnull("old.strength").alias("old_strength"),
-    )
-
-
 def _titles(spark: SparkSession, data: Data) -> DataFrame:
     return load(spark, data, "movies").select("movie_id", unquote(F.col("title")).alias("title"))
 

@@ -16,7 +16,7 @@ from reelkin.operators.layout import stack
 from reelkin.operators.ratings import STAR_SCALE, USER_MOVIE, has_ids, recency, usable
 from reelkin.sources.delimited import parse_headed
 from reelkin.sources.layouts import MOVIES, RATINGS
-from reelkin.sources.lines import accepted, rejected
+from reelkin.sources.lines import accepted, parse_once, rejected
 from reelkin.sources.tables import Data, load
 from reelkin.storage.output import Output
 from reelkin.storage.scratch import materialize_observing
@@ -79,7 +79,7 @@ def ratings_upsert(
 ) -> DataFrame:
     """Merge delivered rating files into the stored ratings, the latest version winning."""
     output = Output(spark, out, strict)
-    parsed = parse_headed(load(spark, data, "rating_lines"), RATINGS)
+    parsed = parse_once(parse_headed(load(spark, data, "rating_lines"), RATINGS))
     output.quarantine("rating_lines", rejected(parsed))
 
     table = output.table("ratings")
@@ -104,7 +104,7 @@ def movies_upsert(
 ) -> DataFrame:
     """Merge delivered catalogue files into the stored catalogue, the last line winning."""
     output = Output(spark, out, strict)
-    parsed = parse_headed(load(spark, data, "movie_lines"), MOVIES)
+    parsed = parse_once(parse_headed(load(spark, data, "movie_lines"), MOVIES))
     output.quarantine("movie_lines", rejected(parsed))
 
     details = ["title", "genres"]
@@ -146,7 +146,7 @@ def ratings_archive(
     archive = Output(spark, out).table("ratings_archive")
     archive.publish_partitions(rows, "period", only=period)
     return (
-        archive.read_partitions("period", rows.schema)
+        archive.read()
         .groupBy("period")
         .agg(
             F.count("*").alias("row_count"),

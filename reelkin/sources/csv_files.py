@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.functions.text import fully_matches
+from reelkin.functions.text import clean_cells, fully_matches
+from reelkin.operators.joins import lookup_join
+from reelkin.operators.layout import evaluate_once
 from reelkin.sources.delimited import Field, named_cells
 from reelkin.sources.lines import read_lines
+from reelkin.storage.scratch import materialize
 
 # RFC 4180 quoting, with white space kept.
 _DIALECT = {
@@ -18,6 +21,8 @@ _DIALECT = {
 }
 # A file with line breaks inside cells cannot be split, so files are kept to a task's worth.
 ROWS_PER_FILE = 1_000_000
+# More header names than this mean that the files have no headers.
+MAX_COLUMNS = 10_000
 
 # The types that can be inferred. Each holds all values of those before it.
 INFERRED_TYPES = ["int", "bigint", "double", "string"]
@@ -30,12 +35,43 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read headed CSV files with every column as text. Files with other headers are an error.
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files that share one header, with every column as text.
 
-    With ``multi_line`` a quoted cell may hold line breaks, and each file is read by one task.
+    A quoted cell may hold line breaks, so each file is read by one task.
     """
-    return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
+    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+
+
+def read_delivered_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files of one row per line, with a text column for each name in their headers.
+
+    Each file is read by its own header. Blank lines, and lines that begin like it, give no row.
+    """
+    lines = read_lines(spark, path).where(F.col("line") != "")
+    header = clean_cells(F.min_by("line", "line_no")).alias("header")
+    headers = materialize(lines.groupBy("file_name").agg(header))
+    columns = (
+        headers.select("file_name", F.posexplode("header").alias("place", "name"))
+        .groupBy("name")
+        .agg(F.min(F.struct("file_name", "place")).alias("first"), F.max("place").alias("last"))
+        .orderBy("first")
+        .take(MAX_COLUMNS + 1)
+    )
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"The first lines of the files in {path} name over {MAX_COLUMNS} columns")
+
+    places = [f"c{place}" for place in range(max((c.last for c in columns), default=0) + 1)]
+    cells = F.from_csv("line", ", ".join(f"{place} string" for place in places), {"escape": '"'})
+    rows = evaluate_once(lookup_join(lines, headers, "file_name"), cells=cells).select(
+        "header", F.array(*(f"cells.{place}" for place in places)).alias("cells")
+    )
+    body = rows.where(~F.trim(F.get("cells", 0)).eqNullSafe(F.get("header", 0)))
+
+    def named(name: str) -> Column:
+        return F.get("cells", (F.array_position("header", name) - 1).cast("int")).alias(name)
+
+    return body.select(*(named(column.name) for column in columns))
 
 
 def profile_columns(texts: DataFrame) -> DataFrame:
@@ -77,7 +113,7 @@ def _type_index(cell: Column) -> Column:
 
 def read_inferred_csv(spark: SparkSession, path: str, fields: Sequence[Field] = ()) -> DataFrame:
     """Read headed CSV files with inferred types, renaming the columns that ``fields`` know."""
-    texts = read_csv_text(spark, path, multi_line=False)
+    texts = read_delivered_text(spark, path)
     names = {field.header: field.name for field in fields}
     return texts.select(
         *(
@@ -91,15 +127,9 @@ def read_inferred_csv(spark: SparkSession, path: str, fields: Sequence[Field] =
 
 def read_typed_csv(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
     """Read headed, quoted CSV files as the given fields. An unreadable cell becomes null."""
-    cells = named_cells(read_lines(spark, path), fields)
-    return cells.select(*(field.value(F.col(field.name)) for field in fields))
+    return typed_rows(read_lines(spark, path), fields)
 
 
-def stream_typed_csv(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
-    """Stream arriving CSV files as the given fields. An unreadable cell becomes null.
-
-    A file whose header does not name the fields in order stops the stream.
-    """
-    schema = ", ".join(f"`{field.header or field.name}` {field.data_type}" for field in fields)
-    reader = spark.readStream.schema(schema).options(**_DIALECT, enforceSchema=False)
-    return reader.csv(path).toDF(*(field.name for field in fields))
+def typed_rows(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The given fields of numbered lines, each file being read by its own header."""
+    return named_cells(lines, fields).select(*(field.value(F.col(field.name)) for field in fields))

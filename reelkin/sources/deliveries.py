@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.sources.csv_files import read_inferred_csv, read_typed_csv, stream_typed_csv
+from reelkin.sources.csv_files import read_inferred_csv, read_typed_csv
 from reelkin.sources.geojson import read_documents
 from reelkin.sources.jdbc import Database, read_table
 from reelkin.sources.layouts import MOVIES, RATINGS, TAGS
@@ -39,8 +39,8 @@ class Deliveries(dict):
     """Tables by name, each read when a job first asks for it.
 
     ``locations`` says where delivered tables are; any other comes from the Parquet ``folder``.
-    The table named by ``stream`` is read as a stream, and with ``infer_types`` CSV files are
-    typed by their contents rather than by their declared fields.
+    The table named by ``stream`` is read as a stream, of lines if it is delivered as text. With
+    ``infer_types`` CSV files are typed by their contents rather than by their declared fields.
     """
 
     def __init__(
@@ -69,12 +69,13 @@ class Deliveries(dict):
         return self[name]
 
     def _reader(self, name: str):
+        if name == self._stream:
+            return stream_lines
         if name in CSV_TABLES:
-            batch = read_inferred_csv if self._infer_types else read_typed_csv
-            read = stream_typed_csv if name == self._stream else batch
+            read = read_inferred_csv if self._infer_types else read_typed_csv
             return partial(read, fields=CSV_TABLES[name])
         if name in LINE_TABLES:
-            return stream_lines if name == self._stream else read_lines
+            return read_lines
         if name == "zone_files":
             return read_documents
         return lambda spark, table: read_table(spark, Database.from_environment(), table)

@@ -7,7 +7,7 @@ from reelkin.functions.text import ID, fully_matches, quoted_tokens, quotes_bala
 from reelkin.operators.layout import evaluate_once, spread
 from reelkin.sources.lines import OK, accepted, rejected
 from reelkin.storage.output import Output
-from reelkin.storage.scratch import materialize
+from reelkin.storage.scratch import materialize, materialize_observing
 
 
 def parse_adjacency(lines: DataFrame) -> DataFrame:
@@ -94,7 +94,17 @@ def bad_name_lines(parsed: DataFrame) -> DataFrame:
     return rejected(parsed, "no_name")
 
 
-def quarantine_graph_lines(output: Output, graph_lines: DataFrame, name_lines: DataFrame) -> None:
-    """Set the bad lines of both files aside."""
-    output.quarantine("graph_lines", bad_adjacency_lines(parse_adjacency(graph_lines)))
-    output.quarantine("name_lines", bad_name_lines(parse_names(name_lines)))
+def check_names(output: Output, lines: DataFrame, *vertices: int) -> list[str | None]:
+    """Set the bad name lines aside, and in the same pass look up the names of a few vertices."""
+    parsed = parse_names(lines)
+    is_wanted = F.col("id").isin(list(vertices))
+    stored, found = materialize_observing(
+        parsed.where((F.col("status") != OK) | is_wanted),
+        lines=F.count("*"),
+        **{
+            str(vertex): F.min_by("name", F.when(F.col("id") == vertex, F.col("line_no")))
+            for vertex in vertices
+        },
+    )
+    output.quarantine("name_lines", bad_name_lines(stored))
+    return [found[str(vertex)] for vertex in vertices]

@@ -1,10 +1,11 @@
 """Text files as tables of numbered lines, and the verdicts that parsers give on them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.joins import lookup_join
 from reelkin.operators.ranking import running_total
+from reelkin.sources import tables
 from reelkin.storage.scratch import materialize
 
 # Parsers add a ``status`` column. It is OK for a usable line and otherwise gives the reason.
@@ -13,19 +14,22 @@ LINE_COLUMNS = ("line_no", "file_name", "line")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``line_no``, ``file_name`` and ``line``, replacing invalid UTF-8.
+    """Read text files as ``line_no``, ``file_name`` and ``line``, replacing invalid UTF-8."""
+    return number_lines(_located(spark.read.text(path)))
 
-    Lines are numbered from 1 through all files in the order of their names. Large files are
-    still read in splits: a line's number is its place in its split plus the lines before that.
+
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files arriving in a folder, as a stream of ``file_name``, ``split`` and ``line``."""
+    reader = spark.readStream.option("maxFilesPerTrigger", tables.FILES_PER_BATCH)
+    return _located(reader.text(path))
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """Number freshly read lines from 1 through all files, in the order of their names.
+
+    Large files are read in splits: a line's number is its place in its split plus the lines before.
     """
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.make_valid_utf8("value").alias("line"),
-        )
-    )
+    lines = materialize(located.withColumn("serial", F.monotonically_increasing_id()))
     split = ["file_name", "split"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
     shifts = running_total(sizes, F.col("lines"), split).select(
@@ -35,21 +39,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.withColumn("line_no", F.col("serial") + F.col("shift")).select(*LINE_COLUMNS)
 
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files arriving in a folder, as a stream of ``file_name`` and ``line``."""
-    return spark.readStream.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.make_valid_utf8("value").alias("line")
-    )
-
-
 def parse_once(parsed: DataFrame) -> DataFrame:
     """Store parsed lines for several uses, keeping the text of only those that are not usable."""
     return materialize(parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line"))))
 
 
+def summarise_once(parsed: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Store aggregates of the usable lines by ``key``, and beside them every other line.
+
+    So one pass over numbered lines serves both ``accepted`` and ``rejected``.
+    """
+    names = [name for name in LINE_COLUMNS if name in parsed.columns]
+    origin = [F.when(F.col("status") != OK, F.col(name)).alias(name) for name in names]
+    return materialize(parsed.groupBy("status", key, *origin).agg(*aggregates))
+
+
 def accepted(parsed: DataFrame, *keep: str) -> DataFrame:
     """The parsed fields of the usable lines, and those of the line columns named in ``keep``."""
-    unwanted = [name for name in ("status", *LINE_COLUMNS) if name not in keep]
+    unwanted = [name for name in ("status", "split", *LINE_COLUMNS) if name not in keep]
     return parsed.where(F.col("status") == OK).drop(*unwanted)
 
 
@@ -58,3 +65,11 @@ def rejected(parsed: DataFrame, *harmless: str) -> DataFrame:
     origin = [name for name in LINE_COLUMNS if name in parsed.columns]
     bad = parsed.where(~F.col("status").isin(OK, *harmless))
     return bad.select(*origin, F.col("status").alias("reason"))
+
+
+def _located(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.make_valid_utf8("value").alias("line"),
+    )

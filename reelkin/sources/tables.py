@@ -36,6 +36,11 @@ def load(spark: SparkSession, data: Data, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data}/{name}.parquet")
 
 
+def load_as_stored(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """The input table of that name with whatever columns it has, as found in its files."""
+    return data[name] if isinstance(data, Mapping) else spark.read.parquet(f"{data}/{name}.parquet")
+
+
 def load_stream(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """The input table of that name, as a stream of the files that arrive in it."""
     if isinstance(data, Mapping):

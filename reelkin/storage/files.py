@@ -37,3 +37,13 @@ def create(spark: SparkSession, path: str, content: str | bytes = "") -> None:
         stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

@@ -1,35 +1,34 @@
 """Stored aggregates that grow by one batch of input at a time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from reelkin.operators.layout import estimated_bytes, stack
 from reelkin.storage import files
-from reelkin.storage.tables import Version, VersionedTable
+from reelkin.storage.layouts import Layout
+from reelkin.storage.scratch import materialize
+from reelkin.storage.tables import BUCKET, Manifest, Part, VersionedTable
 
 # Once a table has this many parts, the next batch is merged with them instead of joining them.
 MAX_PARTS = 8
-
-# What a part holds: one batch, all batches since the last total, or all batches.
-BATCH, RECENT, TOTAL = "batch", "recent", "total"
-
-Transform = Callable[[DataFrame], DataFrame]
+# A part with a key is divided into a power of two of buckets of about this size.
+BUCKET_BYTES, MAX_BUCKETS = 32 << 20, 1 << 16
 
 
 class RunningTable:
     """An aggregate stored as its last full total plus summaries of the batches since.
 
     Adding a batch writes about as much as the batch holds; the total is only rewritten once the
-    later parts have reached half its size. ``merge`` combines summaries into one with the same
-    ``schema``. Batch ids rise and each part records its own, so a batch that is replayed after a
-    stop is recognised and not added again.
+    later parts have reached half its size. Batch ids rise and each version records its own, so a
+    batch that is replayed after a stop is recognised and not added again.
     """
 
-    def __init__(self, table: VersionedTable, schema: str, merge: Transform):
+    def __init__(self, table: VersionedTable, layout: Layout):
         self._spark = table.spark
         self._table = table
-        self._schema = schema
-        self._merge = merge
+        self._layout = layout
 
     def last_batch(self) -> int | None:
         """The id of the newest batch in the table, if it has any."""
@@ -45,39 +44,63 @@ class RunningTable:
         """Fold in a batch's summary, unless the table has it already."""
         if self.has(batch_id):
             return
-        live = self._live_versions()
-        if len(live) < MAX_PARTS:
-            self._table.publish(summary, f"{BATCH if live else TOTAL}-{batch_id}")
-            return
-        *later, total = (files.size(self._spark, version.path) for version in live)
-        kind, absorbed = (TOTAL, live) if 2 * sum(later) >= total else (RECENT, live[:-1])
-        merged = self._merge(summary.unionByName(self._scan(absorbed)))
-        self._table.publish(merged, f"{kind}-{batch_id}")
-        # The parts just absorbed stay for another cycle, for the sake of readers still on them.
-        self._table.drop_own_versions(keep=[self._table.latest(), *live])
-
-    def parts(self) -> DataFrame:
-        """The stored summaries, not yet merged."""
-        return self._scan(self._live_versions())
+        live = self._live_parts()
+        absorbed = self._due_for_merging(live)
+        kept, buckets = live[len(absorbed) :], 1
+        if self._layout.key:
+            summary = materialize(summary)
+            size = estimated_bytes(summary) + sum(map(self._size, absorbed))
+            buckets = min(1 << (size // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
+        if absorbed:
+            summary = self._layout.merge(summary.unionByName(self._scan(absorbed)))
+
+        with self._table.new_version(f"{'batch' if kept else 'total'}-{batch_id}") as path:
+            if buckets > 1:
+                dealt = summary.withColumn(BUCKET, self._bucket(buckets)).hint("rebalance", BUCKET)
+                dealt.write.partitionBy(BUCKET).parquet(path)
+            else:
+                summary.write.parquet(path)
+            parts = [Part.at(path, buckets), *kept]
+            Manifest(self._layout.schema, parts, layout=self._layout.name).write(self._spark, path)
+        if absorbed:
+            # The parts just absorbed stay for another cycle, for the sake of readers still on them.
+            self._table.drop_own_versions(keep=[*parts, *absorbed])
+
+    def parts(self, touching: DataFrame | None = None) -> DataFrame:
+        """The stored summaries, not yet merged.
+
+        Given ``touching``, only the buckets that could hold one of its keys are read.
+        """
+        live = self._live_parts()
+        finest = max((part.buckets for part in live), default=1)
+        if touching is None or finest == 1:
+            return self._scan(live)
+        wanted = [row[0] for row in touching.select(self._bucket(finest)).distinct().collect()]
+        return self._scan(live, wanted)
 
     def read(self) -> DataFrame:
         """The aggregate of all batches so far."""
-        live = self._live_versions()
-        return self._merge(self._scan(live)) if len(live) > 1 else self._scan(live)
+        live = self._live_parts()
+        return self._layout.merge(self._scan(live)) if len(live) > 1 else self._scan(live)
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
+    def _scan(self, parts: Sequence[Part], hashes: Sequence[int] | None = None) -> DataFrame:
+        if not parts:
             # The limit lets the planner see that there is nothing to join with.
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*(v.path for v in versions))
+            return self._spark.createDataFrame([], self._layout.schema).limit(0)
+        return stack(self._table.scan(part, self._layout.schema, hashes) for part in parts)
 
-    def _live_versions(self) -> list[Version]:
+    def _live_parts(self) -> list[Part]:
         """The parts that together hold every batch once, newest first and so ending in a total."""
-        live, covered = [], False
-        for version in self._table.versions():
-            if version.label.startswith(TOTAL):
-                return [*live, version]
-            if not covered:
-                live.append(version)
-                covered = version.label.startswith(RECENT)
-        return live
+        return self._table.manifest().parts if self._table.latest() else []
+
+    def _due_for_merging(self, live: list[Part]) -> list[Part]:
+        if len(live) < MAX_PARTS:
+            return []
+        *later, total = map(self._size, live)
+        return live if 2 * sum(later) >= total else live[:-1]
+
+    def _size(self, part: Part) -> int:
+        return files.size(self._spark, f"{self._table.path}/{part.folder}")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._layout.key), F.lit(buckets))

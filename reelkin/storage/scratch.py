@@ -4,14 +4,15 @@ Writing a step out as Parquet cuts its lineage, survives the loss of executors a
 planner its true size. Each application gets a folder of its own, which goes when it exits.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 from weakref import WeakKeyDictionary
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelkin.storage import files
@@ -28,7 +29,8 @@ _WRITE_OPTIONS = {
 
 _application_folders: dict[tuple[str, str], str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+# What the innermost ``temporary_tables`` block will delete: its folder, and then its checkpoints.
+_enclosed_paths: ContextVar[list[str] | None] = ContextVar("enclosed_paths", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,25 +41,28 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelkin-"))
+    # A local session's only executor is the session itself, so its own working folder is shared.
+    context.setCheckpointDir(Path(SparkFiles.getRootDirectory(), "checkpoints").as_uri())
     return context.getCheckpointDir()
 
 
 def fresh_path(spark: SparkSession) -> str:
     """An unused path inside this application's scratch folder."""
-    return f"{_enclosing_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
+    enclosed = _enclosed_paths.get()
+    return f"{enclosed[0] if enclosed else application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Delete the scratch tables made inside the block when it ends."""
-    folder = fresh_path(spark)
-    token = _enclosing_folder.set(folder)
+    """Delete the scratch tables and checkpoints made inside the block when it ends."""
+    paths = [fresh_path(spark)]
+    token = _enclosed_paths.set(paths)
     try:
         yield
     finally:
-        _enclosing_folder.reset(token)
-        _delete(spark, folder)
+        _enclosed_paths.reset(token)
+        for path in paths:
+            _delete(spark, path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -93,10 +98,16 @@ def discard(*tables: DataFrame) -> None:
 
 def freeze(frame: DataFrame) -> DataFrame:
     """Checkpoint a DataFrame, which unlike a table keeps its partitions and their order."""
-    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return frame.checkpoint()
+    spark, folder = frame.sparkSession, shared_folder(frame.sparkSession)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    frozen = frame.checkpoint()
+    own_path = frozen._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    if enclosed := _enclosed_paths.get():
+        enclosed.append(own_path)
+    else:
+        _delete_on_exit(spark, own_path)
+    return frozen
 
 
 def application_folder(spark: SparkSession) -> str:
@@ -107,7 +118,7 @@ def application_folder(spark: SparkSession) -> str:
         folder = f"{shared}/reelkin-{uuid.uuid4().hex}"
         file_system, location = files.locate(spark, folder)
         file_system.mkdirs(location)
-        file_system.deleteOnExit(location)
+        _delete_on_exit(spark, folder)
         _application_folders[owner] = folder
     return _application_folders[owner]
 
@@ -115,3 +126,8 @@ def application_folder(spark: SparkSession) -> str:
 def _delete(spark: SparkSession, own_path: str) -> None:
     file_system, location = files.locate(spark, own_path)
     file_system.delete(location, True)
+
+
+def _delete_on_exit(spark: SparkSession, own_path: str) -> None:
+    file_system, location = files.locate(spark, own_path)
+    file_system.deleteOnExit(location)

@@ -3,21 +3,27 @@
 Every write goes to a new numbered folder and ends by creating a marker in it. Readers only look
 at marked folders, so a job that stops midway leaves the previous table in force, and nothing
 has to be overwritten or renamed. A table has one writer at a time.
+
+A version that holds only what has changed has a manifest, which lists the parts that make up the
+whole table and says how they are put together.
 """
 
+import json
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from reelkin.operators.layout import stack
 from reelkin.storage import files
+from reelkin.storage.layouts import LAYOUTS
 
-MARKER = "_COMMITTED"
+MARKER, MANIFEST = "_COMMITTED", "_MANIFEST"
+# The column by which a large part is divided into folders.
+BUCKET = "bucket"
 _VERSION_NAME = re.compile(r"v(?P<number>\d+)(?:-(?P<label>[\w.-]+))?")
 
 
@@ -30,6 +36,34 @@ class Version:
     path: str
 
 
+@dataclass(frozen=True)
+class Part:
+    """A version's folder, its number of buckets, and its partitions that later parts replace."""
+
+    folder: str
+    buckets: int = 1
+    replaced: Sequence[str] = ()
+
+    @classmethod
+    def at(cls, path: str, buckets: int = 1) -> "Part":
+        """The part that is written to a version's path."""
+        return cls(path.rpartition("/")[2], buckets)
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The live parts, newest first. They are merged by a ``layout`` or have a partition column."""
+
+    schema: str
+    parts: list[Part]
+    layout: str | None = None
+    partition_column: str | None = None
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Put the manifest into a version that is not yet in force."""
+        files.create(spark, f"{path}/{MANIFEST}", json.dumps(asdict(self)))
+
+
 class VersionedTable:
     """A folder of successive versions, of which the newest complete one is the table."""
 
@@ -56,8 +90,41 @@ class VersionedTable:
         return version.path
 
     def read(self) -> DataFrame:
-        """The table as it stands."""
-        return self.spark.read.parquet(self.current_path())
+        """The whole table as it stands, however many parts it is stored in."""
+        manifest = self.manifest()
+        if manifest is None:
+            return self.spark.read.parquet(self.current_path())
+
+        def live_rows(part: Part) -> DataFrame:
+            rows, column = self.scan(part, manifest.schema), manifest.partition_column
+            if not part.replaced:
+                return rows
+            return rows.where(F.isnull(column) | ~F.col(column).isin(*part.replaced))
+
+        rows = stack(map(live_rows, manifest.parts))
+        if manifest.layout is None or len(manifest.parts) == 1:
+            return rows
+        if manifest.layout not in LAYOUTS:
+            raise ValueError(f"{self.path} has parts in the unknown layout {manifest.layout!r}")
+        return LAYOUTS[manifest.layout].merge(rows)
+
+    def manifest(self) -> Manifest | None:
+        """The manifest of the newest complete version, unless that is a whole table by itself."""
+        path = f"{self.current_path()}/{MANIFEST}"
+        if not files.exists(self.spark, path):
+            return None
+        fields = json.loads(files.read_text(self.spark, path))
+        return Manifest(**fields | {"parts": [Part(**part) for part in fields["parts"]]})
+
+    def scan(self, part: Part, schema: str, hashes: Iterable[int] | None = None) -> DataFrame:
+        """The rows of one part; given the ``hashes`` of some keys, only those of their buckets."""
+        path = f"{self.path}/{part.folder}"
+        if part.buckets == 1:
+            return self.spark.read.schema(schema).parquet(path)
+        rows = self.spark.read.schema(f"{schema}, {BUCKET} int").parquet(path)
+        if hashes is not None:
+            rows = rows.where(F.col(BUCKET).isin({value % part.buckets for value in hashes}))
+        return rows.drop(BUCKET)
 
     @contextmanager
     def new_version(self, label: str = "") -> Iterator[str]:
@@ -90,27 +157,16 @@ class VersionedTable:
 
         The rows replace the whole table, or if ``only`` names a value, just that partition.
         """
+        earlier = self.manifest().parts if only and self.latest() else []
+        kept = [replace(part, replaced=sorted({*part.replaced, only})) for part in earlier]
         with self.new_version(only or "") as path:
             frame.write.partitionBy(column).parquet(path)
+            parts = [Part.at(path), *(p for p in kept if p.folder.partition("-")[2] != only)]
+            Manifest(frame.schema.toNullable().toDDL(), parts, None, column).write(self.spark, path)
 
-    def read_partitions(self, column: str, schema: StructType) -> DataFrame:
-        """The last whole table that ``publish_partitions`` wrote, with later replacements."""
-        replaced: list[str] = []
-        parts = []
-        for version in self.versions():
-            if version.label not in replaced:
-                rows = self.spark.read.schema(schema).parquet(version.path)
-                parts.append(rows.where(~F.col(column).isin(replaced)))
-                replaced.append(version.label)
-            if not version.label:
-                break
-        if not parts:
-            raise FileNotFoundError(f"{self.path} holds no complete version")
-        return reduce(DataFrame.unionByName, parts)
-
-    def drop_own_versions(self, keep: Iterable[Version]) -> None:
+    def drop_own_versions(self, keep: Iterable[Part]) -> None:
         """Delete the other versions that this object wrote. Those of other runs stay."""
-        for path in self._written - {version.path for version in keep}:
+        for path in self._written - {f"{self.path}/{part.folder}" for part in keep}:
             file_system, location = files.locate(self.spark, path)
             file_system.delete(location, True)
             self._written.remove(path)

@@ -10,26 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.storage.output import Output
-from reelkin.storage.running import Transform
-from reelkin.storage.scratch import temporary_tables
+from reelkin.storage.running import RunningTable
+from reelkin.storage.scratch import materialize, temporary_tables
 
 
-def sums_by(*keys: str) -> Transform:
-    """A merge that adds up all other columns."""
+def unseen(rows: DataFrame, history: RunningTable) -> DataFrame:
+    """Those of a batch's distinct rows that are not in the ``history``, nulls being equal.
 
-    def merge(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in parts.drop(*keys).columns))
-
-    return merge
-
-
-def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """Those of a batch's distinct rows that are not in ``seen``, nulls being equal.
-
-    The history is narrowed to the batch first, so that for a small batch it is only scanned.
+    Only the buckets that the batch touches are read. They are narrowed to the batch first, so that
+    for a small batch they are not shuffled.
     """
+    rows = materialize(rows)
     whole = F.struct(*rows.columns).alias("row")
-    rows, seen = rows.select(whole), seen.select(whole)
+    rows, seen = rows.select(whole), history.parts(touching=rows).select(whole)
     return rows.join(seen.join(rows, "row", "semi"), "row", "anti").select("row.*")
 
 

@@ -10,18 +10,14 @@ from pyspark.sql import functions as F
 from reelkin.operators.graph.edges import directed_degrees, directed_edges
 from reelkin.sources.delimited import parse_positional
 from reelkin.sources.graph_text import bad_adjacency_lines, parse_adjacency, usable_lists
-from reelkin.sources.layouts import MONEY, PURCHASES
+from reelkin.sources.layouts import PURCHASES
 from reelkin.sources.lines import accepted, parse_once, rejected
 from reelkin.sources.tables import Data, load_stream
+from reelkin.storage.layouts import CUSTOMER_SPEND, DEGREES, DISTINCT_EDGES
 from reelkin.storage.output import Output
 from reelkin.storage.running import RunningTable
 from reelkin.storage.scratch import materialize
-from reelkin.streaming.batches import drain, sums_by, unseen
-
-# The columns of the stored tables.
-CUSTOMER_SPEND = f"customer_id bigint, total {MONEY}, purchase_count bigint, refund_total {MONEY}"
-DISTINCT_EDGES = "src bigint, dst bigint"
-DEGREES = "vertex bigint, out_degree bigint, in_degree bigint, distinct_out bigint"
+from reelkin.streaming.batches import drain, unseen
 
 
 def stream_spend_by_customer(
@@ -41,12 +37,12 @@ def stream_spend_by_customer(
         )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_positional(batch, PURCHASES)
+        parsed = parse_once(parse_positional(batch, PURCHASES))
         output.quarantine(f"purchase_lines/batch-{batch_id}", rejected(parsed))
         totals.add(batch_id, summarise(parsed))
 
     stream, output = load_stream(spark, data, "purchase_lines"), Output(spark, out, strict)
-    totals = RunningTable(output.table("customer_spend"), CUSTOMER_SPEND, sums_by("customer_id"))
+    totals = RunningTable(output.table("customer_spend"), CUSTOMER_SPEND)
     drain(stream, output, "customer_spend", apply)
     return totals.read()
 
@@ -65,13 +61,13 @@ def stream_vertex_degree(
         parsed = parse_once(parse_adjacency(batch))
         output.quarantine(f"graph_lines/batch-{batch_id}", bad_adjacency_lines(parsed))
         lists = usable_lists(parsed)
-        new_edges = materialize(unseen(directed_edges(lists).distinct(), edges.parts()))
+        new_edges = materialize(unseen(directed_edges(lists).distinct(), edges))
         # The edges go last, so that a replayed batch finds the same ones new.
         degrees.add(batch_id, summarise(lists, new_edges))
         edges.add(batch_id, new_edges)
 
     stream, output = load_stream(spark, data, "graph_lines"), Output(spark, out, strict)
-    edges = RunningTable(output.table("distinct_edges"), DISTINCT_EDGES, lambda parts: parts)
-    degrees = RunningTable(output.table("degrees"), DEGREES, sums_by("vertex"))
+    edges = RunningTable(output.table("distinct_edges"), DISTINCT_EDGES)
+    degrees = RunningTable(output.table("degrees"), DEGREES)
     drain(stream, output, "degrees", apply)
     return degrees.read()

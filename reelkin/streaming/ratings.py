@@ -4,6 +4,8 @@ Each job takes in what has arrived since its last run in the same ``out`` folder
 result over everything so far. Neither the order of rows nor their division into batches matters.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,34 +14,22 @@ from reelkin.functions.times import WEEK, utc_date
 from reelkin.operators.joins import lookup_join
 from reelkin.operators.layout import stack
 from reelkin.operators.ranking import top_k_per_group
-from reelkin.operators.ratings import USER_MOVIE, dated, is_usable, recency, usable
+from reelkin.operators.ratings import dated, is_usable, usable
 from reelkin.operators.sessions import half_hour_spans, sittings
-from reelkin.operators.similarity import (
-    COSINE_SUMS,
-    is_similar,
-    rating_cells,
-    sums_with_movie,
-    with_score,
-)
-from reelkin.sources.tables import SCHEMAS, Data, load, load_stream
+from reelkin.operators.similarity import is_similar, rating_cells, sums_with_movie
+from reelkin.sources.csv_files import typed_rows
+from reelkin.sources.layouts import RATINGS
+from reelkin.sources.lines import number_lines
+from reelkin.sources.tables import Data, load, load_stream
+from reelkin.storage import layouts
+from reelkin.storage.layouts import Layout, Transform
 from reelkin.storage.output import Output
-from reelkin.storage.running import RunningTable, Transform
+from reelkin.storage.running import RunningTable
 from reelkin.storage.scratch import materialize
-from reelkin.streaming.batches import drain, sums_by, unseen
+from reelkin.streaming.batches import drain, unseen
 
 WINDOW_WEEKS = 4
 
-# The columns of the stored tables.
-DAILY_RATINGS = "rating_day date, rating double, rating_count bigint"
-WINDOW_COUNTS = "window_start bigint, movie_id bigint, rating_count bigint"
-LATEST_RATINGS = f"{SCHEMAS['ratings']}, version_count bigint"
-RATING_CELLS = "user_id bigint, movie_id bigint, copies bigint, total double, squares double"
-SCORES = "movie_id bigint, strength bigint, xy double, xx double, yy double, score double"
-SESSIONS = (
-    "user_id bigint, started_at bigint, ended_at bigint, rating_count bigint,"
-    " stars double, starred bigint"
-)
-
 
 def stream_rating_histogram(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Keep a daily histogram of rating values."""
@@ -49,8 +39,7 @@ def stream_rating_histogram(spark: SparkSession, data: Data, out: str | None = N
         rated = dated(batch).where(is_finite(F.col("rating")))
         return rated.groupBy(day, "rating").agg(F.count("*").alias("rating_count"))
 
-    merge = sums_by("rating_day", "rating")
-    counts = _fold(spark, data, out, "daily_ratings", DAILY_RATINGS, summarise, merge)
+    counts = _fold(spark, data, out, layouts.DAILY_RATINGS, summarise)
     days = counts.groupBy("rating_day").agg(F.sum("rating_count").alias("day_count"))
     return lookup_join(counts, days, "rating_day")
 
@@ -71,9 +60,7 @@ def stream_trending_items(
             .agg(F.count("*").alias("rating_count"))
         )
 
-    merge = sums_by("window_start", "movie_id")
-    counts = _fold(spark, data, out, "window_counts", WINDOW_COUNTS, summarise, merge)
-
+    counts = _fold(spark, data, out, layouts.WINDOW_COUNTS, summarise)
     movies = load(spark, data, "movies")
     listed = counts.join(movies, "movie_id", "semi")
     best = top_k_per_group(listed, "window_start", [F.desc("rating_count"), "movie_id"], k)
@@ -86,25 +73,18 @@ def stream_latest_ratings(
 ) -> DataFrame:
     """Maintain each user's current rating of each movie, and count its distinct versions."""
 
-    def merge(parts: DataFrame) -> DataFrame:
-        newest = F.max(recency())
-        return parts.groupBy(USER_MOVIE).agg(
-            newest["rating"].alias("rating"),
-            newest["rated_at"].alias("rated_at"),
-            F.sum("version_count").alias("version_count"),
-        )
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         output.quarantine(f"ratings/batch-{batch_id}", batch.where(~is_usable()))
-        fresh = materialize(unseen(usable(batch).distinct(), history.parts()))
+        fresh = materialize(unseen(usable(batch).distinct(), history))
+        versions = fresh.withColumn("version_count", F.lit(1))
         # The history goes last, so that a replayed batch finds the same rows fresh.
-        current.add(batch_id, merge(fresh.withColumn("version_count", F.lit(1))))
+        current.add(batch_id, layouts.LATEST_RATINGS.merge(versions))
         history.add(batch_id, fresh)
 
-    stream, output = load_stream(spark, data, "ratings"), Output(spark, out, strict)
-    history = RunningTable(output.table("rating_versions"), SCHEMAS["ratings"], lambda parts: parts)
-    current = RunningTable(output.table("latest_ratings"), LATEST_RATINGS, merge)
-    drain(stream, output, "latest_ratings", apply)
+    output = Output(spark, out, strict)
+    history = RunningTable(output.table("rating_versions"), layouts.RATING_VERSIONS)
+    current = RunningTable(output.table("latest_ratings"), layouts.LATEST_RATINGS)
+    _drain_ratings(data, output, "latest_ratings", apply)
     return current.read()
 
 
@@ -113,25 +93,23 @@ def stream_similar_items(
 ) -> DataFrame:
     """Keep a watched movie's similarity to every other movie current."""
 
-    def merge(parts: DataFrame) -> DataFrame:
-        return with_score(sums_by("movie_id")(parts.select("movie_id", *COSINE_SUMS)))
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = materialize(rating_cells(batch))
-        old = lookup_join(history.parts(), new.select("user_id").distinct(), "user_id", "semi")
+        users = new.select("user_id").distinct()
+        old = materialize(lookup_join(history.parts(touching=users), users, "user_id", "semi"))
         gains = [
             sums_with_movie(new, new.unionByName(old), movie_id),
             sums_with_movie(old, new, movie_id),
         ]
         # The history goes last, so that a replayed batch does not meet its own rows in it.
-        scores.add(batch_id, merge(stack(gains)))
+        scores.add(batch_id, layouts.MOVIE_SCORES.merge(stack(gains)))
         history.add(batch_id, new)
 
-    stream, output = load_stream(spark, data, "ratings"), Output(spark, out)
+    output = Output(spark, out)
     name = f"similar_to_{movie_id}"
-    history = RunningTable(output.table(f"{name}_ratings"), RATING_CELLS, sums_by(*USER_MOVIE))
-    scores = RunningTable(output.table(name), SCORES, merge)
-    drain(stream, output, name, apply)
+    history = RunningTable(output.table(f"{name}_ratings"), layouts.RATING_CELLS)
+    scores = RunningTable(output.table(name), layouts.MOVIE_SCORES)
+    _drain_ratings(data, output, name, apply)
     return scores.read().select("movie_id", "score", "strength", is_similar().alias("recommended"))
 
 
@@ -141,22 +119,28 @@ def stream_rating_sessions(spark: SparkSession, data: Data, out: str | None = No
     def summarise(batch: DataFrame) -> DataFrame:
         return sittings(half_hour_spans(batch))
 
-    stored = _fold(spark, data, out, "rating_sessions", SESSIONS, summarise, sittings)
+    stored = _fold(spark, data, out, layouts.RATING_SESSIONS, summarise)
     mean = F.try_divide("stars", "starred").alias("mean_rating")
     return stored.select("user_id", "started_at", "ended_at", "rating_count", mean)
 
 
 def _fold(
-    spark: SparkSession,
-    data: Data,
-    out: str | None,
-    name: str,
-    schema: str,
-    summarise: Transform,
-    merge: Transform,
+    spark: SparkSession, data: Data, out: str | None, layout: Layout, summarise: Transform
 ) -> DataFrame:
     """Add the summary of each waiting batch of ratings to a running table, and return the table."""
-    stream, output = load_stream(spark, data, "ratings"), Output(spark, out)
-    table = RunningTable(output.table(name), schema, merge)
-    drain(stream, output, name, lambda batch, batch_id: table.add(batch_id, summarise(batch)))
+    output = Output(spark, out)
+    table = RunningTable(output.table(layout.name), layout)
+    _drain_ratings(data, output, layout.name, lambda rows, batch: table.add(batch, summarise(rows)))
     return table.read()
+
+
+def _drain_ratings(
+    data: Data, output: Output, name: str, apply: Callable[[DataFrame, int], None]
+) -> None:
+    """Pass on each waiting batch. Lines of CSV files are first parsed by their file's header."""
+
+    def parse_and_apply(batch: DataFrame, batch_id: int) -> None:
+        is_text = "line" in batch.columns
+        apply(typed_rows(number_lines(batch), RATINGS) if is_text else batch, batch_id)
+
+    drain(load_stream(output.spark, data, "ratings"), output, name, parse_and_apply)

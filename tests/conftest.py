@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelkin.models import factors
-from reelkin.operators import joins, layout, pairs
+from reelkin.operators import joins, layout, pairs, tiles
 from reelkin.operators.graph import adjacency
 from reelkin.session import build_session
 from reelkin.sources.tables import SCHEMAS
+from reelkin.storage import running
 from tests import awkward
 
 
@@ -129,3 +130,5 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr(pairs, "LOT_SIZE", 7)
     monkeypatch.setattr(adjacency, "SMALLEST_BLOCK", 4)
     monkeypatch.setattr(factors, "RATINGS_PER_SLOT", 200)
+    monkeypatch.setattr(tiles, "MEMBERS_PER_TILE", 100)
+    monkeypatch.setattr(running, "BUCKET_BYTES", 20_000)

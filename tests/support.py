@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -61,6 +63,18 @@ def largest_share(frame: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Give a list that holds, once the block has ended, the ids of the Spark jobs that it ran."""
+    context, group, ids = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield ids
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    ids += context.statusTracker().getJobIdsForGroup(group)
+
+
 def run_sql(statement: str, folder: str) -> duckdb.DuckDBPyRelation:
     """Run a DuckDB statement over a folder of tables."""
     connection = duckdb.connect()

@@ -61,6 +61,14 @@ def test_popular_items_infers_types_and_writes_its_report(run, out):
     assert report == ["   id | movie", "    1 | One", '    2 | Two, "The"']
 
 
+def test_untidy_rating_files_stop_neither_the_chart_nor_a_stream(run, tmp_path):
+    header = "timestamp,movieId,userId,rating"
+    lines = [header, "6,2,3,4.5", header, "7,two,3,1", "", '8,"2",4,2,extra']
+    (tmp_path / "ratings" / "untidy.txt").write_text("\n".join(lines))
+    assert rows_of(run("popular_items"), "movie_id", "rating_count") == [(1, 2), (2, 4)]
+    assert rows_of(run("stream_latest_ratings"))[-2:] == [(3, 2, 4.5, 6, 1), (4, 2, 2.0, 8, 1)]
+
+
 @pytest.mark.parametrize(
     ("ends", "expected"),
     [

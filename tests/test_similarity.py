@@ -2,6 +2,7 @@
 
 import math
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from reelkin.sources.similarity_text import read_similarity_text, write_similari
 from reelkin.sources.tables import load
 from reelkin.storage import running
 from reelkin.storage.output import Output
+from reelkin.storage.similarity_store import SimilarityStore
 from tests.support import assert_matches_sql, assert_same_rows, report_lines, rows_of, tables
 
 PAIRS = "item_a bigint, item_b bigint, score double, strength bigint"
@@ -100,17 +102,41 @@ def test_successive_refreshes_equal_one_computation(spark, awkward_data, out, mo
 
     first = rows_of(similarity.similarity_refresh(spark, so_far, 1_600_000_000, out))
     assert rows_of(similarity.similarity_refresh(spark, so_far, 1_600_000_000, out)) == first
-    for since in (1_600_000_000, 1_700_000_000):
-        with pytest.raises(ValueError, match="continues at 1650000001"):
-            similarity.similarity_refresh(spark, awkward_data, since, out)
-    similarity.similarity_refresh(spark, awkward_data, 1_650_000_001, out)
+    similarity.similarity_refresh(spark, awkward_data, out=out)
 
-    stored = similarity.refreshed_similarities(Output(spark, out)).read()
+    stored = Output(spark, out).table("similarity_sums").read()
     assert_matches_sql(stored["item_a", "item_b", "score", "strength"], ITEM_COSINE, awkward_data)
     served = similarity.refreshed_closest_movies(spark, out=out)
     assert assert_matches_sql(served, CLOSEST_MOVIES, awkward_data) > 0
 
 
+def test_late_undated_and_far_future_ratings_are_merged_once(spark, out, monkeypatch):
+    arrived = [(1, 1, 4.0, 10), (1, 2, 4.0, 20), (2, 1, 5.0, 30), (3, 1, 3.0, 40)]
+    store = Output(spark, out).table("similarity_sums")
+
+    def refresh(*batch):
+        arrived.extend(batch)
+        data = tables(spark, ratings=arrived)
+        changes = rows_of(similarity.similarity_refresh(spark, data, 1_000, out))
+        stored = rows_of(store.read(), "item_a", "item_b", "score", "strength")
+        assert_same_rows(stored, rows_of(similarity.item_cosine(spark, data)))
+        return [(a, b, old_strength, strength) for a, b, _, old_strength, _, strength in changes]
+
+    first = refresh((3, 2, 3.0, 1_100), (3, 3, 1.0, 10**13))
+    assert first == [(1, 2, 1, 2), (1, 3, 0, 1), (2, 3, 0, 1)]
+    assert refresh((2, 2, 0.5, 1_050)) == [(1, 2, 2, 3)]
+
+    # A run is stopped after logging its batch, and more ratings arrive before the next.
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SimilarityStore, "_increased", Mock(side_effect=InterruptedError))
+        refresh((1, 3, 2.0, None))
+    assert refresh((2, 1, 5.0, 30)) == [(1, 2, 3, 4)]
+
+    version = store.latest()
+    assert refresh() == [(1, 2, 3, 4)]
+    assert store.latest() == version
+
+
 def test_correlation_ignores_a_constant_however_large(spark, tiny_data):
     shifted = load(spark, tiny_data, "ratings").withColumn("rating", F.col("rating") + 1e9)
     before, after = (

@@ -1,5 +1,7 @@
 """Stored tables change all at once, and only what this run made is ever deleted."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.storage import files, running, scratch
+from reelkin.storage.layouts import DISTINCT_EDGES, Layout
 from reelkin.storage.running import RunningTable
 from reelkin.storage.tables import VersionedTable
 from tests.support import rows_of
 
+ROOT = Path(__file__).resolve().parents[1]
+
 
 def test_a_failed_write_leaves_the_previous_version_in_force(spark, out):
     table = VersionedTable(spark, out)
@@ -36,7 +41,7 @@ def test_replacing_a_partition_leaves_the_others(spark, out):
     def write(rows, only=None):
         frame = spark.createDataFrame(rows, schema)
         table.publish_partitions(frame, "year", only)
-        return rows_of(table.read_partitions("year", frame.schema))
+        return rows_of(VersionedTable(spark, out).read())
 
     assert write([(1, "2019"), (2, "2020")]) == [(1, "2019"), (2, "2020")]
     assert write([(3, "2020")], only="2020") == [(1, "2019"), (3, "2020")]
@@ -49,7 +54,8 @@ def test_a_running_table_skips_replays_and_prunes_only_its_own_versions(spark, o
 
     def open_table():
         total = F.sum("id").alias("id")
-        return RunningTable(VersionedTable(spark, out), "id bigint", lambda parts: parts.agg(total))
+        layout = Layout("grand_total", "id bigint", lambda parts: parts.agg(total))
+        return RunningTable(VersionedTable(spark, out), layout)
 
     one = spark.range(1, 2)
     open_table().add(0, one)
@@ -63,7 +69,7 @@ def test_a_running_table_skips_replays_and_prunes_only_its_own_versions(spark, o
 
 def test_small_batches_do_not_rewrite_a_large_total(spark, out, monkeypatch):
     monkeypatch.setattr(running, "MAX_PARTS", 3)
-    table = RunningTable(VersionedTable(spark, out), "id bigint", lambda parts: parts)
+    table = RunningTable(VersionedTable(spark, out), Layout("ids", "id bigint"))
     table.add(0, spark.range(100_000))
     for batch_id in range(1, 7):
         table.add(batch_id, spark.range(1))
@@ -71,6 +77,25 @@ def test_small_batches_do_not_rewrite_a_large_total(spark, out, monkeypatch):
     assert [path.name for path in Path(out).glob("*total*")] == ["v000001-total-0"]
 
 
+def test_parts_that_cannot_be_merged_are_refused_rather_than_read_in_part(spark, out):
+    table = RunningTable(VersionedTable(spark, out), Layout("private", "id bigint"))
+    for batch_id in range(2):
+        table.add(batch_id, spark.range(1))
+    with pytest.raises(ValueError, match="unknown layout"):
+        VersionedTable(spark, out).read()
+
+
+def test_a_lookup_reads_only_the_buckets_that_it_touches(spark, out, monkeypatch):
+    monkeypatch.setattr(running, "BUCKET_BYTES", 10_000)
+    table = RunningTable(VersionedTable(spark, out), DISTINCT_EDGES)
+    for batch_id, size in enumerate([40_000, 8_000]):
+        table.add(batch_id, spark.range(size).selectExpr("id % 2000 AS src", "id AS dst"))
+    read = table.parts(touching=spark.createDataFrame([(7,)], "src bigint"))
+    assert read.where("src = 7").count() == 24
+    assert read.count() < 4_000
+    assert VersionedTable(spark, out).read().count() == 48_000
+
+
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     table = scratch.materialize(spark.range(3))
     assert all(scratch.shared_folder(spark).rpartition(":")[2] in f for f in table.inputFiles())
@@ -85,6 +110,28 @@ def test_temporary_tables_go_with_their_block(spark):
     assert lasting.count() == 3
 
 
+def test_checkpoints_go_with_their_block(spark):
+    folder = Path(scratch.shared_folder(spark).rpartition(":")[2])
+    before = set(folder.rglob("rdd-*"))
+    with scratch.temporary_tables(spark):
+        scratch.freeze(spark.range(3))
+        assert set(folder.rglob("rdd-*")) > before
+    assert set(folder.rglob("rdd-*")) == before
+
+
+def test_no_scratch_file_outlives_its_application(tmp_path):
+    program = f"""
+from reelkin.session import build_session
+from reelkin.storage import scratch
+spark = build_session("brief", "local[1]", {{"spark.checkpoint.dir": "{tmp_path}"}})
+scratch.materialize(scratch.freeze(spark.range(3)))
+"""
+    # Capturing the output waits for the session's JVM to end too.
+    subprocess.run([sys.executable, "-c", program], cwd=ROOT, capture_output=True, check=True)
+    assert list(tmp_path.iterdir())
+    assert not [path for path in tmp_path.rglob("*") if path.is_file()]
+
+
 def test_only_scratch_tables_can_be_discarded(spark, out):
     stored = VersionedTable(spark, out).publish(spark.range(1))
     with pytest.raises(KeyError):

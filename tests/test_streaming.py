@@ -12,8 +12,9 @@ from reelkin.functions.times import WEEK
 from reelkin.operators.sessions import half_hour_spans, sittings
 from reelkin.sources import tables
 from reelkin.storage import files, running
+from reelkin.storage.tables import MARKER, VersionedTable
 from reelkin.streaming import deliveries, deliveries_sql, ratings, ratings_sql
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 STREAMS = {
     ratings.stream_rating_histogram: ("ratings", ratings_sql.DAILY_HISTOGRAM),
@@ -25,6 +26,16 @@ STREAMS = {
     deliveries.stream_vertex_degree: ("graph_lines", deliveries_sql.DIRECTED_DEGREES),
 }
 
+STORED_AS = {
+    ratings.stream_rating_histogram: "daily_ratings",
+    ratings.stream_trending_items: "window_counts",
+    ratings.stream_latest_ratings: "latest_ratings",
+    ratings.stream_similar_items: "similar_to_1",
+    ratings.stream_rating_sessions: "rating_sessions",
+    deliveries.stream_spend_by_customer: "customer_spend",
+    deliveries.stream_vertex_degree: "degrees",
+}
+
 each_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 
 
@@ -48,6 +59,7 @@ class Inbox:
 def test_many_batches_over_several_runs(spark, awkward_data, tmp_path, out, monkeypatch, job):
     monkeypatch.setattr(tables, "FILES_PER_BATCH", 1)
     monkeypatch.setattr(running, "MAX_PARTS", 2)
+    monkeypatch.setattr(running, "BUCKET_BYTES", 20_000)
     name, statement = STREAMS[job]
     inbox = Inbox(awkward_data, tmp_path / "in", name, portions=4)
 
@@ -56,7 +68,16 @@ def test_many_batches_over_several_runs(spark, awkward_data, tmp_path, out, monk
     assert job(spark, inbox.folder, out=out).count() > 0
     inbox.deliver(3)
     assert_matches_sql(job(spark, inbox.folder, out=out), statement, awkward_data)
-    assert_matches_sql(job(spark, inbox.folder, out=out), statement, awkward_data)
+    result = job(spark, inbox.folder, out=out)
+    assert_matches_sql(result, statement, awkward_data)
+
+    table = VersionedTable(spark, f"{out}/{STORED_AS[job]}")
+    assert len(table.manifest().parts) > 1
+    stored = table.read()
+    if job is ratings.stream_trending_items:
+        stored = stored.join(result, ["window_start", "movie_id"], "semi")
+    shared = [name for name in stored.columns if name in result.columns]
+    assert_same_rows(rows_of(stored, *shared), rows_of(result, *shared))
 
 
 @each_stream
@@ -69,10 +90,11 @@ def test_stops_on_both_sides_of_each_commit(spark, awkward_data, tmp_path, out,
 
     create, commits = files.create, count()
 
-    def stop_at_commit(session, path):
-        if "quarantine" in path or next(commits) % 2:
-            create(session, path)
-        if "quarantine" not in path:
+    def stop_at_commit(session, path, content=""):
+        is_commit = path.endswith(MARKER) and "quarantine" not in path
+        if not is_commit or next(commits) % 2:
+            create(session, path, content)
+        if is_commit:
             raise InterruptedError
 
     monkeypatch.setattr(files, "create", stop_at_commit)

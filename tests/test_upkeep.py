@@ -7,6 +7,7 @@ import pytest
 from reelkin.plans import upkeep
 from reelkin.storage import files
 from reelkin.storage.output import Output
+from reelkin.storage.tables import MARKER
 from tests.support import rows_of, tables
 
 HEADER = "userId,movieId,rating,timestamp"
@@ -18,10 +19,10 @@ def stop_before_commit(monkeypatch):
     """Run a job that stops after writing a table's files, but before putting them in force."""
     create = files.create
 
-    def stopping(session, path):
-        if "quarantine" not in path:
+    def stopping(session, path, content=""):
+        if path.endswith(MARKER) and "quarantine" not in path:
             raise InterruptedError
-        create(session, path)
+        create(session, path, content)
 
     def run(job, *arguments):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -77,6 +78,8 @@ def test_the_archive_has_a_folder_per_period_and_can_redo_one(spark, out, stop_b
     folders = sorted(path.name for path in written.iterdir() if path.is_dir())
     assert folders == ["period=1970", "period=1971", "period=unknown"]
     assert archive(data(1, 2, 3, YEAR, YEAR + 1), "1971") == {"1970": 1, "1971": 2, "unknown": 2}
+    stored = Output(spark, out).table("ratings_archive").read()
+    assert rows_of(stored, "rated_at") == [(None,), (-1,), (0,), (YEAR,), (YEAR + 1,)]
 
 
 def test_the_audit_writes_each_offender_with_its_rules(spark, out):
