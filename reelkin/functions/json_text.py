@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_OBJECT_LIKE_ELEMENT = r'[\[,]\s*+"(?:\{|\\u007[bB])'
 _RESPELLED = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 _NEXT_MEMBER_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+(?:{_RESPELLED})))*+:\s*+)({_RESPELLED})'
 
@@ -34,3 +35,14 @@ def protect_numbers(text: Column) -> Column:
 def restore_numbers(text: Column) -> Column:
     """Undo ``protect_numbers`` in any part of the parsed text."""
     return F.regexp_replace(text, r'\{"\\u0000":"([^"]*+)"\}', "$1")
+
+
+def are_objects(text: Column, member: str, elements: Column) -> Column:
+    """Whether each of the ``elements`` of a text's array ``member`` is an object.
+
+    Read as text, a string that spells an object looks just like one. If the text has such a string
+    in any array, the member is read once more with all its strings emptied, which tells them apart.
+    """
+    emptied = F.regexp_replace(F.from_json(text, f"{member} string")[member], _STRING, '""')
+    shapes = F.when(text.rlike(_OBJECT_LIKE_ELEMENT), F.from_json(emptied, "array<string>"))
+    return F.transform(shapes.otherwise(elements), lambda shape: shape.startswith("{"))

@@ -11,6 +11,8 @@ from reelkin.sources.geojson import (
     collection_document,
     geometry_text,
     invalid_documents,
+    parse_collections,
+    read_export,
     read_features,
     to_features,
     with_geometry,
@@ -18,7 +20,7 @@ from reelkin.sources.geojson import (
     write_geojson,
 )
 from reelkin.sources.layouts import ZONE_PROPERTIES
-from reelkin.sources.tables import Data, load
+from reelkin.sources.tables import Data, load, load_as_stored
 from reelkin.storage.output import Output, preview_lines, refuse
 from reelkin.storage.scratch import materialize, materialize_observing
 
@@ -68,22 +70,14 @@ def export_zones(
     out: str | None = None,
     refresh: bool = False,
     strict: bool = False,
+    bytes_per_file: int | None = None,
 ) -> DataFrame:
     """Write the zones as GeoJSON files unless a complete export exists; give each ``document``.
 
     An unreadable geometry is exported as null, and its text is quarantined.
     """
-    output = Output(spark, out, strict)
-    export = output.table("zones_geojson")
-    if refresh or not export.latest():
-        features = to_features(load(spark, data, "zones"))
-        unreadable = F.when(_is_unreadable(), F.col("geo_json")).alias("unreadable")
-        features = materialize(features.select("id", "feature", unreadable))
-        count = output.quarantine("geometries", features.select("id", "unreadable").dropna())
-        output.report("export_zones", [f"Unreadable geometries exported as null: {count}"])
-        with export.new_version() as path:
-            write_geojson(features, path)
-    return spark.read.text(export.current_path(), wholetext=True).toDF("document")
+    path = _exported(data, Output(spark, out, strict), refresh, bytes_per_file)
+    return spark.read.text(path, wholetext=True).toDF("document")
 
 
 def zones_roundtrip(
@@ -92,27 +86,24 @@ def zones_roundtrip(
     out: str | None = None,
     refresh: bool = False,
     strict: bool = False,
+    bytes_per_file: int | None = None,
 ) -> DataFrame:
-    """Export the zones as GeoJSON files, load them again, and count and preview the features."""
-    features = read_features(export_zones(spark, data, out, refresh, strict))
-    loaded, counted = materialize_observing(
-        with_typed_properties(features, ZONE_PROPERTIES).select(
-            F.col("feature_id").cast("bigint").alias("id"),
-            *ZONE_PROPERTIES,
-            "geometry_type",
-            "position_count",
-        ),
-        features=F.count("*"),
-    )
+    """Export the zones as GeoJSON files, load them again, and count and preview the features.
+
+    Whatever columns the table has beside its id and geometry come back with their types.
+    """
+    output = Output(spark, out, strict)
+    path = _exported(data, output, refresh, bytes_per_file)
+    loaded, counted = materialize_observing(read_export(spark, path), features=F.count("*"))
     lines = [f"Features loaded: {counted['features']}", *preview_lines("zones", loaded)]
-    Output(spark, out).report("zones_roundtrip", lines)
+    output.report("zones_roundtrip", lines)
     return loaded
 
 
 def delivered_feature_count(spark: SparkSession, data: Data) -> DataFrame:
     """The number of features in the valid delivered GeoJSON files."""
-    features = read_features(spread(load(spark, data, "zone_files")))
-    return features.agg(F.count("*").alias("feature_count"))
+    collections = parse_collections(spread(load(spark, data, "zone_files"))).where("is_collection")
+    return collections.agg(F.zeroifnull(F.sum(F.array_size("features"))).alias("feature_count"))
 
 
 def zones_import_merge(
@@ -154,5 +145,19 @@ def zones_import_merge(
     return table.publish(merged)
 
 
+def _exported(data: Data, output: Output, refresh: bool, bytes_per_file: int | None) -> str:
+    """The folder of a complete export, which is written first if need be."""
+    export = output.table("zones_geojson")
+    if refresh or not export.latest():
+        zones = load_as_stored(output.spark, data, "zones")
+        unreadable = F.when(_is_unreadable(), F.col("geo_json")).alias("unreadable")
+        features = materialize(to_features(zones).select("id", "feature", unreadable))
+        count = output.quarantine("geometries", features.select("id", "unreadable").dropna())
+        output.report("export_zones", [f"Unreadable geometries exported as null: {count}"])
+        with export.new_version() as path:
+            write_geojson(features, path, zones.drop("id", "geo_json").schema, bytes_per_file)
+    return export.current_path()
+
+
 def _is_unreadable() -> Column:
     return F.col("geo_json").isNotNull() & F.col("geometry_type").isNull()

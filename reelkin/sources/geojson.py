@@ -8,16 +8,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelkin.functions.binding import let
 from reelkin.functions.geometry import geometry_json, parse_geometry, position_count
-from reelkin.functions.json_text import parse_object, protect_numbers, restore_numbers
+from reelkin.functions.json_text import are_objects, parse_object, protect_numbers, restore_numbers
 from reelkin.operators.joins import lookup_join
-from reelkin.operators.layout import evaluate_once, spread
+from reelkin.operators.layout import core_count, evaluate_once, spread
 from reelkin.operators.ranking import ranked
+from reelkin.storage import files
 from reelkin.storage.scratch import materialize
 
-BYTES_PER_FILE = 2 << 20
+# Unless a size is given, an export has a file for each core, within these bounds.
+SMALLEST_FILE, LARGEST_FILE = 1 << 20, 32 << 20
+# Beside its files an export keeps the types of its properties, which JSON alone does not tell.
+PROPERTY_TYPES_FILE = "_PROPERTIES"
+_EXPORT_FORMAT = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def with_geometry(table: DataFrame, geometry: str = "geo_json") -> DataFrame:
@@ -37,7 +47,7 @@ def to_features(table: DataFrame, key: str = "id", geometry: str = "geo_json") -
         F.struct(*table.drop(key, geometry).columns).alias("properties"),
     )
     shape = F.coalesce(geometry_json(F.col("geometry_type"), F.col("coordinates")), F.lit("null"))
-    after_brace = F.substr(F.to_json(members, {"ignoreNullFields": "false"}), F.lit(2))
+    after_brace = F.substr(F.to_json(members, _EXPORT_FORMAT), F.lit(2))
     feature = F.concat(F.lit('{"geometry":'), shape, F.lit(","), after_brace)
     return with_geometry(table, geometry).withColumn("feature", feature).drop("coordinates")
 
@@ -49,18 +59,45 @@ def collection_document(key: str = "id") -> Column:
     return F.concat(opening, F.array_join(features, ","), F.lit("]}")).alias("document")
 
 
-def write_geojson(features: DataFrame, path: str, key: str = "id") -> None:
-    """Write a folder of files of about ``BYTES_PER_FILE``, each a complete FeatureCollection."""
+def write_geojson(
+    features: DataFrame,
+    path: str,
+    properties: StructType,
+    bytes_per_file: int | None = None,
+    key: str = "id",
+) -> None:
+    """Write a folder of files of about ``bytes_per_file``, each a complete FeatureCollection."""
     features = materialize(features)
     size = features.agg(F.sum(F.octet_length("feature"))).first()[0]
     if size:
-        shard = F.pmod(F.xxhash64(key), F.lit(size // BYTES_PER_FILE + 1))
+        usual = min(max(size // core_count(features) + 1, SMALLEST_FILE), LARGEST_FILE)
+        shard = F.pmod(F.xxhash64(key), F.lit(size // (bytes_per_file or usual) + 1))
         groups = features.groupBy(shard)
     else:
         # An aggregate without keys has a row even for no input: the one empty collection.
         groups = features.groupBy()
     documents = groups.agg(collection_document(key)).select("document")
     documents.write.option("maxRecordsPerFile", 1).text(path)
+    types = properties.toNullable().toDDL()
+    files.create(features.sparkSession, f"{path}/{PROPERTY_TYPES_FILE}", types)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Load what ``write_geojson`` wrote: ``id``, the typed properties, and the geometry's outline.
+
+    These files are known to be well-formed, so each is parsed once and without further checks.
+    """
+    properties = files.read_text(spark, f"{path}/{PROPERTY_TYPES_FILE}")
+    schema = f"""features array<struct<id bigint, properties struct<{properties}>,
+        geometry struct<type string, coordinates string>>>"""
+    reader = spark.read.schema(schema).options(**_EXPORT_FORMAT, multiLine=True, mode="FAILFAST")
+    documents = reader.json(path)
+    return documents.select(F.inline("features")).select(
+        "id",
+        "properties.*",
+        F.col("geometry.type").alias("geometry_type"),
+        position_count(F.col("geometry.coordinates")).alias("position_count"),
+    )
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -77,9 +114,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_collections(documents: DataFrame) -> DataFrame:
     """Add ``is_collection``, true for a well-formed FeatureCollection, and its ``features``."""
-    protected = evaluate_once(documents, _text=protect_numbers(F.col("document")))
-    members = parse_object(F.col("_text"), "type string, features array<string>")
-    return evaluate_once(protected, _members=members).select(
+    members = parse_object(F.col("document"), "type string, features array<string>")
+    return evaluate_once(documents, _members=members).select(
         *documents.columns,
         F.col("_members.type").eqNullSafe("FeatureCollection").alias("is_collection"),
         "_members.features",
@@ -95,13 +131,19 @@ def read_features(documents: DataFrame) -> DataFrame:
     """One row per feature of the valid documents, beside their columns other than the text.
 
     It has ``feature_index``, the ``feature`` as JSON, ``feature_id`` and ``properties`` as text,
-    and the geometry's ``geometry_type``, ``position_count`` and ``coordinates``.
+    and the geometry's ``geometry_type``, ``position_count`` and ``coordinates``. An element that
+    is no object has none of these. The features of one large document are parsed by many tasks.
     """
     origin = documents.drop("document").columns
+    protected = evaluate_once(documents, _text=protect_numbers(F.col("document")))
+    objects = are_objects(F.col("document"), "features", F.col("features")).alias("is_object")
+    elements = F.posexplode(F.arrays_zip("features", objects)).alias("feature_index", "element")
     features = (
-        parse_collections(documents)
+        parse_collections(protected.withColumn("document", F.col("_text")))
         .where("is_collection")
-        .select(*origin, F.posexplode("features").alias("feature_index", "feature"))
+        .select(*origin, elements)
+        .selectExpr(*origin, "feature_index", "element.features AS feature", "element.is_object")
+        .repartition(*origin, "feature_index")
     )
     schema = """id string, properties map<string,string>,
         geometry struct<type string, coordinates string, geometries string>"""
@@ -109,7 +151,8 @@ def read_features(documents: DataFrame) -> DataFrame:
     geometry = members["geometry"]
     properties = F.transform_values(members["properties"], lambda _, text: restore_numbers(text))
     listed = F.coalesce(geometry["coordinates"], geometry["geometries"], F.lit(""))
-    return evaluate_once(features, _members=F.from_json("feature", schema)).select(
+    parsed = F.when(F.col("is_object"), F.from_json("feature", schema))
+    return evaluate_once(features, _members=parsed).select(
         *origin,
         "feature_index",
         restore_numbers(F.col("feature")).alias("feature"),

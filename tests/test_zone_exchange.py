@@ -17,10 +17,9 @@ from reelkin.plans.zone_exchange import (
     zones_import_merge,
     zones_roundtrip,
 )
-from reelkin.sources import geojson
 from reelkin.storage.output import BadInputError, Output
 from tests import brute_force
-from tests.support import report_lines, rows_of, stored_rows, tables
+from tests.support import largest_share, report_lines, rows_of, stored_rows, tables
 
 PROPERTY_TYPES = {"name": str, "kind": str, "district": str, "population": int, "active": bool}
 
@@ -100,8 +99,7 @@ def test_collections_are_runs_of_a_district(spark, any_data):
     assert actual == sorted(expected, key=lambda row: row[3])
 
 
-def test_zones_survive_export_and_load(spark, any_data, out, monkeypatch):
-    monkeypatch.setattr(geojson, "BYTES_PER_FILE", 50_000)
+def test_zones_survive_export_and_load(spark, any_data, out):
     features = [feature_of(zone) for zone in zones_by_id(any_data)]
     expected = [
         (
@@ -112,7 +110,7 @@ def test_zones_survive_export_and_load(spark, any_data, out, monkeypatch):
         )
         for feature in features
     ]
-    assert rows_of(zones_roundtrip(spark, any_data, out)) == expected
+    assert rows_of(zones_roundtrip(spark, any_data, out, bytes_per_file=50_000)) == expected
     assert report_lines(out, "zones_roundtrip")[0] == f"Features loaded: {len(features)}"
 
     files = [json.loads(path.read_text()) for path in Path(out).glob("zones_geojson/*/part-*")]
@@ -122,6 +120,34 @@ def test_zones_survive_export_and_load(spark, any_data, out, monkeypatch):
     assert sorted(written, key=lambda feature: feature["id"]) == features
 
 
+def test_further_columns_come_back_with_their_types(spark, tmp_path, out):
+    zones = tables(spark, zones=[(1, "a", None, None, 5, True, "POINT(1 2)")])["zones"].selectExpr(
+        "* EXCEPT (kind)",
+        "2.50BD AS `area km²`",
+        "TIMESTAMP '2024-05-06 07:08:09.123456' AS surveyed",
+        "array('x', NULL) AS tags",
+    )
+    zones.write.parquet(f"{tmp_path}/zones.parquet")
+    expected = zones.drop("geo_json")
+    for data in (str(tmp_path), {}):
+        loaded = zones_roundtrip(spark, data, out).drop("geometry_type", "position_count")
+        assert loaded.dtypes == expected.dtypes and loaded.collect() == expected.collect()
+
+
+def test_a_string_that_spells_a_feature_makes_no_zone(spark):
+    elements = ['{"id":9}', ' {"id":8}', {"id": 7, "properties": {"name": '{"id":6}'}}]
+    document = json.dumps({"type": "FeatureCollection", "features": elements})
+    data = tables(spark, zone_files=[document, document.replace('"{', '"\\u007b')], zones=[])
+    found = rows_of(scan_geojson(spark, data), "feature_index", "feature_id")
+    assert found == sorted([(0, None), (1, None), (2, "7")] * 2, key=lambda row: row[0])
+    assert rows_of(zones_import_merge(spark, data), "id", "name") == [(7, '{"id":6}')]
+
+
+def test_the_features_of_one_document_are_parsed_by_many_tasks(spark, as_if_large):
+    document = json.dumps({"type": "FeatureCollection", "features": [{"id": 1}] * 500})
+    assert largest_share(scan_geojson(spark, tables(spark, zone_files=[document]))) < 0.25
+
+
 def test_a_complete_export_is_kept_and_an_unfinished_one_redone(spark, out):
     leftover = Path(out, "zones_geojson", "v000001")
     leftover.mkdir(parents=True)
