@@ -1,31 +1,41 @@
 """Clustering users by the genres that they rate."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelkin.functions.numbers import sum_over
 from reelkin.operators.joins import lookup_join
-from reelkin.storage.scratch import materialize
+from reelkin.operators.ranking import ranked
+from reelkin.storage.scratch import materialize, materialize_observing
 
-# Segments are drawn in the space of the commonest genres. Means and distances count them all.
-MAX_AXES = 64
-# k-means stops once no centre moves further than this.
-TOLERANCE = 0.004
+# k-means stops once no centre moves further than this share of the profiles' spread.
+TOLERANCE = 0.01
 SEED = 7
 
 
 def genre_profiles(genre_rows: DataFrame) -> DataFrame:
-    """Each user's ``profile``: a map from ``genre`` to its share of their rows."""
-    counts = F.map_from_entries(F.collect_list(F.struct("genre", "count")))
+    """Each genre's share of each user's rows, as the map ``profile`` and the vector ``features``.
+
+    The vector is sparse, and has an axis for every genre that occurs.
+    """
+    counts = materialize(genre_rows.groupBy("user_id", "genre").count())
+    axes, genres = materialize_observing(
+        ranked(counts.select("genre").distinct(), ["genre"]), size=F.count("*")
+    )
+    entry = F.struct((F.col("rank") - 1).cast("int").alias("axis"), "genre", "count")
+    shares = F.transform("entries.count", lambda count: count / F.col("total"))
     return (
-        genre_rows.groupBy("user_id", "genre")
-        .count()
+        lookup_join(counts, axes, "genre")
         .groupBy("user_id")
-        .agg(counts.alias("counts"), F.sum("count").alias("total"))
-        .select("user_id", F.transform_values("counts", lambda _, n: n / F.col("total")))
-        .toDF("user_id", "profile")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.sum("count").alias("total"))
+        .select(
+            "user_id",
+            F.map_from_arrays("entries.genre", shares).alias("profile"),
+            _sparse_vector(genres["size"], F.col("entries.axis"), shares).alias("features"),
+        )
     )
 
 
@@ -60,14 +70,23 @@ def segment_users(profiles: DataFrame, segments: int) -> tuple[DataFrame, DataFr
 
 
 def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
-    audiences = profiles.select(F.explode(F.map_keys("profile")).alias("genre")).groupBy("genre")
-    axes = [row.genre for row in audiences.count().orderBy(F.desc("count"), "genre").take(MAX_AXES)]
-    if not axes:
+    users = profiles.count()
+    if not users:
         return profiles.withColumn("segment", F.lit(0))
-    along = F.array(*(F.zeroifnull(F.col("profile")[axis]) for axis in axes))
-    points = profiles.withColumn("features", array_to_vector(along)).persist()
-    try:
-        model = KMeans(k=segments, seed=SEED, tol=TOLERANCE, predictionCol="segment").fit(points)
-        return materialize(model.transform(points).drop("features"))
-    finally:
-        points.unpersist()
+    share = F.col("value")
+    variances = (
+        profiles.select(F.explode("profile"))
+        .groupBy("key")
+        .agg((F.sum(share * share) / users - F.pow(F.sum(share) / users, 2)).alias("variance"))
+    )
+    spread = max(variances.agg(F.sum("variance")).first()[0], 0) ** 0.5
+    k_means = KMeans(k=segments, seed=SEED, tol=TOLERANCE * spread, predictionCol="segment")
+    return materialize(k_means.fit(profiles).transform(profiles).drop("features"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector. No function builds a sparse one, but it can be parsed from its fields."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(column.alias(name) for name, column in fields.items()))
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), schema)["vector"]
