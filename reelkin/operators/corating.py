@@ -36,7 +36,7 @@ def strong_pair_sums(cells: DataFrame, terms: Terms, min_strength: int) -> DataF
     the other users name the pairs that come that close, and only these are looked up among the
     heavy users' cells. ``cells`` is read several times, so it should come from a stored table.
     """
-    cells = _without_rare_movies(cells, min_strength)
+    cells = without_rare_movies(cells, min_strength)
     users = GroupSizes.of(cells, "user_id", F.pow(F.max("copies"), 2).alias("most"))
     heavy_users, slack = _heaviest(users, min_strength // 2)
     if not heavy_users:
@@ -94,7 +94,7 @@ def from_both_sides(pair_table: DataFrame, other: str) -> DataFrame:
     return pair_table.select(F.inline(F.array(*sides)), *pair_table.drop(*PAIR).columns)
 
 
-def _without_rare_movies(cells: DataFrame, min_strength: int) -> DataFrame:
+def without_rare_movies(cells: DataFrame, min_strength: int) -> DataFrame:
     """The cells less the movies that cannot reach the strength, if that is worth a rewrite.
 
     A user gives a pair at most the movie's copies times the most copies they have of any movie.

@@ -1,19 +1,26 @@
-"""Finding nearly all similar pairs of movies from a sample of the rating pairs.
+"""Finding nearly all similar pairs of movies without pairing all ratings of the busiest users.
 
-A busy user's movies are dealt at random into a few *hands* and paired only within each, which a
-weight makes up for. Movies with too few ratings to pass the strength threshold unaided are left
-out. Users who repeat a rating often can carry a pair alone, so they are exempt from both.
+Movies that cannot reach the strength threshold are left out by an exact bound. Ordinary users are
+then paired in full. The users who make most of the pairs have their movies dealt at random into
+*hands*, which are paired only within themselves. That sample merely nominates pairs: every
+nominated pair is scored exactly, so the only possible error is to miss one near the threshold.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.corating import PAIR, add_up, pair_sums, sums_of_listed_pairs
+from reelkin.operators.corating import (
+    PAIR,
+    add_up,
+    pair_sums,
+    sums_of_listed_pairs,
+    without_rare_movies,
+)
 from reelkin.operators.joins import lookup_join
+from reelkin.operators.layout import stack
 from reelkin.operators.pairs import GroupSizes
 from reelkin.operators.ratings import USER_MOVIE
 from reelkin.operators.similarity import (
-    SCORE_THRESHOLD,
     STRENGTH_THRESHOLD,
     cosine_terms,
     is_similar,
@@ -22,46 +29,37 @@ from reelkin.operators.similarity import (
 )
 from reelkin.storage.scratch import materialize
 
-HAND_SIZE = 24
-MAX_HANDS = 5
-MAX_SAMPLED_COPIES = 2
-# The relative standard error of a strength beyond which its pair is scored exactly.
-STRENGTH_ERROR = 0.06
+# A pair at twice the threshold is nominated with a chance of at least 99.7%.
+HANDS, NOMINATING_STRENGTH = 8, 0.8 * STRENGTH_THRESHOLD
 
 
 def estimated_similar_pairs(ratings: DataFrame) -> DataFrame:
-    """The pairs whose estimated ``score`` and ``strength`` are above both thresholds."""
-    cells = materialize(_deal(materialize(rating_cells(ratings))))
-    exact, weight = cosine_terms(), F.col("a.hands")
-    sampled = {name: term * weight for name, term in exact.items()}
-    sampled["variance"] = F.pow(exact["strength"], 2) * weight * (weight - 1)
-    hands = cells.withColumn("user_id", F.xxhash64("user_id", "hand")).drop("hand")
-    estimates = with_score(pair_sums(hands, sampled, GroupSizes.of(hands, "user_id")))
-
-    # The margins leave room for the sampling error of pairs at twice the strength threshold.
-    promising = is_similar(SCORE_THRESHOLD - 0.03, STRENGTH_THRESHOLD * 0.8)
-    candidates = materialize(estimates.where(promising))
-    doubtful = candidates.where(F.sqrt("variance") > STRENGTH_ERROR * F.col("strength"))
-
-    # Adding what the sample missed and taking back its extra weight makes a pair's sums exact.
-    error = 1 - F.when(F.col("a.hand") == F.col("b.hand"), weight).otherwise(0)
-    amends = {name: term * error for name, term in exact.items()}
-    corrections = sums_of_listed_pairs(doubtful, cells.where(F.col("hands") > 1), amends)
-    corrected = add_up(corrections.unionByName(candidates.select(corrections.columns)))
-    return with_score(corrected).where(is_similar()).select(*PAIR, "score", "strength")
+    """Nearly all pairs above both thresholds, with their exact ``score`` and ``strength``."""
+    cells = without_rare_movies(materialize(rating_cells(ratings)), STRENGTH_THRESHOLD + 1)
+    users, terms = GroupSizes.of(cells, "user_id"), cosine_terms()
+    if users.large_pairs:
+        busy = materialize(lookup_join(cells, users.large, "user_id", "semi"))
+        ordinary = pair_sums(lookup_join(cells, users.large, "user_id", "anti"), terms, users)
+        guessed = add_up(stack([ordinary, _guessed_strengths(busy)]))
+        expected = F.zeroifnull("strength") + F.zeroifnull("guess")
+        nominees = materialize(guessed.where(expected >= NOMINATING_STRENGTH).drop("guess"))
+        sums = add_up(nominees.unionByName(sums_of_listed_pairs(nominees, busy, terms)))
+    else:
+        sums = pair_sums(cells, terms, users)
+    return with_score(sums).where(is_similar()).select(*PAIR, "score", "strength")
 
 
-def _deal(cells: DataFrame) -> DataFrame:
-    """The cells that take part, each with its ``hand`` and its user's number of ``hands``."""
-    exempt = F.max("copies") > MAX_SAMPLED_COPIES
-    hands = F.when(exempt, 1).otherwise(F.least(F.ceil(F.count("*") / HAND_SIZE), F.lit(MAX_HANDS)))
-    users = cells.groupBy("user_id").agg(exempt.alias("exempt"), hands.alias("hands"))
-    movies = cells.groupBy("movie_id").agg((F.sum("copies") > STRENGTH_THRESHOLD).alias("common"))
+def _guessed_strengths(cells: DataFrame) -> DataFrame:
+    """A ``guess`` at the strength that these cells give each pair, from the pairs within hands.
 
-    special = users.where(F.col("exempt") | (F.col("hands") > 1))
-    return (
-        lookup_join(lookup_join(cells, special, "user_id", "left"), movies, "movie_id")
-        .where(F.col("common") | F.col("exempt"))
-        .select(*cells.columns, F.coalesce("hands", F.lit(1)).alias("hands"))
-        .withColumn("hand", F.pmod(F.xxhash64(*USER_MOVIE), F.col("hands")))
+    A repeated rating could carry a pair alone, so it is dealt into every hand.
+    """
+    own = F.pmod(F.xxhash64(*USER_MOVIE), F.lit(HANDS))
+    hands = F.when(F.col("copies") > 1, F.lit(list(range(HANDS)))).otherwise(F.array(own))
+    dealt = cells.withColumn("hand", F.explode(hands)).select(
+        F.struct("user_id", "hand").alias("user_id"), "movie_id", "copies"
     )
+    a, b = F.col("a.copies"), F.col("b.copies")
+    # Two single ratings meet with a chance of one in HANDS, and two repeated ones HANDS times.
+    weight = F.pow(F.lit(HANDS), 1 - (a > 1).cast("int") - (b > 1).cast("int"))
+    return pair_sums(dealt, {"guess": a * b * weight}).drop("strength")

@@ -4,6 +4,9 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
+from reelkin.operators import pairs
 from reelkin.plans import estimates
 from reelkin.plans.inputs_sql import DATED, GENRES, PURCHASES
 from reelkin.plans.purchases import PERCENTS, approx_spend_quantiles
@@ -101,6 +104,25 @@ def test_similar_pairs_from_a_sample(spark, any_data):
         assert strength > 40 and abs(strength_estimate - strength) <= 0.2 * strength
 
 
+@pytest.mark.parametrize("busy_from", [1_000, 1], ids=["paired in full", "sampled"])
+def test_repeated_ratings_neither_invent_nor_hide_a_similar_pair(spark, monkeypatch, busy_from):
+    monkeypatch.setattr(pairs, "BLOCK_SIZE", busy_from)
+    unlike = [(0, 1, 4.0), (0, 2, 4.0)] * 8
+    unlike += [(user, *rating) for user in range(1, 41) for rating in [(1, 5.0), (2, 0.5)]]
+    alike = [(100, 3, 4.0), *[(100, 4, 4.0)] * 20]
+    alike += [(user, movie, 4.0) for user in range(101, 150) for movie in (3, 4, 4)]
+    data = tables(spark, ratings=[(*row, None) for row in unlike + alike])
+    assert rows_of(estimates.approx_item_cosine(spark, data)) == [(3, 4, pytest.approx(1), 118)]
+
+
+def test_pairs_that_only_sampled_users_rate_are_found(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "BLOCK_SIZE", 30)
+    ratings = [(user, movie, 4.0, None) for user in range(101) for movie in range(40)]
+    found = rows_of(estimates.approx_item_cosine(spark, tables(spark, ratings=ratings)))
+    assert len(found) >= 0.98 * 40 * 39 / 2
+    assert {row[3] for row in found} == {101}
+
+
 def lookalikes(sets):
     active = sorted(user for user, movies in sets.items() if len(movies) >= 20)
     overlaps = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(active, 2)]
