@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.corating import from_both_sides, strong_pair_sums
-from reelkin.operators.joins import lookup_join
+from reelkin.operators.joins import lookup_join, tiled_join
 from reelkin.operators.layout import stack
+from reelkin.operators.pairs import pairs_within
 from reelkin.storage.scratch import discard, materialize, materialize_observing
 
 
@@ -40,55 +41,42 @@ def association_rules(likes: DataFrame, min_support: int) -> DataFrame:
 def frequent_sets(likes: DataFrame, min_support: int) -> DataFrame:
     """Every set of two or more ``movie_ids`` with at least the given ``support``.
 
-    Sets grow one movie at a time from their rarest member. A row holds a set, the movies that
-    could still extend it and the number of users for whom both are the same. Unlike MLlib's
-    ``FPGrowth`` this builds no tree, which one very long basket would make too deep to ship.
+    Sets grow from their rarest movie towards more popular ones (Zaki, 2000). A row says that a
+    user likes the frequent set of a ``prefix`` and one ``last`` movie. Two such rows of one user
+    and prefix make a row of the next size. They are paired in tiles, so no basket is gathered, and
+    the work for a user who likes everything is shared between tasks.
     """
-    growing = _single_movie_sets(materialize(likes), min_support)
-    levels, spent = [], []
+    likes = materialize(likes)
+    first, last = F.struct("fans", "movie_id"), F.struct("also_fans", "also_id")
+    pairs = materialize(frequent_pairs(likes, min_support).where(first < last))
+    levels = [pairs.select(F.array("movie_id", "also_id").alias("movie_ids"), "support")]
+    fans_of_first = tiled_join(likes, pairs.select("movie_id", "also_id", "also_fans"), "movie_id")
+    liked = fans_of_first.join(likes.toDF("user_id", "also_id"), ["user_id", "also_id"], "semi")
+    liked = liked.select("user_id", F.array("movie_id").alias("prefix"), last.alias("last"))
+
+    spent = []
     while True:
-        grown = materialize(
-            growing.select("*", F.posexplode("rest"))
-            .groupBy(
-                F.array_append("movie_ids", F.col("col")).alias("movie_ids"),
-                F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
-            )
-            .agg(F.sum("users").alias("users"))
-        )
-        spent.append(grown)
-        extensible = F.sum(F.when(F.size("rest") > 0, F.col("users"))) >= min_support
+        spent.append(grown := materialize(grow_sets(liked)))
         level, found = materialize_observing(
-            grown.groupBy("movie_ids")
-            .agg(F.sum("users").alias("support"), extensible.alias("extensible"))
+            grown.groupBy("prefix", "last")
+            .agg(F.count("*").alias("support"))
             .where(F.col("support") >= min_support),
-            extensible=F.count_if("extensible"),
+            sets=F.count("*"),
         )
-        levels.append(level)
-        if not found["extensible"]:
+        whole = F.array_append("prefix", F.col("last.also_id")).alias("movie_ids")
+        levels.append(level.select(whole, "support"))
+        # A larger set would have more frequent subsets of this size than were found.
+        if found["sets"] <= len(levels) + 1:
             discard(*spent)
             return stack(levels).select(F.sort_array("movie_ids").alias("movie_ids"), "support")
-        growing = lookup_join(grown, level.where("extensible"), "movie_ids", "semi")
+        liked = lookup_join(grown, level, ["prefix", "last"], "semi")
 
 
-def _single_movie_sets(likes: DataFrame, min_support: int) -> DataFrame:
-    """Each like as a set of one, its ``rest`` being the user's more popular frequent partners."""
-    pairs = materialize(frequent_pairs(likes, min_support))
-    toward_popular = F.struct("fans", "movie_id") < F.struct("also_fans", "also_id")
-    partners = (
-        pairs.where(toward_popular)
-        .groupBy("movie_id")
-        .agg(F.collect_list("also_id").alias("partners"))
-    )
-    # Baskets hold only movies with that support, of which there are at most likes / min_support.
-    baskets = (
-        lookup_join(likes, pairs.select("movie_id").distinct(), "movie_id", "semi")
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("movie_id")).alias("basket"))
-        .where(F.size("basket") > 1)
-        .select("basket", F.explode("basket").alias("movie_id"))
-    )
-    return lookup_join(baskets, partners, "movie_id").select(
-        F.array("movie_id").alias("movie_ids"),
-        F.array_intersect("basket", "partners").alias("rest"),
-        F.lit(1).alias("users"),
+def grow_sets(liked: DataFrame) -> DataFrame:
+    """From each two sets of a user that differ only in ``last``, the set that holds both."""
+    siblings = liked.select(F.struct("user_id", "prefix").alias("family"), "last")
+    return pairs_within(siblings, "family", "last").select(
+        "family.user_id",
+        F.array_append("family.prefix", F.col("a.last.also_id")).alias("prefix"),
+        "b.last",
     )

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelkin.operators import corating, joins, pairs
+from reelkin.operators.itemsets import grow_sets
 from reelkin.operators.joins import lookup_join, tiled_join
 from reelkin.operators.pairs import count_up, pairs_within
 from reelkin.operators.ranking import medians, ranked, running_total
@@ -61,6 +62,15 @@ def test_the_pairs_of_a_large_group_come_once_and_from_many_tasks(spark):
     assert largest_share(paired) < 0.25
 
 
+def test_the_sets_of_one_heavy_user_grow_in_many_tasks(spark):
+    liked = spark.range(1, 301).selectExpr(
+        "7L AS user_id", "array(0L) AS prefix", "struct(9L AS also_fans, id AS also_id) AS last"
+    )
+    grown = grow_sets(liked)
+    assert grown.distinct().count() == 300 * 299 / 2
+    assert largest_share(grown) < 0.25
+
+
 def test_the_copies_of_one_row_are_dealt_out(spark):
     copies = count_up(spark.range(1), F.lit(10_000), "n", deal_out=True)
     assert rows_of(copies, "n") == [(n,) for n in range(1, 10_001)]
