@@ -1,75 +1,119 @@
-"""Betweenness, estimated from random shortest paths (Riondato and Kornaropoulos, 2014)."""
+"""Betweenness, estimated from random shortest paths (Riondato and Kornaropoulos, 2014).
+
+Only a path between *strangers*, two vertices of one component that are not neighbours, passes
+through any vertex. So only such pairs are drawn, however few of all pairs they are.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.graph.adjacency import Adjacency
-from reelkin.operators.graph.edges import neighbor_counts
+from reelkin.operators.graph.components import components
+from reelkin.operators.graph.edges import neighbor_counts, proper
 from reelkin.operators.graph.path_sampling import PathSampler
 from reelkin.operators.graph.traversal import MAX_HOPS
-from reelkin.operators.ranking import ranked
+from reelkin.operators.joins import lookup_join, tiled_join
+from reelkin.operators.layout import stack
+from reelkin.operators.ranking import running_total
 from reelkin.storage.scratch import materialize, materialize_observing
 
 # With 2,000 samples a vertex's standard error is at most 0.011.
 SAMPLES = 2_000
-MOST_SAMPLES = 100_000
-# The relative standard error to aim for in the sum of all estimates.
+# The relative standard error to reach in the sum of all estimates.
 TOTAL_ERROR = 0.035
+# The bounds on how much larger each further sample is than the last.
+LEAST_GROWTH, MOST_GROWTH = 1.5, 32
+# One whole search costs about as much as this many searches for single paths.
+DRAWS_PER_SEARCH = 8
 
 
 def betweenness_estimates(links: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """Each vertex's share of the shortest paths between ordered pairs within ``max_hops``.
 
-    Where few pairs are that close, the first sample finds too few paths and a larger one is
-    drawn. Where hardly any are, whole searches are small, and those from sampled sources are used.
+    The sample grows, without limit, until the sum of all estimates is precise enough. Where few
+    strangers are within reach of each other, some vertices come to be drawn again and again. One
+    search from each of those finds all its strangers instead, which only lessens the error.
     """
     links = materialize(links)
-    has_links = F.col("neighbor_count") > 0
-    degrees, counted = materialize_observing(
-        neighbor_counts(links), vertices=F.count("*"), linked=F.count_if(has_links)
+    degrees = materialize(neighbor_counts(links))
+    strangers = (F.col("component_size") - 1 - F.col("neighbor_count")).alias("strangers")
+    placed = running_total(components(links), F.lit(1), ["vertex"], ["component_id"])
+    vertices, counted = materialize_observing(
+        placed.join(degrees, "vertex").select(
+            "vertex", "component_id", (F.col("running") - 1).alias("place"), strangers
+        ),
+        vertices=F.count("*"),
+        pairs=F.sum(F.col("strangers").cast("double")),
     )
-    vertices, linked = counted["vertices"], counted["linked"]
-    if linked < 3:
+    if not counted["pairs"] or max_hops < 2:
         return degrees.select("vertex", F.lit(0.0).alias("betweenness_estimate"))
-    shuffled = ranked(degrees.where(has_links), [F.xxhash64("vertex"), "vertex"])
 
     # Many searches pass through the same hubs at once.
     with Adjacency.of_links(links, blocks_per_task=256) as graph:
-        sampler, samples = PathSampler(graph, links, degrees, max_hops), SAMPLES
-        paths = sampler.between(_random_ends(shuffled, linked, samples))
-        needed = _samples_needed(paths, samples)
-        if needed > MOST_SAMPLES:
-            paths = sampler.out_of(shuffled.where(F.col("rank") <= SAMPLES))
-            pairs_per_path = max(1, linked / SAMPLES)
-        else:
-            if needed > samples:
-                samples = math.ceil(needed)
-                paths = sampler.between(_random_ends(shuffled, linked, samples))
-            pairs_per_path = linked * (linked - 1) / samples
-
-    inner = F.slice("path", 2, F.size("path") - 2)
-    visits = paths.select(F.explode(inner).alias("vertex")).groupBy("vertex").count()
-    share = F.coalesce("count", F.lit(0)) * (pairs_per_path / (vertices * (vertices - 1)))
+        sampler, rate = PathSampler(graph, degrees, max_hops), SAMPLES / counted["pairs"]
+        is_searched, searched = F.lit(False), []
+        while True:
+            ends = _random_strangers(vertices.where(~is_searched), vertices, links, rate)
+            paths = stack([sampler.between(ends).withColumn("chance", F.lit(rate)), *searched])
+            shortfall = (_relative_error(paths, rate, max_hops) / TOTAL_ERROR) ** 2
+            if shortfall <= 1:
+                break
+            rate *= min(max(1.2 * shortfall, LEAST_GROWTH), MOST_GROWTH)
+            is_searched = F.col("strangers") * rate >= DRAWS_PER_SEARCH
+            searched = [sampler.out_of(vertices.where(is_searched))]
+
+    inner = F.explode(F.slice("path", 2, F.size("path") - 2)).alias("vertex")
+    visits = paths.select(inner, "chance").groupBy("vertex").agg(F.sum(_weight()).alias("paths"))
+    share = F.zeroifnull("paths") / float(counted["vertices"] * (counted["vertices"] - 1))
     return degrees.join(visits, "vertex", "left").select(
         "vertex", F.least(share, F.lit(1.0)).alias("betweenness_estimate")
     )
 
 
-def _random_ends(shuffled: DataFrame, population: int, samples: int) -> DataFrame:
-    """The starts of searches 2n and 2n + 1 are the two different ends of the n-th pair."""
-    pair = F.shiftright("id", 1)
-    first = F.pmod(F.xxhash64(pair, F.lit(0)), F.lit(population))
-    stride = 1 + F.pmod(F.xxhash64(pair, F.lit(1)), F.lit(population - 1))
-    rank = (first + stride * (F.col("id") % 2)) % population + 1
-    searches = shuffled.sparkSession.range(2 * samples)
-    draws = searches.select(F.col("id").alias("search"), rank.alias("rank"))
-    return shuffled.join(draws, "rank").select("search", "vertex")
+def _weight() -> Column:
+    """The number of pairs that a path stands for."""
+    return F.coalesce(1 / F.col("chance"), F.lit(1.0))
 
 
-def _samples_needed(paths: DataFrame, samples: int) -> float:
-    """How many pairs it takes to know the mean number of inner vertices within ``TOTAL_ERROR``."""
+def _relative_error(paths: DataFrame, rate: float, max_hops: int) -> float:
+    """The standard error of the estimated number of inner vertices, as a share of that number."""
     inner = F.size("path") - 2
-    total, squares = paths.agg(F.sum(inner), F.sum(inner * inner)).first()
-    return (samples * squares / total**2 - 1) / TOTAL_ERROR**2 if total else math.inf
+    drawn = F.when(F.isnotnull("chance"), inner * inner)
+    total, squares = paths.agg(F.sum(inner * _weight()), F.zeroifnull(F.sum(drawn))).first()
+    # One long path is added to those drawn, since finding none does not show that there is none.
+    return math.sqrt(squares + (max_hops - 1) ** 2) / rate / total if total else math.inf
+
+
+def _random_strangers(
+    sources: DataFrame, vertices: DataFrame, links: DataFrame, rate: float
+) -> DataFrame:
+    """Draw each source's strangers at ``rate``. Searches 2n and 2n + 1 start at pair n's ends."""
+    count, running = F.col("strangers").cast("decimal(28,0)"), F.col("running")
+    shuffled = running_total(sources.where(count > 0), count, [F.xxhash64("vertex"), "vertex"])
+    first, after = (F.round(edge * rate).cast("bigint") for edge in (running - count, running))
+    nth = F.pmod(F.xxhash64("pair"), F.col("strangers")).alias("nth")
+    draws = materialize(
+        shuffled.where(first < after)
+        .withColumn("pair", F.explode(F.sequence(first, after - 1)))
+        .select("pair", "vertex", "component_id", nth)
+    )
+
+    # A source's n-th stranger stands one place further on for each acquaintance that comes first.
+    chosen = materialize(draws.select("vertex").distinct())
+    known = lookup_join(proper(links), chosen, "vertex", "semi").unionByName(
+        chosen.withColumn("neighbor", F.col("vertex"))
+    )
+    places = lookup_join(known, vertices.selectExpr("vertex AS neighbor", "place"), "neighbor")
+    gaps = running_total(materialize(places), F.lit(1), ["place"], ["vertex"]).select(
+        "vertex", (F.col("place") - F.col("running") + 1).alias("strangers_before")
+    )
+    pairs = (
+        tiled_join(gaps, draws, "vertex")
+        .groupBy(*draws.columns)
+        .agg((F.col("nth") + F.count_if(F.col("strangers_before") <= F.col("nth"))).alias("place"))
+        .join(vertices.withColumnRenamed("vertex", "stranger"), ["component_id", "place"])
+    )
+    ends = pairs.select("pair", F.posexplode(F.array("vertex", "stranger")).alias("end", "vertex"))
+    return materialize(ends.select((2 * F.col("pair") + F.col("end")).alias("search"), "vertex"))

@@ -4,35 +4,27 @@ Each vertex that a ``search`` reaches keeps the number of shortest ``paths`` to
 drawn evenly from them, so no backward pass is needed.
 """
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.graph.adjacency import Adjacency
-from reelkin.operators.graph.components import components
+from reelkin.operators.joins import lookup_join
 from reelkin.operators.layout import stack
 from reelkin.storage.scratch import discard, materialize, materialize_observing, read_together
 
-# Finding the components costs about as much as following every link this often, plus this many.
-COMPONENT_PASSES, COMPONENT_OVERHEAD = 3, 5_000_000
-
 
 class PathSampler:
-    """Draws paths of at most ``max_hops``, given a graph with its ``links`` and ``degrees``."""
+    """Draws paths of at most ``max_hops``, given a graph and its ``degrees``."""
 
-    def __init__(self, graph: Adjacency, links: DataFrame, degrees: DataFrame, max_hops: int):
+    def __init__(self, graph: Adjacency, degrees: DataFrame, max_hops: int):
         self._graph = graph
-        self._links = links
         self._degrees = degrees
         self._max_hops = max_hops
 
     def between(self, ends: DataFrame) -> DataFrame:
         """One ``path`` for each pair that has any. Searches 2n and 2n + 1 start at pair n's ends.
 
-        Always growing the cheaper of the two touches a small part of a well-connected graph. But
-        ends in two large components would search one of them whole, so once the searches become
-        costly, such pairs are told apart and stopped.
+        Always growing the cheaper of the two touches a small part of a well-connected graph.
         """
         state, verdicts = materialize(_start(ends)), []
         for hops in range(self._max_hops + 1):
@@ -44,10 +36,7 @@ class PathSampler:
             if not ahead["cost"] or hops == self._max_hops:
                 break
             growers = verdict.select("pair", "grower").dropna()
-            if ahead["cost"] > COMPONENT_PASSES * self._graph.edge_count + COMPONENT_OVERHEAD:
-                growers = materialize(growers.join(self._connected_pairs(ends), "pair", "semi"))
-            # There is at most one grower per pair of ends, whatever the size of the graph.
-            unfinished = state.withColumn("pair", _pair()).join(F.broadcast(growers), "pair")
+            unfinished = lookup_join(state.withColumn("pair", _pair()), growers, "pair")
             previous = state
             state = materialize(self._advance(unfinished, F.col("search") == F.col("grower")))
             discard(previous)
@@ -84,14 +73,6 @@ class PathSampler:
         passed = frontier.select("search", "vertex", F.lit(False).alias("is_frontier"))
         return stack([reached, passed, state.where(~grows).select(*columns, "is_frontier")])
 
-    @cached_property
-    def _components(self) -> DataFrame:
-        return materialize(components(self._links))
-
-    def _connected_pairs(self, ends: DataFrame) -> DataFrame:
-        placed = self._components.join(ends, "vertex").groupBy(_pair(), "component_id")
-        return placed.count().where(F.col("count") == 2)
-
 
 def _pair() -> Column:
     return F.shiftright("search", 1).alias("pair")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.graph.betweenness import betweenness_estimates
 from reelkin.operators.graph.centrality import pagerank_scores
-from reelkin.operators.graph.cohesion import coreness, shared_neighbors, triangle_counts
+from reelkin.operators.graph.cohesion import shared_neighbors, triangle_counts
 from reelkin.operators.graph.components import communities, components
+from reelkin.operators.graph.cores import coreness
 from reelkin.operators.graph.edges import best_connected, neighbor_counts, undirected
 from reelkin.operators.ranking import top_k_per_group
 from reelkin.plans.paths import START

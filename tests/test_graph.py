@@ -5,18 +5,22 @@ from unittest.mock import Mock
 
 import pytest
 
-from reelkin.operators.graph import adjacency, path_sampling
+from reelkin.operators.graph import adjacency, cores
 from reelkin.operators.graph.adjacency import Adjacency
-from reelkin.operators.graph.edges import neighbor_counts, undirected
 from reelkin.plans import degrees, paths, structure
 from reelkin.sources.graph_text import adjacency_lists
 from reelkin.sources.lines import read_lines
 from reelkin.storage.output import BadInputError, Output
 from tests import brute_force
-from tests.support import largest_share, rows_of, stored_rows, tables
+from tests.support import counted_jobs, largest_share, rows_of, stored_rows, tables
 
 SMALL = ["1 2 3", "2 1 4", "3 1 4", "3 4", "4 5", "6"]
 CHAIN = [f"{vertex} {vertex + 1}" for vertex in range(11)]
+SPARSE_IN_PATHS = {
+    "islands": [*CHAIN[:4], *(f"{vertex} {vertex + 1}" for vertex in range(10, 40_010, 2))],
+    "nearly complete": [f"{a} {b}" for a in range(120) for b in range(a) if a + b > 1],
+    "long chain": [f"{vertex} {vertex + 1}" for vertex in range(2_000)],
+}
 
 
 def stored_graph(folder):
@@ -111,6 +115,23 @@ def test_core_numbers(spark, any_data):
     assert rows_of(structure.core_numbers(spark, any_data)) == expected
 
 
+@pytest.mark.parametrize("width", [1, pytest.param(2, marks=pytest.mark.thorough)])
+def test_core_numbers_of_a_long_chain_take_few_rounds(spark, monkeypatch, width):
+    monkeypatch.setattr(cores, "_store", Mock(wraps=cores._store))
+    lines = [f"{vertex} {vertex + width} {vertex - vertex % width}" for vertex in range(3_000)]
+    lines += [f"{5_000 + vertex} {5_000 + (vertex + 1) % 50}" for vertex in range(50)] + ["0 5000"]
+    expected = brute_force.core_numbers(brute_force.undirected(brute_force.graph_of(lines)))
+    found = structure.core_numbers(spark, tables(spark, graph_lines=lines))
+    assert dict(rows_of(found, "vertex", "core")) == expected
+    assert cores._store.call_count < 24
+
+
+def test_separation_takes_few_jobs(spark, tiny_data):
+    with counted_jobs(spark) as jobs:
+        assert paths.degrees_of_separation(spark, tiny_data).first().hops > 2
+    assert len(jobs) <= 23
+
+
 def test_separation_profile(spark, any_data):
     graph = stored_graph(any_data)
     lengths = [d for start in graph for d in brute_force.distances(graph, start).values()]
@@ -139,17 +160,11 @@ def test_betweenness_where_few_pairs_are_connected(spark, island_size):
     assert_betweenness_is_close(estimates, brute_force.undirected(brute_force.graph_of(lines)))
 
 
-def test_searches_between_components_are_stopped(spark, monkeypatch):
-    monkeypatch.setattr(path_sampling, "COMPONENT_PASSES", 0)
-    monkeypatch.setattr(path_sampling, "COMPONENT_OVERHEAD", 0)
-    lines = tables(spark, graph_lines=[*CHAIN[:5], *CHAIN[6:]])["graph_lines"]
-    links = undirected(adjacency_lists(lines))
-    ends = spark.createDataFrame(enumerate([0, 11, 1, 2]), "search bigint, vertex bigint")
-    with Adjacency.of_links(links) as graph:
-        monkeypatch.setattr(graph, "send", Mock(wraps=graph.send))
-        found = path_sampling.PathSampler(graph, links, neighbor_counts(links), 10).between(ends)
-    assert rows_of(found, "pair", "path") == [(1, [1, 2])]
-    assert graph.send.call_count == 1
+@pytest.mark.parametrize("shape", SPARSE_IN_PATHS)
+def test_betweenness_where_hardly_any_pair_has_a_vertex_between(spark, shape):
+    lines = SPARSE_IN_PATHS[shape]
+    estimates = structure.approx_betweenness(spark, tables(spark, graph_lines=lines))
+    assert_betweenness_is_close(estimates, brute_force.undirected(brute_force.graph_of(lines)))
 
 
 def test_a_hub_with_half_of_all_edges_is_shared_between_tasks(spark, monkeypatch):
