@@ -117,3 +117,26 @@ STATEMENTS = {
 def test_job_returns_what_its_sql_states(spark, any_data, empty_data, job):
     rows = assert_matches_sql(job(spark, any_data), STATEMENTS[job], any_data)
     assert rows > 0 or any_data == empty_data
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "job",
+    [
+        recommendations.top_similar_all_items,
+        paths.degrees_of_separation,
+        ingest.scan_with_header,
+        ratings.stream_latest_ratings,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_the_plans_for_large_tables_give_the_same_rows(spark, awkward_data, job):
+    assert assert_matches_sql(job(spark, awkward_data), STATEMENTS[job], awkward_data) > 0
+
+
+def test_sorted_results_arrive_in_order(spark, awkward_data):
+    totals = purchases.customers_by_spend(spark, awkward_data).collect()
+    assert totals == sorted(totals, key=lambda row: (-row.total, row.customer_id))
+    counts = rating_reports.sorted_rating_text_counts(spark, awkward_data).collect()
+    texts = [row.rating for row in counts]
+    assert texts == sorted(texts) and texts.index("10") < texts.index("2.0")

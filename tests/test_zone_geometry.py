@@ -115,3 +115,8 @@ def test_a_corner_touches_but_a_hole_or_a_shared_box_does_not(spark, framed):
 
 def test_a_point_in_a_hole_is_in_no_zone(spark, framed):
     assert rows_of(points_in_zones(spark, framed)) == [(5, 1, "z1"), (6, None, None)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_plan_for_large_tables_places_the_same_points(spark, awkward_data):
+    test_points_fall_in_the_zones_that_cover_them(spark, awkward_data)
