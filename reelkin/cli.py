@@ -5,6 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,11 +72,11 @@ SWITCHES = {
 }
 
 
-def jobs() -> list[Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> list[Job]:
     """The public functions of the job modules that take a session and return a DataFrame."""
     return [
         function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -85,11 +86,11 @@ def jobs() -> list[Job]:
     ]
 
 
-def build_parser() -> ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> ArgumentParser:
+    """The parser for all jobs of the modules."""
     parser = ArgumentParser(prog="reelkin", description="Run one of the Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in jobs():
+    for job in jobs(modules):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -118,9 +119,9 @@ def run(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return job(spark, **options)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run a job, print its reports and the head of its result, and return the exit status."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(stream=sys.stdout, format="%(message)s")
     logging.getLogger("reelkin").setLevel(logging.INFO)
     spark = build_session(f"reelkin {arguments.job.__name__}")

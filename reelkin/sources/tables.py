@@ -30,9 +30,9 @@ SCHEMAS = {
 
 
 def load(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    """The input table of that name."""
-    if isinstance(data, Mapping):
-        return data[name]
+    """The input table of that name, with its declared columns if it has any."""
+    if isinstance(data, Mapping) or name not in SCHEMAS:
+        return load_as_stored(spark, data, name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data}/{name}.parquet")
 
 
