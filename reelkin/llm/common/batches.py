@@ -57,4 +57,4 @@ def per_chunk(
 
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """An Arrow array of structs from one array per field."""
-    return pa.StructArray.from_arrays(list(map(pa.array, fields.values())), names=list(fields))
+    return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

@@ -2,12 +2,12 @@
 
 from collections.abc import Iterator
 from enum import IntEnum
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
 from reelkin.llm.common import characters
+from reelkin.llm.common.hashing import mix, word_hashes
 from reelkin.llm.common.ragged import Ragged, bounds_of
 
 # The longest entity, in tokens. A token is a run of letters and digits, or any other character.
@@ -18,7 +18,6 @@ FEATURES = 14 + CUE_WORDS
 # Texts in later scripts often have no blanks, so a change of script ends a token too.
 _LAST_LATIN = 0x24F
 _MARKS = "@.-_+():/"
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Gap(IntEnum):
@@ -71,7 +70,7 @@ class Tokens:
             Form.SYMBOL,
         )
         self.shape = self.form + 256 * np.minimum(spelled.lengths, 40) * (self.digits > 0)
-        self.word = _word_hashes(spelled)
+        self.word = word_hashes(spelled)
         self.first = code[at]
         numerals = spelled.where(is_digit[is_visible])
         self.numerals = Ragged(numerals.values.astype(np.int64) - ord("0"), numerals.bounds)
@@ -106,7 +105,7 @@ class Segments:
 
         reach = np.minimum(np.arange(len(tokens)) + MAX_TOKENS, len(tokens))
         first = np.flatnonzero(self._triggers[reach] > self._triggers[:-1])
-        shape, form, marks = _mix(tokens.shape[first]), _mix(tokens.form[first]), self._marks[first]
+        shape, form, marks = mix(tokens.shape[first]), mix(tokens.form[first]), self._marks[first]
         for length in range(1, MAX_TOKENS + 1):
             ready = self._triggers[first + length] > self._triggers[first]
             if ready.any():
@@ -115,8 +114,8 @@ class Segments:
             grows = can_join[first + length]
             first = first[grows]
             added, gap = first + length, tokens.gap[first + length]
-            shape = _mix(shape[grows], gap, tokens.shape[added])
-            form = _mix(form[grows], gap, tokens.form[added])
+            shape = mix(shape[grows], gap, tokens.shape[added])
+            form = mix(form[grows], gap, tokens.form[added])
             marks = marks[grows] | self._marks[added] | gap
 
     def _features(
@@ -157,27 +156,11 @@ class Segments:
             (*left, *neighbour(first - 2, first - 1)),
             (*right, *neighbour(after + 1, after + 1)),
         ]
-        keys = [_mix(*parts, salt=salt) for salt, parts in enumerate(features, 1)]
-        cues = [_mix(nearby(tokens.word, first - back, 0)) for back in range(1, CUE_WORDS + 1)]
+        keys = [mix(*parts, salt=salt) for salt, parts in enumerate(features, 1)]
+        cues = [mix(nearby(tokens.word, first - back, 0)) for back in range(1, CUE_WORDS + 1)]
         return np.column_stack([*keys, *cues])
 
 
-def _mix(*parts: np.ndarray, salt: int = 0) -> np.ndarray:
-    """A 64-bit hash of several integers."""
-
-    def absorb(state: np.ndarray, part: np.ndarray) -> np.ndarray:
-        state = (state ^ part.astype(np.uint64)) * _MULTIPLIER
-        return state ^ (state >> np.uint64(29))
-
-    return reduce(absorb, parts, np.uint64(salt + 1 << 48))
-
-
-def _word_hashes(spelled: Ragged) -> np.ndarray:
-    """A hash of each token that ignores the case of Latin letters."""
-    position = np.arange(len(spelled.values)) - np.repeat(spelled.bounds[:-1], spelled.lengths)
-    return spelled.sums(_mix(position << 21 | spelled.values | 0x20), np.uint64)
-
-
 def _exceeds_a_byte(numerals: Ragged) -> np.ndarray:
     """Whether each token has more than three digits, or three that make more than 255."""
     padded, start = np.append(numerals.values, [0, 0, 0]), numerals.bounds[:-1]

@@ -1,65 +1,77 @@
 """A quality classifier learned from trusted documents and unlabelled web text, with no negatives.
 
-The unlabelled text is a mixture of good and bad documents. The share of good ones is estimated
-first (best-bin estimation; Garg et al., 2021). The loss on the bad ones then follows from the loss
-on the mixture less that share of the loss on the trusted ones, and is kept from going below zero
-(the non-negative risk of Kiryo et al., 2017).
+It looks at a text's form, as the statistics by which it leaves the trusted documents' range, and at
+its vocabulary, as the words that are tellingly more or less common among the trusted ones.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm import text_statistics
 from reelkin.llm.common.batches import as_column, per_chunk, whole_text
+from reelkin.llm.unlabelled_learning import estimate_prior, minimise_risk, probabilities
 from reelkin.operators.joins import lookup_join
-from reelkin.storage.scratch import materialize
+from reelkin.operators.matrices import matrix_of
+from reelkin.storage.scratch import materialize_observing
 
 SAMPLE_SIZE = 10_000
-STEPS, LEARNING_RATE, WEIGHT_DECAY = 400, 0.1, 1e-3
+# A word is telling if its shares of the two samples lie this many standard errors apart.
+TELLING_WORDS, STANDARD_ERRORS = 256, 5.0
 # Keeps a statistic that hardly varies among the trusted documents from magnifying noise.
 SMALLEST_SPREAD = 0.02
-# The chance that the sampling error of the prior exceeds the allowance made for it.
-DOUBT = 0.1
+
+_ROLES = ("trusted", "unlabelled")
 
 
 @dataclass(frozen=True)
-class Deviations:
-    """Features that say how far each statistic lies above or below the trusted documents' range."""
+class Features:
+    """The usual range of each statistic among the trusted documents, and the telling words."""
 
     low: np.ndarray
     high: np.ndarray
+    words: list[int]
 
-    @classmethod
-    def around(cls, trusted: np.ndarray) -> "Deviations":
-        """The range that holds the middle nine tenths of each statistic."""
-        return cls(*np.quantile(trusted, [0.05, 0.95], axis=0))
+    @property
+    def ceilings(self) -> np.ndarray:
+        """Leaving the usual range may lower a score but never raise it."""
+        return np.repeat([np.inf, 0, np.inf], [1, 2 * len(self.low), len(self.words)])
 
-    def of(self, statistics: np.ndarray) -> np.ndarray:
-        """A constant, and two damped distances for each statistic."""
+    def of(self, profiles: pa.StructArray) -> np.ndarray:
+        """A constant, each statistic's damped distance above and below its range, and the words."""
+        statistics, words = matrix_of(profiles.field("statistics")), profiles.field("words")
         spread = np.maximum(self.high - self.low, SMALLEST_SPREAD)
         beyond = np.hstack([(statistics - self.high) / spread, (self.low - statistics) / spread])
-        return np.column_stack([np.ones(len(beyond)), np.log1p(np.maximum(beyond, 0))])
+
+        # The last column takes all other words.
+        present = np.zeros((len(profiles), len(self.words) + 1), bool)
+        column = pc.index_in(words.flatten(), pa.array(self.words, pa.int32())).fill_null(-1)
+        present[pc.list_parent_indices(words).to_numpy(), column.to_numpy()] = True
+        parts = [np.ones((len(profiles), 1)), np.log1p(np.maximum(beyond, 0)), present[:, :-1]]
+        return np.hstack(parts, dtype=np.float32)
 
 
 @dataclass(frozen=True)
 class QualityModel:
     """A logistic model, and the estimated share of good documents in the unlabelled text."""
 
-    features: Deviations
+    features: Features
     weights: np.ndarray
     prior: float
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is good."""
-        statistics = text_statistics.measure(texts)
-        has_words = statistics[:, text_statistics.NAMES.index("log_words")] > 0
-        margin = (self.features.of(statistics) * self.weights).sum(axis=1)
-        return pa.array(_sigmoid(margin) * has_words)
+        profiles = text_statistics.profile(texts)
+        has_words = pc.list_value_length(profiles.field("words")).to_numpy() > 0
+        return pa.array(self.probabilities(profiles) * has_words)
+
+    def probabilities(self, profiles: pa.StructArray) -> np.ndarray:
+        """The probability that each profile is that of a good text."""
+        return probabilities(self.features.of(profiles), self.weights)
 
 
 def fit_quality_model(
@@ -72,68 +84,41 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents named in the one column of ``trusted_ids``, against all of them.
 
-    The fit uses the statistics of at most ``sample_size`` trusted and as many unlabelled
-    documents, drawn by hash from the whole table. ``prior`` is estimated unless given. Null,
-    repeated and unknown trusted ids are ignored. With no trusted document nothing can be
-    learned, and the model scores every text with words 0.5.
+    The fit uses the features of at most ``sample_size`` trusted and as many unlabelled documents,
+    drawn by hash from the whole table. ``prior`` is estimated unless given. Null, repeated and
+    unknown trusted ids are ignored. With no trusted document nothing can be learned, and the model
+    scores every text with words 0.5.
     """
     corpus = documents.select(as_column(doc_id).alias("id"), as_column(text).alias("text"))
-    named = trusted_ids.select(trusted_ids[0].cast(corpus.schema["id"].dataType).alias("id"))
-    present = lookup_join(corpus.select("id"), named.distinct(), "id", "semi").distinct()
-    chosen = present.orderBy(F.xxhash64(F.lit("trusted"), "id")).limit(sample_size)
-
-    draw = F.xxhash64(F.lit("unlabelled"), "id", "text")
-    share = sample_size / max(corpus.count(), 1)
-    marked = corpus.join(F.broadcast(chosen.withColumn("trusted", F.lit(True))), "id", "left")
-    roles = F.array(
-        F.when(F.col("trusted"), "trusted"),
-        F.when(F.pmod(draw, F.lit(1 << 53)) < share * (1 << 53), "unlabelled"),
+    sample = _sample(corpus, trusted_ids, sample_size)
+    profile = per_chunk(sample, text_statistics.profile, text_statistics.TYPE, whole_text("text"))
+    profiled, sizes = materialize_observing(
+        sample.select("draw", *_ROLES, profile.alias("profile")),
+        **{role: F.count_if(role) for role in _ROLES},
     )
-    sample = marked.select("text", draw.alias("draw"), F.array_compact(roles).alias("roles"))
-    trusted, unlabelled = _statistics_by_role(sample.where(F.size("roles") > 0), sample_size)
-    return fit_to_statistics(trusted, unlabelled, prior)
-
-
-def fit_to_statistics(
-    trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None = None
+    if not all(sizes.values()):
+        features = Features(*np.zeros((2, len(text_statistics.NAMES))), words=[])
+        return QualityModel(features, np.zeros(len(features.ceilings)), 0.5)
+
+    # Words are learned only as far as the statistics leave the two samples different.
+    draws, profiles = _collect(profiled, sample_size, words=[])
+    by_form = fit_to_profiles(*profiles, [], prior)
+    passing = [own[by_form.probabilities(rows) >= 0.5] for own, rows in zip(draws, profiles)]
+    words = _telling_words(profiled, *passing)
+    if not words:
+        return by_form
+    return fit_to_profiles(*_collect(profiled, sample_size, words)[1], words, prior)
+
+
+def fit_to_profiles(
+    trusted: pa.Array, unlabelled: pa.Array, words: list[int], prior: float | None = None
 ) -> QualityModel:
-    """Minimise the non-negative risk, given one row of statistics per document."""
-    if not len(trusted) or not len(unlabelled):
-        features = Deviations.around(np.zeros((1, trusted.shape[1])))
-        return QualityModel(features, np.zeros(features.of(trusted).shape[1]), 0.5)
-
-    features = Deviations.around(trusted)
+    """Fit the model to both samples. A usual range is that of nine in ten trusted documents."""
+    usual = np.quantile(matrix_of(trusted.field("statistics")), [0.05, 0.95], axis=0)
+    features = Features(*usual, words)
     good, mixed = features.of(trusted), features.of(unlabelled)
-    prior = estimate_prior(good, mixed) if prior is None else prior
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        _, good_as_good = _logistic_loss(good, weights, +1)
-        good_loss, good_as_bad = _logistic_loss(good, weights, -1)
-        mixed_loss, mixed_as_bad = _logistic_loss(mixed, weights, -1)
-        bad_as_bad = mixed_as_bad - prior * good_as_bad
-        # A loss below zero means that the model has begun to fit noise, so that step is undone.
-        if mixed_loss < prior * good_loss:
-            return prior * good_as_good - bad_as_bad
-        return prior * good_as_good + bad_as_bad
-
-    return QualityModel(features, _descend(gradient, good.shape[1]), prior)
-
-
-def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """The share of good documents in the mixture, from the features of both samples.
-
-    Above some score of a model that tells the two samples apart, the mixture holds only good
-    documents. Its share above that score, over that of the trusted sample, is then the prior.
-    The score is chosen where this ratio plus its sampling error is least. Each half of the
-    samples is scored by a model fitted to the other, which keeps chance differences out of it.
-    """
-    if min(len(good), len(mixed)) < 2:
-        return 1.0
-    halves = [(good[start::2], mixed[start::2]) for start in (0, 1)]
-    estimates = [
-        _best_bin(_separate(*fitted), *scored) for fitted, scored in (halves, halves[::-1])
-    ]
-    return float(np.clip(np.mean(estimates), 0.01, 1))
+    prior = estimate_prior(good, mixed, features.ceilings) if prior is None else prior
+    return QualityModel(features, minimise_risk(good, mixed, prior, features.ceilings), prior)
 
 
 def score_quality(
@@ -148,58 +133,40 @@ def score_quality(
     return documents.withColumn(output, scored)
 
 
-def _statistics_by_role(sample: DataFrame, most: int) -> list[np.ndarray]:
-    """The statistics of up to ``most`` trusted and as many unlabelled documents, in one pass."""
-    statistics = per_chunk(sample, _measured, "array<double>", whole_text("text"))
-    measured = materialize(sample.select("draw", "roles", statistics.alias("statistics")))
-    matrices = []
-    for role in ("trusted", "unlabelled"):
-        rows = measured.where(F.array_contains("roles", role)).orderBy("draw").limit(most)
-        values = rows.select("statistics").toArrow()["statistics"].combine_chunks().flatten()
-        matrices.append(values.to_numpy().reshape(-1, len(text_statistics.NAMES)))
-    return matrices
-
-
-def _measured(texts: pa.Array) -> pa.Array:
-    return pa.array(list(text_statistics.measure(texts)), pa.list_(pa.float64()))
-
-
-def _separate(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-    """The weights of a model that tells the trusted sample from the mixture."""
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        return _logistic_loss(good, weights, +1)[1] + _logistic_loss(mixed, weights, -1)[1]
-
-    return _descend(gradient, good.shape[1])
-
-
-def _best_bin(weights: np.ndarray, good: np.ndarray, mixed: np.ndarray) -> float:
-    good_scores, mixed_scores = (np.sort((rows * weights).sum(axis=1)) for rows in (good, mixed))
-    good_above = 1 - np.searchsorted(good_scores, good_scores) / len(good)
-    mixed_above = 1 - np.searchsorted(mixed_scores, good_scores) / len(mixed)
-    error = sum(np.sqrt(np.log(4 / DOUBT) / (2 * len(sample))) for sample in (good, mixed))
-    best = np.argmin((mixed_above + error) / good_above)
-    return mixed_above[best] / good_above[best]
-
+def _sample(corpus: DataFrame, trusted_ids: DataFrame, size: int) -> DataFrame:
+    """About ``size`` texts in each role, with a random ``draw`` to order them by."""
+    named = trusted_ids.select(trusted_ids[0].cast(corpus.schema["id"].dataType).alias("id"))
+    present = lookup_join(corpus.select("id"), named.distinct(), "id", "semi").distinct()
+    chosen = present.orderBy(F.xxhash64(F.lit("trusted"), "id")).limit(size)
+    marked = corpus.join(F.broadcast(chosen.withColumn("trusted", F.lit(True))), "id", "left")
 
-def _logistic_loss(rows: np.ndarray, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
-    """The mean loss of calling all rows ``label`` (+1 or -1), and its gradient."""
-    margin = label * (rows @ weights)
-    return np.logaddexp(0, -margin).mean(), -label * _sigmoid(-margin) @ rows / len(rows)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("unlabelled"), "id", "text"), 11) / 2.0**53
+    is_drawn = (draw < size / max(corpus.count(), 1)).alias("unlabelled")
+    roles = marked.select("text", draw.alias("draw"), "trusted", is_drawn)
+    return roles.where(F.col("trusted") | F.col("unlabelled"))
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Adam with a falling rate. Leaving the trusted range may lower a score but never raise it."""
-    weights, mean, square = np.zeros((3, size))
-    for step in range(1, STEPS + 1):
-        slope = gradient(weights)
-        slope[1:] += WEIGHT_DECAY * weights[1:]
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights -= LEARNING_RATE * (1 - step / STEPS) * move
-        weights[1:] = np.minimum(weights[1:], 0)
-    return weights
+def _collect(profiled: DataFrame, most: int, words: list[int]) -> tuple[list, list]:
+    """For each role, the draws and profiles of up to ``most`` documents, with only ``words``."""
+    chosen = F.array_intersect("profile.words", F.lit(np.array(words, np.int32)))
+    brief = profiled.withColumn("profile", F.col("profile").withField("words", chosen))
+    tables = [brief.where(role).orderBy("draw").limit(most).toArrow() for role in _ROLES]
+    return [t["draw"].to_numpy() for t in tables], [t["profile"].combine_chunks() for t in tables]
 
 
-def _sigmoid(margin: np.ndarray) -> np.ndarray:
-    return 0.5 * (1 + np.tanh(margin / 2))
+def _telling_words(profiled: DataFrame, trusted: np.ndarray, unlabelled: np.ndarray) -> list[int]:
+    """The words whose shares differ beyond chance between the documents with two sets of draws."""
+    if not len(trusted) or not len(unlabelled):
+        return []
+    sizes = [len(trusted), len(unlabelled)]
+    roles = {"draw": np.hstack([trusted, unlabelled]), "good": np.repeat([True, False], sizes)}
+    wanted = F.broadcast(profiled.sparkSession.createDataFrame(pa.table(roles)))
+    vocabularies = profiled.select("draw", "profile.words").dropDuplicates(["draw"])
+
+    good, mixed = F.count_if("good"), F.count_if(~F.col("good"))
+    pooled = (good + mixed + 1) / (sum(sizes) + 2)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / sizes[0] + 1 / sizes[1]))
+    distance = (F.abs(good / sizes[0] - mixed / sizes[1]) / error).alias("distance")
+    words = vocabularies.join(wanted, "draw").select("good", F.explode("words").alias("word"))
+    telling = words.groupBy("word").agg(distance).where(F.col("distance") >= STANDARD_ERRORS)
+    return [row.word for row in telling.orderBy(F.desc("distance"), "word").take(TELLING_WORDS)]

@@ -6,7 +6,10 @@ import numpy as np
 import pyarrow as pa
 
 from reelkin.llm.common import characters
+from reelkin.llm.common.batches import struct_of
+from reelkin.llm.common.hashing import mix, word_hashes
 from reelkin.llm.common.ragged import Ragged
+from reelkin.operators.matrices import lists_of
 
 CHARACTER_KINDS = ("symbols", "letters", "capitals", "digits", "spaces", "breaks", "punctuation")
 NAMES = (
@@ -22,23 +25,27 @@ NAMES = (
     "repeated_word_pairs",
     "repeated_lines",
 )
-SHORT_WORD = 3
+TYPE = "statistics array<double>, words array<int>"
+SHORT_WORD, HASH_BITS = 3, 31
 _PUNCTUATION = ".,;:?'\"()-’“”«»¿。，、"
 
 
-def measure(texts: pa.Array) -> np.ndarray:
-    """One row per text with the statistics in ``NAMES``, all 0 for an empty text."""
+def profile(texts: pa.Array) -> pa.StructArray:
+    """Each text's ``statistics`` as in ``NAMES``, and the hashes of its distinct ``words``."""
     points = characters.code_points(texts)
     kinds = _kind_table().take(points.values)
     shares = [
         _share(points.sums(kinds == kind), points.lengths) for kind in range(len(CHARACTER_KINDS))
     ]
-    return np.column_stack([*shares, *_word_statistics(points), _repeated_lines(points)])
+    spelled, bounds = points.runs(~characters.is_ascii_space(points.values))
+    words = Ragged(_hashed(spelled), bounds)
+    vocabulary, uses = _tally(words)
+    columns = [*shares, *_word_statistics(spelled, words, uses), _repeated_lines(points)]
+    hashes = pa.ListArray.from_arrays(uses.bounds.astype(np.int32), vocabulary.astype(np.int32))
+    return struct_of(statistics=lists_of(np.column_stack(columns)), words=hashes)
 
 
-def _word_statistics(points: Ragged) -> list[np.ndarray]:
-    spelled, bounds = points.runs(~characters.is_ascii_space(points.values))
-    words = Ragged(_numbered(spelled), bounds)
+def _word_statistics(spelled: Ragged, words: Ragged, uses: Ragged) -> list[np.ndarray]:
     count, length = words.lengths, spelled.lengths
     mean_length = _share(words.sums(length), count)
     variance = np.maximum(_share(words.sums(length**2), count) - mean_length**2, 0)
@@ -46,8 +53,7 @@ def _word_statistics(points: Ragged) -> list[np.ndarray]:
 
     previous = np.roll(words.values, 1)
     previous[words.firsts] = -1
-    pairs = Ragged((previous + 1) * (words.values.max(initial=0) + 1) + words.values, bounds)
-    uses = _uses(words)
+    _, pair_uses = _tally(Ragged(_shortened(mix(previous, words.values)), words.bounds))
     return [
         np.log1p(count),
         np.log1p(mean_length),
@@ -57,26 +63,32 @@ def _word_statistics(points: Ragged) -> list[np.ndarray]:
         _share(uses.lengths, count),
         _share(uses.sums(uses.values * (uses.values - 1)), count * (count - 1)),
         _share(words.sums(words.values == previous), count),
-        _share(count - _uses(pairs).lengths, count),
+        _share(count - pair_uses.lengths, count),
     ]
 
 
 def _repeated_lines(points: Ragged) -> np.ndarray:
     spelled, bounds = points.runs(points.values != ord("\n"))
-    lines = Ragged(_numbered(spelled), bounds)
-    return _share(lines.lengths - _uses(lines).lengths, lines.lengths)
+    lines = Ragged(spelled.to_binary().dictionary_encode().indices.to_numpy(), bounds)
+    return _share(lines.lengths - _tally(lines)[1].lengths, lines.lengths)
+
+
+def _hashed(spelled: Ragged) -> np.ndarray:
+    """A hash of each word, computed once for each spelling."""
+    encoded = spelled.to_binary().dictionary_encode()
+    distinct = Ragged.from_binary(encoded.dictionary, spelled.values.dtype)
+    return _shortened(word_hashes(distinct))[encoded.indices.to_numpy()]
 
 
-def _numbered(spelled: Ragged) -> np.ndarray:
-    """A number for each row, the same for equal rows."""
-    return spelled.to_binary().dictionary_encode().indices.to_numpy().astype(np.int64)
+def _shortened(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int64)
 
 
-def _uses(items: Ragged) -> Ragged:
-    """How often each row holds each of its distinct values."""
-    stride = items.values.max(initial=0) + 1
-    keys, counts = np.unique(items.owners * stride + items.values, return_counts=True)
-    return Ragged(counts, np.searchsorted(keys, np.arange(len(items) + 1) * stride))
+def _tally(items: Ragged) -> tuple[np.ndarray, Ragged]:
+    """The distinct values of each row, and how often the row holds each."""
+    keys, counts = np.unique(items.owners << HASH_BITS | items.values, return_counts=True)
+    bounds = np.searchsorted(keys, np.arange(len(items) + 1) << HASH_BITS)
+    return keys & ((1 << HASH_BITS) - 1), Ragged(counts, bounds)
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

@@ -1,24 +1,27 @@
 """The positive-unlabelled quality classifier and the statistics that it learns from."""
 
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from reelkin.llm import jobs, quality, text_statistics
-from reelkin.llm.quality import fit_quality_model, fit_to_statistics, score_quality
+from reelkin.llm.quality import fit_quality_model, fit_to_profiles, score_quality
+from reelkin.llm.text_statistics import profile
+from reelkin.llm.unlabelled_learning import minimise_risk, probabilities
 from tests.llm.samples import ODD_TEXTS, documents, junk, prose
 from tests.support import rows_of, stored_rows
 
 
 def measured(texts):
-    return text_statistics.measure(pa.array(texts))
+    return np.array(profile(pa.array(texts)).field("statistics").to_pylist())
 
 
 def test_statistics_of_a_known_text():
-    found = dict(zip(text_statistics.NAMES, measured(["", "Go go go 42\nGo go go 42"])[1]))
-    assert found["capitals"] == pytest.approx(2 / 23)
+    found = dict(zip(text_statistics.NAMES, measured(["", "We go GO 42\nWe go GO 42"])[1]))
+    assert found["capitals"] == pytest.approx(6 / 23)
     assert found["log_words"] == pytest.approx(np.log(9))
     assert found["short_words"] == 6 / 8
     assert found["words_without_letters"] == found["stuttered_words"] == 2 / 8
@@ -36,13 +39,33 @@ def test_statistics_do_not_depend_on_the_neighbouring_texts():
 def test_the_prior_is_estimated_and_junk_found_without_negative_labels(draw, share):
     def sample(size, good):
         writers = [prose if number < good * size else junk for number in range(size)]
-        return [write(draw, draw.randint(40, 300)) for write in writers]
+        return pa.array([write(draw, draw.randint(40, 300)) for write in writers])
 
-    model = fit_to_statistics(measured(sample(500, 1)), measured(sample(1000, share)))
+    model = fit_to_profiles(profile(sample(500, 1)), profile(sample(1000, share)), words=[])
     assert model.prior == pytest.approx(share, abs=0.08)
-    assert np.mean(model.score(pa.array(sample(200, 1))).to_numpy() >= 0.3) >= 0.97
+    assert np.mean(model.score(sample(200, 1)).to_numpy() >= 0.3) >= 0.97
     if share < 1:
-        assert np.mean(model.score(pa.array(sample(200, 0))).to_numpy() < 0.3) >= 0.97
+        assert np.mean(model.score(sample(200, 0)).to_numpy() < 0.3) >= 0.97
+
+
+def test_junk_that_differs_only_in_vocabulary_is_found(spark, draw):
+    def sample(size):
+        """Every third text advertises something."""
+        words = ["Casino" if number % 3 == 0 else "Garden" for number in range(size)]
+        return [f"{prose(draw, 40)} {word} {prose(draw, 40)}" for word in words]
+
+    table = documents(spark, sample(900))
+    model = fit_quality_model(table, table.where("doc_id % 3 = 1").select("doc_id"))
+    assert model.prior == pytest.approx(2 / 3, abs=0.05)
+    assert list(model.score(pa.array(sample(90))).to_numpy() >= 0.3) == [False, True, True] * 30
+
+
+def test_the_risk_stays_non_negative_where_a_model_could_learn_its_rows_by_heart():
+    good, mixed = np.random.default_rng(0).normal(size=(2, 50, 400))
+    good[:, 0] = mixed[:, 0] = 1
+    weights = minimise_risk(good, mixed, 0.8, ceilings=np.full(400, np.inf))
+    good_loss, mixed_loss = (-np.log1p(-probabilities(x, weights)).mean() for x in (good, mixed))
+    assert mixed_loss - 0.8 * good_loss > -0.05
 
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_data):
@@ -61,12 +84,12 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, sample_data):
 
 
 def test_the_fit_sees_a_bounded_sample_even_of_a_repeated_row(spark, draw, monkeypatch):
-    seen = []
-    monkeypatch.setattr(quality, "fit_to_statistics", lambda *given: seen.extend(given[:2]))
+    monkeypatch.setattr(quality, "fit_to_profiles", Mock(wraps=fit_to_profiles))
     texts = [prose(draw, 20) for _ in range(400)] + ["one row"] * 200
     table = documents(spark, texts, ids=[*range(400), *[5] * 200])
     fit_quality_model(table, table.select("doc_id"), sample_size=50)
-    assert len(seen[0]) == 50 and 15 <= len(seen[1]) <= 50
+    trusted, unlabelled, *_ = quality.fit_to_profiles.call_args.args
+    assert len(trusted) == 50 and 15 <= len(unlabelled) <= 50
 
 
 def test_without_trusted_documents_only_blank_texts_are_rejected(spark):
