@@ -1,9 +1,14 @@
 """From raw documents to training sequences: filter, deduplicate, redact and pack."""
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.llm import corpus, stages
-from reelkin.storage.scratch import materialize
+from reelkin.session import build_session
+from reelkin.storage.output import Output
+from reelkin.storage.scratch import temporary_tables
 
 STAGES = [
     ("language_id", stages.keep_known_languages),
@@ -14,13 +19,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply the stages to ``documents`` in the folder ``sf_dir``, and return the sequences.
 
-    Each stage's result is written as Parquet to the shared checkpoint folder and read by the next,
-    so a lost executor costs part of one stage at most.
+    Each stage's result is written as Parquet and read by the next, so a lost executor costs part of
+    one stage at most. The results go to the shared checkpoint folder for the length of the session,
+    or else to ``out``, where a later run goes on after the last stage that was completed.
     """
-    docs = corpus.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    output, docs = Output(spark, out), corpus.read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        with temporary_tables(spark):
+            docs, _ = output.table(name).load_or_compute(partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="the folder for each stage's table")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data, arguments.out)
