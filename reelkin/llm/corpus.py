@@ -1,24 +1,17 @@
 """The input tables of the corpus jobs, and their division into training and held-out rows."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.llm.language import LanguageModel, fit_language_model
 from reelkin.llm.quality import QualityModel, fit_quality_model
 from reelkin.operators.layout import MEGABYTE, spread
-from reelkin.sources.tables import Data
-
-
-def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    """``documents``, ``labels`` or ``embeddings``, from a folder of Parquet tables or a mapping."""
-    return data[name] if isinstance(data, Mapping) else spark.read.parquet(f"{data}/{name}.parquet")
+from reelkin.sources.tables import Data, load
 
 
 def read_documents(spark: SparkSession, data: Data) -> DataFrame:
     """The documents, dealt out to all cores if they are too few to be read by all of them."""
-    return spread(read_table(spark, data, "documents"), bytes_per_core=4 * MEGABYTE)
+    return spread(load(spark, data, "documents"), bytes_per_core=4 * MEGABYTE)
 
 
 def held_out_from_language() -> Column:

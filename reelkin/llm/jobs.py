@@ -17,7 +17,7 @@ from reelkin.llm.tokens.unigram import UnigramModel, count_tokens
 from reelkin.llm.tokens.vocabularies import tokenizer_file
 from reelkin.llm.vectors.near_duplicates import near_duplicate_vectors
 from reelkin.llm.vectors.nearest import nearest_neighbours
-from reelkin.sources.tables import Data
+from reelkin.sources.tables import Data, load
 
 RANKS_FILE, PIECES_FILE = "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"
 
@@ -48,13 +48,13 @@ def licence_report(spark: SparkSession, data: Data) -> DataFrame:
 
 def duplicate_embeddings(spark: SparkSession, data: Data, min_cosine: float = 0.98) -> DataFrame:
     """Group the embeddings of each label that are near copies, and say which of them to keep."""
-    return near_duplicate_vectors(corpus.read_table(spark, data, "embeddings"), min_cosine)
+    return near_duplicate_vectors(load(spark, data, "embeddings"), min_cosine)
 
 
 def quality_scores(spark: SparkSession, data: Data, threshold: float = MIN_QUALITY) -> DataFrame:
     """Score every document's quality, having learned from the good labels of four fifths."""
     documents = corpus.read_documents(spark, data)
-    model = corpus.quality_model(documents, corpus.read_table(spark, data, "labels"))
+    model = corpus.quality_model(documents, load(spark, data, "labels"))
     return score_quality(documents, model, output="score").select(
         "doc_id",
         corpus.held_out_from_quality().alias("held_out"),
@@ -129,5 +129,5 @@ def sequence_manifest(spark: SparkSession, data: Data) -> DataFrame:
 
 def similar_embeddings(spark: SparkSession, data: Data, k: int = 20, every: int = 20) -> DataFrame:
     """Find the ``k`` largest inner products of each embedding whose id ``every`` divides."""
-    embeddings = corpus.read_table(spark, data, "embeddings")
+    embeddings = load(spark, data, "embeddings")
     return nearest_neighbours(embeddings.where(F.col("vec_id") % every == 0), embeddings, k)

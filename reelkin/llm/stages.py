@@ -14,7 +14,7 @@ from reelkin.llm.quality import score_quality
 from reelkin.llm.simhash import drop_near_duplicates
 from reelkin.llm.tokens.packing import JsonTokenizer, pack
 from reelkin.llm.tokens.vocabularies import tokenizer_file
-from reelkin.sources.tables import Data
+from reelkin.sources.tables import Data, load
 
 MIN_LANGUAGE_SCORE, MIN_QUALITY = 0.65, 0.3
 TOKENIZER_FILE, END_OF_DOCUMENT = "byte_bpe_50k.json", 0
@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: Data) ->
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
     """Drop the documents that are blank, or unlike those that ``labels`` marks as good."""
-    model = corpus.quality_model(docs, corpus.read_table(spark, sf_dir, "labels"))
+    model = corpus.quality_model(docs, load(spark, sf_dir, "labels"))
     judged = score_quality(_boxed(docs), model, "row.text")
     return judged.where(F.col("quality") >= MIN_QUALITY).select("row.*")
 

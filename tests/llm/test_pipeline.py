@@ -1,8 +1,11 @@
 """The stages and the jobs on planted cases, odd rows, empty tables and clashing columns."""
 
+from unittest.mock import Mock
+
 import pytest
 
 import corpus_pipeline
+from reelkin import cli
 from reelkin.llm import jobs
 from reelkin.storage.scratch import materialize
 from tests.llm.samples import ODD_TEXTS, documents, embeddings, junk, prose, with_clashing_columns
@@ -93,6 +96,19 @@ def test_every_stage_takes_empty_and_odd_input(spark, texts):
         assert bool(stage(spark, docs, data).collect()) == bool(texts)
 
 
-def test_the_pipeline_packs_most_of_the_sample_corpus(spark, tiny_data):
-    packed = corpus_pipeline.run(spark, tiny_data).select("doc_id").distinct().count()
+def test_the_pipeline_packs_most_documents_and_can_be_resumed(spark, tiny_data, out, monkeypatch):
+    *first, last = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", first)
+    corpus_pipeline.run(spark, tiny_data, out)
+
+    done = [(name, Mock(side_effect=AssertionError)) for name, _ in first]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*done, last])
+    packed = corpus_pipeline.run(spark, tiny_data, out).select("doc_id").distinct().count()
     assert 0.6 < packed / spark.read.parquet(f"{tiny_data}/documents.parquet").count() < 0.9
+
+
+def test_the_jobs_are_commands(spark, tiny_data, out):
+    arguments = ["similar_embeddings", "--data", tiny_data, "--k", "3", "--save", out]
+    assert cli.main(arguments, modules=[jobs]) == 0
+    assert rows_of(spark.read.parquet(out).select("rank").distinct()) == [(1,), (2,), (3,)]
+    assert set(cli.jobs([jobs])) == set(JOBS)
