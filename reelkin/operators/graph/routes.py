@@ -61,12 +61,13 @@ def _approach(
         edges = lists.select("vertex", F.explode("neighbors").alias("dst"))
         return lookup_join(edges, level.selectExpr("vertex AS dst"), "dst", "semi").drop("dst")
 
-    arrivals = F.sum(F.size("neighbors") - F.size(F.array_remove("neighbors", target)))
-    into_target = lists.where(F.array_contains("neighbors", target)).groupBy("vertex")
-    entries, size_behind, met = _store_level(
-        into_target.agg(arrivals.alias("arrivals"), (F.col("vertex") == start).alias("met"))
-    )
-    ahead, behind, size_ahead = [origin], [entries], 1
+    seeds, seen = _first_levels(lists, start, target)
+    ahead, behind = [origin], [seeds.select("vertex", "arrivals").dropna()]
+    size_ahead, size_behind, met = 1, seen["behind"], seen["direct"]
+    if not met and max_hops > 1:
+        first = seeds.where(F.col("ahead") & (F.col("vertex") != start))
+        ahead.append(first.withColumn("path", F.array(F.lit(start), "vertex"))[origin.columns])
+        size_ahead, met = seen["ahead"], seen["met"]
     while not met and size_ahead and size_behind and len(ahead) + len(behind) <= max_hops:
         if size_ahead <= size_behind:
             level, size_ahead, met = _next_level(forward(ahead[-1]), ahead, behind[-1])
@@ -76,31 +77,49 @@ def _approach(
             behind.append(level)
 
     rows = (ahead[-1] if met else origin.limit(0)).select(origin.columns)
-    for level in reversed(behind[:-1]):
-        rows = _gather(forward(rows), on_the_way=level).where("on_the_way").drop("on_the_way")
-    hops = F.lit(len(ahead) + len(behind) - 1).alias("hops")
-    return rows.join(entries.select("vertex", "arrivals", hops), "vertex")
+    for level in reversed(behind[1:-1]):
+        rows = _gather(forward(rows), _marked(level, "on_the_way")).where("on_the_way")
+    last = _gather(forward(rows) if len(behind) > 1 else rows, behind[0]).dropna()
+    return last.withColumn("hops", F.lit(len(ahead) + len(behind) - 1))
+
+
+def _first_levels(lists: DataFrame, start: int, target: int) -> tuple[DataFrame, dict[str, int]]:
+    """The vertices just ``ahead`` of the start, and those with ``arrivals`` at the target."""
+    leaving = lists.where(F.col("vertex") == start).select(F.explode("neighbors").alias("vertex"))
+    edges = F.size("neighbors") - F.size(F.array_remove("neighbors", target))
+    entering = lists.where(F.array_contains("neighbors", target)).select("vertex", edges.alias("n"))
+    ahead, behind = F.isnotnull("ahead"), F.isnotnull("arrivals")
+    return materialize_observing(
+        stack([_marked(leaving, "ahead"), entering])
+        .groupBy("vertex")
+        .agg(F.min("ahead").alias("ahead"), F.sum("n").alias("arrivals")),
+        ahead=F.count_if(ahead),
+        behind=F.count_if(behind),
+        direct=F.count_if(behind & (F.col("vertex") == start)),
+        met=F.count_if(behind & ahead),
+    )
 
 
-def _gather(arrivals: DataFrame, **marks: DataFrame) -> DataFrame:
-    """The least row that arrives at each vertex, and whether each further table has the vertex.
+def _next_level(
+    arrivals: DataFrame, own: list[DataFrame], opposite: DataFrame
+) -> tuple[DataFrame, int, bool]:
+    """The stored new arrivals, their number, and whether they meet the opposite frontier."""
+    gathered = _gather(arrivals, _marked(stack(own), "visited"), _marked(opposite, "met"))
+    level, seen = materialize_observing(
+        gathered.where(F.isnull("visited")).drop("visited"), rows=F.count("*"), met=F.count("met")
+    )
+    return level, seen["rows"], seen["met"] > 0
+
+
+def _gather(arrivals: DataFrame, *details: DataFrame) -> DataFrame:
+    """The least row that arrives at each vertex, with its columns in further tables, if any.
 
     One aggregation does this for all the tables, where joins would take a step for each.
     """
-    flagged = [table.select("vertex", F.lit(True).alias(name)) for name, table in marks.items()]
-    rows = stack([arrivals.withColumn("arrived", F.lit(True)), *flagged])
+    rows = stack([arrivals.withColumn("arrived", F.lit(True)), *details])
     least = [F.min(name).alias(name) for name in rows.drop("vertex").columns]
     return rows.groupBy("vertex").agg(*least).where("arrived").drop("arrived")
 
 
-def _next_level(
-    arrivals: DataFrame, own: list[DataFrame], opposite: DataFrame
-) -> tuple[DataFrame, int, bool]:
-    gathered = _gather(arrivals, visited=stack(own), met=opposite)
-    return _store_level(gathered.where(F.isnull("visited")).drop("visited"))
-
-
-def _store_level(level: DataFrame) -> tuple[DataFrame, int, bool]:
-    """A stored level, its size, and whether it has ``met`` the opposite frontier."""
-    stored, seen = materialize_observing(level, rows=F.count("*"), met=F.count_if("met"))
-    return stored, seen["rows"], seen["met"] > 0
+def _marked(level: DataFrame, name: str) -> DataFrame:
+    return level.select("vertex", F.lit(True).alias(name))

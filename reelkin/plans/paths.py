@@ -1,6 +1,6 @@
 """Distances and paths in the character graph. Edges are followed only as they are listed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.graph.adjacency import Adjacency
@@ -20,7 +20,7 @@ from reelkin.sources.graph_text import (
 from reelkin.sources.lines import parse_once
 from reelkin.sources.tables import Data, load
 from reelkin.storage.output import Output
-from reelkin.storage.scratch import materialize
+from reelkin.storage.scratch import materialize, materialize_observing
 
 # The two characters that are compared unless others are named.
 START, TARGET = 5306, 173
@@ -38,11 +38,10 @@ def hops_between(
     max_hops: int = MAX_HOPS,
 ) -> DataFrame:
     """The ``hops`` from one character to another, null if it is too far, and the ``arrivals``."""
-    return _totals(last_hops(spark, data, start, target, max_hops)).select(
+    return last_hops(spark, data, start, target, max_hops).agg(
         F.lit(start).cast("bigint").alias("start_id"),
         F.lit(target).cast("bigint").alias("target_id"),
-        "hops",
-        "arrivals",
+        *(total.alias(name) for name, total in _totals().items()),
     )
 
 
@@ -60,7 +59,8 @@ def degrees_of_separation(
     parsed = parse_once(parse_adjacency(load(spark, data, "graph_lines")))
     output.quarantine("graph_lines", bad_adjacency_lines(parsed))
     names = check_names(output, load(spark, data, "name_lines"), start, target)
-    hops, arrivals = _totals(final_edges(usable_lists(parsed), start, target, max_hops)).first()
+    last = final_edges(usable_lists(parsed), start, target, max_hops)
+    hops, arrivals = materialize_observing(last, **_totals())[1].values()
 
     both = f"{names[0] or start} and {names[1] or target}"
     degrees = hops or f"more than {max_hops}"
@@ -129,8 +129,8 @@ def approx_separation_profile(
     return reachable_pair_counts(_lists(spark, data), max_hops)
 
 
-def _totals(last: DataFrame) -> DataFrame:
-    return last.agg(F.min("hops").alias("hops"), F.zeroifnull(F.sum("arrivals")).alias("arrivals"))
+def _totals() -> dict[str, Column]:
+    return {"hops": F.min("hops"), "arrivals": F.zeroifnull(F.sum("arrivals"))}
 
 
 def _lists(spark: SparkSession, data: Data) -> DataFrame:

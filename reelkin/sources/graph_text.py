@@ -1,13 +1,13 @@
 """The text formats of the co-appearance graph: adjacency lines and name lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelkin.functions.text import ID, fully_matches, quoted_tokens, quotes_balanced, unquote
 from reelkin.operators.layout import evaluate_once, spread
 from reelkin.sources.lines import OK, accepted, rejected
 from reelkin.storage.output import Output
-from reelkin.storage.scratch import materialize, materialize_observing
+from reelkin.storage.scratch import materialize
 
 
 def parse_adjacency(lines: DataFrame) -> DataFrame:
@@ -96,15 +96,10 @@ def bad_name_lines(parsed: DataFrame) -> DataFrame:
 
 def check_names(output: Output, lines: DataFrame, *vertices: int) -> list[str | None]:
     """Set the bad name lines aside, and in the same pass look up the names of a few vertices."""
-    parsed = parse_names(lines)
-    is_wanted = F.col("id").isin(list(vertices))
-    stored, found = materialize_observing(
-        parsed.where((F.col("status") != OK) | is_wanted),
-        lines=F.count("*"),
-        **{
-            str(vertex): F.min_by("name", F.when(F.col("id") == vertex, F.col("line_no")))
-            for vertex in vertices
-        },
-    )
-    output.quarantine("name_lines", bad_name_lines(stored))
-    return [found[str(vertex)] for vertex in vertices]
+    found = Observation()
+    names = [F.min_by("name", F.when(F.col("id") == v, F.col("line_no"))) for v in vertices]
+    numbered = (name.alias(str(number)) for number, name in enumerate(names))
+    bad = bad_name_lines(parse_names(lines).observe(found, *numbered))
+    # A strict check stops at the first bad line, whereas the lookup has to see them all.
+    output.quarantine("name_lines", materialize(bad) if output.strict else bad)
+    return [found.get[str(number)] for number in range(len(vertices))]
