@@ -36,7 +36,7 @@ def strong_pair_sums(cells: DataFrame, terms: Terms, min_strength: int) -> DataF
     the other users name the pairs that come that close, and only these are looked up among the
     heavy users' cells. ``cells`` is read several times, so it should come from a stored table.
     """
-    cells = without_rare_movies(cells, min_strength)
+    cells = _without_rare_movies(cells, min_strength)
     users = GroupSizes.of(cells, "user_id", F.pow(F.max("copies"), 2).alias("most"))
     heavy_users, slack = _heaviest(users, min_strength // 2)
     if not heavy_users:
@@ -94,18 +94,23 @@ def from_both_sides(pair_table: DataFrame, other: str) -> DataFrame:
     return pair_table.select(F.inline(F.array(*sides)), *pair_table.drop(*PAIR).columns)
 
 
-def without_rare_movies(cells: DataFrame, min_strength: int) -> DataFrame:
-    """The cells less the movies that cannot reach the strength, if that is worth a rewrite.
+def movie_rarity(cells: DataFrame, min_strength: int) -> DataFrame:
+    """Each movie's number of ``cells``, and whether it ``is_rare``: in no pair of that strength.
 
     A user gives a pair at most the movie's copies times the most copies they have of any movie.
     """
     repeaters = cells.where(F.col("copies") > 1).groupBy("user_id")
     bounded = lookup_join(cells, repeaters.agg(F.max("copies").alias("most")), "user_id", "left")
     reach = F.sum(F.col("copies") * F.coalesce("most", F.lit(1.0)))
+    return bounded.groupBy("movie_id").agg(
+        (reach < min_strength).alias("is_rare"), F.count("*").alias("cells")
+    )
+
+
+def _without_rare_movies(cells: DataFrame, min_strength: int) -> DataFrame:
+    """The cells less the movies that cannot reach the strength, if that is worth a rewrite."""
     movies, counted = materialize_observing(
-        bounded.groupBy("movie_id").agg(
-            (reach < min_strength).alias("is_rare"), F.count("*").alias("cells")
-        ),
+        movie_rarity(cells, min_strength),
         cells=F.sum("cells"),
         rare=F.sum(F.when(F.col("is_rare"), F.col("cells"))),
     )

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from reelkin.operators.corating import (
     PAIR,
     add_up,
+    movie_rarity,
     pair_sums,
     sums_of_listed_pairs,
-    without_rare_movies,
 )
 from reelkin.operators.joins import lookup_join
 from reelkin.operators.layout import stack
@@ -35,8 +35,10 @@ HANDS, NOMINATING_STRENGTH = 8, 0.8 * STRENGTH_THRESHOLD
 
 def estimated_similar_pairs(ratings: DataFrame) -> DataFrame:
     """Nearly all pairs above both thresholds, with their exact ``score`` and ``strength``."""
-    cells = without_rare_movies(materialize(rating_cells(ratings)), STRENGTH_THRESHOLD + 1)
+    cells = materialize(rating_cells(ratings))
     users, terms = GroupSizes.of(cells, "user_id"), cosine_terms()
+    rare = movie_rarity(cells, STRENGTH_THRESHOLD + 1).where("is_rare")
+    cells = lookup_join(cells, rare, "movie_id", "anti")
     if users.large_pairs:
         busy = materialize(lookup_join(cells, users.large, "user_id", "semi"))
         ordinary = pair_sums(lookup_join(cells, users.large, "user_id", "anti"), terms, users)
