@@ -23,6 +23,13 @@ class Forest:
             while ((above := self.roots[self.roots]) != self.roots).any():
                 self.roots = above
 
+    def link_block(self, rows: np.ndarray, columns: np.ndarray, is_link: np.ndarray) -> None:
+        """Add a matrix of links. In a crowd, each row's first link leaves few others to add."""
+        linked = np.flatnonzero(is_link.any(axis=1))
+        self.link(rows[linked], columns[is_link.argmax(axis=1)[linked]])
+        row, column = np.nonzero(is_link & (self.roots[rows, None] != self.roots[columns]))
+        self.link(rows[row], columns[column])
+
 
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id``, the least ``first_id`` among the nodes that each one is connected to.

@@ -161,16 +161,16 @@ class _Search:
         nodes, slot = np.unique(both["node"].to_numpy(), return_inverse=True)
         copies = both["copies"].to_numpy()
         forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-        for member, visitor in self._close_pairs(members, visitors):
+        for member, visitor, is_link in self._close_pairs(members, visitors):
             visitor = visitor + len(members)
-            np.add.at(links, slot[member], copies[visitor])
-            np.add.at(links, slot[visitor], copies[member])
-            forest.link(slot[member], slot[visitor])
+            links[slot[member]] += is_link @ copies[visitor]
+            links[slot[visitor]] += copies[member] @ is_link
+            forest.link_block(slot[member], slot[visitor], is_link)
         tied = pa.table({"node": nodes, "other": nodes[forest.roots], "links": links})
         return tied.filter(links > 0)
 
     def _close_pairs(self, members: pa.Table, visitors: pa.Table) -> Iterator[tuple]:
-        """The rows of the links that are this tile's to count, a strip of visitors at a time."""
+        """Rows of members, a strip of visitors, and the links between them that count here."""
         cell = members["list"][0].as_py()
         stored, queries = (unit(matrix_of(side["vector"])) for side in (members, visitors))
         packed = Ragged.from_binary(members["codes"].combine_chunks())
@@ -182,7 +182,7 @@ class _Search:
         visits[pc.list_parent_indices(probes).to_numpy(), probes.flatten().to_numpy()] = True
 
         for left in range(0, len(queries), _STRIP):
-            strip = slice(left, left + _STRIP)
+            strip = np.arange(left, min(left + _STRIP, len(queries)))
             distances = self.quantiser.asymmetric_distances(codes, queries[strip], cell)
             is_candidate = distances <= limits[:, None]
             near = np.flatnonzero(is_candidate.any(axis=1))
@@ -190,5 +190,4 @@ class _Search:
             # A pair that meets in both directions counts where the visitor has the greater id.
             meets_twice = visits[near[:, None], homes[strip]]
             is_link &= ~meets_twice | (member_ids[near, None] < visitor_ids[strip])
-            member, visitor = np.nonzero(is_link)
-            yield near[member], visitor + left
+            yield near, strip, is_link
