@@ -19,6 +19,8 @@ from reelkin.storage.shipping import ship_library
 UNDETERMINED = "und"
 # The matrix is broadcast, so a larger one is refused.
 MAX_MODEL_BYTES = 256 << 20
+# A task hands its counts on whenever they take more memory than this.
+TASK_COUNT_BYTES = 128 << 20
 
 _BLANK = np.uint32(ord(" "))
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -109,11 +111,9 @@ def fit_language_model(
                 for buckets in hasher.hashed(normal):
                     own[:-1] += np.bincount(buckets, minlength=len(own))[:-1]
                 own[-1] += np.count_nonzero(normal.lengths > 1)
-        for name, own in counts.items():
-            seen = np.flatnonzero(own)
-            yield pa.record_batch(
-                {"lang": pa.repeat(name, len(seen)), "bucket": seen, "n": own[seen]}
-            )
+                if len(counts) * own.nbytes > TASK_COUNT_BYTES:
+                    yield from _emptied(counts)
+        yield from _emptied(counts)
 
     ship_library(documents.sparkSession)
     labelled = documents.select(
@@ -152,3 +152,11 @@ def identify_language(
     """
     predicted = per_chunk(documents, model.predict, "lang string, score double", whole_text(text))
     return documents.withColumn(output, predicted)
+
+
+def _emptied(counts: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Take each language's counts out, as rows for the buckets that have any."""
+    while counts:
+        name, own = counts.popitem()
+        seen = np.flatnonzero(own)
+        yield pa.record_batch({"lang": pa.repeat(name, len(seen)), "bucket": seen, "n": own[seen]})
