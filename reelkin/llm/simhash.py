@@ -34,6 +34,8 @@ SHINGLE_WORDS, MAX_DISTANCE, SEED = 4, 4, 42
 BYTES = 8
 # The mean length that posting lists may have, and the side of a tile. Neither affects the links.
 LIST_LENGTH, TILE_SIDE = 2048, 4096
+# Up to this many rows to drop are broadcast, as that spares all the texts a shuffle.
+BROADCAST_IDENTITIES = 500_000
 _STRIP = 64
 
 
@@ -84,12 +86,15 @@ def drop_near_duplicates(
         groups.groupBy(F.col("doc_id").alias("identity"), stays.alias("stays"))
         .count()
         .where(~F.col("stays") | (F.col("count") > 1)),
+        identities=F.count("*"),
         repeated_keepers=F.count_if("stays"),
     )
 
-    # Only the contested identities are joined, so the texts stay in place whenever those are few.
     keyed = documents.select(identity.alias("identity"), F.struct("*").alias("row"))
-    kept = lookup_join(keyed, contested, "identity", "anti")
+    if found["identities"] <= BROADCAST_IDENTITIES:
+        kept = keyed.join(F.broadcast(contested), "identity", "anti")
+    else:
+        kept = lookup_join(keyed, contested, "identity", "anti")
     if found["repeated_keepers"]:
         repeated = lookup_join(keyed, contested.where("stays"), "identity", "semi")
         kept = kept.unionByName(repeated.dropDuplicates(["identity"]))

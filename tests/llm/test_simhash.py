@@ -76,7 +76,9 @@ def test_a_crowded_list_is_shared_between_tasks_and_gives_no_row_per_pair(
     assert links.count() < len(close_pairs(range(256), 4)) / 3
 
 
-def test_exactly_one_row_of_each_group_stays(spark, draw):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_exactly_one_row_of_each_group_stays(spark, draw, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(simhash, "BROADCAST_IDENTITIES", broadcast_limit)
     a, b, c, d = (prose(draw, 100) for _ in range(4))
     rows = [(7, a), (3, a), (3, a), (None, a), (3, b), (9, b.upper()), (None, c), (None, c)]
     rows += [(5, d), (5, d + " "), (11, None), (12, "")]
