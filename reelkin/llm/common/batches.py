@@ -43,16 +43,18 @@ def per_chunk(
 ) -> Column:
     """The column that ``compute`` makes of each chunk of rows, sized by the first column.
 
-    ``compute`` is broadcast, so a model that it is bound to reaches each worker once.
+    ``compute`` is broadcast, so a model that it is bound to reaches each worker once. Each
+    chunk's result is handed back at once, so that neither side holds that of a whole batch.
     """
     ship_library(frame.sparkSession)
     shared = frame.sparkSession.sparkContext.broadcast(compute)
 
-    def apply(*arrays: pa.Array) -> pa.Array:
-        chunks = ([array[rows] for array in arrays] for rows in chunk_slices(arrays[0]))
-        return pa.concat_arrays([shared.value(*chunk) for chunk in chunks])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for arrays in map(pa.StructArray.flatten, batches):
+            for rows in chunk_slices(arrays[0]):
+                yield shared.value(*(array[rows] for array in arrays))
 
-    return F.arrow_udf(apply, result_type)(*columns)
+    return F.arrow_udf(apply, result_type)(F.struct(*columns))
 
 
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
