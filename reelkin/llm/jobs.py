@@ -106,12 +106,11 @@ def personal_data_report(spark: SparkSession, data: Data) -> DataFrame:
 def encoding_digests(spark: SparkSession, data: Data, ranks: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, and give a digest of both."""
     codec = bpe.BytePairCodec.from_file(ranks or tokenizer_file(RANKS_FILE))
-    encoded = bpe.encode(corpus.read_documents(spark, data), codec).select("doc_id", "tokens")
-    return bpe.decode(encoded, codec).select(
+    return bpe.round_trip(corpus.read_documents(spark, data), codec).select(
         "doc_id",
         bpe.id_count("tokens.ids").alias("n_tokens"),
         F.sha2("tokens.ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -120,6 +120,11 @@ class BytePairCodec(CachingEncoder):
         low, high = (np.repeat(edge.to_numpy(), ids.lengths) for edge in (start, end))
         return self._spell(ids.where((low <= at.values) & (at.values < high))).to_binary()
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """Each text's packed ids, and the bytes that they decode to."""
+        packed = self.encode(texts).field("ids")
+        return struct_of(ids=packed, decoded=self.decode(packed))
+
     def _spell(self, ids: Ragged) -> Ragged:
         tokens = self._tokens.take(np.minimum(ids.values, len(self._tokens) - 1))
         if tokens.null_count:
@@ -170,6 +175,17 @@ def decode(
     return frame.withColumn(output, decoded)
 
 
+def round_trip(
+    documents: DataFrame, codec: BytePairCodec, text: Column | str = "text", output: str = "tokens"
+) -> DataFrame:
+    """Add a struct of each text's packed ``ids`` and the bytes ``decoded`` from them.
+
+    This is ``encode`` followed by ``decode``, in one Python worker per task instead of two.
+    """
+    both = per_chunk(documents, codec.round_trip, "ids binary, decoded binary", whole_text(text))
+    return documents.withColumn(output, both)
+
+
 def id_count(packed: Column | str) -> Column:
     """The number of ids in a packed column."""
     return (F.octet_length(packed) / PACKED_ID.itemsize).cast("bigint")

@@ -16,6 +16,7 @@ from reelkin.llm import jobs
 from reelkin.llm.tokens import bpe
 from reelkin.llm.tokens.pretokenizer import pre_tokenize
 from reelkin.llm.tokens.vocabularies import tokenizer_file
+from reelkin.storage.scratch import materialize
 from tests.llm.samples import ODD_TEXTS, documents
 from tests.support import rows_of, stored_rows
 
@@ -79,6 +80,12 @@ def test_the_digests_of_whole_documents(spark, library, tiny_data):
     assert rows_of(found) == [expected(*row) for row in enumerate(texts)]
 
 
+def test_stored_ids_decode_to_their_texts(spark, codec):
+    stored = materialize(bpe.encode(documents(spark, ODD_TEXTS), codec).drop("text"))
+    decoded = rows_of(bpe.decode(stored, codec), "doc_id", "decoded")
+    assert decoded == list(enumerate((text or "").encode() for text in ODD_TEXTS))
+
+
 def test_offsets_locate_tokens_and_select_a_span(spark, codec, library):
     text = "Grüße aus the old town"
     encoded = bpe.encode(documents(spark, [None, text]), codec)
