@@ -17,6 +17,7 @@ CUE_WORDS = 4
 FEATURES = 14 + CUE_WORDS
 # Texts in later scripts often have no blanks, so a change of script ends a token too.
 _LAST_LATIN = 0x24F
+_STRIP = 8_192
 _MARKS = "@.-_+():/"
 
 
@@ -80,7 +81,10 @@ class Tokens:
 
 
 class Segments:
-    """The stretches of tokens that could be an entity: they hold a digit or an at sign."""
+    """The stretches of tokens that could be an entity.
+
+    They hold a digit or an at sign, end in a letter or digit, and hold no two words in a row.
+    """
 
     def __init__(self, tokens: Tokens) -> None:
         self.tokens = tokens
@@ -97,17 +101,23 @@ class Segments:
         self._marks = np.select(is_mark, 2 << np.arange(len(is_mark)))
 
     def by_length(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length, the first token of every candidate and a row of its feature keys."""
+        """Candidates of one length at a time: their first tokens and rows of feature keys."""
         tokens = self.tokens
         is_word = tokens.form == Form.WORD
         in_prose = (tokens.gap == Gap.BLANK) & is_word & np.roll(is_word, 1)
         can_join = np.append((tokens.gap != Gap.WIDE) & ~in_prose, False)
 
         reach = np.minimum(np.arange(len(tokens)) + MAX_TOKENS, len(tokens))
-        first = np.flatnonzero(self._triggers[reach] > self._triggers[:-1])
+        firsts = np.flatnonzero(self._triggers[reach] > self._triggers[:-1])
+        for top in range(0, len(firsts), _STRIP):
+            yield from self._grow(firsts[top : top + _STRIP], can_join)
+
+    def _grow(self, first: np.ndarray, can_join: np.ndarray) -> Iterator[tuple]:
+        tokens = self.tokens
         shape, form, marks = mix(tokens.shape[first]), mix(tokens.form[first]), self._marks[first]
         for length in range(1, MAX_TOKENS + 1):
             ready = self._triggers[first + length] > self._triggers[first]
+            ready &= tokens.form[first + length - 1] >= Form.WORD
             if ready.any():
                 whole = (shape[ready], form[ready], marks[ready])
                 yield length, first[ready], self._features(first[ready], length, *whole)
