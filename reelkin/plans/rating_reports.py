@@ -1,6 +1,6 @@
 """Counts, charts and summaries of the ratings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.catalog import genre_list
@@ -11,7 +11,8 @@ from reelkin.operators.labels import attach_labels
 from reelkin.operators.layout import stack
 from reelkin.operators.ranking import medians, ranked, top_k, top_k_per_group
 from reelkin.operators.ratings import by_genre, dated, latest, usable, with_genres
-from reelkin.sources.delimited import Field, named_cells
+from reelkin.sources.delimited import Field, named_cells, parse_headed
+from reelkin.sources.layouts import MOVIES
 from reelkin.sources.lines import accepted, rejected, summarise_once
 from reelkin.sources.tables import Data, load
 from reelkin.storage.output import Output, schema_lines
@@ -49,11 +50,30 @@ def popular_items(
     output = Output(spark, out)
     tables = {name: load(spark, data, name) for name in ("ratings", "movies")}
     output.report("schemas", (line for item in tables.items() for line in schema_lines(*item)))
-    line = F.format_string(POPULARITY_LINE, "movie_id", "title")
-    chart = materialize(most_rated(spark, tables, k).withColumn("report_line", line))
-    lines = [row.report_line for row in sorted(chart.take(k))]
-    output.report("popular_items", [POPULARITY_HEADING, *lines])
-    return chart
+    return _reported(most_rated(spark, tables, k), k, output, "popular_items")
+
+
+def popular_from_deliveries(
+    spark: SparkSession, data: Data, k: int = 10, out: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Report the most-rated movies straight from delivered rating and catalogue files.
+
+    A line counts if it is whole and has a movie id, and a movie has the title of its last line.
+    """
+    output, (movie_id, title, _) = Output(spark, out, strict), MOVIES
+
+    def summarised(name: str, fields: list[Field], aggregate: Column) -> DataFrame:
+        parsed = parse_headed(load(spark, data, name), fields)
+        summary = summarise_once(parsed, "movie_id", aggregate)
+        output.quarantine(name, rejected(summary))
+        return accepted(summary)
+
+    counts = summarised("rating_lines", [movie_id], F.count("*").alias("rating_count"))
+    last_title = F.nullif(F.max_by("title", "line_no"), F.lit("")).alias("title")
+    titles = summarised("movie_lines", [movie_id, title], last_title)
+    best = top_k(counts.join(titles, "movie_id"), [F.desc("rating_count"), "movie_id"], k)
+    chart = best.select("rank", "movie_id", "title", "rating_count")
+    return _reported(chart, k, output, "popular_from_deliveries").drop("report_line")
 
 
 def rating_text_counts(spark: SparkSession, data: Data) -> DataFrame:
@@ -224,9 +244,41 @@ def user_rating_profile(spark: SparkSession, data: Data) -> DataFrame:
     return habits.join(favourites, "user_id", "left")
 
 
+def rater_retention(spark: SparkSession, data: Data) -> DataFrame:
+    """Follow each month's new users, and count how many of them rate in each later month."""
+    day = utc_date(F.col("rated_at"))
+    ratings = dated(load(spark, data, "ratings")).dropna(subset="user_id")
+    # The calendar bounds a user's set of months, and a cohort's rows in the window.
+    months = F.collect_set(12 * F.year(day) + F.month(day) - 1).alias("months")
+    first, active = F.col("first"), F.col("active_users")
+    size = F.max(active).over(Window.partitionBy(first))
+    return (
+        ratings.groupBy("user_id")
+        .agg(months)
+        .select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+        .groupBy("first", "month")
+        .agg(F.count("*").alias("active_users"))
+        .select(
+            F.format_string("%04d-%02d", F.floor(first / 12), first % 12 + 1).alias("cohort"),
+            (F.col("month") - first).alias("months_since"),
+            size.alias("cohort_size"),
+            active,
+            (active / size).alias("retention"),
+        )
+    )
+
+
 def _rating_cells(spark: SparkSession, data: Data) -> DataFrame:
     return named_cells(load(spark, data, "rating_lines"), [Field("rating")])
 
 
+def _reported(chart: DataFrame, k: int, output: Output, name: str) -> DataFrame:
+    """Write a chart of ``k`` movies as a report, and return it with each ``report_line``."""
+    line = F.format_string(POPULARITY_LINE, "movie_id", "title")
+    chart = materialize(chart.withColumn("report_line", line))
+    output.report(name, [POPULARITY_HEADING, *(row.report_line for row in sorted(chart.take(k)))])
+    return chart
+
+
 def _count_texts(cells: DataFrame) -> DataFrame:
     return accepted(cells).dropna().groupBy("rating").agg(F.count("*").alias("rating_count"))

@@ -95,3 +95,34 @@ FROM (SELECT *, rating - avg(rating) OVER (PARTITION BY movie_id) AS above FROM
 LEFT JOIN favourites USING (user_id)
 GROUP BY user_id, top_genre
 """
+
+_HAS_MOVIE = "whole AND regexp_full_match(movieId, '[0-9]{1,18}')"
+
+MOST_RATED_IN_DELIVERIES = f"""
+SELECT (row_number() OVER (ORDER BY rating_count DESC, movie_id))::INT AS rank,
+    movie_id, nullif(title, '') AS title, rating_count
+FROM (
+    WITH {headed("rating_lines", "movieId")}
+    SELECT TRY_CAST(movieId AS BIGINT) AS movie_id, count(*) AS rating_count
+    FROM headed WHERE {_HAS_MOVIE} GROUP BY ALL
+) JOIN (
+    WITH {headed("movie_lines", "movieId", "title")}
+    SELECT TRY_CAST(movieId AS BIGINT) AS movie_id, arg_max_null(title, line_no) AS title
+    FROM headed WHERE {_HAS_MOVIE} GROUP BY ALL
+) USING (movie_id)
+QUALIFY rank <= 10
+"""
+
+RATER_RETENTION = f"""
+WITH {DATED},
+activity AS (
+    SELECT DISTINCT user_id, date_trunc('month', rating_day) AS active_month,
+        min(date_trunc('month', rating_day)) OVER (PARTITION BY user_id) AS first_month
+    FROM dated WHERE user_id IS NOT NULL
+),
+cohorts AS (SELECT first_month, count(DISTINCT user_id) AS cohort_size FROM activity GROUP BY ALL)
+SELECT strftime(first_month, '%Y-%m') AS cohort,
+    date_diff('month', first_month, active_month)::INT AS months_since,
+    cohort_size, count(*) AS active_users, count(*) / cohort_size AS retention
+FROM activity JOIN cohorts USING (first_month) GROUP BY first_month, active_month, cohort_size
+"""

@@ -47,6 +47,8 @@ STATEMENTS = {
     recommendations.similar_users: recommendations_sql.SIMILAR_USERS,
     recommendations.similar_item_clusters: recommendations_sql.SIMILAR_ITEM_CLUSTERS,
     rating_reports.popular_items: rating_reports_sql.POPULARITY_REPORT,
+    rating_reports.popular_from_deliveries: rating_reports_sql.MOST_RATED_IN_DELIVERIES,
+    rating_reports.rater_retention: rating_reports_sql.RATER_RETENTION,
     rating_reports.rating_histogram: rating_reports_sql.RATING_HISTOGRAM,
     rating_reports.movie_rating_stats: rating_reports_sql.MOVIE_RATING_STATS,
     rating_reports.top_rated_by_genre: rating_reports_sql.TOP_RATED_BY_GENRE,
