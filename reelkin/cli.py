@@ -21,6 +21,7 @@ from reelkin.plans import (
     purchases,
     rating_reports,
     recommendations,
+    release,
     similarity,
     structure,
     upkeep,
@@ -41,6 +42,7 @@ JOB_MODULES = (
     rating_reports,
     catalog,
     upkeep,
+    release,
     estimates,
     learned,
     degrees,
