@@ -1,4 +1,4 @@
-"""Checking, measuring and relating the zones' geometries, with coordinates taken as planar."""
+"""Checking, measuring and relating the zones' geometries. Only distances are not planar."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from reelkin.functions.geometry import AREA_TYPES, LINE_TYPES, nested_positions
 from reelkin.functions.numbers import sum_over
 from reelkin.functions.planar import bounding_box, is_closed, path_length, polygon_area
+from reelkin.operators.coverage import coverage
+from reelkin.operators.globe import TIE, nearest_sites
 from reelkin.operators.joins import lookup_join, tiled_join
 from reelkin.operators.layout import evaluate_once, spread
 from reelkin.operators.pairs import expand_classes
@@ -89,6 +91,48 @@ def zone_overlaps(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def nearest_depot(spark: SparkSession, data: Data) -> DataFrame:
+    """Assign every stop to its nearest depot on the globe, with the distance in metres.
+
+    Depots within a millimetre of the least distance tie, and the lowest id wins.
+    """
+    zones = load(spark, data, "zones").where(F.col("kind").isin("stop", "depot"))
+    points = with_geometry(zones.select("id", "name", "kind", "geo_json"))
+    lon, lat = F.col("position")[0], F.col("position")[1]
+    located = materialize(
+        evaluate_once(points.where(F.col("geometry_type") == "Point"), position=_parts()[0][0][0])
+        .where((F.abs(lon) <= 180) & (F.abs(lat) <= 90))
+        .select("id", "name", "kind", lon.alias("lon"), lat.alias("lat"))
+    )
+    stops = located.where(F.col("kind") == "stop").selectExpr("id AS stop_id", "lon", "lat")
+    depots = located.where(F.col("kind") == "depot").withColumnRenamed("id", "site")
+    named = lookup_join(nearest_sites(stops, depots), depots.select("site", "name"), "site")
+    return lookup_join(stops, named, ["lon", "lat"], "left").select(
+        "stop_id",
+        F.col("site").alias("depot_id"),
+        F.col("name").alias("depot_name"),
+        F.when(F.col("distance") < TIE, 0.0).otherwise(F.col("distance")).alias("distance_m"),
+    )
+
+
+def district_coverage(spark: SparkSession, data: Data, tolerance: float = 0.009) -> DataFrame:
+    """Measure the ground that each district's zones of one kind cover together, and cover twice.
+
+    Both areas are off by at most the share ``tolerance`` of the covered one.
+    """
+    zones = load(spark, data, "zones").withColumn("group", F.struct("district", "kind"))
+    zones = _shapes(zones, "group", *AREA_TYPES)
+    distinct = zones.groupBy(zones.drop("id").columns).agg(F.count("*").alias("copies"))
+    areas = spread(distinct).select("group", "shape", "copies", _parts().alias("parts"))
+    counts = zones.groupBy("group").agg(F.count("*").alias("zone_count"))
+    return counts.join(coverage(areas, tolerance), "group", "left").select(
+        "group.*",
+        "zone_count",
+        F.zeroifnull("covered").alias("covered_area"),
+        F.zeroifnull(F.least("overlap", "covered")).alias("overlap_area"),
+    )
+
+
 def _parts() -> Column:
     return nested_positions(F.col("geometry_type"), F.col("coordinates"))
 

@@ -1,10 +1,16 @@
 """Geometry checks, measures and spatial joins against plain Python."""
 
 import math
+import random
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from reelkin.operators.trapezoids import trapezoids
 from reelkin.plans.zone_geometry import (
+    district_coverage,
+    nearest_depot,
     points_in_zones,
     zone_measures,
     zone_overlaps,
@@ -120,3 +126,118 @@ def test_a_point_in_a_hole_is_in_no_zone(spark, framed):
 @pytest.mark.usefixtures("as_if_large")
 def test_the_plan_for_large_tables_places_the_same_points(spark, awkward_data):
     test_points_fall_in_the_zones_that_cover_them(spark, awkward_data)
+
+
+def zones_of(spark, rows):
+    """The table and its rows as dicts, from each zone's kind, district and geometry."""
+    full = [(n, f"z{n}", kind, at, None, None, text) for n, (kind, at, text) in enumerate(rows)]
+    data = tables(spark, zones=full)
+    return data, [dict(zip(data["zones"].columns, row)) for row in full]
+
+
+def assert_nearest_depots(frame, zones):
+    def direction(lon, lat):
+        lon, lat = np.radians([lon, lat])
+        return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+    places = {key: parts[0][0][0] for key, parts in shapes(zones, "Point").items()}
+    at = {key: direction(x, y) for key, (x, y) in places.items() if abs(x) <= 180 and abs(y) <= 90}
+    stops, depots = (
+        [zone for zone in zones if zone["kind"] == kind and zone["id"] in at]
+        for kind in ("stop", "depot")
+    )
+    sites = np.array([at[depot["id"]] for depot in depots]).reshape(-1, 3)
+    found = {row.stop_id: row[1:] for row in frame.collect()}
+    assert found.keys() == {stop["id"] for stop in stops}
+    for key, (*depot, distance) in found.items():
+        angles = np.arctan2(np.linalg.norm(np.cross(sites, at[key]), axis=1), sites @ at[key])
+        metres = 6_371_008.8 * angles
+        tied = [(d["id"], d["name"], m) for d, m in zip(depots, metres) if m <= metres.min() + 1e-3]
+        *expected, least = min(tied, default=(None, None, None))
+        assert depot == expected
+        assert distance == (least and pytest.approx(least * (least >= 1e-3), abs=1e-6))
+
+
+def test_stops_get_their_nearest_depot(spark, any_data):
+    assert_nearest_depots(nearest_depot(spark, any_data), stored_rows(any_data, "zones"))
+
+
+def test_depots_are_found_across_poles_and_meridians_and_in_crowds(spark):
+    draw = random.Random(2)
+    points = [(179.9, 5), (-179.9, 5), (180, 5), (-180, 5), (10, 90), (-170, 90), (0, 89.9)]
+    for spread in (60, 0.01, 1e-8):
+        points += [(draw.uniform(-spread, spread), draw.uniform(0, spread)) for _ in range(60)]
+    rows = [(draw.choice(["stop", "depot"]), None, f"POINT({x:.15f} {y:.15f})") for x, y in points]
+    data, zones = zones_of(spark, [*rows, ("stop", None, "POINT(140 -40)"), *rows[:9]])
+    assert_nearest_depots(nearest_depot(spark, data), zones)
+
+
+def test_without_a_depot_every_stop_keeps_its_row(spark):
+    data, _ = zones_of(spark, [("stop", None, "POINT(1 2)"), ("depot", None, "POINT(200 2)")])
+    assert rows_of(nearest_depot(spark, data)) == [(0, None, None, None)]
+
+
+def scanned_areas(areas, lines=1500):
+    """The areas covered once and twice, from the lengths covered on many level lines."""
+    heights = np.unique([y for area in areas for _, y in brute_force.positions(area)])
+    steps = np.linspace(0, len(heights) - 1, (len(heights) - 1) * (lines // len(heights) + 2) + 1)
+    levels = np.interp(steps, range(len(heights)), heights)
+    middles, crossings = (levels[:-1] + levels[1:]) / 2, defaultdict(list)
+    for zone, area in enumerate(areas):
+        for part, polygon in enumerate(area):
+            for ring, path in enumerate(polygon):
+                for (x1, y1), (x2, y2) in brute_force.ring_edges(path):
+                    for line in range(*np.searchsorted(middles, sorted((y1, y2)))):
+                        x = x1 + (middles[line] - y1) / (y2 - y1) * (x2 - x1)
+                        crossings[line].append((x, zone, part, ring))
+
+    totals = np.zeros(2)
+    for line, events in crossings.items():
+        events, inside = sorted(events), set()
+        for (x, *ring), (following, *_) in zip(events, events[1:]):
+            inside ^= {tuple(ring)}
+            parts = {r[:2] for r in inside if not r[2]} - {r[:2] for r in inside if r[2]}
+            depth, height = len({zone for zone, _ in parts}), levels[line + 1] - levels[line]
+            totals[:depth] += (following - x) * height
+    return totals
+
+
+def assert_coverage(frame, zones):
+    groups, areas = defaultdict(list), shapes(zones, *AREAS)
+    for zone in zones:
+        if zone["id"] in areas:
+            groups[zone["district"], zone["kind"]].append(areas[zone["id"]])
+    found = {row[:2]: row[2:] for row in frame.collect()}
+    assert found.keys() == groups.keys()
+    for group, (count, covered, overlap) in found.items():
+        expected = scanned_areas(groups[group])
+        assert count == len(groups[group]) and 0 <= overlap <= covered
+        assert (covered, overlap) == pytest.approx(expected, abs=1e-10 + 0.01 * expected[0])
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_trapezoids_cover_tangled_polygons_exactly_once(seed):
+    area = np.random.default_rng(seed).integers(0, 9, size=(2, 3, 5, 2)).tolist()
+    bottom, top, *sides = trapezoids(area).T
+    widths = sides[2] + sides[3] - sides[0] - sides[1]
+    assert ((top - bottom) * widths / 2).sum() == pytest.approx(scanned_areas([area])[0], abs=1e-3)
+
+
+def test_districts_are_covered_within_the_tolerance(spark, any_data):
+    assert_coverage(district_coverage(spark, any_data), stored_rows(any_data, "zones"))
+
+
+def test_coverage_of_neighbours_slivers_specks_and_near_copies(spark):
+    def square(x, y, side):
+        return f"POLYGON(({x} {y},{x + side} {y},{x + side} {y + side},{x} {y + side}))"
+
+    groups = {
+        "neighbours": ["POLYGON((0 0,7 3,0 3))", "POLYGON((0 0,7 0,7 3))"],
+        "slivers": ["POLYGON((0 0,9 9,9 9.001))", "POLYGON((0 9,9 0,9 0.002))"],
+        "specks": [square(-170, -80, 0.001), square(170, 80, 0.001), square(170.0005, 80, 0.001)],
+        "near copies": [square(5, 5, 1), *(square(n / 1000, n / 3000, 1) for n in range(1, 30))],
+        "copies": [square(0, 0, 2)] * 3,
+        None: ["POLYGON((0 0,1 1,2 2))"],
+    }
+    data, zones = zones_of(spark, [("park", at, text) for at in groups for text in groups[at]])
+    assert_coverage(district_coverage(spark, data), zones)
