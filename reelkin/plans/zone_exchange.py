@@ -53,7 +53,7 @@ def feature_collection(spark: SparkSession, data: Data, per_document: int = 100)
     runs = in_runs(zones.select("id", "district"), ["id"], ["district"], per_document)
     return (
         to_features(zones)
-        .join(runs.select("id", F.col("run").cast("int").alias("shard")), "id")
+        .join(runs.select("id", "district", F.col("run").cast("int").alias("shard")), "id")
         .groupBy("district", "shard")
         .agg(
             F.count("*").cast("int").alias("feature_count"),

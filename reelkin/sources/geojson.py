@@ -37,19 +37,19 @@ def with_geometry(table: DataFrame, geometry: str = "geo_json") -> DataFrame:
 
 
 def to_features(table: DataFrame, key: str = "id", geometry: str = "geo_json") -> DataFrame:
-    """Add ``geometry_type`` and ``feature``, the row as GeoJSON text.
+    """Each row's key and geometry, its ``geometry_type``, and the row as a GeoJSON ``feature``.
 
-    All columns but the key and the geometry become properties, keeping their types and nulls.
+    All other columns become properties, whatever their names, keeping their types and nulls.
     """
+    others = [table[n] for n, name in enumerate(table.columns) if name not in (key, geometry)]
     members = F.struct(
-        F.lit("Feature").alias("type"),
-        F.col(key).alias("id"),
-        F.struct(*table.drop(key, geometry).columns).alias("properties"),
+        F.lit("Feature").alias("type"), F.col(key).alias("id"), F.struct(others).alias("properties")
     )
+    parsed = with_geometry(table.select(key, geometry, members.alias("members")), geometry)
     shape = F.coalesce(geometry_json(F.col("geometry_type"), F.col("coordinates")), F.lit("null"))
-    after_brace = F.substr(F.to_json(members, _EXPORT_FORMAT), F.lit(2))
+    after_brace = F.substr(F.to_json("members", _EXPORT_FORMAT), F.lit(2))
     feature = F.concat(F.lit('{"geometry":'), shape, F.lit(","), after_brace)
-    return with_geometry(table, geometry).withColumn("feature", feature).drop("coordinates")
+    return parsed.select(key, geometry, "geometry_type", feature.alias("feature"))
 
 
 def collection_document(key: str = "id") -> Column:
