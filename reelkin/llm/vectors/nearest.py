@@ -44,14 +44,16 @@ def nearest_neighbours(
     recall: float = 0.98,
     pivots: int = 1024,
     prefix: int = 64,
+    sample_size: int = SAMPLE_SIZE,
+    calibration_queries: int = CALIBRATION_QUERIES,
     vector: Column | str = "embedding",
     vec_id: Column | str = "vec_id",
 ) -> DataFrame:
     """The ``k`` nearest candidates of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     The score is the exact inner product; ties go to the smaller id, and a query never finds its
-    own id. The pivots come from ``SAMPLE_SIZE`` candidates and the search depth from
-    ``CALIBRATION_QUERIES`` queries, but every row is indexed and every query is answered.
+    own id. The pivots come from ``sample_size`` candidates and the search depth from
+    ``calibration_queries`` queries, but every row is indexed and every query is answered.
 
     A row takes no part if its id is null, if its vector is null, zero or holds a null or non-finite
     component, or if the vector has not the candidates' commonest length. Repeated rows count once.
@@ -67,7 +69,7 @@ def nearest_neighbours(
     if not asked["n"]:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
 
-    sample = hash_sample(stored.select("id", "vector"), size, SAMPLE_SIZE).toArrow()["vector"]
+    sample = hash_sample(stored.select("id", "vector"), size, sample_size).toArrow()["vector"]
     cells = math.ceil(size / CELL_SIZE)
     chosen = Pivots.spread_over(unit(matrix_of(sample)), pivots, prefix, cells)
     index = _described(stored, _Search(chosen, k).describe_stored, "cell int")
@@ -75,7 +77,7 @@ def nearest_neighbours(
     counts = dict(index.groupBy("cell").count().collect())
     everywhere = _Search(chosen, k, np.array([counts.get(cell, 0) for cell in range(chosen.cells)]))
 
-    trial = hash_sample(asking.select("id", "vector"), asked["n"], CALIBRATION_QUERIES)
+    trial = hash_sample(asking.select("id", "vector"), asked["n"], calibration_queries)
     truth = _run(index, trial.withColumn("node", F.xxhash64("id", "vector")), everywhere)
     # Each of the two limits may lose half of the neighbours that can be spared.
     needs = (F.percentile(name, (1 + recall) / 2) for name in ("reach", "depth"))
