@@ -18,35 +18,35 @@ from reelkin.operators.graph.edges import neighbor_counts
 from reelkin.operators.joins import lookup_join
 from reelkin.storage.scratch import discard, materialize, materialize_observing, read_together
 
-# Toppling costs about as much as this many rounds, and is tried that often.
-ROUNDS_PER_TOPPLING = 8
+# Toppling costs about as much as this many steps, and is tried that often.
+STEPS_PER_TOPPLING = 8
 
-_STATE = ["vertex", "neighbor_count", "core", "before", "heard", "round"]
+_STATE = ["vertex", "neighbor_count", "core", "before", "heard", "step"]
 
 
 def coreness(links: DataFrame) -> DataFrame:
     """Every vertex's ``neighbor_count`` and exact ``core`` number.
 
-    A round writes only the vertices that had news. These parts are merged whenever they have
-    doubled the stored rows. A fall that would run along a chain for many rounds is made in one.
+    A step writes only the vertices that had news. These parts are merged whenever they have
+    doubled the stored rows. A fall that would run along a chain for many steps is made in one.
     """
     links = materialize(links)
     start = {
         "core": F.col("neighbor_count"),
         "before": F.lit(0).cast("bigint"),
         "heard": F.create_map().cast("map<bigint,bigint>"),
-        "round": F.lit(0),
+        "step": F.lit(0),
     }
     newest, counted = _store(neighbor_counts(links).withColumns(start))
     parts, vertices, added = [newest], counted["rows"], 0
     with Adjacency.of_links(links) as graph:
         for number in count(1):
             falling = newest.where(F.col("core") != F.col("before"))
-            if number % ROUNDS_PER_TOPPLING:
+            if number % STEPS_PER_TOPPLING:
                 touched = _listen(read_together(parts), materialize(_news(graph, falling)))
             else:
                 touched = falling.unionByName(_toppled(graph, _current(parts), falling))
-            newest, counted = _store(touched.withColumn("round", F.lit(number)))
+            newest, counted = _store(touched.withColumn("step", F.lit(number)))
             added += counted["rows"]
             if added > 2 * vertices:
                 spent, parts, added = parts, [materialize(_current(parts))], counted["rows"]
@@ -66,7 +66,7 @@ def _current(parts: list[DataFrame]) -> DataFrame:
 
 
 def _newest(rows: DataFrame) -> DataFrame:
-    state = F.max_by(F.struct(*rows.drop("vertex").columns), "round").alias("state")
+    state = F.max_by(F.struct(*rows.drop("vertex").columns), "step").alias("state")
     return rows.groupBy("vertex").agg(state).select("vertex", "state.*")
 
 

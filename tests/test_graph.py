@@ -116,7 +116,7 @@ def test_core_numbers(spark, any_data):
 
 
 @pytest.mark.parametrize("width", [1, pytest.param(2, marks=pytest.mark.thorough)])
-def test_core_numbers_of_a_long_chain_take_few_rounds(spark, monkeypatch, width):
+def test_core_numbers_of_a_long_chain_take_few_steps(spark, monkeypatch, width):
     monkeypatch.setattr(cores, "_store", Mock(wraps=cores._store))
     lines = [f"{vertex} {vertex + width} {vertex - vertex % width}" for vertex in range(3_000)]
     lines += [f"{5_000 + vertex} {5_000 + (vertex + 1) % 50}" for vertex in range(50)] + ["0 5000"]
