@@ -36,7 +36,7 @@ BYTES = 8
 LIST_LENGTH, TILE_SIDE = 2048, 4096
 # Up to this many rows to drop are broadcast, as that spares all the texts a shuffle.
 BROADCAST_IDENTITIES = 500_000
-_STRIP = 64
+_STRIP, _SAMPLED_PER_BLOCK = 64, 64
 
 
 def near_duplicate_groups(
@@ -141,9 +141,12 @@ def fingerprint_links(nodes: DataFrame, size: int, max_distance: int) -> DataFra
     if not 0 <= max_distance < BYTES:
         raise ValueError(f"max_distance must be from 0 to {BYTES - 1}")
     postings = nodes.select("node", F.explode(_posting_keys(size, max_distance)).alias("list"))
+    # A sample is enough to tell the long lists. It only decides how they are cut.
+    thinning = max(TILE_SIDE // _SAMPLED_PER_BLOCK, 1)
     long_lists = (
-        postings.groupBy("list")
-        .agg(F.ceil(F.count("*") / TILE_SIDE).alias("blocks"))
+        postings.where(F.pmod(F.hash("node"), F.lit(thinning)) == 0)
+        .groupBy("list")
+        .agg(F.ceil(F.count("*") * thinning / TILE_SIDE).alias("blocks"))
         .where(F.col("blocks") > 1)
     )
     blocks = F.coalesce("blocks", F.lit(1))

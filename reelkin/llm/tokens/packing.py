@@ -91,8 +91,8 @@ def pack(
     bucket), the packed ``ids``, ``doc_tokens``, ``slot`` (its place in the bucket, from 0) and
     ``sequence_id`` (from 0 without gaps, the longest bucket first). A null or empty text is the
     one id ``end_id``. Every row is packed, also one with a null or repeated id. Other columns are
-    ignored. The tokens are never shuffled: each task numbers its own pieces, and only its count
-    for each bucket is exchanged.
+    ignored. Each task numbers its own pieces and only its count for each bucket is exchanged, so
+    the tokens stay in place for as long as those counts fit a broadcast.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
