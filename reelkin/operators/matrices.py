@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 K_MEANS_ITERATIONS = 6
-_STRIP = 1024
+_STRIP, _TINY = 1024, np.finfo(float).smallest_subnormal
 
 
 def is_usable(vector: Column) -> Column:
@@ -32,13 +32,13 @@ def lists_of(matrix: np.ndarray) -> pa.Array:
 
 def norms(matrix: np.ndarray) -> np.ndarray:
     """The length of each row, without overflow or underflow on the way."""
-    scale = np.abs(matrix).max(axis=1)
+    scale = np.abs(matrix).max(axis=1, initial=_TINY)
     return scale * np.linalg.norm(matrix / scale[:, None], axis=1)
 
 
 def unit(matrix: np.ndarray) -> np.ndarray:
-    """Each row scaled to length 1."""
-    return matrix / norms(matrix)[:, None]
+    """Each row scaled to length 1, unless it is zero."""
+    return matrix / np.maximum(norms(matrix), _TINY)[:, None]
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
