@@ -2,7 +2,8 @@
 
 Every vector is stored with the order of its nearest pivots, in the cell of its nearest leading
 pivot. A query visits the nearer cells. In each tile it reads the inverted files of its own pivots,
-ranks the vectors by footrule distance, and reranks the best by their exact inner product.
+ranks the vectors by footrule distance, and reranks the best by their exact inner product. Stored
+vectors are described as seen from their centre, which shifts all of a query's scores alike.
 
 How many cells a query must visit and how far down it must rerank depend on the data: little for
 clustered embeddings, much for evenly spread ones. Both are therefore measured first, on the exact
@@ -70,12 +71,13 @@ def nearest_neighbours(
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
 
     sample = hash_sample(stored.select("id", "vector"), size, sample_size).toArrow()["vector"]
-    cells = math.ceil(size / CELL_SIZE)
-    chosen = Pivots.spread_over(unit(matrix_of(sample)), pivots, prefix, cells)
-    index = _described(stored, _Search(chosen, k).describe_stored, "cell int")
+    centre, cells = np.median(matrix_of(sample), axis=0), math.ceil(size / CELL_SIZE)
+    chosen = Pivots.spread_over(unit(matrix_of(sample) - centre), pivots, prefix, cells)
+    index = _described(stored, _Search(chosen, centre, k).describe_stored, "cell int")
     # There is at most one cell per pivot.
     counts = dict(index.groupBy("cell").count().collect())
-    everywhere = _Search(chosen, k, np.array([counts.get(cell, 0) for cell in range(chosen.cells)]))
+    cell_sizes = np.array([counts.get(cell, 0) for cell in range(chosen.cells)])
+    everywhere = _Search(chosen, centre, k, cell_sizes)
 
     trial = hash_sample(asking.select("id", "vector"), asked["n"], calibration_queries)
     truth = _run(index, trial.withColumn("node", F.xxhash64("id", "vector")), everywhere)
@@ -102,7 +104,7 @@ def _described(rows: DataFrame, describe: Callable[[np.ndarray], dict], last: st
         for batch in batches:
             for top in range(0, len(batch), _STRIP):
                 strip = batch[top : top + _STRIP]
-                added = shared.value(unit(matrix_of(strip["vector"])))
+                added = shared.value(matrix_of(strip["vector"]))
                 yield pa.record_batch({**dict(zip(strip.column_names, strip.columns)), **added})
 
     schema = f"{rows.schema.toDDL()}, permutation array<smallint>, {last}"
@@ -133,12 +135,14 @@ class _Search:
     """
 
     pivots: Pivots
+    centre: np.ndarray
     k: int
     cell_sizes: np.ndarray | None = None
     reach: float = 1.0
     depth: float = 1.0
 
     def describe_stored(self, vectors: np.ndarray) -> dict:
+        vectors = vectors - self.centre
         permutations = lists_of(self.pivots.permutations(vectors))
         return {"permutation": permutations, "cell": self.pivots.cell_order(vectors)[:, 0]}
 
@@ -153,9 +157,9 @@ class _Search:
 
     def search_tile(self, members: pa.Table, visitors: pa.Table) -> pa.Table:
         stored, queries = matrix_of(members["vector"]), matrix_of(visitors["vector"])
-        ids, lengths = members["id"].to_numpy(), norms(stored)
+        ids, lengths = members["id"].to_numpy(), norms(stored - self.centre)
         files = InvertedFiles(matrix_of(members["permutation"], np.int16), len(self.pivots.points))
-        seen = self._rows_before(unit(queries))[:, members["cell"][0].as_py()]
+        seen = self._rows_before(queries)[:, members["cell"][0].as_py()]
         last = min(int(self.depth * len(stored)) + self.k, len(stored) - 1)
 
         found = []

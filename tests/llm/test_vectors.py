@@ -96,13 +96,15 @@ def test_the_inverted_files_give_the_footrule(generator):
     assert InvertedFiles(permutations, 12).footrule(permutations[0]).tolist() == expected
 
 
-@pytest.mark.parametrize("shape", ["even", "uneven lengths", "clustered"])
+@pytest.mark.parametrize("shape", ["even", "uneven lengths", "off centre", "clustered"])
 def test_recall_and_exact_scores(spark, generator, monkeypatch, caplog, shape):
     monkeypatch.setattr(nearest, "CELL_SIZE", 400)
     caplog.set_level("INFO", logger=nearest.__name__)
     vectors = unit(generator.normal(size=(4000, 32)))
     if shape == "uneven lengths":
         vectors *= generator.lognormal(sigma=0.7, size=(4000, 1))
+    if shape == "off centre":
+        vectors += 0.5
     if shape == "clustered":
         vectors = clustered(generator, 60, 4000, 0.3)
     vectors = as_stored(vectors)
