@@ -1,6 +1,6 @@
 """Headed CSV files as tables, with a declared schema or an inferred one."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +43,11 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
 
 
-def read_delivered_text(spark: SparkSession, path: str) -> DataFrame:
+def read_delivered_text(spark: SparkSession, path: str, expected: Iterable[str] = ()) -> DataFrame:
     """Read CSV files of one row per line, with a text column for each name in their headers.
 
     Each file is read by its own header. Blank lines, and lines that begin like it, give no row.
+    The ``expected`` columns are there even if no file names them.
     """
     lines = read_lines(spark, path).where(F.col("line") != "")
     header = clean_cells(F.min_by("line", "line_no")).alias("header")
@@ -71,7 +72,7 @@ def read_delivered_text(spark: SparkSession, path: str) -> DataFrame:
     def named(name: str) -> Column:
         return F.get("cells", (F.array_position("header", name) - 1).cast("int")).alias(name)
 
-    return body.select(*(named(column.name) for column in columns))
+    return body.select(*map(named, dict.fromkeys([*(c.name for c in columns), *expected])))
 
 
 def profile_columns(texts: DataFrame) -> DataFrame:
@@ -113,8 +114,8 @@ def _type_index(cell: Column) -> Column:
 
 def read_inferred_csv(spark: SparkSession, path: str, fields: Sequence[Field] = ()) -> DataFrame:
     """Read headed CSV files with inferred types, renaming the columns that ``fields`` know."""
-    texts = read_delivered_text(spark, path)
-    names = {field.header: field.name for field in fields}
+    names = {field.header or field.name: field.name for field in fields}
+    texts = read_delivered_text(spark, path, names)
     return texts.select(
         *(
             texts[column.ordinal - 1]

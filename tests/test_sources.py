@@ -111,6 +111,13 @@ def test_types_are_inferred_from_every_row(spark, folder):
     assert rows_of(read_inferred_csv(spark, path), "i", "d")[-1] == (7, 1000.0)
 
 
+@pytest.mark.parametrize("content", ["", "movieId,userId\n"], ids=["empty", "only a header"])
+def test_a_delivery_without_rows_still_has_its_columns(spark, folder, content):
+    ratings = read_inferred_csv(spark, folder(a=content), RATINGS)
+    assert sorted(ratings.columns) == sorted(field.name for field in RATINGS)
+    assert ratings.count() == 0
+
+
 def test_written_csv_keeps_every_row_and_cell(spark, out):
     rows = [(None, None), (None, None), (1, ""), (2, " "), (3, 'a,"b"\r\nc\\'), (4, "text")]
     write_csv(spark.createDataFrame(rows, "n int, text string"), out)
