@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.graph.adjacency import Adjacency
-from reelkin.operators.layout import single_row, stack
+from reelkin.operators.layout import constant_rows, stack
 from reelkin.storage.scratch import materialize, materialize_observing, read_together
 
 MAX_HOPS = 10
@@ -12,7 +12,7 @@ MAX_HOPS = 10
 
 def single_vertex(spark: SparkSession, vertex: int) -> DataFrame:
     """A table of one ``vertex``."""
-    return single_row(spark, "vertex bigint", vertex)
+    return constant_rows(spark, "vertex bigint", [[vertex]])
 
 
 def reach(graph: Adjacency, sources: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:

@@ -1,11 +1,10 @@
 """Decisions about parallelism and broadcasting that depend on the size of the data."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 MEGABYTE = 1 << 20
 # A salted join costs an extra pass, so a broadcast pays somewhat beyond Spark's own threshold.
@@ -48,14 +47,15 @@ def task_count(frame: DataFrame, work: float, work_per_task: int) -> int:
     return cores * (int(work // (work_per_task * cores)) + 1)
 
 
-def spread(frame: DataFrame, bytes_per_core: int = 32 * MEGABYTE) -> DataFrame:
+def spread(frame: DataFrame, *keys: str, bytes_per_core: int = 32 * MEGABYTE) -> DataFrame:
     """Deal a modest input out to all cores, ahead of costly row-by-row work.
 
-    An input large enough to be read by all cores anyway is left where it is.
+    Dealing by ``keys`` spares an aggregation by them its own shuffle. An input large enough to be
+    read by all cores anyway is left where it is.
     """
     cores = core_count(frame)
     if SPREAD_FROM_BYTES <= estimated_bytes(frame) <= cores * bytes_per_core:
-        return frame.repartition(cores, *hashable_columns(frame))
+        return frame.repartition(cores, *keys or hashable_columns(frame))
     return frame
 
 
@@ -79,8 +79,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def single_row(spark: SparkSession, schema: str, *values: object) -> DataFrame:
-    """A table of one row of constants."""
-    fields = zip(StructType.fromDDL(schema), values, strict=True)
-    constants = (F.lit(value).cast(field.dataType).alias(field.name) for field, value in fields)
-    return spark.range(1, numPartitions=1).select(*constants)
+def constant_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows as a table, which unlike ``createDataFrame`` needs no Python worker."""
+    typed = F.array([F.struct(*map(F.lit, row)) for row in rows]).cast(f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))

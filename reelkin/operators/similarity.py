@@ -20,7 +20,7 @@ from reelkin.operators.corating import (
     strong_pair_sums,
 )
 from reelkin.operators.joins import lookup_join, tiled_join
-from reelkin.operators.layout import stack
+from reelkin.operators.layout import spread, stack
 from reelkin.operators.pairs import GroupSizes, as_entries, in_order
 from reelkin.operators.ranking import top_k, top_k_per_group
 from reelkin.operators.ratings import USER_MOVIE, is_usable, latest, usable
@@ -37,7 +37,7 @@ COSINE_SUMS = ["strength", "xy", "xx", "yy"]
 
 def rating_cells(ratings: DataFrame, *more: Column) -> DataFrame:
     """Per user and movie: the number, sum and sum of squares of the ratings, and any ``more``."""
-    return usable(ratings).groupBy(USER_MOVIE).agg(*_cell_sums(), *more)
+    return spread(usable(ratings), *USER_MOVIE).groupBy(USER_MOVIE).agg(*_cell_sums(), *more)
 
 
 def single_cells(ratings: DataFrame) -> DataFrame:
@@ -78,9 +78,9 @@ def cosine_similarities(cells: DataFrame) -> DataFrame:
 
 def audited_cells(ratings: DataFrame) -> tuple[DataFrame, int]:
     """Stored ``rating_cells`` and the number of unusable ratings, from one pass over the rows."""
-    keys = [F.when(is_usable(), F.col(key)).alias(key) for key in USER_MOVIE]
+    keyed = ratings.withColumns({key: F.when(is_usable(), F.col(key)) for key in USER_MOVIE})
     cells, counted = materialize_observing(
-        ratings.groupBy(*keys).agg(*_cell_sums()),
+        spread(keyed, *USER_MOVIE).groupBy(USER_MOVIE).agg(*_cell_sums()),
         unusable=F.zeroifnull(F.sum(F.when(F.isnull("user_id"), F.col("copies")))),
     )
     return cells.dropna(subset="user_id"), counted["unusable"]

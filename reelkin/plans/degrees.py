@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.operators.graph.edges import best_connected, contacts, hubs, out_degrees, proper
-from reelkin.operators.layout import single_row
+from reelkin.operators.layout import constant_rows
 from reelkin.operators.ranking import in_runs
 from reelkin.sources.graph_text import (
     adjacency_lists,
@@ -42,13 +42,12 @@ def most_connected_vertex(
     summary = summarise_once(parse_adjacency(load(spark, data, "graph_lines")), "src", degree)
     output.quarantine("graph_lines", bad_adjacency_lines(summary))
     best = best_connected(accepted(summary).withColumnRenamed("src", "vertex"), 1).first()
-    vertex, edges = (best.vertex, best.degree) if best else (None, None)
-    (name,) = check_names(output, load(spark, data, "name_lines"), vertex)
+    (name,) = check_names(output, load(spark, data, "name_lines"), best and best.vertex)
 
-    line = f"{name or vertex} is the best connected, with {edges} co-appearances"
-    output.report("most_connected_vertex", [line] if best else [])
-    winner = single_row(spark, "vertex bigint, name string, degree bigint", vertex, name, edges)
-    return winner.dropna(subset="vertex")
+    rows = [(best.vertex, name, best.degree)] if best else []
+    lines = [f"{name or v} is the best connected, with {n} co-appearances" for v, _, n in rows]
+    output.report("most_connected_vertex", lines)
+    return constant_rows(spark, "vertex bigint, name string, degree bigint", rows)
 
 
 def named_hubs(spark: SparkSession, data: Data, k: int = 10) -> DataFrame:

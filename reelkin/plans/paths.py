@@ -8,7 +8,7 @@ from reelkin.operators.graph.centrality import closeness, reachable_pair_counts
 from reelkin.operators.graph.edges import directed_edges, hubs
 from reelkin.operators.graph.routes import final_edges, least_shortest_path
 from reelkin.operators.graph.traversal import MAX_HOPS, distances, single_vertex
-from reelkin.operators.layout import single_row
+from reelkin.operators.layout import constant_rows
 from reelkin.sources.graph_text import (
     adjacency_lists,
     bad_adjacency_lines,
@@ -65,7 +65,7 @@ def degrees_of_separation(
     both = f"{names[0] or start} and {names[1] or target}"
     degrees = hops or f"more than {max_hops}"
     output.report("degrees_of_separation", [f"Degrees of separation between {both}: {degrees}"])
-    return single_row(spark, SEPARATION_COLUMNS, start, target, *names, hops, arrivals)
+    return constant_rows(spark, SEPARATION_COLUMNS, [(start, target, *names, hops, arrivals)])
 
 
 def last_hops(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.text import unquote
 from reelkin.operators.corating import PAIR
 from reelkin.operators.labels import attach_labels
+from reelkin.operators.layout import constant_rows
 from reelkin.operators.pairs import LOT_SIZE, count_up, pairs_within
 from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import USER_MOVIE, usable
@@ -29,6 +30,7 @@ from reelkin.storage.similarity_store import SimilarityStore
 
 # A line of the similarity report: id, title, score as a percentage, strength.
 REPORT_LINE = "%5d %-40s    score: %.6f%%    strength: %d"
+SIMILAR_COLUMNS = "rank int, movie_id bigint, title string, score double, strength bigint"
 # 1 October 2024, UTC.
 NEW_SINCE = 1_727_740_800
 
@@ -50,11 +52,17 @@ def similar_items(
     similarities, _ = stored_similarities(spark, data, out, refresh)
     partners = partners_of(similarities, movie_id)
     similar = partners.where(is_similar(score_threshold, strength_threshold))
-    titles = _titles(spark, data)
-    best = _with_titles(top_k(similar, most_similar_first("movie_id"), TOP), titles)
-
-    chosen = titles.where(F.col("movie_id") == movie_id).dropna().first()
-    heading = f"Top {TOP} similar movies for {chosen.title if chosen else movie_id}"
+    leaders = similar.orderBy(most_similar_first("movie_id")).take(TOP)
+    wanted = F.col("movie_id").isin(movie_id, *(row.movie_id for row in leaders))
+    titles = dict(_titles(spark, data).where(wanted).collect())
+    rows = [
+        (rank, row.movie_id, titles.get(row.movie_id), row.score, row.strength)
+        for rank, row in enumerate(leaders, start=1)
+    ]
+    best = constant_rows(spark, SIMILAR_COLUMNS, rows)
+
+    title = titles.get(movie_id)
+    heading = f"Top {TOP} similar movies for {movie_id if title is None else title}"
     lines = [row.report_line for row in _report_lines(best).take(TOP)]
     Output(spark, out).report("similar_items", [heading, *lines])
     return best

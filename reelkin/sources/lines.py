@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.operators.joins import lookup_join
+from reelkin.operators.joins import BYTES_PER_TASK, lookup_join
+from reelkin.operators.layout import estimated_bytes, is_plain_scan
 from reelkin.operators.ranking import running_total
 from reelkin.sources import tables
 from reelkin.storage.scratch import materialize
@@ -64,6 +65,9 @@ def rejected(parsed: DataFrame, *harmless: str) -> DataFrame:
     """The bad lines as delivered, with their ``reason``. Statuses in ``harmless`` are not bad."""
     origin = [name for name in LINE_COLUMNS if name in parsed.columns]
     bad = parsed.where(~F.col("status").isin(OK, *harmless))
+    if is_plain_scan(parsed):
+        # Picking them from a stored table is little work, and not worth a tiny file per core.
+        bad = bad.coalesce(1 + estimated_bytes(parsed) // BYTES_PER_TASK)
     return bad.select(*origin, F.col("status").alias("reason"))
 
 
