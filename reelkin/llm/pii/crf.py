@@ -131,7 +131,7 @@ def fit_span_model(examples: Sequence[Example]) -> SpanModel:
 
     parameters = (model.weights, model.transitions)
     squares = [np.full(each.shape, 1e-2) for each in parameters]
-    indexed = [(batch, model.rows_of(batch.keys)) for batch in batches]
+    indexed = [(batch, model.rows_of(batch.keys).astype(np.int32)) for batch in batches]
     for batch, rows in indexed * EPOCHS:
         for values, square, slope in zip(parameters, squares, batch.gradient(model, rows)):
             square += slope**2
@@ -140,7 +140,9 @@ def fit_span_model(examples: Sequence[Example]) -> SpanModel:
 
 
 def _frequent(keys: list[np.ndarray], least: int) -> np.ndarray:
-    distinct, counts = np.unique(np.vstack(keys), return_counts=True)
+    found, times = map(np.hstack, zip(*(np.unique(part, return_counts=True) for part in keys)))
+    distinct, which = np.unique(found, return_inverse=True)
+    counts = np.bincount(which, times)
     return distinct[counts >= min(least, counts.max())]
 
 
