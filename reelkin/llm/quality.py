@@ -85,15 +85,17 @@ def fit_quality_model(
     """Learn from the documents named in the one column of ``trusted_ids``, against all of them.
 
     The fit uses the features of at most ``sample_size`` trusted and as many unlabelled documents,
-    drawn by hash from the whole table. ``prior`` is estimated unless given. Null, repeated and
-    unknown trusted ids are ignored. With no trusted document nothing can be learned, and the model
-    scores every text with words 0.5.
+    drawn by hash from the whole table; copies of a text count once. ``prior`` is estimated unless
+    given. Null, repeated and unknown trusted ids are ignored. With no trusted document nothing can
+    be learned, and the model scores every text with words 0.5.
     """
     corpus = documents.select(as_column(doc_id).alias("id"), as_column(text).alias("text"))
     sample = _sample(corpus, trusted_ids, sample_size)
     profile = per_chunk(sample, text_statistics.profile, text_statistics.TYPE, whole_text("text"))
     profiled, sizes = materialize_observing(
-        sample.select("draw", *_ROLES, profile.alias("profile")),
+        sample.withColumn("profile", profile)
+        .groupBy(F.xxhash64("text").alias("digest"))
+        .agg(*(F.max(name).alias(name) for name in ("draw", *_ROLES, "profile"))),
         **{role: F.count_if(role) for role in _ROLES},
     )
     if not all(sizes.values()):
@@ -161,12 +163,11 @@ def _telling_words(profiled: DataFrame, trusted: np.ndarray, unlabelled: np.ndar
     sizes = [len(trusted), len(unlabelled)]
     roles = {"draw": np.hstack([trusted, unlabelled]), "good": np.repeat([True, False], sizes)}
     wanted = F.broadcast(profiled.sparkSession.createDataFrame(pa.table(roles)))
-    vocabularies = profiled.select("draw", "profile.words").dropDuplicates(["draw"])
 
     good, mixed = F.count_if("good"), F.count_if(~F.col("good"))
     pooled = (good + mixed + 1) / (sum(sizes) + 2)
     error = F.sqrt(pooled * (1 - pooled) * (1 / sizes[0] + 1 / sizes[1]))
     distance = (F.abs(good / sizes[0] - mixed / sizes[1]) / error).alias("distance")
-    words = vocabularies.join(wanted, "draw").select("good", F.explode("words").alias("word"))
+    words = profiled.join(wanted, "draw").select("good", F.explode("profile.words").alias("word"))
     telling = words.groupBy("word").agg(distance).where(F.col("distance") >= STANDARD_ERRORS)
     return [row.word for row in telling.orderBy(F.desc("distance"), "word").take(TELLING_WORDS)]

@@ -92,6 +92,13 @@ def test_the_fit_sees_a_bounded_sample_even_of_a_repeated_row(spark, draw, monke
     assert len(trusted) == 50 and 15 <= len(unlabelled) <= 50
 
 
+def test_a_flood_of_unlabelled_copies_does_not_make_their_text_junk(spark, draw):
+    texts = [prose(draw, draw.randint(50, 150)) for _ in range(400)] + [prose(draw, 100)] * 200
+    table = documents(spark, texts)
+    model = fit_quality_model(table, table.where("doc_id < 200").select("doc_id"))
+    assert model.score(pa.array(texts[-1:]))[0].as_py() > 0.5
+
+
 def test_without_trusted_documents_only_blank_texts_are_rejected(spark):
     table = documents(spark, ODD_TEXTS)
     model = fit_quality_model(table, spark.createDataFrame([(999,), (None,)], "id int"))
