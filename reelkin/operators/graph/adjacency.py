@@ -28,7 +28,6 @@ class Adjacency:
         """
         degrees = lists.groupBy("vertex").agg(F.sum(F.size("neighbors")).alias("degree"))
         edges, greatest = (n or 0 for n in degrees.agg(F.sum("degree"), F.max("degree")).first())
-        self.edge_count = edges
         tasks = task_count(lists, edges, EDGES_PER_TASK)
         block_size = max(SMALLEST_BLOCK, edges // (tasks * blocks_per_task))
 

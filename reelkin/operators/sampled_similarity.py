@@ -29,7 +29,7 @@ from reelkin.operators.similarity import (
 )
 from reelkin.storage.scratch import materialize
 
-# A pair at twice the threshold is nominated with a chance of at least 99.7%.
+# A pair at twice the threshold is nominated with a chance of over 99%.
 HANDS, NOMINATING_STRENGTH = 8, 0.8 * STRENGTH_THRESHOLD
 
 

@@ -1,4 +1,7 @@
-"""Checking, measuring and relating the zones' geometries. Only distances are not planar."""
+"""Checking, measuring and relating the zones' geometries.
+
+Coordinates are taken as planar, except by ``nearest_depot``, which measures on the globe.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -126,6 +126,16 @@ def test_core_numbers_of_a_long_chain_take_few_steps(spark, monkeypatch, width):
     assert cores._store.call_count < 24
 
 
+@pytest.mark.thorough
+def test_toppling_at_every_other_step_keeps_core_numbers_exact(spark, monkeypatch):
+    monkeypatch.setattr(cores, "STEPS_PER_TOPPLING", 2)
+    draw = random.Random(4)
+    lines = [f"{v} {v + draw.randint(1, 7)}" for v in range(2_000) for _ in range(1 + v // 400)]
+    expected = brute_force.core_numbers(brute_force.undirected(brute_force.graph_of(lines)))
+    found = structure.core_numbers(spark, tables(spark, graph_lines=lines))
+    assert dict(rows_of(found, "vertex", "core")) == expected
+
+
 def test_separation_takes_few_jobs(spark, tiny_data):
     with counted_jobs(spark) as jobs:
         assert paths.degrees_of_separation(spark, tiny_data).first().hops > 2
