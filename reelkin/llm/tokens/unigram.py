@@ -2,7 +2,8 @@
 
 The best segmentation of a word's prefix does not depend on what follows it. So the distinct
 pre-tokens go into a trie, each node computes its forward (Viterbi) score from its ancestors' once
-for all the words that share it, and the node where a pre-token ends stores its token count.
+for all the words that share it, and the node where a pre-token ends stores its token count. The
+trie of a chunk of texts grows a level at a time, so that all nodes of a level are scored at once.
 """
 
 import math
@@ -10,20 +11,25 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from reelkin.llm.common.batches import per_chunk, struct_of, whole_text
+from reelkin.llm.common.characters import code_points
 from reelkin.llm.common.ragged import Ragged
 from reelkin.llm.tokens.vocabularies import read_vocabulary
 
 RESULT_TYPE = "n_pre_tokens bigint, n_tokens bigint, log_probability double"
-# A worker starts a new trie when it has this many nodes. Longer prefixes are scored but not kept.
-TRIE_NODES, TRIE_DEPTH = 400_000, 64
+# Beyond this depth a level needs this many pre-tokens. The last few are finished one by one.
+TRIE_DEPTH, NARROWEST_LEVEL = 32, 64
 # How SentencePiece writes a blank, and how far below the rarest piece it scores an unknown one.
 BLANK_MARK, UNKNOWN_PENALTY = "▁", 10.0
+_POINT_BITS = 21
+# The first code points that take two, three and four bytes in UTF-8.
+_WIDER_FROM = [0x80, 0x800, 0x10000]
 
 
 @dataclass(frozen=True)
@@ -54,57 +60,107 @@ class UnigramModel:
         return cls(dict(zip(pieces, scores.tolist())), has_bytes, model)
 
 
-class PrefixTrie:
-    """Pre-tokens by their prefixes. A node is its number, its forward score and its token count."""
+class Endings:
+    """The endings of all pieces. Looking back from a node can stop at the first text that is none.
+
+    An ending that is not itself a piece scores minus infinity.
+    """
 
     def __init__(self, model: UnigramModel) -> None:
-        self.model = model
-        self.children: dict[int, tuple[int, float, int]] = {}
-        self.terminals: dict[str, tuple[int, float, int]] = {}
-        self._unknown_score = min(model.scores.values(), default=0.0) - UNKNOWN_PENALTY
-        # Looking back from a node can stop at the first text that is not the end of any piece.
-        endings = (piece[cut:] for piece in model.scores for cut in range(1, len(piece)))
-        self._endings = dict.fromkeys(endings, -math.inf) | model.scores
-
-    def insert(self, word: str) -> tuple[int, float, int]:
-        """Add a pre-token, scoring only the prefixes that are new, and return its terminal."""
-        children = self.children
-        if len(children) >= TRIE_NODES:
-            children.clear()
-            self.terminals.clear()
-        node = (0, 0.0, 0)
-        path = [node]
-        for character in word[:TRIE_DEPTH]:
-            edge = node[0] << 21 | ord(character)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._extend(word, path)
-            path.append(node)
-        if len(word) <= TRIE_DEPTH:
-            self.terminals[word] = node
-        while len(path) <= len(word):
-            path.append(self._extend(word, path))
-        return path[-1]
-
-    def _extend(self, word: str, path: list[tuple[int, float, int]]) -> tuple[int, float, int]:
-        """The node one character beyond ``path``. On a tie the longest last piece wins."""
-        end, score_of = len(path), self._endings.get
-        best, count = -math.inf, 0
-        if word[end - 1] not in self.model.scores:
-            width = len(word[end - 1].encode()) if self.model.byte_fallback else 1
-            best, count = path[-1][1] + self._unknown_score, path[-1][2] + width
-        for start in range(end - 1, -1, -1):
-            score = score_of(word[start:end])
-            if score is None:
+        partial = (piece[cut:] for piece in model.scores for cut in range(1, len(piece)))
+        self.score_of = dict.fromkeys(partial, -math.inf) | model.scores
+        self.scores = np.array(list(self.score_of.values()))
+        self.unknown_score = min(model.scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self.empty = len(self.score_of)
+        number = {ending: index for index, ending in enumerate([*self.score_of, ""])}
+        steps = [number[ending[1:]] << _POINT_BITS | ord(ending[0]) for ending in self.score_of]
+        self._steps = pd.Index(steps, dtype=np.int64)
+        self._wider_from = _WIDER_FROM if model.byte_fallback else []
+
+    def preceded_by(self, endings: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The number of each ending with a character put before it, or -1 if that is no ending."""
+        return self._steps.get_indexer(endings << _POINT_BITS | points)
+
+    def unknown_tokens(self, points: np.ndarray) -> np.ndarray:
+        """The tokens that each character takes if it is no piece."""
+        return 1 + np.searchsorted(self._wider_from, points, side="right")
+
+
+class PrefixTrie:
+    """Pre-tokens by their prefixes, with each node's forward score and token count.
+
+    Node 0 is the empty prefix, and ``terminals`` holds the node at which each pre-token ends.
+    """
+
+    def __init__(self, pre_tokens: pa.Array, endings: Endings) -> None:
+        words = code_points(pre_tokens)
+        self._endings, self._points = endings, words.values
+        # For each character, the node of the prefix before it.
+        self._parents = np.zeros(len(words.values), np.int64)
+        self.scores = np.zeros(len(words.values) + 1)
+        self.counts = np.zeros(len(words.values) + 1, np.int64)
+        self.terminals, self.size = np.zeros(len(words), np.int64), 1
+
+        lengths, depth = words.lengths, 0
+        growing = np.flatnonzero(lengths)
+        while len(growing) >= (1 if depth < TRIE_DEPTH else NARROWEST_LEVEL):
+            self._add_level(growing, words.bounds[growing] + depth, depth + 1)
+            depth += 1
+            growing = growing[lengths[growing] > depth]
+        for word in growing:
+            path = [*self._parents[words.bounds[word] :][:depth], self.terminals[word]]
+            points = words.values[words.bounds[word] : words.bounds[word + 1]]
+            self.terminals[word] = self._add_tail(pre_tokens[word].as_py(), points, path)
+
+    def _add_level(self, words: np.ndarray, at: np.ndarray, depth: int) -> None:
+        """Take each word on by its character ``at``, with one new node per distinct prefix."""
+        parents = self._parents[at] = self.terminals[words]
+        children, edges = pd.factorize(parents << _POINT_BITS | self._points[at])
+        ends = np.empty(len(edges), np.int64)
+        ends[children] = at
+        level = slice(self.size, self.size + len(edges))
+        self.scores[level], self.counts[level] = self._forward(ends, depth)
+        self.terminals[words], self.size = level.start + children, level.stop
+
+    def _forward(self, ends: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Score the prefixes that end at some characters. On a tie the longest last piece wins."""
+        endings, parents = self._endings, self._parents[ends]
+        best = self.scores[parents] + endings.unknown_score
+        counts = self.counts[parents] + endings.unknown_tokens(self._points[ends])
+        nodes, last = np.arange(len(ends)), np.full(len(ends), endings.empty)
+        for back in range(depth):
+            last = endings.preceded_by(last, self._points[ends[nodes] - back])
+            nodes, last = nodes[last >= 0], last[last >= 0]
+            if not len(nodes):
                 break
-            _, before, tokens = path[start]
-            if before + score >= best:
-                best, count = before + score, tokens + 1
-        return len(self.children) + 1, best, count
+            ancestors = self._parents[ends[nodes] - back]
+            scores = self.scores[ancestors] + endings.scores[last]
+            wins = np.flatnonzero(scores >= best[nodes])
+            best[nodes[wins]], counts[nodes[wins]] = scores[wins], self.counts[ancestors[wins]] + 1
+        return best, counts
+
+    def _add_tail(self, word: str, points: np.ndarray, path: list[int]) -> int:
+        """Score the rest of a long word beyond the nodes of ``path``, and add only its terminal."""
+        endings = self._endings
+        scores, counts = self.scores[path].tolist(), self.counts[path].tolist()
+        unknown_tokens = endings.unknown_tokens(points).tolist()
+        for end in range(len(path), len(word) + 1):
+            best, count = scores[-1] + endings.unknown_score, counts[-1] + unknown_tokens[end - 1]
+            for start in range(end - 1, -1, -1):
+                score = endings.score_of.get(word[start:end])
+                if score is None:
+                    break
+                if scores[start] + score >= best:
+                    best, count = scores[start] + score, counts[start] + 1
+            scores.append(best)
+            counts.append(count)
+        self.scores[self.size], self.counts[self.size] = scores[-1], counts[-1]
+        self.size += 1
+        return self.size - 1
 
 
 class TokenCounter:
-    """Counts the tokens of chunks of texts, with one trie for as long as the worker lives."""
+    """Counts the tokens of chunks of texts. Nothing of one chunk is kept for the next."""
 
     def __init__(self, model: UnigramModel) -> None:
         self.model = model
@@ -113,14 +169,12 @@ class TokenCounter:
         """The pre-tokens, tokens and log-probability of each text."""
         pre_tokens, bounds = self._split(self._normalise(texts))
         encoded = pre_tokens.dictionary_encode()
-        known, insert = self._trie.terminals.get, self._trie.insert
-        distinct = encoded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        terminals = np.array([known(word) or insert(word) for word in distinct]).reshape(-1, 3)
-        words = Ragged(encoded.indices.to_numpy(), bounds)
+        trie = PrefixTrie(encoded.dictionary.cast(pa.string()), self._endings)
+        words = Ragged(trie.terminals[encoded.indices.to_numpy()], bounds)
         return struct_of(
             n_pre_tokens=words.lengths,
-            n_tokens=words.sums(terminals[:, 2].astype(np.int64)[words.values]),
-            log_probability=words.sums(terminals[words.values, 1], np.float64),
+            n_tokens=words.sums(trie.counts[words.values]),
+            log_probability=words.sums(trie.scores[words.values], np.float64),
         )
 
     def _normalise(self, texts: pa.Array) -> pa.Array:
@@ -150,8 +204,8 @@ class TokenCounter:
         return table
 
     @cached_property
-    def _trie(self) -> PrefixTrie:
-        return PrefixTrie(self.model)
+    def _endings(self) -> Endings:
+        return Endings(self.model)
 
 
 def count_tokens(

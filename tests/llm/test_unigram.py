@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 from reelkin.llm import jobs
 from reelkin.llm.tokens import unigram
-from reelkin.llm.tokens.unigram import PrefixTrie, TokenCounter, UnigramModel
+from reelkin.llm.tokens.unigram import Endings, PrefixTrie, TokenCounter, UnigramModel
 from reelkin.llm.tokens.vocabularies import read_vocabulary, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, documents
 from tests.support import rows_of, stored_rows
@@ -50,20 +50,26 @@ def test_counts_are_those_of_the_best_segmentation(scores, texts):
 
 
 def test_shared_prefixes_are_scored_once(model):
-    trie = PrefixTrie(model)
-    for word in (" inter", " interest", " internal", " interest"):
-        trie.insert(word)
-    assert len(trie.children) == len(" interest") + len("nal")
-    assert len(trie.terminals) == 3
-
-
-def test_a_full_trie_changes_nothing(model, monkeypatch):
-    texts = pa.array(["several different words, and several more different words"] * 2)
-    expected = TokenCounter(model).count(texts)
-    monkeypatch.setattr(unigram, "TRIE_NODES", 5)
-    monkeypatch.setattr(unigram, "TRIE_DEPTH", 4)
-    counter = TokenCounter(model)
-    assert counter.count(texts) == counter.count(texts) == expected
+    trie = PrefixTrie(pa.array([" inter", " interest", " internal", " interest"]), Endings(model))
+    assert trie.size == 1 + len(" interest") + len("nal")
+    assert len(set(trie.terminals)) == 3
+
+
+@settings(max_examples=200, deadline=None)
+@given(VOCABULARIES, st.lists(st.text("ab éc", max_size=12), max_size=5), st.integers(0, 3))
+def test_long_words_score_alike_wherever_they_leave_the_levels(scores, words, depth):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(unigram, "TRIE_DEPTH", depth)
+        patch.setattr(unigram, "NARROWEST_LEVEL", 3)
+        trie = PrefixTrie(pa.array(words, pa.string()), Endings(UnigramModel(scores)))
+    found = list(zip(trie.scores[trie.terminals], trie.counts[trie.terminals]))
+    assert found == [viterbi(word, scores) for word in words]
+
+
+@pytest.mark.parametrize(("byte_fallback", "tokens"), [(True, 1 + 2 + 3 + 4), (False, 4)])
+def test_unknown_characters_count_as_their_bytes_or_as_one_token(byte_fallback, tokens):
+    found = TokenCounter(UnigramModel({"a": -1.0}, byte_fallback)).count(pa.array(["bé漢🙂"]))
+    assert found.field("n_tokens").to_pylist() == [tokens]
 
 
 def test_counts_agree_with_the_library_given_the_same_scores(model, tiny_data):
