@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelkin.llm.common.batches import as_column
 from reelkin.llm.common.groups import Forest, with_component_ids
 from reelkin.llm.common.ragged import Ragged, bounds_of
+from reelkin.llm.vectors.dimensions import uniform_strips
 from reelkin.llm.vectors.quantisation import ROUNDING, Quantiser
 from reelkin.operators.joins import lookup_join
 from reelkin.operators.matrices import hash_sample, is_usable, matrix_of, unit
@@ -45,13 +46,13 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors of the same ``group`` link if their cosine is at least ``min_cosine``. A component's id
-    is its least ``vec_id``, which is the one kept. The quantiser is fitted to at most
-    ``sample_size`` vectors; that affects the cost but not the links.
+    Vectors of the same ``group`` and dimension link if their cosine is at least ``min_cosine``. A
+    component's id is its least ``vec_id``, which is the one kept. The quantiser is fitted to at
+    most ``sample_size`` vectors of the commonest dimension; that affects the cost, not the links.
 
-    A row links with nothing if its id or group is null, if its vector is null, zero or holds a null
-    or non-finite component, or if the vector has not the commonest length. Repeated rows are
-    separate vectors, which link with each other. Other columns are ignored.
+    A row links with nothing if its id or group is null, or if its vector is null, zero or holds a
+    null or non-finite component. Repeated rows are separate vectors, which link with each other.
+    Other columns are ignored.
     """
     rows = embeddings.select(
         as_column(vec_id).alias("vec_id"),
@@ -70,9 +71,9 @@ def near_duplicate_vectors(
     )
 
     shape = _commonest_shape(nodes)
-    nodes = nodes.where(F.size("vector") == (shape.dimension if shape else 0))
     if shape:
-        sample = hash_sample(nodes.select("vector"), shape.total, sample_size).toArrow()["vector"]
+        usual = nodes.select("vector").where(F.size("vector") == shape.dimension)
+        sample = hash_sample(usual, shape.total, sample_size).toArrow()["vector"]
         wanted = max(shape.largest_group // LIST_LENGTH, FEWEST_LISTS)
         lists = min(wanted, math.ceil(len(sample) / SAMPLES_PER_LIST))
         search = _Search(Quantiser.fit(unit(matrix_of(sample)), lists, subspaces), min_cosine)
@@ -112,12 +113,10 @@ def _search_lists(nodes: DataFrame, search: "_Search") -> DataFrame:
     """Per tile and ``node``: its number of ``links`` there, and an ``other`` node it is tied to."""
     ship_library(nodes.sparkSession)
     shared = nodes.sparkSession.sparkContext.broadcast(search)
-    given = nodes.select("node", "group", "vector", "copies")
+    given = nodes.select("node", "group", "vector", "copies", F.size("vector").alias("dimension"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for top in range(0, len(batch), 8 * _STRIP):
-                yield shared.value.encode(batch[top : top + 8 * _STRIP])
+        return map(shared.value.encode, uniform_strips(batches, 8 * _STRIP))
 
     added = "home int, probes array<int>, codes binary, error double"
     index = materialize(given.mapInArrow(encode, f"{given.schema.toDDL()}, {added}"))
@@ -126,7 +125,7 @@ def _search_lists(nodes: DataFrame, search: "_Search") -> DataFrame:
     return meet_in_tiles(
         members,
         visitors,
-        ["group", "list"],
+        ["group", "dimension", "list"],
         lambda members, visitors: shared.value.link(members, visitors),
         "node bigint, other bigint, links bigint",
     )

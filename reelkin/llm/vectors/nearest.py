@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.common.batches import as_column
 from reelkin.llm.common.ragged import bounds_of
+from reelkin.llm.vectors.dimensions import resized, uniform_strips
 from reelkin.llm.vectors.permutations import InvertedFiles, Pivots
 from reelkin.operators.matrices import hash_sample, is_usable, lists_of, matrix_of, norms, unit
 from reelkin.operators.ranking import top_k_per_group
@@ -56,8 +57,9 @@ def nearest_neighbours(
     own id. The pivots come from ``sample_size`` candidates and the search depth from
     ``calibration_queries`` queries, but every row is indexed and every query is answered.
 
-    A row takes no part if its id is null, if its vector is null, zero or holds a null or non-finite
-    component, or if the vector has not the candidates' commonest length. Repeated rows count once.
+    A row takes no part if its id is null, or if its vector is null, zero or holds a null or
+    non-finite component. A query meets the candidates of its own dimension; unless that is the
+    commonest one, for which the pivots are chosen, it reranks them all. Repeated rows count once.
     Different queries with one id share one list. Other columns are ignored.
     """
     spark = candidates.sparkSession
@@ -65,21 +67,24 @@ def nearest_neighbours(
     stored = materialize(stored)
     lengths = stored.groupBy(F.size("vector").alias("dimension")).count()
     dimension, size = lengths.orderBy(F.desc("count"), "dimension").first() or (0, 0)
-    asking, stored = (rows.where(F.size("vector") == dimension) for rows in (asking, stored))
-    asking, asked = materialize_observing(asking, n=F.count("*"))
-    if not asked["n"]:
+    is_usual = F.size("vector") == dimension
+    asking, asked = materialize_observing(asking, n=F.count("*"), usual=F.count_if(is_usual))
+    if not asked["n"] or not size:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
 
-    sample = hash_sample(stored.select("id", "vector"), size, sample_size).toArrow()["vector"]
+    def sample_of(rows: DataFrame, total: int, most: int) -> DataFrame:
+        return hash_sample(rows.where(is_usual).select("id", "vector"), total, most)
+
+    sample = sample_of(stored, size, sample_size).toArrow()["vector"]
     centre, cells = np.median(matrix_of(sample), axis=0), math.ceil(size / CELL_SIZE)
     chosen = Pivots.spread_over(unit(matrix_of(sample) - centre), pivots, prefix, cells)
     index = _described(stored, _Search(chosen, centre, k).describe_stored, "cell int")
     # There is at most one cell per pivot.
-    counts = dict(index.groupBy("cell").count().collect())
+    counts = dict(index.where(is_usual).groupBy("cell").count().collect())
     cell_sizes = np.array([counts.get(cell, 0) for cell in range(chosen.cells)])
     everywhere = _Search(chosen, centre, k, cell_sizes)
 
-    trial = hash_sample(asking.select("id", "vector"), asked["n"], calibration_queries)
+    trial = sample_of(asking, asked["usual"], calibration_queries)
     truth = _run(index, trial.withColumn("node", F.xxhash64("id", "vector")), everywhere)
     # Each of the two limits may lose half of the neighbours that can be spared.
     needs = (F.percentile(name, (1 + recall) / 2) for name in ("reach", "depth"))
@@ -96,19 +101,17 @@ def _usable_rows(frame: DataFrame, vec_id: Column | str, vector: Column | str) -
 
 
 def _described(rows: DataFrame, describe: Callable[[np.ndarray], dict], last: str) -> DataFrame:
-    """Store the rows with their ``permutation`` and the one further column that is described."""
+    """Store the rows with their ``dimension``, ``permutation`` and one more described column."""
     ship_library(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(describe)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for top in range(0, len(batch), _STRIP):
-                strip = batch[top : top + _STRIP]
-                added = shared.value(matrix_of(strip["vector"]))
-                yield pa.record_batch({**dict(zip(strip.column_names, strip.columns)), **added})
+        for strip in uniform_strips(batches, _STRIP):
+            added = shared.value(matrix_of(strip["vector"]))
+            yield pa.record_batch({**dict(zip(strip.column_names, strip.columns)), **added})
 
     schema = f"{rows.schema.toDDL()}, permutation array<smallint>, {last}"
-    return materialize(rows.mapInArrow(add, schema))
+    return materialize(rows.mapInArrow(add, schema).withColumn("dimension", F.size("vector")))
 
 
 def _run(index: DataFrame, queries: DataFrame, search: "_Search") -> DataFrame:
@@ -119,7 +122,7 @@ def _run(index: DataFrame, queries: DataFrame, search: "_Search") -> DataFrame:
     best_of_tiles = meet_in_tiles(
         index,
         visitors,
-        ["cell"],
+        ["dimension", "cell"],
         lambda members, visitors: shared.value.search_tile(members, visitors),
         "query_id bigint, vec_id bigint, score double, reach double, depth double",
     )
@@ -142,13 +145,15 @@ class _Search:
     depth: float = 1.0
 
     def describe_stored(self, vectors: np.ndarray) -> dict:
-        vectors = vectors - self.centre
+        vectors = resized(vectors, len(self.centre)) - self.centre
         permutations = lists_of(self.pivots.permutations(vectors))
         return {"permutation": permutations, "cell": self.pivots.cell_order(vectors)[:, 0]}
 
     def describe_queries(self, vectors: np.ndarray) -> dict:
+        reach = self.reach if vectors.shape[1] == len(self.centre) else 1.0
+        vectors = resized(vectors, len(self.centre))
         seen = self._rows_before(vectors)
-        is_visited = (seen / self.cell_sizes.sum() <= self.reach) | (seen <= self.k)
+        is_visited = (seen / self.cell_sizes.sum() <= reach) | (seen <= self.k)
         offsets, cells = bounds_of(is_visited.sum(axis=1)), np.nonzero(is_visited)[1]
         return {
             "permutation": lists_of(self.pivots.permutations(vectors)),
@@ -157,10 +162,12 @@ class _Search:
 
     def search_tile(self, members: pa.Table, visitors: pa.Table) -> pa.Table:
         stored, queries = matrix_of(members["vector"]), matrix_of(visitors["vector"])
-        ids, lengths = members["id"].to_numpy(), norms(stored - self.centre)
+        dimension = len(self.centre)
+        ids, lengths = members["id"].to_numpy(), norms(resized(stored, dimension) - self.centre)
         files = InvertedFiles(matrix_of(members["permutation"], np.int16), len(self.pivots.points))
-        seen = self._rows_before(queries)[:, members["cell"][0].as_py()]
-        last = min(int(self.depth * len(stored)) + self.k, len(stored) - 1)
+        seen = self._rows_before(resized(queries, dimension))[:, members["cell"][0].as_py()]
+        reranked = self.depth if stored.shape[1] == dimension else 1.0
+        last = min(int(reranked * len(stored)) + self.k, len(stored) - 1)
 
         found = []
         permutations = matrix_of(visitors["permutation"], np.int64)

@@ -5,6 +5,7 @@ from functools import cached_property
 
 import numpy as np
 
+from reelkin.llm.vectors.dimensions import resized
 from reelkin.operators.matrices import k_means, nearest_centre, squared_distances
 
 CODEWORDS = 256
@@ -14,7 +15,10 @@ ROUNDING = 1e-4
 
 @dataclass(frozen=True)
 class Quantiser:
-    """The centroid of each list, and a codebook for each subspace of the residuals."""
+    """The centroid of each list, and a codebook for each subspace of the residuals.
+
+    Vectors of another dimension are resized to its own, so that its distances stay lower bounds.
+    """
 
     centroids: np.ndarray
     codebooks: list[np.ndarray]
@@ -29,7 +33,7 @@ class Quantiser:
 
     def assign(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's own list, and whether each list's border lies within ``reach`` of it."""
-        distances = squared_distances(vectors, self.centroids)
+        distances = squared_distances(resized(vectors, self.centroids.shape[1]), self.centroids)
         home = distances.argmin(axis=1)
         # The border between two lists is the plane halfway between their centroids.
         excess = distances - distances.min(axis=1, keepdims=True)
@@ -53,7 +57,8 @@ class Quantiser:
         return total
 
     def _residual_parts(self, vectors: np.ndarray, lists: np.ndarray | int) -> list[np.ndarray]:
-        return np.array_split(vectors - self.centroids[lists], len(self.codebooks), axis=1)
+        residuals = resized(vectors, self.centroids.shape[1]) - self.centroids[lists]
+        return np.array_split(residuals, len(self.codebooks), axis=1)
 
     @cached_property
     def _spacing(self) -> np.ndarray:

@@ -16,7 +16,9 @@ from tests.llm.samples import embeddings, least_reachable
 from tests.support import largest_share, rows_of
 
 NAN, INF = float("nan"), float("inf")
-UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0], [1.0, -INF], [1.0]]
+UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0], [1.0, -INF]]
+# Usable, but each alone in its dimension.
+PEERLESS = [[1.0], [1.0, 0.0, 0.0]]
 
 
 @pytest.fixture
@@ -65,7 +67,7 @@ def test_table_lookups_bound_the_true_distance_and_prune_most_pairs(generator):
 def test_odd_rows_link_with_nothing_and_repeated_rows_with_each_other(spark):
     rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [3e38, 1e30], 0), (3, [1e-44, 0.0], 0)]
     rows += [(n, [1.0, 0.0], label) for n, label in [(4, None), (5, None), (6, 1), (None, 0)]]
-    rows += [(10 + number, vector, 0) for number, vector in enumerate(UNUSABLE * 2)]
+    rows += [(10 + number, vector, 0) for number, vector in enumerate(UNUSABLE * 2 + PEERLESS)]
     ids, vectors, labels = map(list, zip(*rows))
     found = rows_of(near_duplicate_vectors(embeddings(spark, vectors, labels, ids)))
     together = [(1, 3, 1, True), (1, 3, 1, True), (2, 3, 1, False), (3, 3, 1, False)]
@@ -73,6 +75,38 @@ def test_odd_rows_link_with_nothing_and_repeated_rows_with_each_other(spark):
     assert found == [(None, 0, None, True), *together, *alone]
 
 
+@pytest.fixture
+def mixed(generator):
+    """Vectors of three models, and the first id of each model's."""
+    shapes = [(300, 24), (90, 6), (120, 40)]
+    sets = [as_stored(clustered(generator, 12, size, 0.14, width)) for size, width in shapes]
+    return list(zip(sets, [0, 300, 390]))
+
+
+def test_vectors_of_every_dimension_link_among_themselves(spark, mixed, small_tiles):
+    expected = []
+    for vectors, first in mixed:
+        linked = unit(vectors) @ unit(vectors).T >= 0.98
+        least = least_reachable(len(vectors), np.argwhere(linked))
+        assert linked.sum() > 2 * len(vectors)
+        expected += [(first + n, row.sum() - 1, first + least[n]) for n, row in enumerate(linked)]
+    table = embeddings(spark, [row for vectors, _ in mixed for row in vectors.tolist()])
+    assert rows_of(near_duplicate_vectors(table).drop("kept")) == expected
+
+
+def test_queries_of_a_rarer_dimension_get_their_exact_neighbours(spark, mixed, monkeypatch):
+    monkeypatch.setattr(nearest, "CELL_SIZE", 30)
+    table = embeddings(spark, [row for vectors, _ in mixed for row in vectors.tolist()])
+    found = rows_of(nearest.nearest_neighbours(table, table, 3).drop("score"))
+    expected = []
+    for vectors, first in mixed[1:]:
+        scores = vectors @ vectors.T
+        np.fill_diagonal(scores, -np.inf)
+        best = np.ndenumerate(np.argsort(-scores)[:, :3])
+        expected += [(first + query, place + 1, first + other) for (query, place), other in best]
+    assert found[3 * 300 :] == expected
+
+
 def test_a_crowded_cell_is_shared_between_tasks(spark, small_tiles):
     crowd = spark.range(600).select(F.col("id").alias("node"), F.lit(0).alias("cell"))
 
@@ -133,7 +167,8 @@ def test_ties_go_to_the_smaller_id_even_in_a_crowd(spark, small_tiles):
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-2.0, 0.0]), (2, [0.5, 9.0]), (2, [0.5, 9.0])]
-    rows += [(None, [1.0, 0.0]), *((20 * n, vector) for n, vector in enumerate(UNUSABLE, start=1))]
+    rows += [(20 * n, vector) for n, vector in enumerate(UNUSABLE + PEERLESS, start=1)]
+    rows += [(None, [1.0, 0.0])]
     ids, vectors = map(list, zip(*rows))
     found = jobs.similar_embeddings(spark, {"embeddings": embeddings(spark, vectors, ids=ids)})
     assert rows_of(found) == [(0, 1, 2, 0.5), (0, 2, 1, -2.0)]
