@@ -7,7 +7,6 @@ what trainers read, and it costs the JVM one copy per document rather than one p
 
 import base64
 import heapq
-import struct
 from abc import ABC, abstractmethod
 from functools import cached_property
 
@@ -19,51 +18,73 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.common.batches import as_column, per_chunk, struct_of, whole_text
 from reelkin.llm.common.ragged import Ragged, bounds_of
+from reelkin.llm.tokens.merges import MergeTable
 from reelkin.llm.tokens.pretokenizer import pre_tokenize
 from reelkin.llm.tokens.vocabularies import read_vocabulary
 
 PACKED_ID = np.dtype("<u4")
-# Each worker remembers the ids of this many pre-tokens, of at most this many bytes.
-CACHED_PRE_TOKENS, CACHED_LENGTH = 500_000, 32
+# Each worker remembers the ids of this many pre-tokens, those that it has met most often.
+CACHED_PRE_TOKENS = 32_768
+# A pre-token of more bytes is merged by itself, and is not remembered.
+SHORT_PRE_TOKEN = 48
 
 
 class CachingEncoder(ABC):
-    """Encodes chunks of texts, merging each distinct pre-token once and remembering the result."""
+    """Encodes chunks of texts, merging each distinct pre-token once and caching the commonest."""
 
-    def __init__(self) -> None:
-        self._cache: dict[bytes, bytes] = {}
+    def __init__(self, table: MergeTable | None) -> None:
+        self.table = table
+        self.cached = self._cached_ids = pa.array([], pa.binary())
+        self._uses = np.empty(0, np.int64)
 
     @abstractmethod
     def merge(self, pre_token: bytes) -> list[int]:
-        """The ids of one pre-token."""
+        """The ids of one pre-token of any length."""
+
+    def merge_all(self, pre_tokens: pa.Array) -> pa.Array:
+        """The packed ids of each pre-token."""
+        is_short = pc.binary_length(pre_tokens).to_numpy() <= SHORT_PRE_TOKEN
+        short = self.table.merge(Ragged.from_binary(pc.if_else(is_short, pre_tokens, b"")))
+        long = map(self.merge, pre_tokens.filter(~is_short).to_pylist())
+        packed = pa.array([np.array(ids, PACKED_ID).tobytes() for ids in long], pa.binary())
+        return pc.replace_with_mask(short.to_binary(), ~is_short, packed)
 
     def ids_of(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         pre_tokens, bounds = pre_tokenize(texts)
-        encoded = pre_tokens.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        known = self._cache.get
-        packed = pa.array([known(each) or self._learn(each) for each in distinct], pa.binary())
-        ids = Ragged.from_binary(packed.take(encoded.indices), PACKED_ID)
+        # The cached pre-tokens come first in the dictionary, so the rest of it is what is new.
+        known = len(self.cached)
+        encoded = pa.concat_arrays([self.cached, pre_tokens]).dictionary_encode()
+        packed = pa.concat_arrays([self._cached_ids, self.merge_all(encoded.dictionary[known:])])
+        entries = encoded.indices[known:]
+        self._remember(encoded.dictionary, packed, entries.to_numpy())
+        ids = Ragged.from_binary(packed.take(entries), PACKED_ID)
         return Ragged(ids.values, ids.bounds[bounds])
 
-    def _learn(self, pre_token: bytes) -> bytes:
-        ids = self.merge(pre_token)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(pre_token) <= CACHED_LENGTH:
-            if len(self._cache) >= CACHED_PRE_TOKENS:
-                self._cache.clear()
-            self._cache[pre_token] = packed
-        return packed
+    def _remember(self, pre_tokens: pa.Array, packed: pa.Array, used: np.ndarray) -> None:
+        uses = np.bincount(used, minlength=len(pre_tokens))
+        uses[: len(self._uses)] += self._uses
+        kept = np.flatnonzero(pc.binary_length(pre_tokens).to_numpy() <= SHORT_PRE_TOKEN)
+        if len(kept) > CACHED_PRE_TOKENS:
+            kept = kept[np.argpartition(-uses[kept], CACHED_PRE_TOKENS)[:CACHED_PRE_TOKENS]]
+        self.cached, self._cached_ids = pre_tokens.take(kept), packed.take(kept)
+        self._uses = uses[kept]
 
 
 class BytePairCodec(CachingEncoder):
     """A tokenizer given by ranks: a token's id is also its place in the order of merges."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary must have a rank for every single byte")
+        pairs = {
+            (ranks[token[:cut]], ranks[token[cut:]]): rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        byte_ids = [ranks[bytes([byte])] for byte in range(256)]
+        super().__init__(MergeTable(byte_ids, pairs, range(max(ranks.values()) + 1)))
         self.ranks = ranks
 
     @classmethod
@@ -101,6 +122,11 @@ class BytePairCodec(CachingEncoder):
                 heapq.heappush(pairs, (rank, start, after))
         return [rank_of(pre_token[start:end]) for start, end in enumerate(ends) if end]
 
+    def merge_all(self, pre_tokens: pa.Array) -> pa.Array:
+        """The packed ids of each pre-token. One that has a rank is a token, merges or not."""
+        whole = pc.index_in(pre_tokens, self._tokens).view(pa.binary(PACKED_ID.itemsize))
+        return pc.coalesce(whole.cast(pa.binary()), super().merge_all(pre_tokens))
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's packed ids, and the packed byte offsets at which their tokens start."""
         ids = self.ids_of(texts)

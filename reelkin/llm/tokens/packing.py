@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from reelkin.llm.common.batches import as_column, in_chunks, whole_text
 from reelkin.llm.common.ragged import Ragged, bounds_of
 from reelkin.llm.tokens.bpe import PACKED_ID, CachingEncoder
+from reelkin.llm.tokens.merges import MergeTable
 from reelkin.llm.tokens.vocabularies import read_vocabulary
 from reelkin.operators.joins import lookup_join
 from reelkin.operators.ranking import running_total
@@ -35,25 +36,18 @@ _PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 class JsonTokenizer(CachingEncoder):
     """A file of the ``tokenizers`` library. Special tokens in a text are taken as ordinary text.
 
-    For a plain byte-level BPE, the library's model sees each distinct pre-token only once, which
-    is several times faster. Any other kind of tokenizer is given the whole texts.
+    A plain byte-level BPE has each distinct pre-token merged only once, which is several times
+    faster. With any other kind of tokenizer, the library is given the whole texts.
     """
 
     def __init__(self, path: str) -> None:
-        super().__init__()
         self.definition = read_vocabulary(path).decode()
-        settings = json.loads(self.definition)
-        splitter = settings["pre_tokenizer"] or {}
-        self.is_plain = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not settings["normalizer"]
-            and all(token["special"] for token in settings["added_tokens"])
-        )
         spare = iter(range(256, 512))
         spelling = (byte if byte in _PRINTABLE_BYTES else next(spare) for byte in range(256))
         self._alphabet = "".join(map(chr, spelling))
+        settings = json.loads(self.definition)
+        self.is_plain = _is_plain_byte_level(settings, self._alphabet)
+        super().__init__(_merge_table(settings["model"], self._alphabet) if self.is_plain else None)
 
     def merge(self, pre_token: bytes) -> list[int]:
         """The ids that the library's model gives one pre-token."""
@@ -155,6 +149,30 @@ def write_buckets(sequences: DataFrame, path: str, batch_tokens: int = 1 << 19)
     sequences.withColumn("batch", batch).write.partitionBy("length").parquet(path)
 
 
+def _is_plain_byte_level(settings: dict, alphabet: str) -> bool:
+    """Whether a ``tokenizer.json`` only splits by the usual pattern and then merges bytes."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    return (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not settings["normalizer"]
+        and all(token["special"] for token in settings["added_tokens"])
+        and "merges" in model
+        and not any(map(model.get, options))
+        and all(letter in model["vocab"] for letter in alphabet)
+    )
+
+
+def _merge_table(model: dict, alphabet: str) -> MergeTable:
+    ids = model["vocab"]
+    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+    made = [ids[left + right] for left, right in merges]
+    return MergeTable([ids[letter] for letter in alphabet], ranks, made)
+
+
 def _places(lengths: np.ndarray, filled: Counter) -> np.ndarray:
     """Number the pieces within their buckets, going on from the counts in ``filled``."""
     places = np.empty(len(lengths), np.int64)

@@ -68,6 +68,27 @@ def test_a_full_cache_changes_nothing(codec, library, monkeypatch):
     assert ids_of(fresh, [text]) == ids_of(fresh, [text]) == [library.encode_ordinary(text)]
 
 
+def test_the_cache_keeps_the_commonest_short_pre_tokens(codec, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_PRE_TOKENS", 2)
+    fresh = bpe.BytePairCodec(codec.ranks)
+    ids_of(fresh, [" one one one two two three"])
+    ids_of(fresh, [" two two four four", *["x" * 100] * 9])
+    assert sorted(fresh.cached.to_pylist()) == [b" one", b" two"]
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=20),
+    st.lists(st.text("ab", max_size=12) | st.text("ab", min_size=45, max_size=55), max_size=6),
+)
+def test_any_order_of_ranks_merges_as_in_the_library(tokens, texts):
+    spelled = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
+    ranks = {token: rank for rank, token in enumerate(spelled)}
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = [*texts, *tokens]
+    assert ids_of(bpe.BytePairCodec(ranks), texts) == list(map(library.encode_ordinary, texts))
+
+
 def test_the_digests_of_whole_documents(spark, library, tiny_data):
     texts = [*ODD_TEXTS, *(row["text"] for row in stored_rows(tiny_data, "documents"))]
 

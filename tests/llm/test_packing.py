@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -30,6 +30,20 @@ def encoder():
     return JsonTokenizer(tokenizer_file(stages.TOKENIZER_FILE))
 
 
+@pytest.fixture(scope="module")
+def library():
+    return Tokenizer.from_file(tokenizer_file(stages.TOKENIZER_FILE))
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text("aehnt -=é漢0", max_size=30) | st.text("a-", min_size=45), max_size=5))
+def test_merging_in_bulk_gives_the_ids_of_the_library(encoder, library, texts):
+    ids = encoder.ids_of(pa.array(texts, pa.string()))
+    found = [ids.values[start:end].tolist() for start, end in zip(ids.bounds, ids.bounds[1:])]
+    assert encoder.is_plain
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @given(st.lists(st.integers(1, 5000), max_size=5), st.sampled_from([1, 8, 1024]))
 def test_pieces_are_full_lengths_and_then_the_bits_of_the_rest(sizes, longest):
     pieces = decompose(np.array(sizes, np.int64), longest)
