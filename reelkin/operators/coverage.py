@@ -2,20 +2,25 @@
 
 A group's bounding box is one tile at first. The share of a tile that each area covers is known
 exactly, and these shares bound what the areas cover together. The bounds coincide unless the tile
-holds the borders of several areas, so only such tiles are cut into smaller ones, until the group's
-bounds are close. The result is therefore certain to lie within the tolerance.
+holds the borders of several areas. One task then narrows them by a sweep, if the tile holds few
+enough pieces. Only crowded tiles are cut into smaller ones, until the group's bounds are close. The
+result is therefore certain to lie within the tolerance.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.joins import lookup_join
 from reelkin.operators.layout import evaluate_once
+from reelkin.operators.slabs import swept_bounds
 from reelkin.operators.trapezoids import CORNERS, as_trapezoids
 from reelkin.storage.scratch import discard, materialize, materialize_observing, read_together
 
 # A tile is cut into this many columns and rows. Doubles resolve only so many levels of that.
 SPLIT, LEVELS = 4, 26
+PIECES_PER_SWEEP = 4_000
 # Shares of a tile, and areas, that differ by less than these are equal.
 SHARE_NOISE, AREA_NOISE = 1e-7, 1e-11
 
@@ -34,7 +39,7 @@ def coverage(areas: DataFrame, tolerance: float) -> DataFrame:
     pieces = _in_first_tiles(materialize(as_trapezoids(areas)))
     tallies, results = [], []
     for level in range(LEVELS + 1):
-        tiles = materialize(_tile_bounds(pieces))
+        tiles = _narrowed(_tile_bounds(pieces), pieces, tolerance)
         sums = [F.sum(F.col(name) * F.col("tile_area")).alias(name) for name in _BOUNDS]
         tally = tiles.groupBy("group", "is_open").agg(F.lit(level).alias("level"), *sums)
         tallies.append(materialize(tally))
@@ -126,13 +131,39 @@ def _tile_bounds(pieces: DataFrame) -> DataFrame:
     ]
     return (
         pieces.groupBy(*_TILE, "tile_area", "shape", "copies")
-        .agg(F.least(F.sum("share"), one).alias("share"))
+        .agg(F.least(F.sum("share"), one).alias("share"), F.count("*").alias("pieces"))
         .groupBy(*_TILE, "tile_area")
-        .agg(*(bound.alias(name) for bound, name in zip(bounds, _BOUNDS)))
+        .agg(F.sum("pieces").alias("pieces"), *(b.alias(name) for b, name in zip(bounds, _BOUNDS)))
         .withColumn("is_open", _gap() > 4 * SHARE_NOISE * F.col("least_covered"))
     )
 
 
+def _narrowed(tiles: DataFrame, pieces: DataFrame, tolerance: float) -> DataFrame:
+    """Store the tiles, with all open ones but the crowded settled by a sweep."""
+    is_swept = F.col("is_open") & (F.col("pieces") <= PIECES_PER_SWEEP)
+    tiles, counted = materialize_observing(tiles, swept=F.count_if(is_swept))
+    if not counted["swept"]:
+        return tiles
+    keys = [*_TILE, "tile_area"]
+    # This takes up half of the gap that a group may have, and leaves the rest to its crowded tiles.
+    gap = max(tolerance, SHARE_NOISE)
+
+    def sweep(tile: pa.Table) -> pa.Table:
+        corners = np.column_stack([tile[name].to_numpy() for name in CORNERS])
+        bounds = swept_bounds(corners, np.minimum(tile["copies"].to_numpy(), 2), gap)
+        return pa.table([*tile.select(keys)[:1].columns, *bounds[:, None]], names=[*keys, *_BOUNDS])
+
+    swept = (
+        lookup_join(pieces.drop("shape", "share"), tiles.where(is_swept)[_TILE], _TILE, "semi")
+        .groupBy(keys)
+        .applyInArrow(sweep, tiles.select(*keys, *_BOUNDS).schema)
+        .withColumn("is_open", F.lit(False))
+    )
+    narrowed = materialize(tiles.where(~is_swept).drop("pieces").unionByName(swept))
+    discard(tiles)
+    return narrowed
+
+
 def _group_bounds(tallies: DataFrame, level: int, tolerance: float) -> DataFrame:
     """The bounds of the groups that have reached a level, and whether each ``goes_on`` from it."""
     allowed = 2 * (tolerance * F.col("least_covered") + AREA_NOISE)

@@ -3,10 +3,12 @@
 import math
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from reelkin.operators import coverage
 from reelkin.operators.trapezoids import trapezoids
 from reelkin.plans.zone_geometry import (
     district_coverage,
@@ -241,3 +243,15 @@ def test_coverage_of_neighbours_slivers_specks_and_near_copies(spark):
     }
     data, zones = zones_of(spark, [("park", at, text) for at in groups for text in groups[at]])
     assert_coverage(district_coverage(spark, data), zones)
+
+
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_only_crowded_tiles_are_cut_into_smaller_ones(spark, monkeypatch, is_crowded):
+    monkeypatch.setattr(coverage, "_split", Mock(wraps=coverage._split))
+    if is_crowded:
+        monkeypatch.setattr(coverage, "PIECES_PER_SWEEP", 30)
+    rings = np.random.default_rng(0).random((25, 4, 2)).round(4)
+    texts = ["POLYGON((" + ",".join(f"{x} {y}" for x, y in ring) + "))" for ring in rings]
+    data, zones = zones_of(spark, [("park", "tangle", text) for text in texts])
+    assert_coverage(district_coverage(spark, data), zones)
+    assert coverage._split.called == is_crowded
