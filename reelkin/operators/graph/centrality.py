@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.graph.adjacency import Adjacency
-from reelkin.operators.graph.edges import directed_degrees
+from reelkin.operators.graph.edges import directed_degrees, directed_edges, hubs
 from reelkin.operators.graph.traversal import MAX_HOPS, reach, single_vertex
-from reelkin.operators.layout import stack
-from reelkin.storage.scratch import discard, materialize, materialize_observing
+from reelkin.operators.joins import lookup_join
+from reelkin.operators.layout import constant_rows, stack
+from reelkin.storage.scratch import discard, materialize, materialize_observing, read_together
 
 DAMPING = 0.85
 # HyperLogLog sketches with 2^10 registers have a standard error of about 3%.
 SKETCH_BITS = 10
+# So many hubs make at most (hops + 1)^4 rings, which bounds the broadcast of their floors.
+LANDMARKS = 4
+# The base of a ring's digits, so that they all fit in a bigint.
+_BASE = 1 << 15
 
 
 def pagerank_scores(lists: DataFrame, iterations: int, source: int | None = None) -> DataFrame:
@@ -86,36 +91,104 @@ def reachable_pair_counts(lists: DataFrame, max_hops: int = MAX_HOPS) -> DataFra
 
     This is HyperANF (Boldi, Rosa and Vigna, 2011). Every vertex keeps a sketch of those that
     reach it, and passes it on for as long as it keeps growing.
+
+    Most of a sketch soon comes by way of a few hubs. That part, its ``floor``, is the same for all
+    vertices of one ``ring``, which have equal distances from the hubs, and is kept once for them.
+    A sketch is sent or stored only where it adds something to the floor.
     """
     lists = materialize(lists)
-    ids = lists.select(F.explode(F.concat(F.array("vertex"), "neighbors")).alias("vertex"))
-    own = F.hll_sketch_agg("vertex", SKETCH_BITS).alias("sketch")
-    sketches, counted = materialize_observing(
-        ids.distinct().groupBy("vertex").agg(own, F.lit(1).alias("size"), F.lit(0).alias("before")),
-        pairs=F.count("*"),
+    landmarks = materialize(hubs(lists, LANDMARKS).select("vertex", "rank"))
+    vertices = _with_rings(lists, landmarks, max_hops)
+    rings, counted = materialize_observing(
+        vertices.groupBy("ring").count(), vertices=F.zeroifnull(F.sum("count"))
     )
-    counts = [counted["pairs"]]
-    grew = F.col("size") != F.col("before")
-    with Adjacency(lists) as graph:
-        for _ in range(max_hops):
+    vertex_count = counted["vertices"]
+    own = F.hll_sketch_agg("vertex", SKETCH_BITS).alias("sketch")
+    sizes = F.lit(1).alias("size"), F.lit(0).alias("before")
+    sketches = materialize(vertices.groupBy("vertex", "ring").agg(own, *sizes))
+    landmarks = materialize(lookup_join(sketches, landmarks, "vertex"))
+    history = [materialize(landmarks.select("rank", F.lit(0).alias("hops"), "sketch"))]
+
+    counts, grew = [vertex_count], ~F.col("size").eqNullSafe(F.col("before"))
+    whole = F.coalesce(F.hll_union("floor", "sketch"), "floor", "sketch")
+    floor_size = F.zeroifnull("floor_size")
+    with Adjacency(_addressed(lists, vertices)) as graph:
+        for hops in range(1, max_hops + 1):
+            floors, shared = materialize_observing(
+                _floors(rings, read_together(history), hops),
+                pairs=F.zeroifnull(F.sum(F.col("count") * floor_size)),
+            )
             news = graph.send(sketches.where(grew).select("vertex", "sketch"))
             previous = sketches
-            sketches, counted = materialize_observing(
-                stack([news, sketches.drop("before")])
-                .groupBy("vertex")
+            sketches = materialize(
+                stack([news.select("vertex.*", "sketch"), sketches.drop("before")])
+                .join(F.broadcast(floors), "ring", "left")
+                .where(~whole.eqNullSafe(F.col("floor")))
+                .groupBy("vertex", "ring")
                 .agg(F.hll_union_agg("sketch").alias("sketch"), F.max("size").alias("before"))
-                .withColumn("size", F.hll_sketch_estimate("sketch")),
-                pairs=F.sum("size"),
-                growing=F.count_if(grew),
+                .withColumn("size", F.hll_sketch_estimate("sketch"))
+            )
+            beyond, growing = (
+                sketches.join(F.broadcast(floors), "ring", "left")
+                .agg(F.sum(F.hll_sketch_estimate(whole) - floor_size), F.count_if(grew))
+                .first()
             )
-            discard(previous)
-            counts.append(max(counts[-1], counted["pairs"] or 0))
-            if not counted["growing"]:
+            history.append(materialize(_hub_sketches(landmarks, sketches, floors, hops)))
+            discard(previous, floors)
+            counts.append(max(counts[-1], shared["pairs"] + (beyond or 0)))
+            if not growing and counts[-1] == counts[-2]:
                 break
     counts += counts[-1:] * (max_hops + 1 - len(counts))
+    rows = [(hops, pairs, vertex_count) for hops, pairs in enumerate(counts)]
+    columns = "hops int, pair_estimate bigint, vertex_count bigint"
+    return constant_rows(lists.sparkSession, columns, rows).where(F.col("hops") > 0)
+
+
+def _with_rings(lists: DataFrame, landmarks: DataFrame, max_hops: int) -> DataFrame:
+    """Every vertex's ``ring``: a digit for its distance from each hub, 0 if that is too far.
+
+    A hub counts as one hop from itself, as it keeps what it had the hop before.
+    """
+    bit = F.expr("shiftleft(1L, rank - 1)")
+    ids = lists.select(F.explode(F.concat(F.array("vertex"), "neighbors")).alias("vertex"))
+    places = sum(F.getbit("origins", F.lit(n)).cast("bigint") * _BASE**n for n in range(LANDMARKS))
+    with Adjacency(lists) as graph:
+        levels = reach(graph, landmarks.withColumn("origins", bit), min(max_hops, _BASE - 1))
+        digits = levels.select("vertex", (F.greatest("distance", F.lit(1)) * places).alias("ring"))
+        ring = F.zeroifnull(F.sum("ring")).alias("ring")
+        return materialize(stack([digits, ids]).groupBy("vertex").agg(ring))
+
+
+def _addressed(lists: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Adjacency lists in which a neighbour is a struct of its ``vertex`` and its ``ring``."""
+    edges = materialize(lookup_join(directed_edges(lists), vertices.toDF("dst", "ring"), "dst"))
+    address = F.struct(F.col("dst").alias("vertex"), "ring")
+    return edges.select("src", F.array(address), "dst").toDF("vertex", "neighbors", "line_no")
+
+
+def _floors(rings: DataFrame, history: DataFrame, hops: int) -> DataFrame:
+    """For each ring, a sketch of the vertices that reach it through a hub within ``hops``."""
+    digits = F.array(*(F.expr(f"ring div {_BASE**n} % {_BASE}") for n in range(LANDMARKS)))
     return (
-        sketches.agg(F.count("*").alias("vertex_count"))
-        .select(F.posexplode(F.lit(counts).cast("array<bigint>")), "vertex_count")
-        .toDF("hops", "pair_estimate", "vertex_count")
-        .where(F.col("hops") > 0)
+        rings.select("*", F.posexplode(digits).alias("place", "distance"))
+        .withColumns({"rank": F.col("place") + 1, "hops": hops - F.col("distance")})
+        .join(F.broadcast(history), ["rank", "hops"])
+        .groupBy("ring", "count")
+        .agg(F.hll_union_agg("sketch").alias("floor"))
+        # After this, a union that adds nothing leaves the floor's very bytes as they are.
+        .withColumn("floor", F.hll_union("floor", "floor"))
+        .withColumn("floor_size", F.hll_sketch_estimate("floor"))
     )
+
+
+def _hub_sketches(
+    landmarks: DataFrame, sketches: DataFrame, floors: DataFrame, hops: int
+) -> DataFrame:
+    """The whole sketch of each hub."""
+    ranks = F.broadcast(landmarks.select("rank", "vertex", "ring"))
+    parts = [
+        sketches.join(ranks, "vertex").select("rank", "sketch"),
+        floors.join(ranks, "ring").select("rank", F.col("floor").alias("sketch")),
+    ]
+    whole = F.hll_union_agg("sketch").alias("sketch")
+    return stack(parts).groupBy("rank").agg(F.lit(hops).alias("hops"), whole)

@@ -153,6 +153,22 @@ def test_separation_profile(spark, any_data):
     assert list(estimates) == pytest.approx(exact, rel=0.15)
 
 
+def test_what_comes_by_way_of_a_hub_is_not_sent_along_every_edge(spark, monkeypatch):
+    send, sent = Adjacency.send, []
+
+    def measured(graph, state):
+        news = send(graph, state)
+        if "sketch" in news.columns:
+            sent.append(news.selectExpr("sum(length(sketch))").first()[0] or 0)
+        return news
+
+    monkeypatch.setattr(Adjacency, "send", measured)
+    lines = [line for vertex in range(1, 2_000) for line in (f"0 {vertex}", f"{vertex} 0")]
+    found = rows_of(paths.approx_separation_profile(spark, tables(spark, graph_lines=lines)))
+    assert [row[1] for row in found] == pytest.approx([5_998, *[2_000**2] * 9], rel=0.15)
+    assert sum(sent) < 1_000 * len(lines)
+
+
 def test_betweenness(spark, any_data):
     links = brute_force.undirected(stored_graph(any_data))
     assert_betweenness_is_close(structure.approx_betweenness(spark, any_data), links)
