@@ -90,8 +90,8 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     properties = files.read_text(spark, f"{path}/{PROPERTY_TYPES_FILE}")
     schema = f"""features array<struct<id bigint, properties struct<{properties}>,
         geometry struct<type string, coordinates string>>>"""
-    reader = spark.read.schema(schema).options(**_EXPORT_FORMAT, multiLine=True, mode="FAILFAST")
-    documents = reader.json(path)
+    # A document is one line. With ``multiLine``, Spark goes back to the file for every geometry.
+    documents = spark.read.schema(schema).options(**_EXPORT_FORMAT, mode="FAILFAST").json(path)
     return documents.select(F.inline("features")).select(
         "id",
         "properties.*",

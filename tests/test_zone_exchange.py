@@ -17,6 +17,7 @@ from reelkin.plans.zone_exchange import (
     zones_import_merge,
     zones_roundtrip,
 )
+from reelkin.sources.geojson import read_export
 from reelkin.storage.output import BadInputError, Output
 from tests import brute_force
 from tests.support import largest_share, report_lines, rows_of, stored_rows, tables
@@ -208,3 +209,24 @@ def test_the_last_delivered_feature_replaces_its_zone(spark, any_data, out):
     assert parsed == [expected[key] for key in sorted(expected)]
     again = rows_of(zones_import_merge(spark, any_data, out))
     assert [row[:7] for row in again] == [row[:7] for row in merged]
+
+
+@pytest.mark.parametrize(
+    "properties",
+    [
+        ["name", "population"],
+    ],
+)
+def test_an_export_is_loaded_without_reading_its_files_over_and_over(spark, out, properties):
+    def bytes_read():
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesRead() for statistics in file_systems)
+
+    rows = [(n, "two\nlines", "stop", None, n, True, f"POINT({n}\n1)") for n in range(2_000)]
+    zones = tables(spark, zones=rows)["zones"].selectExpr("id", "geo_json", *properties)
+    export_zones(spark, {"zones": zones}, out)
+    path = Output(spark, out).table("zones_geojson").current_path()
+    size, before = sum(file.stat().st_size for file in Path(path).glob("part-*")), bytes_read()
+    loaded = rows_of(read_export(spark, path))
+    assert bytes_read() - before < 2 * size
+    assert loaded == [(*row, "Point", 1) for row in rows_of(zones.drop("geo_json"))]
