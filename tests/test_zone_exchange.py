@@ -215,6 +215,7 @@ def test_the_last_delivered_feature_replaces_its_zone(spark, any_data, out):
     "properties",
     [
         ["name", "population"],
+        ["array(name, kind) AS tags", "struct(population, active) AS census"],
     ],
 )
 def test_an_export_is_loaded_without_reading_its_files_over_and_over(spark, out, properties):
