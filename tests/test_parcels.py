@@ -32,6 +32,7 @@ def test_the_pairs_of_a_movie_that_all_have_rated_are_spread(spark, monkeypatch)
     [
         similarity.item_cosine,
         similarity.similar_items,
+        similarity.similarity_store_summary,
     ],
     ids=lambda job: job.__name__,
 )
