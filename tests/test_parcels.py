@@ -33,6 +33,7 @@ def test_the_pairs_of_a_movie_that_all_have_rated_are_spread(spark, monkeypatch)
         similarity.item_cosine,
         similarity.similar_items,
         similarity.similarity_store_summary,
+        similarity.similarity_refresh,
     ],
     ids=lambda job: job.__name__,
 )
