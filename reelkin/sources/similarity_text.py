@@ -11,12 +11,16 @@ _DOUBLE = r"-?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN"
 _LINE = rf"\(\({_INTEGER},{_INTEGER}\),\((?:{_DOUBLE}),{_INTEGER}\)\)"
 
 
-def write_similarity_text(similarities: DataFrame, path: str) -> None:
-    """Write a folder of text files from which the scores load back exactly."""
+def write_similarity_text(similarities: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write a folder of text files from which the scores load back exactly.
+
+    Spark reads the files alike with any ``compression``, which may be ``none``.
+    """
     pair = F.concat_ws(",", "item_a", "item_b")
     measures = F.concat_ws(",", "score", "strength")
     line = F.concat(F.lit("(("), pair, F.lit("),("), measures, F.lit("))"))
-    similarities.select(line).write.text(path)
+    writer = similarities.select(line).write.option("zlib.compress.level", "BEST_SPEED")
+    writer.text(path, compression=compression)
 
 
 def read_similarity_text(spark: SparkSession, path: str) -> DataFrame:

@@ -151,3 +151,10 @@ def test_frequent_sets_have_no_size_limit(spark):
     sets = recommendations.frequent_movie_sets(spark, tables(spark, ratings=ratings)).collect()
     assert len({tuple(row.movie_ids) for row in sets}) == len(sets) == 2**6 - 6 - 1
     assert {row.support for row in sets} == {10}
+
+
+def test_the_text_form_takes_less_room_than_its_lines(spark, out):
+    ratings = [(user, movie, 1.0 + movie * user % 5, 0) for user in (1, 2) for movie in range(200)]
+    loaded = similarity.similarities_text_roundtrip(spark, tables(spark, ratings=ratings), out)
+    stored = sum(file.stat().st_size for file in Path(out).glob("similarities_text/*/part-*"))
+    assert 0 < stored < sum(len(row.line) for row in loaded.collect()) / 2
