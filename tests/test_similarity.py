@@ -158,3 +158,11 @@ def test_the_text_form_takes_less_room_than_its_lines(spark, out):
     loaded = similarity.similarities_text_roundtrip(spark, tables(spark, ratings=ratings), out)
     stored = sum(file.stat().st_size for file in Path(out).glob("similarities_text/*/part-*"))
     assert 0 < stored < sum(len(row.line) for row in loaded.collect()) / 2
+
+
+@pytest.mark.parametrize(("compression", "suffix"), [("gzip", ".gz"), ("none", ".txt")])
+def test_compressed_and_plain_text_are_imported_alike(spark, tmp_path, out, compression, suffix):
+    rows, path = [(1, 2, 0.1 + 0.2, 3), (1, 2**40, -1e-9, 1)], tmp_path / "lines"
+    write_similarity_text(spark.createDataFrame(rows, PAIRS), str(path), compression)
+    assert {file.suffix for file in path.glob("part-*")} == {suffix}
+    assert rows_of(similarity.import_similarity_text(spark, str(path), out)) == rows
