@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.times import utc_year
 from reelkin.operators.joins import lookup_join
-from reelkin.operators.layout import stack
+from reelkin.operators.layout import fits_broadcast, stack, tasks_to_hold
 from reelkin.operators.ratings import STAR_SCALE, USER_MOVIE, has_ids, recency, usable
 from reelkin.sources.delimited import parse_headed
 from reelkin.sources.layouts import MOVIES, RATINGS
@@ -140,7 +140,12 @@ def ratings_archive(
     ratings = load(spark, data, "ratings").select(RATING_COLUMNS)
     if period is not None:
         ratings = ratings.where(year == period)
-    titled = lookup_join(ratings.distinct(), load(spark, data, "movies"), "movie_id", "left")
+    # A task holds its rows in memory to drop the repeats, and again to sort them into folders.
+    movies, tasks = load(spark, data, "movies"), tasks_to_hold(ratings)
+    distinct = ratings.repartition(tasks, *USER_MOVIE, "rated_at").distinct()
+    titled = lookup_join(distinct, movies, "movie_id", "left")
+    if not fits_broadcast(movies):
+        titled = titled.repartition(tasks, *USER_MOVIE, "rated_at")
     rows = titled.select(*RATING_COLUMNS, "title", "genres", year.alias("period"))
 
     archive = Output(spark, out).table("ratings_archive")
