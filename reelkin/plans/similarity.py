@@ -19,13 +19,14 @@ from reelkin.operators.similarity import (
     is_similar,
     most_similar_first,
     partners_of,
-    rating_cells,
     similarities_to,
+    stored_cells,
 )
 from reelkin.sources.similarity_text import read_similarity_text, write_similarity_text
 from reelkin.sources.tables import Data, load
+from reelkin.storage.layouts import COMPACT_PAIRS
 from reelkin.storage.output import Output
-from reelkin.storage.scratch import materialize, materialize_observing
+from reelkin.storage.scratch import materialize_observing
 from reelkin.storage.similarity_store import SimilarityStore
 
 # A line of the similarity report: id, title, score as a percentage, strength.
@@ -120,7 +121,7 @@ def closest_movie_lines(spark: SparkSession, data: Data, movie_id: int = 1) -> D
 
 def item_cosine(spark: SparkSession, data: Data) -> DataFrame:
     """Score every pair of movies with a common rater by the cosine of their co-ratings."""
-    return cosine_similarities(materialize(rating_cells(load(spark, data, "ratings"))))
+    return cosine_similarities(stored_cells(load(spark, data, "ratings")))
 
 
 def co_rating_pairs(spark: SparkSession, data: Data) -> DataFrame:
@@ -152,7 +153,7 @@ def similarities_text_roundtrip(
 def import_similarity_text(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Make files of tuple text lines the stored similarity table that ``similar_items`` uses."""
     loaded = read_similarity_text(spark, path).drop("line")
-    return Output(spark, out).table("similarities").publish(loaded)
+    return Output(spark, out).table("similarities", COMPACT_PAIRS).publish(loaded)
 
 
 def similarity_refresh(

@@ -19,8 +19,9 @@ def write_similarity_text(similarities: DataFrame, path: str, compression: str =
     pair = F.concat_ws(",", "item_a", "item_b")
     measures = F.concat_ws(",", "score", "strength")
     line = F.concat(F.lit("(("), pair, F.lit("),("), measures, F.lit("))"))
-    writer = similarities.select(line).write.option("zlib.compress.level", "BEST_SPEED")
-    writer.text(path, compression=compression)
+    # Lines of one strength end alike, and so compress better side by side.
+    lines = similarities.sortWithinPartitions("strength").select(line)
+    lines.write.option("zlib.compress.level", "FOUR").text(path, compression=compression)
 
 
 def read_similarity_text(spark: SparkSession, path: str) -> DataFrame:

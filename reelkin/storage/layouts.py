@@ -15,6 +15,13 @@ from reelkin.sources.tables import SCHEMAS
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Parquet options for pairs. Large tables of them are sorted, so ``item_b`` is kept as differences.
+COMPACT_PAIRS = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#item_b": "false",
+}
+
 
 @dataclass(frozen=True)
 class Layout:

@@ -1,7 +1,7 @@
 """A job's output folder: its tables, quarantined input and reports."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +27,9 @@ class Output:
         self.folder = (folder or fresh_path(spark)).rstrip("/")
         self.strict = strict
 
-    def table(self, name: str) -> VersionedTable:
-        """The stored table of that name."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}")
+    def table(self, name: str, options: Mapping[str, str] | None = None) -> VersionedTable:
+        """The stored table of that name, to be written with any Parquet ``options``."""
+        return VersionedTable(self.spark, f"{self.folder}/{name}", options)
 
     def quarantine(self, name: str, rejected: DataFrame) -> int:
         """Store rejected input as ``quarantine/<name>`` and count it; if strict, fail on any."""

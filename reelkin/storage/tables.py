@@ -10,7 +10,7 @@ whole table and says how they are put together.
 
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
@@ -65,11 +65,15 @@ class Manifest:
 
 
 class VersionedTable:
-    """A folder of successive versions, of which the newest complete one is the table."""
+    """A folder of successive versions, of which the newest complete one is the table.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Its files are written with the given Parquet ``options``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.options = options or {}
         self._written: set[str] = set()
 
     def versions(self) -> Iterator[Version]:
@@ -141,7 +145,7 @@ class VersionedTable:
     def publish(self, frame: DataFrame, label: str = "") -> DataFrame:
         """Replace the table with the rows of a DataFrame, and return them as stored."""
         with self.new_version(label) as path:
-            frame.write.parquet(path)
+            frame.write.options(**self.options).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def load_or_compute(
@@ -160,7 +164,7 @@ class VersionedTable:
         earlier = self.manifest().parts if only and self.latest() else []
         kept = [replace(part, replaced=sorted({*part.replaced, only})) for part in earlier]
         with self.new_version(only or "") as path:
-            frame.write.partitionBy(column).parquet(path)
+            frame.write.options(**self.options).partitionBy(column).parquet(path)
             parts = [Part.at(path), *(p for p in kept if p.folder.partition("-")[2] != only)]
             Manifest(frame.schema.toNullable().toDDL(), parts, None, column).write(self.spark, path)
 

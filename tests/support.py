@@ -93,6 +93,11 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> int:
     return len(actual)
 
 
+def stored_bytes(out: Path | str, name: str) -> int:
+    """The size of the data files of a table in an output folder."""
+    return sum(file.stat().st_size for file in Path(out, name).rglob("part-*"))
+
+
 def report_lines(out: Path | str, name: str) -> list[str]:
     """The newest report of that name in an output folder."""
     return max(Path(out).glob(f"reports/{name}/*/report.txt")).read_text().splitlines()

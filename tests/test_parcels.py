@@ -1,5 +1,6 @@
 """Sums that travel in parcels must equal the plain ones."""
 
+from itertools import groupby
 from unittest.mock import Mock
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.operators import corating, pairs, parcels
+from reelkin.operators.similarity import rating_cells, stored_cells
 from reelkin.plans import similarity
 from tests.support import assert_same_rows, largest_share, rows_of, tables
 
@@ -48,3 +50,30 @@ def test_many_pairs_travel_in_parcels_and_give_the_same_rows(spark, monkeypatch,
     monkeypatch.setattr(corating, "sum_in_parcels", Mock(wraps=parcels.sum_in_parcels))
     assert_same_rows(rows_of(job(spark, data)), plain)
     assert plain and corating.sum_in_parcels.called
+
+
+def test_values_that_many_rows_share_take_less_than_a_byte_a_row():
+    x, y = np.random.default_rng(0).integers(1, 11, size=(2, 50_000)) / 2
+    parcel = parcels._parcel([np.arange(len(x)), x * y, x * x, y * y], 1)
+    assert len(parcel["codes"]) + sum(map(len, parcel["columns"][1:])) < len(x)
+
+
+def test_more_values_than_codes_and_more_keys_than_a_word_holds_are_summed_exactly(spark):
+    draw = np.random.default_rng(0)
+    ids = draw.integers(-(2**63), 2**63 - 1, size=(3_000, 6))
+    given = np.column_stack([ids, draw.integers(1_000, size=len(ids))]).tolist()
+    keys = list("abcdef")
+    rows = spark.createDataFrame(given + given[:500], [*keys, "n"]).coalesce(1)
+    summed = parcels.sum_in_parcels(rows.withColumn("lot", F.lit(0)), keys, 1)
+    assert list(map(tuple, summed.collect())) == rows_of(rows.groupBy(keys).sum("n"))
+
+
+def test_the_cells_of_a_user_lie_together_unless_that_user_is_hot(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "WORTH_PACKING_BYTES", 0)
+    ratings = spark.range(60_000).selectExpr(
+        "if(id % 2 = 0, 0, id % 4000) AS user_id", "id div 3 AS movie_id", "id % 10 / 2 AS rating"
+    )
+    cells = stored_cells(ratings)
+    assert rows_of(cells) == rows_of(rating_cells(ratings)) and largest_share(cells) < 0.4
+    runs = [user for user, _ in groupby(row.user_id for row in cells.collect()) if user]
+    assert len(runs) == 2_000

@@ -14,7 +14,14 @@ from reelkin.sources.tables import load
 from reelkin.storage import running
 from reelkin.storage.output import Output
 from reelkin.storage.similarity_store import SimilarityStore
-from tests.support import assert_matches_sql, assert_same_rows, report_lines, rows_of, tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    report_lines,
+    rows_of,
+    stored_bytes,
+    tables,
+)
 
 PAIRS = "item_a bigint, item_b bigint, score double, strength bigint"
 
@@ -166,3 +173,10 @@ def test_compressed_and_plain_text_are_imported_alike(spark, tmp_path, out, comp
     write_similarity_text(spark.createDataFrame(rows, PAIRS), str(path), compression)
     assert {file.suffix for file in path.glob("part-*")} == {suffix}
     assert rows_of(similarity.import_similarity_text(spark, str(path), out)) == rows
+
+
+def test_imported_pairs_in_order_take_less_than_a_byte_each(spark, tmp_path, out):
+    rows, path = [(1, 2 + 3 * n, 1.0, 1) for n in range(20_000)], tmp_path / "lines"
+    path.write_text("".join(f"(({a},{b}),({score},{n}))\n" for a, b, score, n in rows))
+    assert rows_of(similarity.import_similarity_text(spark, str(path), out)) == rows
+    assert 0 < stored_bytes(out, "similarities") < len(rows)
