@@ -57,9 +57,9 @@ class RunningTable:
         with self._table.new_version(f"{'batch' if kept else 'total'}-{batch_id}") as path:
             if buckets > 1:
                 dealt = summary.withColumn(BUCKET, self._bucket(buckets)).hint("rebalance", BUCKET)
-                dealt.write.partitionBy(BUCKET).parquet(path)
+                dealt.write.options(**self._table.options).partitionBy(BUCKET).parquet(path)
             else:
-                summary.write.parquet(path)
+                summary.write.options(**self._table.options).parquet(path)
             parts = [Part.at(path, buckets), *kept]
             Manifest(self._layout.schema, parts, layout=self._layout.name).write(self._spark, path)
         if absorbed:

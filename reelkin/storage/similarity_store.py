@@ -3,15 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.corating import PAIR, pair_sums
+from reelkin.functions.numbers import cosine
+from reelkin.operators.corating import PAIR, beside_earlier_sums, pair_sums
 from reelkin.operators.joins import lookup_join
-from reelkin.operators.layout import stack
+from reelkin.operators.layout import fits_broadcast, stack
+from reelkin.operators.parcels import is_worth_packing, sum_side_by_side
 from reelkin.operators.ratings import USER_MOVIE, usable
-from reelkin.operators.similarity import COSINE_SUMS, cosine_increments, cosine_terms, with_score
-from reelkin.storage.layouts import APPLIED_RATINGS, SIMILARITY_SUMS, sums_by
+from reelkin.operators.similarity import (
+    CELL_SUMS,
+    COSINE_SUMS,
+    cosine_increments,
+    cosine_terms,
+    with_score,
+)
+from reelkin.storage.layouts import APPLIED_RATINGS, COMPACT_PAIRS, SIMILARITY_SUMS, sums_by
 from reelkin.storage.output import Output
 from reelkin.storage.running import RunningTable
-from reelkin.storage.scratch import materialize, materialize_observing
+from reelkin.storage.scratch import COMPACT, materialize, materialize_observing
 
 _ROW = [*USER_MOVIE, "rating", "rated_at"]
 
@@ -25,8 +33,10 @@ class SimilarityStore:
     """
 
     def __init__(self, output: Output):
-        self._log = RunningTable(output.table(APPLIED_RATINGS.name), APPLIED_RATINGS)
-        self._sums = RunningTable(output.table(SIMILARITY_SUMS.name), SIMILARITY_SUMS)
+        log = output.table(APPLIED_RATINGS.name, COMPACT)
+        sums = output.table(SIMILARITY_SUMS.name, COMPACT_PAIRS)
+        self._log = RunningTable(log, APPLIED_RATINGS)
+        self._sums = RunningTable(sums, SIMILARITY_SUMS)
 
     def exists(self) -> bool:
         """Whether any batch has been logged."""
@@ -37,9 +47,11 @@ class SimilarityStore:
         self._finish()
         given = usable(ratings).select(*_ROW, F.lit(1).cast("bigint").alias("copies"))
         logged = self._log.parts(touching=given).select(*_ROW, (-F.col("copies")).alias("copies"))
-        surplus = sums_by(*_ROW)(given.unionByName(logged)).where(F.col("copies") > 0)
+        surplus = _net_copies(given.unionByName(logged)).where(F.col("copies") > 0)
         number = self._log.last_batch() + 1 if self.exists() else 0
-        batch, counted = materialize_observing(_numbered(surplus, number), rows=F.count("*"))
+        batch, counted = materialize_observing(
+            _numbered(surplus, number), COMPACT, rows=F.count("*")
+        )
         if counted["rows"] or not number:
             self._log.add(number, batch)
             self._finish()
@@ -58,36 +70,56 @@ class SimilarityStore:
         number = self._log.last_batch()
         if number is None or self._sums.has(number):
             return
-        fresh = materialize(_cells(self._log.parts().where(F.col("batch") == number)))
+        newest = _single_cells(self._log.parts().where(F.col("batch") == number))
+        cells = sums_by(*USER_MOVIE)
+        is_bulk = not number and is_worth_packing(newest)
+        summed = sum_side_by_side(newest, USER_MOVIE) if is_bulk else cells(newest)
+        fresh = materialize(summed, COMPACT)
         if number:
             earlier = self._log.parts(touching=fresh).where(F.col("batch") < number)
             known = lookup_join(earlier, fresh.select("user_id").distinct(), "user_id", "semi")
-            pairs = self._increased(cosine_increments(_cells(known), fresh))
+            pairs = self._increased(cosine_increments(cells(_single_cells(known)), fresh), number)
         else:
             pairs = stack([self._sums.parts(), pair_sums(fresh, cosine_terms())])
         self._sums.add(number, _numbered(with_score(pairs), number))
 
-    def _increased(self, increments: DataFrame) -> DataFrame:
-        # Only the changed pairs of the stored parts are merged, so a small batch just scans them.
-        increments = materialize(increments)
-        stored = SIMILARITY_SUMS.merge(self._sums.parts().join(increments, PAIR, "semi"))
-        before = stored.select(*PAIR, F.struct(*COSINE_SUMS, "score").alias("old"))
-        return increments.join(before, PAIR, "left").select(
+    def _increased(self, increments: DataFrame, number: int) -> DataFrame:
+        old = {name: F.zeroifnull(f"old_{name}") for name in COSINE_SUMS}
+        return self._beside_stored(materialize(increments, COMPACT), number).select(
             *PAIR,
-            *((F.col(name) + F.zeroifnull(f"old.{name}")).alias(name) for name in COSINE_SUMS),
-            F.col("old.score").alias("old_score"),
-            F.zeroifnull("old.strength").alias("old_strength"),
+            *((F.col(name) + old[name]).alias(name) for name in COSINE_SUMS),
+            F.when(old["strength"] > 0, cosine(old["xy"], old["xx"], old["yy"])).alias("old_score"),
+            old["strength"].alias("old_strength"),
         )
 
+    def _beside_stored(self, increments: DataFrame, number: int) -> DataFrame:
+        """Add each pair's stored sums as ``old_*``, without shuffling the store row by row."""
+        parts = self._sums.parts().select(*PAIR, *COSINE_SUMS, "batch")
+        if not fits_broadcast(increments) or is_worth_packing(increments):
+            return beside_earlier_sums(parts.unionByName(_numbered(increments, number)), number)
+        # Only the changed pairs of the stored parts are merged, so a small batch just scans them.
+        stored = SIMILARITY_SUMS.merge(lookup_join(parts, increments.select(PAIR), PAIR, "semi"))
+        before = stored.select(*PAIR, *(F.col(name).alias(f"old_{name}") for name in COSINE_SUMS))
+        return increments.join(before, PAIR, "left")
+
 
 def _numbered(rows: DataFrame, batch: int) -> DataFrame:
     return rows.withColumn("batch", F.lit(batch).cast("bigint"))
 
 
-def _cells(logged: DataFrame) -> DataFrame:
+def _net_copies(rows: DataFrame) -> DataFrame:
+    """Add up the ``copies`` of equal ratings."""
+    if not is_worth_packing(rows):
+        return sums_by(*_ROW)(rows)
+    # Parcels hold no nulls, so whether a row has a time travels as a key of its own.
+    has_time = F.isnotnull("rated_at").cast("bigint")
+    filled = rows.withColumns({"rated_at": F.zeroifnull("rated_at"), "has_time": has_time})
+    summed = sum_side_by_side(filled, [*_ROW, "has_time"])
+    rated_at = F.when(F.col("has_time") == 1, F.col("rated_at"))
+    return summed.withColumn("rated_at", rated_at).drop("has_time")
+
+
+def _single_cells(logged: DataFrame) -> DataFrame:
     copies, rating = F.col("copies"), F.col("rating")
-    return logged.groupBy(USER_MOVIE).agg(
-        F.sum(copies).alias("copies"),
-        F.sum(copies * rating).alias("total"),
-        F.sum(copies * rating * rating).alias("squares"),
-    )
+    cells = logged.select(*USER_MOVIE, copies, copies * rating, copies * rating * rating)
+    return cells.toDF(*USER_MOVIE, *CELL_SUMS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.operators import corating, pairs, parcels
 from reelkin.operators.similarity import rating_cells, stored_cells
 from reelkin.plans import similarity
+from reelkin.storage.output import Output
 from tests.support import assert_same_rows, largest_share, rows_of, tables
 
 
@@ -77,3 +78,34 @@ def test_the_cells_of_a_user_lie_together_unless_that_user_is_hot(spark, monkeyp
     assert rows_of(cells) == rows_of(rating_cells(ratings)) and largest_share(cells) < 0.4
     runs = [user for user, _ in groupby(row.user_id for row in cells.collect()) if user]
     assert len(runs) == 2_000
+
+
+def test_large_batches_meet_the_store_in_parcels(spark, tmp_path, monkeypatch, configure):
+    drawn = np.random.default_rng(1).integers([40, 60, 11, 30], size=(400, 4)).tolist()
+    ratings = [(user, movie, halves / 2, time) for user, movie, halves, time in drawn]
+
+    def refresh_twice(out):
+        deliveries = [[row for row in ratings if row[3] < end] for end in (20, 30)]
+        return [
+            rows_of(similarity.similarity_refresh(spark, tables(spark, ratings=rows), 10, out))
+            for rows in deliveries
+        ]
+
+    plain = refresh_twice(f"{tmp_path}/plain")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(corating, "version_in_parcels", Mock(wraps=parcels.version_in_parcels))
+    assert refresh_twice(f"{tmp_path}/packed") == plain
+    assert all(plain) and corating.version_in_parcels.call_count == 2
+
+
+def test_ratings_in_parcels_are_logged_once_with_their_own_times(spark, out, monkeypatch):
+    arrivals = [(4.0, None), (4.0, 0), (4.0, 0), (-0.0, 5), (0.0, 5), (-1.5, -7), (2.5, 20)]
+    ratings = [(user, movie, *rest) for user in (1, 2) for movie in (1, 2) for rest in arrivals]
+    data = tables(spark, ratings=ratings)
+    plain = rows_of(similarity.similarity_refresh(spark, data, 10))
+
+    monkeypatch.setattr(parcels, "WORTH_PACKING_BYTES", 0)
+    for _ in range(2):
+        assert rows_of(similarity.similarity_refresh(spark, data, 10, out)) == plain
+    log = Output(spark, out).table("applied_ratings").read().drop("batch")
+    assert rows_of(log) == rows_of(data["ratings"].groupBy(data["ratings"].columns).count())
