@@ -81,7 +81,7 @@ def stored_similarities(
         # With the few strong pairs side by side, a lookup skips most of each file.
         return cosine_similarities(cells).sortWithinPartitions("strength")
 
-    return output.table("similarities").load_or_compute(compute, refresh)
+    return output.table("similarities", COMPACT_PAIRS).load_or_compute(compute, refresh)
 
 
 def similarity_store_summary(

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from reelkin.operators import corating
 from reelkin.plans import recommendations, similarity
 from reelkin.plans.similarity_sql import CLOSEST_MOVIES, ITEM_COSINE
 from reelkin.sources.similarity_text import read_similarity_text, write_similarity_text
@@ -180,3 +181,11 @@ def test_imported_pairs_in_order_take_less_than_a_byte_each(spark, tmp_path, out
     path.write_text("".join(f"(({a},{b}),({score},{n}))\n" for a, b, score, n in rows))
     assert rows_of(similarity.import_similarity_text(spark, str(path), out)) == rows
     assert 0 < stored_bytes(out, "similarities") < len(rows)
+
+
+def test_the_stored_pairs_of_a_long_history_take_under_half_a_byte_each(spark, out, monkeypatch):
+    monkeypatch.setattr(corating, "WORTH_PACKING", 0)
+    data = tables(spark, ratings=[(1, 7 * movie, 4.0, 0) for movie in range(900)], movies=[])
+    assert similarity.similar_items(spark, data, 0, 0.5, 0, out).count() == 10
+    pairs = Output(spark, out).table("similarities").read().count()
+    assert pairs == math.comb(900, 2) and stored_bytes(out, "similarities") < pairs / 2
