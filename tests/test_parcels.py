@@ -11,7 +11,7 @@ from reelkin.operators import corating, pairs, parcels
 from reelkin.operators.similarity import rating_cells, stored_cells
 from reelkin.plans import similarity
 from reelkin.storage.output import Output
-from tests.support import assert_same_rows, largest_share, rows_of, tables
+from tests.support import assert_same_rows, largest_share, report_lines, rows_of, tables
 
 
 def test_extreme_keys_and_values_are_summed_exactly(spark, monkeypatch, configure):
@@ -109,3 +109,16 @@ def test_ratings_in_parcels_are_logged_once_with_their_own_times(spark, out, mon
         assert rows_of(similarity.similarity_refresh(spark, data, 10, out)) == plain
     log = Output(spark, out).table("applied_ratings").read().drop("batch")
     assert rows_of(log) == rows_of(data["ratings"].groupBy(data["ratings"].columns).count())
+
+
+def test_a_large_store_sums_its_ratings_in_parcels_and_counts_the_unusable(spark, out, monkeypatch):
+    ratings = [(user, movie % 4, movie / 2, 0) for user in range(3) for movie in range(6)]
+    ratings += [(None, 1, 4.0, 0), (1, None, 4.0, 0), (1, 1, None, 0), (1, 1, float("nan"), 0)]
+    data = tables(spark, ratings=ratings)
+    plain = rows_of(similarity.similarity_store_summary(spark, data))
+
+    monkeypatch.setattr(parcels, "WORTH_PACKING_BYTES", 0)
+    monkeypatch.setattr(parcels, "sum_in_parcels", Mock(wraps=parcels.sum_in_parcels))
+    assert_same_rows(rows_of(similarity.similarity_store_summary(spark, data, out)), plain)
+    assert report_lines(out, "unusable_ratings") == ["4 ratings lack an id or a finite value"]
+    assert parcels.sum_in_parcels.called
