@@ -3,11 +3,14 @@
 Starting from the degree, each vertex's estimate ``core`` falls to the h-index of its neighbours'
 estimates until none changes (Montresor, De Pellegrini and Miorandi, 2013). A vertex keeps what it
 has ``heard`` of those as a histogram, so only changes travel, and they are summed before they reach
-a hub. ``before`` is the estimate that a vertex's neighbours last heard.
+a hub. ``before`` is the estimate that a vertex's neighbours last heard. While news is due along
+many links, it is cheaper to count all histograms afresh than to look them up and amend them.
 """
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +19,14 @@ from reelkin.operators.graph.adjacency import Adjacency
 from reelkin.operators.graph.components import components
 from reelkin.operators.graph.edges import neighbor_counts
 from reelkin.operators.joins import lookup_join
+from reelkin.operators.layout import task_count
+from reelkin.operators.parcels import ROWS_PER_LOT, reduce_in_parcels
 from reelkin.storage.scratch import discard, materialize, materialize_observing, read_together
 
-# Toppling costs about as much as this many steps, and is tried that often.
+# Toppling costs about as much as this many steps, and is tried that often unless the falls die down.
 STEPS_PER_TOPPLING = 8
+# Amending a histogram costs about as much as counting this many links afresh.
+LINKS_PER_AMENDMENT = 100
 
 _STATE = ["vertex", "neighbor_count", "core", "before", "heard", "step"]
 
@@ -27,8 +34,9 @@ _STATE = ["vertex", "neighbor_count", "core", "before", "heard", "step"]
 def coreness(links: DataFrame) -> DataFrame:
     """Every vertex's ``neighbor_count`` and exact ``core`` number.
 
-    A step writes only the vertices that had news. These parts are merged whenever they have
-    doubled the stored rows. A fall that would run along a chain for many steps is made in one.
+    A step with little news writes only the vertices that had any. These parts are merged whenever
+    they have doubled the stored rows. A fall that would run along a chain for many steps is made
+    in one.
     """
     links = materialize(links)
     start = {
@@ -38,27 +46,48 @@ def coreness(links: DataFrame) -> DataFrame:
         "step": F.lit(0),
     }
     newest, counted = _store(neighbor_counts(links).withColumns(start))
-    parts, vertices, added = [newest], counted["rows"], 0
+    parts, added, falls = [newest], 0, []
+    vertices, link_count = counted["rows"], counted["news"]
+    lots = task_count(links, vertices + link_count, ROWS_PER_LOT)
     with Adjacency.of_links(links) as graph:
         for number in count(1):
+            falls.append(counted["falling"])
             falling = newest.where(F.col("core") != F.col("before"))
-            if number % STEPS_PER_TOPPLING:
-                touched = _listen(read_together(parts), materialize(_news(graph, falling)))
-            else:
+            if not number % STEPS_PER_TOPPLING and 2 * falls[-1] > falls[1 - STEPS_PER_TOPPLING]:
                 touched = falling.unionByName(_toppled(graph, _current(parts), falling))
+            elif counted["news"] * LINKS_PER_AMENDMENT > link_count:
+                touched = _recounted(graph, parts, lots)
+            else:
+                touched = _listen(read_together(parts), materialize(_news(graph, falling)))
             newest, counted = _store(touched.withColumn("step", F.lit(number)))
             added += counted["rows"]
-            if added > 2 * vertices:
+            if counted["rows"] == vertices:
+                discard(*parts)
+                parts, added = [], 0
+            elif added > 2 * vertices:
                 spent, parts, added = parts, [materialize(_current(parts))], counted["rows"]
                 discard(*spent)
             parts.append(newest)
             if not counted["falling"]:
-                return _current(parts).select("vertex", "neighbor_count", F.col("core").cast("int"))
+                return _estimates(parts).withColumn("core", F.col("core").cast("int"))
 
 
 def _store(state: DataFrame) -> tuple[DataFrame, dict]:
-    falling = F.count_if(F.col("core") != F.col("before"))
-    return materialize_observing(state.select(_STATE), rows=F.count("*"), falling=falling)
+    is_falling = F.col("core") != F.col("before")
+    return materialize_observing(
+        state.select(_STATE),
+        rows=F.count("*"),
+        falling=F.count_if(is_falling),
+        news=F.zeroifnull(F.sum(F.when(is_falling, F.col("neighbor_count")))),
+    )
+
+
+def _estimates(parts: list[DataFrame]) -> DataFrame:
+    """Every vertex's ``neighbor_count`` and newest ``core``, which is also its least."""
+    rows = read_together(parts).select("vertex", "neighbor_count", "core")
+    if len(parts) == 1:
+        return rows
+    return rows.groupBy("vertex", "neighbor_count").agg(F.min("core").alias("core"))
 
 
 def _current(parts: list[DataFrame]) -> DataFrame:
@@ -70,6 +99,31 @@ def _newest(rows: DataFrame) -> DataFrame:
     return rows.groupBy("vertex").agg(state).select("vertex", "state.*")
 
 
+def _recounted(graph: Adjacency, parts: list[DataFrame], lots: int) -> DataFrame:
+    """The new state of every vertex, from the estimates alone and in one shuffle of the counts."""
+    estimates = _estimates(parts).select("vertex", "core")
+    heard = graph.send(estimates).selectExpr("vertex", "core AS value", "1L AS count")
+    # No neighbour's estimate is 0, so that place in a histogram can carry the vertex's own.
+    own = estimates.selectExpr("vertex", "0L AS value", "core AS count")
+    counts = heard.unionByName(own).withColumn("lot", F.pmod(F.xxhash64("vertex"), F.lit(lots)))
+    schema = parts[0].drop("step").schema
+    return reduce_in_parcels(counts, ["vertex", "value"], lots, _state, schema)
+
+
+def _state(histograms: list[np.ndarray]) -> list[np.ndarray | pa.Array]:
+    """The columns of the state, from counts that are sorted by vertex and value."""
+    vertex, value, counts = histograms
+    is_own = value == 0
+    starts, before = np.flatnonzero(is_own), counts[is_own]
+    neighbors = np.where(is_own, 0, counts)
+    degrees = np.add.reduceat(neighbors, starts)
+    with_as_much = np.cumsum(degrees)[np.cumsum(is_own) - 1] - np.cumsum(neighbors) + neighbors
+    h_index = np.maximum.reduceat(np.minimum(value, with_as_much), starts)
+    offsets = np.append(starts, len(value)) - np.arange(len(starts) + 1)
+    heard = pa.MapArray.from_arrays(offsets.astype(np.int32), value[~is_own], counts[~is_own])
+    return [vertex[is_own], degrees, np.minimum(before, h_index), before, heard]
+
+
 def _news(graph: Adjacency, falling: DataFrame) -> DataFrame:
     """For each neighbour of a falling vertex, the changes to its histogram."""
     moves = F.array(

@@ -1,6 +1,7 @@
 """Graph jobs on hand-made shapes, and against plain Python where SQL states no result."""
 
 import random
+from itertools import pairwise
 from unittest.mock import Mock
 
 import pytest
@@ -136,6 +137,20 @@ def test_toppling_at_every_other_step_keeps_core_numbers_exact(spark, monkeypatc
     assert dict(rows_of(found, "vertex", "core")) == expected
 
 
+def test_falls_that_die_down_are_recounted_or_amended_but_not_toppled(spark, monkeypatch):
+    for name in ("_store", "_listen", "_toppled"):
+        monkeypatch.setattr(cores, name, Mock(wraps=getattr(cores, name)))
+    lines = [f"{a} {b}" for a in range(30) for b in range(a)] + ["99"]
+    for tail, length in enumerate([11, *[2, 3, 4, 5, 6, 7] * 10], start=1):
+        chain = [tail % 30, *range(100 * tail, 100 * tail + length)]
+        lines += [f"{a} {b}" for a, b in pairwise(chain)]
+    expected = brute_force.core_numbers(brute_force.undirected(brute_force.graph_of(lines)))
+    found = structure.core_numbers(spark, tables(spark, graph_lines=lines))
+    assert dict(rows_of(found, "vertex", "core")) == expected
+    assert cores._store.call_count > cores.STEPS_PER_TOPPLING and not cores._toppled.called
+    assert 0 < cores._listen.call_count < cores._store.call_count / 2
+
+
 def test_separation_takes_few_jobs(spark, tiny_data):
     with counted_jobs(spark) as jobs:
         assert paths.degrees_of_separation(spark, tiny_data).first().hops > 2
