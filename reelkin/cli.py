@@ -69,6 +69,7 @@ STREAMS = {
 }
 POSITIONAL = {similarity.similar_items: ("movie_id", "score_threshold", "strength_threshold")}
 SWITCHES = {
+    "by_strength": "put pairs of equal strength side by side, which compresses better",
     "strict": "fail on bad input instead of setting it aside",
     "refresh": "compute the stored result again even if it is complete",
 }

@@ -41,7 +41,8 @@ def estimated_similar_pairs(ratings: DataFrame) -> DataFrame:
     cells = lookup_join(cells, rare, "movie_id", "anti")
     if users.large_pairs:
         busy = materialize(lookup_join(cells, users.large, "user_id", "semi"))
-        ordinary = pair_sums(lookup_join(cells, users.large, "user_id", "anti"), terms, users)
+        # Plain terms give partitions small enough for the next step to hold in memory.
+        ordinary = pair_sums(lookup_join(cells, users.large, "user_id", "anti"), dict(terms), users)
         guessed = add_up(stack([ordinary, _guessed_strengths(busy)]))
         expected = F.zeroifnull("strength") + F.zeroifnull("guess")
         nominees = materialize(guessed.where(expected >= NOMINATING_STRENGTH).drop("guess"))

@@ -79,7 +79,7 @@ def stored_similarities(
         cells, unusable = audited_cells(load(spark, data, "ratings"))
         output.report("unusable_ratings", [f"{unusable} ratings lack an id or a finite value"])
         # With the few strong pairs side by side, a lookup skips most of each file.
-        return cosine_similarities(cells).sortWithinPartitions("strength")
+        return cosine_similarities(cells, by_strength=True)
 
     return output.table("similarities", COMPACT_PAIRS).load_or_compute(compute, refresh)
 
@@ -119,9 +119,9 @@ def closest_movie_lines(spark: SparkSession, data: Data, movie_id: int = 1) -> D
     return _report_lines(_with_titles(closest_movies(spark, data, movie_id), _titles(spark, data)))
 
 
-def item_cosine(spark: SparkSession, data: Data) -> DataFrame:
+def item_cosine(spark: SparkSession, data: Data, by_strength: bool = False) -> DataFrame:
     """Score every pair of movies with a common rater by the cosine of their co-ratings."""
-    return cosine_similarities(stored_cells(load(spark, data, "ratings")))
+    return cosine_similarities(stored_cells(load(spark, data, "ratings")), by_strength)
 
 
 def co_rating_pairs(spark: SparkSession, data: Data) -> DataFrame:
@@ -146,7 +146,7 @@ def similarities_text_roundtrip(
 ) -> DataFrame:
     """Export the similarity table as tuple text lines, and return it as loaded from them."""
     with Output(spark, out).table("similarities_text").new_version() as path:
-        write_similarity_text(item_cosine(spark, data), path)
+        write_similarity_text(item_cosine(spark, data, by_strength=True), path)
     return read_similarity_text(spark, path)
 
 

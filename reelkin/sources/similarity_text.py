@@ -14,13 +14,13 @@ _LINE = rf"\(\({_INTEGER},{_INTEGER}\),\((?:{_DOUBLE}),{_INTEGER}\)\)"
 def write_similarity_text(similarities: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write a folder of text files from which the scores load back exactly.
 
-    Spark reads the files alike with any ``compression``, which may be ``none``.
+    Spark reads the files alike with any ``compression``, which may be ``none``. Lines of one
+    strength end alike, and so compress better if they are given side by side.
     """
     pair = F.concat_ws(",", "item_a", "item_b")
     measures = F.concat_ws(",", "score", "strength")
     line = F.concat(F.lit("(("), pair, F.lit("),("), measures, F.lit("))"))
-    # Lines of one strength end alike, and so compress better side by side.
-    lines = similarities.sortWithinPartitions("strength").select(line)
+    lines = similarities.select(line)
     lines.write.option("zlib.compress.level", "FOUR").text(path, compression=compression)
 
 

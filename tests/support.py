@@ -75,6 +75,16 @@ def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
     ids += context.statusTracker().getJobIdsForGroup(group)
 
 
+def moved_bytes(spark: SparkSession, jobs: Iterable[int]) -> int:
+    """How much some finished Spark jobs shuffled, spilled and wrote."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session soon forgets the stages that it skipped, which moved nothing.
+    stages = map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, ids))
+    return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
+
+
 def run_sql(statement: str, folder: str) -> duckdb.DuckDBPyRelation:
     """Run a DuckDB statement over a folder of tables."""
     connection = duckdb.connect()
