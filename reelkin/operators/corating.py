Stop similarity_refresh rereading its store and log

Symptom: similarity_refresh scanned all stored pairs three times for each large batch, and compared a store it had just built with every rating it was built from.
Evidence: At ten times sf0.1 it read 205.7 million rows for 5.0 million ratings; 107.7 million went to counting, profiling and packing the pairs, and 29.0 million to that comparison.
Fix: The store's manifest notes its row counts and pairs are dealt by movie and range of partner ids, so only the packing pass is left; a first run compares only the ratings from the cut-off on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3029 -> 2670 s, shuffle 5.24 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 4.49 GB, longest task 57 -> 56 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 17788 -> 14287 s, shuffle 35.18 -> 31.08 GB, spill 0.63 -> 0.63 GB, read 40.08 -> 27.41 GB, longest task 54 -> 46 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -107,10 +107,13 @@ def sums_of_listed_pairs(listed: DataFrame, cells: DataFrame, terms: Terms) -> D
     return add_up(contributions(in_order(found, "movie_id"), terms))
 
 
-def beside_earlier_sums(sums: DataFrame, batch: int) -> DataFrame:
-    """The pair sums of one ``batch``, with each pair's latest earlier ones as ``old_*``, or 0."""
-    lots = task_count(sums, sums.count(), ROWS_PER_LOT)
-    dealt = in_lots(sums, PAIR, sums.select("item_a"), lots)
+def beside_earlier_sums(sums: DataFrame, batch: int, row_count: int) -> DataFrame:
+    """The pair sums of one ``batch``, with each pair's latest earlier ones as ``old_*``, or 0.
+
+    ``sums`` has ``row_count`` rows, at most one for each pair and batch, and is read once.
+    """
+    lots = task_count(sums, row_count, ROWS_PER_LOT)
+    dealt = in_lots(sums, PAIR, census=None, lots=lots)
     return version_in_parcels(dealt, [*PAIR, "batch"], lots, batch)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StructType
@@ -24,6 +24,8 @@ ROWS_PER_LOT = ROWS_AT_ONCE = 4_000_000
 WORTH_PACKING_BYTES = 8 * MEGABYTE
 # This share of the rows tells the hot keys. It decides where rows are summed, never which.
 _SAMPLED_FRACTION = 0.01
+# The ids that differ only in so many bits fill under a quarter of a lot, even with ten rows each.
+RANGE_BITS = 16
 ROWS_PER_BATCH = 50_000
 # The code of a row whose values are listed for it alone.
 _RARE = 255
@@ -43,20 +45,27 @@ def is_worth_packing(rows: DataFrame) -> bool:
     return (source_bytes(rows) or 0) >= WORTH_PACKING_BYTES
 
 
-def in_lots(rows: DataFrame, keys: Sequence[str], census: DataFrame, lots: int) -> DataFrame:
+def in_lots(rows: DataFrame, keys: Sequence[str], census: DataFrame | None, lots: int) -> DataFrame:
     """Add each row's ``lot``, which is that of its first key.
 
     A first key that is frequent in the one column of ``census`` has several, by the other keys.
+    No census is needed if few rows share both of the first two keys: a first key then has a lot
+    for each range of second keys.
     """
     first, *others = keys
+
+    def lot(slot: Column) -> Column:
+        return F.pmod(F.xxhash64(first, slot), F.lit(lots)).alias("lot")
+
+    if census is None:
+        return rows.select(*rows.columns, lot(F.shiftright(others[0], RANGE_BITS)))
     counts = census.toDF(first).groupBy(first).count()
     counts, counted = materialize_observing(counts, all=F.sum("count"))
     # At most 4 × lots keys have more than one slot, which bounds the broadcast.
     slots = F.ceil(F.col("count") / (counted["all"] or 1) * 4 * lots)
     frequent = counts.select(first, slots.alias("slots")).where("slots > 1")
     slot = F.pmod(F.xxhash64(*others), F.col("slots"))
-    lot = F.pmod(F.xxhash64(first, slot), F.lit(lots)).alias("lot")
-    return rows.join(F.broadcast(frequent), first, "left").select(*rows.columns, lot)
+    return rows.join(F.broadcast(frequent), first, "left").select(*rows.columns, lot(slot))
 
 
 def sum_side_by_side(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -167,9 +167,11 @@ def similarity_refresh(
     the last changes are listed again.
     """
     ratings, store = load(spark, data, "ratings"), SimilarityStore(Output(spark, out))
-    if not store.exists():
+    is_first_run = not store.exists()
+    if is_first_run:
         store.merge(ratings.where(F.isnull("rated_at") | (F.col("rated_at") < since)))
-    store.merge(ratings)
+    # A store that was just built from these ratings lacks none of the earlier ones.
+    store.merge(ratings, since if is_first_run else None)
     return store.last_changes().select(*PAIR, "old_score", "old_strength", "score", "strength")
 
 

@@ -28,12 +28,14 @@ class Layout:
     """``merge`` turns the rows of any number of parts into one part with the same ``schema``.
 
     If there is a ``key``, large parts are divided by its hash, so that lookups can skip most.
+    If the table ``is_counted``, its manifest notes how many rows each part has.
     """
 
     name: str
     schema: str
     merge: Transform = lambda parts: parts
     key: str | None = None
+    is_counted: bool = False
 
 
 def sums_by(*keys: str) -> Transform:
@@ -111,6 +113,7 @@ SIMILARITY_SUMS = Layout(
     f"item_a bigint, item_b bigint, {_SCORED_SUMS}, old_score double, old_strength bigint,"
     " batch bigint",
     _newest_pairs,
+    is_counted=True,
 )
 
 LAYOUTS = {value.name: value for value in list(globals().values()) if isinstance(value, Layout)}

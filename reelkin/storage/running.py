@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelkin.operators.layout import estimated_bytes, stack
@@ -40,6 +40,13 @@ class RunningTable:
         last = self.last_batch()
         return last is not None and last >= batch_id
 
+    def row_count(self) -> int:
+        """The number of rows in ``parts``. Only those that the manifest has none for are read."""
+        return sum(
+            self._scan([part]).count() if part.rows is None else part.rows
+            for part in self._live_parts()
+        )
+
     def add(self, batch_id: int, summary: DataFrame) -> None:
         """Fold in a batch's summary, unless the table has it already."""
         if self.has(batch_id):
@@ -53,6 +60,9 @@ class RunningTable:
             buckets = min(1 << (size // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
         if absorbed:
             summary = self._layout.merge(summary.unionByName(self._scan(absorbed)))
+        counted = Observation() if self._layout.is_counted else None
+        if counted:
+            summary = summary.observe(counted, F.count("*").alias("rows"))
 
         with self._table.new_version(f"{'batch' if kept else 'total'}-{batch_id}") as path:
             if buckets > 1:
@@ -60,7 +70,7 @@ class RunningTable:
                 dealt.write.options(**self._table.options).partitionBy(BUCKET).parquet(path)
             else:
                 summary.write.options(**self._table.options).parquet(path)
-            parts = [Part.at(path, buckets), *kept]
+            parts = [Part.at(path, buckets, counted and counted.get["rows"]), *kept]
             Manifest(self._layout.schema, parts, layout=self._layout.name).write(self._spark, path)
         if absorbed:
             # The parts just absorbed stay for another cycle, for the sake of readers still on them.

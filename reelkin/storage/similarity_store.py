@@ -42,12 +42,20 @@ class SimilarityStore:
         """Whether any batch has been logged."""
         return self._log.last_batch() is not None
 
-    def merge(self, ratings: DataFrame) -> None:
-        """Take in the usable rows, and the further copies of rows, that the log lacks."""
+    def merge(self, ratings: DataFrame, since: int | None = None) -> None:
+        """Take in the usable rows, and the further copies of rows, that the log lacks.
+
+        If the log is known to hold all undated rows and all before the second ``since``, giving
+        that spares comparing them.
+        """
         self._finish()
         given = usable(ratings).select(*_ROW, F.lit(1).cast("bigint").alias("copies"))
-        logged = self._log.parts(touching=given).select(*_ROW, (-F.col("copies")).alias("copies"))
-        surplus = _net_copies(given.unionByName(logged)).where(F.col("copies") > 0)
+        # A time rules out the log's files by their statistics, without a pass to find the buckets.
+        logged = self._log.parts(touching=given if since is None else None)
+        compared = given.unionByName(logged.select(*_ROW, (-F.col("copies")).alias("copies")))
+        if since is not None:
+            compared = materialize(compared.where(F.col("rated_at") >= since), COMPACT)
+        surplus = _net_copies(compared).where(F.col("copies") > 0)
         number = self._log.last_batch() + 1 if self.exists() else 0
         batch, counted = materialize_observing(
             _numbered(surplus, number), COMPACT, rows=F.count("*")
@@ -85,7 +93,7 @@ class SimilarityStore:
 
     def _increased(self, increments: DataFrame, number: int) -> DataFrame:
         old = {name: F.zeroifnull(f"old_{name}") for name in COSINE_SUMS}
-        return self._beside_stored(materialize(increments, COMPACT), number).select(
+        return self._beside_stored(increments, number).select(
             *PAIR,
             *((F.col(name) + old[name]).alias(name) for name in COSINE_SUMS),
             F.when(old["strength"] > 0, cosine(old["xy"], old["xx"], old["yy"])).alias("old_score"),
@@ -94,9 +102,11 @@ class SimilarityStore:
 
     def _beside_stored(self, increments: DataFrame, number: int) -> DataFrame:
         """Add each pair's stored sums as ``old_*``, without shuffling the store row by row."""
+        increments, counted = materialize_observing(increments, COMPACT, rows=F.count("*"))
         parts = self._sums.parts().select(*PAIR, *COSINE_SUMS, "batch")
         if not fits_broadcast(increments) or is_worth_packing(increments):
-            return beside_earlier_sums(parts.unionByName(_numbered(increments, number)), number)
+            sums = parts.unionByName(_numbered(increments, number))
+            return beside_earlier_sums(sums, number, self._sums.row_count() + counted["rows"])
         # Only the changed pairs of the stored parts are merged, so a small batch just scans them.
         stored = SIMILARITY_SUMS.merge(lookup_join(parts, increments.select(PAIR), PAIR, "semi"))
         before = stored.select(*PAIR, *(F.col(name).alias(f"old_{name}") for name in COSINE_SUMS))

@@ -38,16 +38,20 @@ class Version:
 
 @dataclass(frozen=True)
 class Part:
-    """A version's folder, its number of buckets, and its partitions that later parts replace."""
+    """A version's folder, its number of buckets, and its partitions that later parts replace.
+
+    ``rows`` is its number of rows, if they were counted as they were written.
+    """
 
     folder: str
     buckets: int = 1
     replaced: Sequence[str] = ()
+    rows: int | None = None
 
     @classmethod
-    def at(cls, path: str, buckets: int = 1) -> "Part":
+    def at(cls, path: str, buckets: int = 1, rows: int | None = None) -> "Part":
         """The part that is written to a version's path."""
-        return cls(path.rpartition("/")[2], buckets)
+        return cls(path.rpartition("/")[2], buckets, rows=rows)
 
 
 @dataclass(frozen=True)

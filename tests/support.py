@@ -77,14 +77,15 @@ def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
 
 def moved_bytes(spark: SparkSession, jobs: Iterable[int]) -> int:
     """How much some finished Spark jobs shuffled, spilled and wrote."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    # A long session soon forgets the stages that it skipped, which moved nothing.
-    stages = map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, ids))
+    stages = _stages(spark, jobs)
     return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
 
 
+def rows_read(spark: SparkSession, jobs: Iterable[int]) -> int:
+    """How many rows some finished Spark jobs read from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, jobs))
+
+
 def run_sql(statement: str, folder: str) -> duckdb.DuckDBPyRelation:
     """Run a DuckDB statement over a folder of tables."""
     connection = duckdb.connect()
@@ -118,6 +119,14 @@ def reported_figures(out: Path | str, name: str) -> list[float]:
     return [float(line.rpartition(": ")[2]) for line in report_lines(out, name)]
 
 
+def _stages(spark: SparkSession, jobs: Iterable[int]) -> Iterator:
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session soon forgets the stages that it skipped, which moved nothing.
+    return map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, ids))
+
+
 def _sort_key(row: tuple) -> list:
     return [(0,) if v is None else (1, round(v, 6) if isinstance(v, float) else v) for v in row]
 
