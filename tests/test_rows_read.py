@@ -6,7 +6,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from reelkin.operators import corating, parcels
+from reelkin.operators import corating, pairs, parcels
 from reelkin.plans import similarity, similarity_sql
 from reelkin.storage.layouts import Layout
 from reelkin.storage.output import Output
@@ -105,3 +105,29 @@ def test_parts_stored_without_their_number_of_rows_are_counted(spark, out):
     with counted_jobs(spark) as jobs:
         assert table.row_count() == 530
     assert rows_read(spark, jobs) == 30
+
+
+@pytest.mark.parametrize("block_size", [1_000, 12], ids=["short histories", "long histories"])
+def test_the_text_export_reads_no_table_just_to_count_it(
+    spark, folder_of, in_parcels, monkeypatch, block_size
+):
+    monkeypatch.setattr(pairs, "BLOCK_SIZE", block_size)
+    data = folder_of([(n // 20, n % 100, 4.0, 0) for n in range(4_000)])
+    with counted_jobs(spark) as jobs:
+        loaded = similarity.similarities_text_roundtrip(spark, data)
+    # Two passes over the ratings, and three over their cells.
+    assert rows_read(spark, jobs) // 4_000 == 5
+    assert assert_matches_sql(loaded.drop("line"), similarity_sql.ITEM_COSINE, data)
+
+
+@pytest.mark.parametrize("ratings", [ODD_RATINGS, []], ids=["odd", "empty"])
+def test_a_text_export_in_parcels_copes_with_odd_rows(spark, folder_of, in_parcels, ratings):
+    data = folder_of(ratings)
+    loaded = similarity.similarities_text_roundtrip(spark, data).drop("line")
+    assert bool(assert_matches_sql(loaded, similarity_sql.ITEM_COSINE, data)) == bool(ratings)
+
+
+def test_more_rows_are_summed_in_more_lots(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "ROWS_PER_LOT", 5_000)
+    rows = spark.range(100_000).selectExpr("id AS a", "id AS b", "1L AS n")
+    assert largest_share(parcels.sum_side_by_side(rows, ["a", "b"])) < 5_000 / 100_000
