@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelkin.operators import corating, pairs, parcels
-from reelkin.plans import similarity, similarity_sql
+from reelkin.plans import recommendations, recommendations_sql, similarity, similarity_sql
 from reelkin.storage.layouts import Layout
 from reelkin.storage.output import Output
 from reelkin.storage.running import RunningTable
@@ -131,3 +131,41 @@ def test_more_rows_are_summed_in_more_lots(spark, monkeypatch):
     monkeypatch.setattr(parcels, "ROWS_PER_LOT", 5_000)
     rows = spark.range(100_000).selectExpr("id AS a", "id AS b", "1L AS n")
     assert largest_share(parcels.sum_side_by_side(rows, ["a", "b"])) < 5_000 / 100_000
+
+
+def test_votes_and_rated_movies_come_from_one_pass(spark, folder_of):
+    data = folder_of([(n // 3, n % 7, 3.5 + n % 4 / 4, 0) for n in range(6_000)])
+    found = recommendations.user_recommendations(spark, data)
+    with counted_jobs(spark) as jobs:
+        assert found.collect()
+    assert rows_read(spark, jobs) // 6_000 == 1
+
+
+def test_users_who_are_set_aside_cost_one_further_pass(spark, folder_of, monkeypatch):
+    ratings = [(n // 3, n % 7, 4.0, 0) for n in range(6_000)]
+    data = folder_of(ratings + [(-1, movie, 4.0, 0) for movie in range(7)])
+
+    def passes():
+        with counted_jobs(spark) as jobs:
+            found = recommendations.user_recommendations(spark, data)
+        assert assert_matches_sql(found, recommendations_sql.USER_RECOMMENDATIONS, data)
+        return rows_read(spark, jobs) // 6_000
+
+    monkeypatch.setattr(corating, "WORTH_PACKING", 0)
+    with_none_aside = passes()
+    monkeypatch.setattr(pairs, "BLOCK_SIZE", 5)
+    assert passes() == with_none_aside + 1
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["small catalogue", "large catalogue"])
+def test_recommendations_cope_with_odd_rows(spark, folder_of, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    fans = [(user, movie, 4.0, 0) for user in range(10, 70) for movie in range(1, 15)]
+    # Made up for the test: disliked, repeated and unusable ratings of movies that get votes.
+    given = [(14, 4.0), (14, 1.0), (13, 4.0), (3, 3.5), (4, None), (5, float("nan")), (99, 5.0)]
+    data = folder_of([*ODD_RATINGS, *fans, *((0, movie, rating, None) for movie, rating in given)])
+    found = recommendations.user_recommendations(spark, data)
+    assert_matches_sql(found, recommendations_sql.USER_RECOMMENDATIONS, data)
+    suggested = {row.movie_id for row in found.where("user_id = 0").collect()}
+    assert {4, 5} <= suggested and not {3, 13, 14} & suggested
+    assert recommendations.user_recommendations(spark, folder_of([])).collect() == []
